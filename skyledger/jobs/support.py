@@ -1,0 +1,31 @@
+"""Helpers that the jobs share."""
+
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def side_by_side(work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Submit independent Spark work at once, so that one item's last tasks don't leave the cluster idle.
+
+    Every item runs to its end even if another fails; the first error is raised afterwards.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = {item: pool.submit(inheritable_thread_target(work), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}
+
+
+def report(spark: SparkSession, schema: str, lines: Iterable[Sequence]) -> DataFrame:
+    """A job's few lines of summary as a DataFrame. Going through Arrow spares a Spark job when it is read."""
+    layout = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(layout.names, line)) for line in lines], to_arrow_schema(layout))
+    return spark.createDataFrame(table, layout)

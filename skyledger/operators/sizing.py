@@ -1,0 +1,32 @@
+"""The size check behind every broadcast."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+from skyledger.functions.columns import or_zero
+
+BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+
+_WORD_BYTES = 8
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The size of a row in memory: a word for each value, plus text and nested content."""
+    size = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("bigint")
+    for field in rows.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += or_zero(F.octet_length(field.name))
+        elif not isinstance(field.dataType, AtomicType):
+            size += or_zero(F.octet_length(F.to_json(field.name)))
+    return size
+
+
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark rows of a measured size for broadcast. Larger ones are left to a shuffle join with skew splitting."""
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size_bytes) else rows.hint("merge")

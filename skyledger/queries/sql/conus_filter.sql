@@ -1,0 +1 @@
+SELECT * FROM raw_positions WHERE latitude BETWEEN 25 AND 50 AND longitude BETWEEN -125 AND -65

@@ -1,0 +1,28 @@
+-- The greatest raw row of each flight's latest fetch, typed, with its whole key.
+-- uses: readable_times
+WITH winners AS (
+    SELECT DISTINCT ON (flight_iata, dep_time_utc) *
+    FROM raw_flights
+    WHERE flight_iata IS NOT NULL
+    ORDER BY _fetched_at DESC, COLUMNS(*) DESC NULLS LAST
+)
+SELECT flight_iata, flight_icao, flight_number, airline_iata, airline_icao,
+       dep_iata, dep_icao, dep_terminal, dep_gate,
+       (SELECT clock FROM readable_times WHERE time_text = w.dep_time) AS dep_scheduled,
+       (SELECT clock FROM readable_times WHERE time_text = w.dep_time_utc) AS dep_scheduled_utc,
+       (SELECT clock FROM readable_times WHERE time_text = w.dep_estimated) AS dep_estimated,
+       (SELECT clock FROM readable_times WHERE time_text = w.dep_actual) AS dep_actual,
+       try_cast(dep_delayed AS INTEGER) AS dep_delay_minutes,
+       arr_iata, arr_icao, arr_terminal, arr_gate, arr_baggage,
+       (SELECT clock FROM readable_times WHERE time_text = w.arr_time) AS arr_scheduled,
+       (SELECT clock FROM readable_times WHERE time_text = w.arr_time_utc) AS arr_scheduled_utc,
+       (SELECT clock FROM readable_times WHERE time_text = w.arr_estimated) AS arr_estimated,
+       (SELECT clock FROM readable_times WHERE time_text = w.arr_actual) AS arr_actual,
+       try_cast(arr_delayed AS INTEGER) AS arr_delay_minutes,
+       status AS flight_status,
+       try_cast(duration AS INTEGER) AS duration_minutes,
+       try_cast(try_cast(delayed AS DOUBLE) AS INTEGER) AS total_delay_minutes,
+       cs_airline_iata, cs_flight_iata, aircraft_icao,
+       CAST(make_timestamp(dep_time_ts * 1000000) AS DATE) AS flight_date,
+       CAST(_fetched_at AS TIMESTAMP) AS fetched_at, _source AS source, dep_time_utc
+FROM winners w

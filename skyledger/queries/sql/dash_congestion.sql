@@ -1,0 +1,2 @@
+-- uses: monitored_airports, mart_airport_congestion
+SELECT * FROM mart_airport_congestion SEMI JOIN monitored_airports ON code = airport_iata

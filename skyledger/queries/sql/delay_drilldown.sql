@@ -1,0 +1,2 @@
+-- uses: delay_cube
+SELECT * EXCLUDE (max_delay_minutes) FROM delay_cube

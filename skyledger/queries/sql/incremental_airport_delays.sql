@@ -1,0 +1,2 @@
+-- uses: mart_airport_delays
+SELECT * FROM mart_airport_delays

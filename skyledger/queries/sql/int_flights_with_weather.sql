@@ -1,0 +1,8 @@
+-- uses: stg_flights, stg_weather
+SELECT flight_date, flight_status, flight_iata, flight_number,
+       COLUMNS('^(dep|arr)_(iata|terminal|scheduled|actual|delay_minutes)$'),
+       total_delay_minutes, duration_minutes, airline_iata, airline_icao, aircraft_icao,
+       obs_timestamp AS arr_weather_obs_time,
+       COLUMNS('^(temp_c|dewpoint_c|wind_.*|visibility|weather_phenomena|sky_cover|flight_category)$') AS "arr_\1",
+       stg_flights.fetched_at, stg_flights.source
+FROM stg_flights LEFT JOIN stg_weather ON icao_id[2:] = arr_iata

@@ -1,0 +1,5 @@
+-- uses: int_flights_with_weather
+SELECT COLUMNS('^flight_|^(dep|arr)_(iata|scheduled|actual)$|_minutes$|^air'),
+       arr_flight_category AS weather_category,
+       COLUMNS('^arr_(temp_c|.*_knots|visibility|weather_phenomena|sky_cover)$'), fetched_at
+FROM int_flights_with_weather

@@ -1,0 +1,9 @@
+SELECT * EXCLUDE (sensors)
+         RENAME (time_position AS position_timestamp, last_contact AS last_contact_timestamp,
+                 _fetched_at AS fetched_at, _source AS source, date AS ingestion_date)
+FROM (SELECT * REPLACE (trim(callsign, ' ') AS callsign,
+                        make_timestamp(time_position * 1000000) AS time_position,
+                        make_timestamp(last_contact * 1000000) AS last_contact,
+                        CAST(_fetched_at AS TIMESTAMP) AS _fetched_at)
+      FROM raw_positions)
+WHERE icao24 IS NOT NULL

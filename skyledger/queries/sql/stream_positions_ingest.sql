@@ -1,0 +1,2 @@
+-- uses: ingest_state_vectors
+SELECT * FROM ingest_state_vectors

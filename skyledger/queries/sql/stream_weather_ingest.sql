@@ -1,0 +1,2 @@
+-- uses: ingest_metar
+SELECT * FROM ingest_metar

@@ -1,0 +1,72 @@
+"""Paths on any file system that Spark can reach, through Spark's own Hadoop configuration."""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+# File systems on which a folder is renamed in one step. Object stores copy it file by file.
+_ATOMIC_RENAME_SCHEMES = ("file", "hdfs", "viewfs")
+
+
+def literal_path(path: str) -> str:
+    """The path with wildcard characters escaped, for Spark's readers, which take every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Location:
+    """A file or folder, local or remote. For listings and small notes only; rows move through Spark."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if it doesn't exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create the file. It is an error if it exists."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def renames_atomically(self) -> bool:
+        return self._fs.getUri().getScheme() in _ATOMIC_RENAME_SCHEMES
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a name that is still free."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    @contextmanager
+    def staging_folder(self) -> Iterator["Location"]:
+        """A new subfolder that is removed when the block succeeds. After an error it stays, for recovery."""
+        folder = self / uuid.uuid4().hex
+        self._fs.mkdirs(folder._path)
+        yield folder
+        self._fs.delete(folder._path, True)

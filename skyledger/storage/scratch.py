@@ -1,0 +1,66 @@
+"""Intermediate results in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+What is kept there outlives any executor, so a job never has to start over because one was lost.
+"""
+
+import tempfile
+import threading
+import uuid
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.functions.columns import named, or_zero
+from skyledger.operators.sizing import broadcast_if_small, row_bytes
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_setup_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The scratch folder that all executors can reach. Only a local session may go without the setting."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    context = spark.sparkContext
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skyledger-"))
+    return configured or context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage, for plans that read them several times or iterate on them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Materialized rows and what was counted while they were written."""
+
+    rows: DataFrame
+    count: int
+    size_bytes: int
+    metrics: dict[str, Any]
+
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast if their measured size allows it."""
+        return broadcast_if_small(self.rows, self.size_bytes)
+
+
+def measure(rows: DataFrame, **metrics: Column) -> Measured:
+    """Materialize the rows and take their number, their size and any further aggregates in the same pass."""
+    observation = Observation()
+    wanted = {"_count": F.count("*"), "_bytes": or_zero(F.sum(row_bytes(rows))), **metrics}
+    stored = materialize(rows.observe(observation, *named(wanted)))
+    seen = observation.get
+    return Measured(stored, seen["_count"], seen["_bytes"], {name: seen[name] for name in metrics})

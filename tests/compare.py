@@ -1,0 +1,45 @@
+"""Compare a Spark result with a SQL statement run by DuckDB over the same files."""
+
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    connection = duckdb.connect()
+    for table in Path(data_dir).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+    return pa.table(connection.sql(statement))
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Same columns, types and rows, repeats included, in any order. Doubles may differ in the ninth digit."""
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows
+    actual, expected = _sorted(actual), _sorted(expected)
+    assert actual.schema.types == expected.schema.types
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if found.equals(wanted):
+            continue
+        if pa.types.is_floating(found.type):
+            same = np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+            same &= found.is_null().to_numpy() == wanted.is_null().to_numpy()
+        else:
+            same = np.array([left == right for left, right in zip(found.to_pylist(), wanted.to_pylist())])
+        row = int(same.argmin())
+        assert same.all(), f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    flat = [
+        pa.array(map(repr, column.to_pylist()), pa.string()) if pa.types.is_nested(column.type) else column
+        for column in table.columns
+    ]
+    table = pa.table(flat, names=table.column_names)
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
