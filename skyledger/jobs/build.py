@@ -18,17 +18,21 @@ def mart_path(mart_root: str, mart: str) -> str:
 
 def stage(store: RawStore) -> Models:
     """The staging models over everything in the raw store."""
-    return Models.from_raw(*side_by_side(store.read, FEEDS).values())
+    return Models.from_raw(*side_by_side(store.spark, store.read, FEEDS).values())
 
 
 def write_marts(models: Models, mart_root: str) -> dict[str, DataFrame]:
     """Replace the four mart folders, and return the marts as read back from them."""
-    return side_by_side(lambda mart: replace_folder(models.mart(mart), mart_path(mart_root, mart)), MARTS)
+
+    def write(mart: str) -> DataFrame:
+        return replace_folder(models.mart(mart), mart_path(mart_root, mart))
+
+    return side_by_side(models.flights.sparkSession, write, MARTS)
 
 
 def read_marts(spark: SparkSession, mart_root: str) -> dict[str, DataFrame]:
     """The four written marts. It is an error if one is missing or was left unfinished."""
-    return side_by_side(lambda mart: read_folder(spark, mart_path(mart_root, mart)), MARTS)
+    return side_by_side(spark, lambda mart: read_folder(spark, mart_path(mart_root, mart)), MARTS)
 
 
 def create_views(models: Models) -> None:
@@ -48,7 +52,7 @@ def build_models(store: RawStore, mart_root: str) -> DataFrame:
         "marts": write_marts(models, mart_root),
     }
     built = {(model, layer): rows for layer, members in layers.items() for model, rows in members.items()}
-    counts = side_by_side(lambda key: _row_count(built[key]), built)
+    counts = side_by_side(store.spark, lambda key: _row_count(built[key]), built)
     lines = [(*key, count) for key, count in counts.items()]
     return report(store.spark, "model string, layer string, row_count bigint", lines)
 

@@ -37,6 +37,6 @@ def hourly_refresh(lake: Lakehouse, schedule_payloads: DataFrame) -> DataFrame:
         log.warning("not publishing: %s", verdict.describe())
     lines = [
         (mart, rows, verdict.failures_of(mart), len(verdict.failures), verdict.passed, published_rows.get(mart))
-        for mart, rows in side_by_side(lambda mart: written[mart].count(), written).items()
+        for mart, rows in side_by_side(lake.spark, lambda mart: written[mart].count(), written).items()
     ]
     return report(lake.spark, _REPORT, lines)

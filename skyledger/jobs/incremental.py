@@ -96,7 +96,7 @@ class IncrementalAirportDelays:
             self._weather.overwrite(marts.weather_totals(staging.weather(raw_weather)).withColumn("date", F.lit(day)))
 
         absorb = {FLIGHTS: self._flights.absorb, WEATHER: absorb_weather}
-        side_by_side(lambda feed: absorb[feed](store.read(feed, day, day)), absorb)
+        side_by_side(self._spark, lambda feed: absorb[feed](store.read(feed, day, day)), absorb)
         replace_folder(self._from_totals(), self._mart_path)
 
     def read(self) -> DataFrame:

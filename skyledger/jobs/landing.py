@@ -58,7 +58,7 @@ def land(store: RawStore, feed: Feed, payloads: DataFrame) -> Landed:
 
 def land_feeds(store: RawStore, payloads: Mapping[Feed, DataFrame]) -> dict[Feed, Landed]:
     """Land any of the feeds. One that fails doesn't stop the others; its error is raised when they are done."""
-    return side_by_side(lambda feed: land(store, feed, payloads[feed]), payloads)
+    return side_by_side(store.spark, lambda feed: land(store, feed, payloads[feed]), payloads)
 
 
 def inventory(store: RawStore, feeds: Iterable[Feed] = FEEDS) -> DataFrame:

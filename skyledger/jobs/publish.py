@@ -58,7 +58,7 @@ def publish_marts(lake: Lakehouse) -> dict[str, Published]:
             raise RowCountMismatch(f"{table} has {counts.table_rows} rows instead of {counts.source_rows}")
         return counts
 
-    return side_by_side(load, sources)
+    return side_by_side(spark, load, sources)
 
 
 def publish_report(lake: Lakehouse) -> DataFrame:
@@ -74,5 +74,6 @@ def refresh_dashboards(lake: Lakehouse) -> DataFrame:
         rows = dataset.derive(lake.spark.table(lake.table_name(dataset.mart)))
         return replace_folder(rows, f"{lake.dashboard_root}/{dataset.name}").count()
 
-    lines = [(dataset.name, dataset.page, count) for dataset, count in side_by_side(refresh, PAGE_DATASETS).items()]
+    counts = side_by_side(lake.spark, refresh, PAGE_DATASETS)
+    lines = [(dataset.name, dataset.page, count) for dataset, count in counts.items()]
     return report(lake.spark, "dataset string, page string, row_count bigint", lines)

@@ -43,7 +43,7 @@ def quarantine_and_publish(lake: Lakehouse, models: Models) -> DataFrame:
         quarantined = replace_folder(faulty.hint("rebalance"), f"{lake.quarantine_root}/{model}")
         return admitted.count(), quarantined.count()
 
-    lines = [(model, *counts) for model, counts in side_by_side(set_aside, parts).items()]
+    lines = [(model, *counts) for model, counts in side_by_side(lake.spark, set_aside, parts).items()]
     clean = Models(*(admitted for admitted, _ in parts.values()))
     Verdict.of(run_tests({**clean.staged(), **write_marts(clean, lake.mart_root)})).enforce()
     lines += [(mart, counts.table_rows, 0) for mart, counts in publish_marts(lake).items()]

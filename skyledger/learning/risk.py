@@ -4,11 +4,11 @@
 learnt from, and those from the cutoff on are scored. No feature comes from a flight's status, delays or actual times.
 """
 
+import json
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,4 +82,17 @@ def _fit_and_score(flights: DataFrame, label: Column, cutoff: date) -> DataFrame
         weightCol="count", regParam=_PRIOR_PRECISION / examples, standardization=False, maxIter=60, tol=1e-4
     )
     model = learner.fit(materialize(hasher.transform(alike).select("label", "count", "features")))
-    return model.transform(hasher.transform(scored)).select(*FLIGHT_KEY, "outcome", vector_to_array("probability")[1])
+    return hasher.transform(scored).select(*FLIGHT_KEY, "outcome", _probability(model, "features"))
+
+
+def _probability(model: LogisticRegressionModel, features: str) -> Column:
+    """The model's probability for a sparse vector column.
+
+    `model.transform` would ship the training summary and with it the session, which can't be serialized once it has
+    observed a metric.
+    """
+    coefficients = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    vector = F.unwrap_udt(features)
+    terms = F.zip_with(vector["indices"], vector["values"], lambda slot, value: coefficients[slot] * value)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-log_odds))

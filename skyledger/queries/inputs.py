@@ -55,5 +55,5 @@ def new_lakehouse(spark: SparkSession) -> Lakehouse:
 def lakehouse_with_history(spark: SparkSession, data_dir: str, *feeds: Feed) -> Lakehouse:
     """A new lakehouse into whose raw store the given feeds' tables have been imported."""
     lake = new_lakehouse(spark)
-    side_by_side(lambda feed: lake.raw.import_rows(feed, raw(spark, data_dir, feed)), feeds)
+    side_by_side(spark, lambda feed: lake.raw.import_rows(feed, raw(spark, data_dir, feed)), feeds)
     return lake
