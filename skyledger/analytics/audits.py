@@ -1,18 +1,30 @@
-"""Checks on what the feeds deliver: mixed types, values that casts lose, and outages."""
+"""Checks on what the feeds deliver: mixed types, values that casts lose, outages, delays and vanishing fields."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
-
-from skyledger.functions.casts import PLACEHOLDERS, decimal_number, fetch_time, nearest_int, wall_clock
+from pyspark.sql.types import MapType, StringType, StructField, VariantType
+
+from skyledger.functions.casts import (
+    PLACEHOLDERS,
+    decimal_number,
+    fetch_date,
+    fetch_time,
+    nearest_int,
+    wall_clock,
+    without_placeholder,
+)
 from skyledger.functions.columns import named, or_zero
+from skyledger.functions.measures import percent, sums
 from skyledger.functions.times import DAY, MICROS_PER_SECOND, to_epoch, to_epoch_micros
+from skyledger.operators.quantiles import quantile, with_positions
 from skyledger.operators.sequences import Sequences
+from skyledger.operators.slicing import Slicing
+from skyledger.runtime.sizing import use_all_cores
 from skyledger.sources import payloads
-from skyledger.sources.feeds import FLIGHTS, VOLATILE_FLIGHT_FIELDS, Feed
+from skyledger.sources.feeds import FLIGHTS, POSITIONS, VOLATILE_FLIGHT_FIELDS, WEATHER, Feed
 
 # Two runs are an outage apart if more than this many polling periods lie between them.
 GAP_PERIODS = 1.5
@@ -29,7 +41,7 @@ def mixed_type_fields(schedule_payloads: DataFrame) -> DataFrame:
 
     Numbers with gaps still fit a numeric column. The volatile fields are kept as text whatever they hold.
     """
-    parsed = payloads.parse(schedule_payloads, FLIGHTS, MapType(StringType(), VariantType()))
+    parsed = payloads.parse(use_all_cores(schedule_payloads), FLIGHTS, MapType(StringType(), VariantType()))
     records = parsed.select("fetched_at", F.explode_outer("records").alias("record")).dropna(subset="record")
     fields = records.select("fetched_at", F.posexplode_outer(_last_entries(F.col("record"))).alias("position", "field"))
     typed = fields.select(
@@ -106,9 +118,65 @@ def feed_gaps(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     started = fetch_time("_fetched_at")
     runs = reduce(DataFrame.union, stamps).distinct()
     timed = runs.select("feed", "period", to_epoch(started).alias("second"), started.alias("started"))
-    steps = Sequences(timed, ["feed", "period"], ["second", "started"], DAY).pairs()
-    start, end = F.col("previous.started"), F.col("current.started")
-    periods = (to_epoch_micros(end) - to_epoch_micros(start)) / MICROS_PER_SECOND / F.col("period")
-    return steps.where(periods > GAP_PERIODS).select(
-        "feed", start.alias("gap_start"), end.alias("gap_end"), (F.floor(periods + 0.5) - 1).alias("missed_runs")
+
+    def periods(before: Column, after: Column) -> Column:
+        micros = to_epoch_micros(after["started"]) - to_epoch_micros(before["started"])
+        return micros / MICROS_PER_SECOND / F.col("period")
+
+    in_order = Sequences(timed, ["feed", "period"], ["second", "started"], Slicing(DAY))
+    return in_order.pairs(lambda before, after: periods(before, after) > GAP_PERIODS).select(
+        "feed",
+        F.col("previous.started").alias("gap_start"),
+        F.col("current.started").alias("gap_end"),
+        (F.floor(periods(F.col("previous"), F.col("current")) + 0.5) - 1).alias("missed_runs"),
+    )
+
+
+def feed_latency(raw_weather: DataFrame, raw_positions: DataFrame) -> DataFrame:
+    """How old reports and positions were when fetched, in whole seconds, per feed and day of the fetch.
+
+    `untimed_rows` have no time of their own and so no age. `late_rows` were written on a later day than fetched.
+    """
+
+    def ages(feed: Feed, rows: DataFrame, event_time: str) -> DataFrame:
+        fetched_on = fetch_date("_fetched_at")
+        return rows.select(
+            F.lit(feed.name).alias("feed"),
+            fetched_on.alias("fetch_date"),
+            (to_epoch(fetch_time("_fetched_at")) - F.col(event_time)).alias("age"),
+            (F.col("date") > fetched_on).alias("is_late"),
+        )
+
+    day = ("feed", "fetch_date")
+    both = ages(WEATHER, raw_weather, "obstime").union(ages(POSITIONS, raw_positions, "time_position"))
+    histogram = both.groupBy(*day, "age").agg(F.count("*").alias("row_count"), F.count_if("is_late").alias("late_rows"))
+    by_day = with_positions(histogram, day, "age", "row_count").groupBy(*day)
+    return by_day.agg(
+        *sums("row_count", "late_rows"),
+        or_zero(F.sum(F.when(F.col("age").isNull(), F.col("row_count")))).alias("untimed_rows"),
+        quantile("age", 0.5).alias("median_age_seconds"),
+        quantile("age", 0.99).alias("p99_age_seconds"),
+        F.max("age").alias("max_age_seconds"),
     )
+
+
+def column_fill_rates(raw: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed, raw column and date, the share of rows with a real value, and its change from the date before.
+
+    Files are read by column name, so a field that a feed drops or renames turns into nulls without any error. It
+    shows here as a fall in `change_points`. Placeholders such as 'None' count as missing.
+    """
+
+    def filled_rows(field: StructField) -> Column:
+        value = without_placeholder(field.name) if field.dataType == StringType() else F.col(field.name)
+        return F.struct(F.lit(field.name).alias("column_name"), F.count(value).alias("filled_rows"))
+
+    def counted(feed: Feed) -> DataFrame:
+        columns = F.array(*map(filled_rows, feed.record)).alias("columns")
+        by_date = raw[feed].groupBy("date").agg(F.count("*").alias("row_count"), columns)
+        return by_date.select(F.lit(feed.name).alias("feed"), "date", F.inline("columns"), "row_count")
+
+    filled = percent("filled_rows", "row_count")
+    before = F.lag(filled).over(Window.partitionBy("feed", "column_name").orderBy("date"))
+    rates = {"filled_pct": filled, "change_points": filled - before}
+    return reduce(DataFrame.union, map(counted, raw)).withColumns(rates)

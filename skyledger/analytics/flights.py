@@ -3,44 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.casts import fetch_time, nearest_int, without_placeholder
+from skyledger.functions.casts import without_placeholder
 from skyledger.functions.columns import named, or_zero
 from skyledger.functions.measures import delay_measures, sums, weighted_mean
 from skyledger.functions.times import HOUR, MICROS_PER_SECOND, period_number, periods_between, to_epoch_micros
 from skyledger.operators.quantiles import quantile, with_positions
-from skyledger.plans import staging
 from skyledger.plans.staging import FLIGHT_KEY
-from skyledger.storage.scratch import materialize
+from skyledger.runtime.checkpoints import materialize
 
 _COUNTS = ("total_flights", "cancelled_flights", "delayed_flights")
 
 
-def version_history(raw_flights: DataFrame) -> DataFrame:
-    """Each flight's successive states of status and delays, numbered from 1, with the period each was valid for.
-
-    Copies are removed before the shuffle, so a flight's window holds one row per polling run at most.
-    """
-    state = ("flight_status", "dep_delay_minutes", "arr_delay_minutes")
-    listings = staging.newest_listings(staging.flight_listings(raw_flights), per=(*FLIGHT_KEY, "_fetched_at"))
-    fetches = staging.typed_flights(listings, "dep_time_utc").select(*FLIGHT_KEY, *state, "fetched_at")
-    in_order = Window.partitionBy(*FLIGHT_KEY).orderBy("fetched_at")
-    changes = fetches.withColumns(
-        {
-            "fetch": F.row_number().over(in_order),
-            "all_fetches": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            "changed": ~F.struct(*state).eqNullSafe(F.lag(F.struct(*state)).over(in_order)),
-        }
-    ).where("changed")
-    return changes.select(
-        *FLIGHT_KEY,
-        F.row_number().over(in_order).alias("version"),
-        *state,
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(in_order).alias("valid_to"),
-        (F.coalesce(F.lead("fetch").over(in_order), F.col("all_fetches") + 1) - F.col("fetch")).alias("fetches"),
-    )
-
-
 def operating_flights(flights: DataFrame) -> DataFrame:
     """One row per physical flight, with the numbers it is sold under and the values of its freshest listing."""
     operator = F.coalesce(without_placeholder("cs_flight_iata"), "flight_iata")
@@ -120,32 +93,3 @@ def rolling_airport_delay(flights: DataFrame, hours: int = 3) -> DataFrame:
         .where(F.col("span") == period_number(micros, span))
     )
     return arrivals.join(moments, list(moment)).select(*FLIGHT_KEY, *moment, "arr_delay_minutes", *figures)
-
-
-def estimate_accuracy(raw_flights: DataFrame) -> DataFrame:
-    """How far the delay estimates for landed flights were from the final delay, by airline and hours of lead."""
-    landed = (
-        staging.current_flights(raw_flights)
-        .where(F.col("flight_status") == "landed")
-        .dropna(subset=["arr_delay_minutes", "arr_scheduled_utc"])
-        .select(*FLIGHT_KEY, "airline_iata", "arr_delay_minutes", "arr_scheduled_utc")
-    )
-    estimates = (
-        raw_flights.where(F.col("status").isin("scheduled", "active") & F.col("arr_delayed").isNotNull())
-        .select(*FLIGHT_KEY, "_fetched_at", nearest_int("arr_delayed"))
-        .toDF("estimated_flight", "estimated_departure", "_fetched_at", "estimate")
-        .dropna(subset="estimate")
-        .distinct()
-    )
-    same_flight = [F.col("flight_iata") == F.col("estimated_flight"), F.col("dep_time_utc").eqNullSafe(F.col("estimated_departure"))]
-    lead = to_epoch_micros("arr_scheduled_utc") - to_epoch_micros(fetch_time("_fetched_at"))
-    error = F.col("estimate").cast("bigint") - F.col("arr_delay_minutes")
-    return (
-        estimates.join(landed, same_flight)
-        .groupBy("airline_iata", period_number(lead, HOUR * MICROS_PER_SECOND).alias("lead_hours"))
-        .agg(
-            F.count("*").alias("estimates"),
-            F.avg(error).alias("mean_error_minutes"),
-            F.avg(F.abs(error)).alias("mean_abs_error_minutes"),
-        )
-    )

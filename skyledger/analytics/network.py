@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.airports import MONITORED_CODES
+from skyledger.functions.casts import without_placeholder
 from skyledger.functions.columns import named, or_zero
 from skyledger.functions.measures import sums
+from skyledger.functions.times import MINUTE, floor_to, from_epoch, to_epoch
 from skyledger.operators.pagerank import pagerank
-from skyledger.storage.scratch import materialize, measure
+from skyledger.runtime.checkpoints import materialize, measure
 
 MIN_CONNECTION = timedelta(minutes=45)
 
@@ -26,7 +28,7 @@ def airport_centrality(flights: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def flown_legs(flights: DataFrame) -> DataFrame:
-    """When the flights that weren't cancelled really left and arrived. Of those that leave together, the fastest."""
+    """Between which airports the flights that weren't cancelled flew, and when each `leaves` and `arrives`."""
 
     def delayed(end: str) -> Column:
         return F.timestamp_add("MINUTE", or_zero(f"{end}_delay_minutes"), f"{end}_scheduled_utc")
@@ -36,13 +38,36 @@ def flown_legs(flights: DataFrame) -> DataFrame:
         .dropna(subset=["dep_iata", "arr_iata"])
         .select("dep_iata", "arr_iata", delayed("dep").alias("leaves"), delayed("arr").alias("arrives"))
         .where(F.col("arrives") > F.col("leaves"))
-        .groupBy("dep_iata", "arr_iata", "leaves")
-        .agg(F.min("arrives").alias("arrives"))
     )
 
 
+def inbound_load(flights: DataFrame) -> DataFrame:
+    """How many flights are in the air towards each airport, as one row per stretch in which that number stands.
+
+    Times are cut to the minute, and codeshare listings don't count. Takeoffs and landings are netted per minute first,
+    so the running sum sees one row per airport and minute at most, however many flights there are.
+    """
+    legs = flown_legs(flights.where(without_placeholder("cs_flight_iata").isNull()))
+
+    def event(time: str, change: int) -> Column:
+        return F.struct(floor_to(to_epoch(time), MINUTE).alias("minute"), F.lit(change).alias("change"))
+
+    events = legs.select("arr_iata", F.inline(F.array(event("leaves", 1), event("arrives", -1))))
+    changes = events.groupBy("arr_iata", "minute").agg(*sums("change")).where(F.col("change") != 0)
+    in_order = Window.partitionBy("arr_iata").orderBy("minute")
+    return changes.select(
+        F.col("arr_iata").alias("airport_iata"),
+        from_epoch("minute").alias("valid_from"),
+        from_epoch(F.lead("minute").over(in_order)).alias("valid_to"),
+        F.sum("change").over(in_order).alias("inbound_flights"),
+    ).where(F.col("inbound_flights") > 0)
+
+
 def earliest_arrivals(
-    flights: DataFrame, start: datetime, origins: Sequence[str] = MONITORED_CODES, connection: timedelta = MIN_CONNECTION
+    flights: DataFrame,
+    start: datetime,
+    origins: Sequence[str] = MONITORED_CODES,
+    connection: timedelta = MIN_CONNECTION,
 ) -> DataFrame:
     """How soon each airport could be reached from each origin, leaving no earlier than `start` (naive, in UTC).
 
@@ -53,13 +78,16 @@ def earliest_arrivals(
     def at(moment: datetime) -> Column:
         return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
-    legs = materialize(flown_legs(flights).where(F.col("leaves") >= at(start)))
+    # Of the flights that leave together on a route, only the fastest can matter.
+    by_departure = flown_legs(flights).where(F.col("leaves") >= at(start)).groupBy("dep_iata", "arr_iata", "leaves")
+    legs = materialize(by_departure.agg(F.min("arrives").alias("arrives")))
     journey, arrival = ("origin_iata", "airport_iata"), F.col("earliest_arrival")
     # Having "arrived" at the origin one connection before the start lets the first flight follow the common rule.
+    at_origin = {"airport_iata": "origin_iata", "earliest_arrival": at(start - connection), "improved": F.lit(True)}
     best = (
         flights.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit(list(origins))).alias("origin_iata"))
-        .withColumns({"airport_iata": F.col("origin_iata"), "earliest_arrival": at(start - connection), "improved": F.lit(True)})
+        .select("origin_iata", *named(at_origin))
     )
     while (known := measure(best, improved=F.count_if("improved"))).metrics["improved"]:
         catchable = (F.col("dep_iata") == F.col("airport_iata")) & (F.col("leaves") >= arrival + connection)

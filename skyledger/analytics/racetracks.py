@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.airports import MONITORED_AIRPORTS
+from skyledger.analytics.tracks import first_fetched_fixes, hourly_slicing
 from skyledger.functions.aviation import HOLDING_CEILING_M, LEVEL_FLIGHT_RATE_MS
-from skyledger.functions.columns import named, or_zero
+from skyledger.functions.columns import all_present, named, or_zero
 from skyledger.functions.geo import distance_km, inside, turn_degrees
-from skyledger.functions.times import HOUR, from_epoch, to_epoch
+from skyledger.functions.times import from_epoch
 from skyledger.operators.sequences import Sequences, Step
 
 # A stretch of level flight ends at a longer silence or a greater change of altitude, and counts from this length.
@@ -37,15 +38,8 @@ _MEASURES = ("latitude", "longitude", "baro_altitude", "true_track", "velocity")
 def level_stretches(positions: DataFrame) -> DataFrame:
     """The runs of level flight in staged positions. The callsign keeps apart aircraft that share an address."""
     level = ~F.col("on_ground") & (or_zero(F.abs("vertical_rate")) < LEVEL_FLIGHT_RATE_MS)
-    # Later runs repeat a stale position beside newer headings, so the copy that was fetched first is the true one.
-    fixes = (
-        positions.where(level)
-        .dropna(subset=["position_timestamp", *_MEASURES])
-        .fillna({"callsign": ""})
-        .groupBy(*_AIRCRAFT, to_epoch("position_timestamp").alias("second"))
-        .agg(F.min(F.struct("fetched_at", *_MEASURES)).alias("fix"))
-        .select(*_AIRCRAFT, "second", *[f"fix.{name}" for name in _MEASURES])
-    )
+    complete = positions.where(level & all_present("position_timestamp", *_MEASURES)).fillna({"callsign": ""})
+    fixes = first_fetched_fixes(complete, _AIRCRAFT, _MEASURES)
 
     def seconds(before: Column, after: Column) -> Column:
         return after["second"] - before["second"]
@@ -60,10 +54,11 @@ def level_stretches(positions: DataFrame) -> DataFrame:
         climb = F.abs(after["baro_altitude"] - before["baro_altitude"])
         return (seconds(before, after) <= MAX_GAP_SECONDS) & (climb <= MAX_ALTITUDE_STEP_M)
 
+    # A receiver without a position reports 0/0.
     plausible = fixes.where((F.col("latitude") != 0) | (F.col("longitude") != 0))
-    return Sequences(plausible, _AIRCRAFT, ["second"], HOUR).runs(
+    return Sequences(plausible, _AIRCRAFT, ["second"], hourly_slicing(positions)).runs(
         stays_level,
-        totals={
+        over_rows={
             "south": (F.min, "latitude"),
             "north": (F.max, "latitude"),
             "west": (F.min, "longitude"),
@@ -71,11 +66,11 @@ def level_stretches(positions: DataFrame) -> DataFrame:
             "altitude_sum": (F.sum, "baro_altitude"),
             "velocity_sum": (F.sum, "velocity"),
         },
-        step_sums={
-            "path_km": distance_km,
-            "watched_seconds": if_short(seconds),
-            "net_turn": if_short(turn),
-            "all_turns": if_short(lambda before, after: F.abs(turn(before, after))),
+        over_steps={
+            "path_km": (F.sum, distance_km),
+            "watched_seconds": (F.sum, if_short(seconds)),
+            "net_turn": (F.sum, if_short(turn)),
+            "all_turns": (F.sum, if_short(lambda before, after: F.abs(turn(before, after)))),
         },
     )
 

@@ -12,7 +12,9 @@ from skyledger.functions.columns import named
 def ceiling_and_gusts(weather: DataFrame) -> DataFrame:
     """Each staged observation's ceiling, numeric visibility and gust, and the flight category that those imply."""
     return weather.select(
-        *("icao_id", "obs_timestamp", "flight_category"),
+        "icao_id",
+        "obs_timestamp",
+        "flight_category",
         metar.ceiling_ft("cloud_layers").alias("ceiling_ft"),
         metar.visibility_miles("visibility").alias("visibility_miles"),
         metar.gust_knots("raw_observation").alias("wind_gust_knots"),
@@ -40,10 +42,12 @@ def decode_reports(weather: DataFrame) -> DataFrame:
         "flight_category": F.when(category.isin(*FLIGHT_CATEGORIES), category),
     }
     identity = ("icao_id", "obs_timestamp", "fetched_at")
+    body, remarks, groups = F.col("body"), F.col("remarks"), F.col("groups")
     decoded = (
         weather.select(*identity, F.struct(*named(delivered)).alias("feed"), *named(metar.sections("raw_observation")))
-        .withColumns({**metar.body_fields(F.col("body")), **metar.remark_fields(F.col("remarks"))})
-        .drop("body")
+        .withColumn("groups", metar.single_groups(body, remarks))
+        .withColumns({**metar.body_fields(body, groups), **metar.remark_fields(remarks, groups)})
+        .drop("body", "groups")
     )
     ceiling = metar.ceiling_ft("cloud_layers")
     from_text = decoded.withColumns(

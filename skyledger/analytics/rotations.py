@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.aviation import may_be_holding
-from skyledger.functions.columns import named, or_zero
+from skyledger.functions.columns import or_zero
 from skyledger.functions.measures import sums
 from skyledger.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
+    MINUTE,
     from_epoch_micros,
     period_number,
     periods_between,
@@ -16,8 +17,9 @@ from skyledger.functions.times import (
     to_epoch_micros,
 )
 from skyledger.operators.sequences import Sequences
+from skyledger.operators.slicing import Slicing
 from skyledger.plans.staging import FLIGHT_KEY
-from skyledger.storage.scratch import materialize, measure
+from skyledger.runtime.checkpoints import materialize, measure
 
 # A flight's callsign counts from this long before its scheduled departure to this long after its scheduled arrival.
 HOURS_BEFORE_DEPARTURE = 1
@@ -45,9 +47,8 @@ def match_tracks(flights: DataFrame, positions: DataFrame) -> DataFrame:
     )
     opens, closes = F.col("opens"), F.col("closes")
     # Keeping to the time that the positions cover stops a mistyped year from turning into countless hours.
-    hours = periods_between(
-        F.greatest(opens, F.lit(packs.metrics["earliest"])), F.least(closes, F.lit(packs.metrics["latest"])), _HOUR_MICROS
-    )
+    earliest, latest = F.lit(packs.metrics["earliest"]), F.lit(packs.metrics["latest"])
+    hours = periods_between(F.greatest(opens, earliest), F.least(closes, latest), _HOUR_MICROS)
     windows = flights.select(
         *FLIGHT_KEY,
         F.col("flight_icao").alias("callsign"),
@@ -78,22 +79,59 @@ def knock_on_delays(flights: DataFrame, positions: DataFrame) -> DataFrame:
     A flight can inherit only from the one just before it, so a chain is a run in the aircraft's sequence of flights:
     its first flight is the root, and the position in it is the depth. No iteration is needed, however long it is.
     """
-    delays = ("dep_delay_minutes", "arr_delay_minutes")
-    schedule = ("dep_iata", "arr_iata", "dep_scheduled_utc", "arr_scheduled_utc")
-    flights = materialize(flights.select(*FLIGHT_KEY, "flight_icao", *schedule, *delays))
+
+    def inherits(before: Column, after: Column) -> Column:
+        return _turns_around(before, after) & (before["arr_delay_minutes"] > 0) & (after["dep_delay_minutes"] > 0)
+
+    chains = _rotations(flights, positions).label_runs(inherits)
+    return chains.select(
+        "flight.*",
+        "icao24",
+        "dep_delay_minutes",
+        "arr_delay_minutes",
+        F.col("run_start.flight.flight_iata").alias("root_flight_iata"),
+        F.col("run_start.flight.dep_time_utc").alias("root_dep_time_utc"),
+        F.col("run_position").cast("int").alias("depth"),
+    )
+
+
+def turnaround_times(flights: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per airport, how long aircraft stay between two flights, and how much of an inbound delay they make up there.
+
+    A missing delay counts as 0. `avg_recovered_minutes` covers the turnarounds that began late, and is negative where
+    those tend to leave later still.
+    """
+    inbound, outbound = F.col("previous"), F.col("current")
+    late_in = or_zero(inbound["arr_delay_minutes"]).cast("bigint")
+    recovered = late_in - or_zero(outbound["dep_delay_minutes"])
+    planned = _ground_micros(inbound, outbound) / (MINUTE * MICROS_PER_SECOND)
+    turnarounds = _rotations(flights, positions).pairs(_turns_around)
+    return turnarounds.groupBy(outbound["dep_iata"].alias("airport_iata")).agg(
+        F.count("*").alias("turnarounds"),
+        F.avg(planned).alias("avg_scheduled_minutes"),
+        F.avg(planned - recovered).alias("avg_actual_minutes"),
+        F.count_if(late_in > 0).alias("late_inbound"),
+        F.avg(F.when(late_in > 0, recovered)).alias("avg_recovered_minutes"),
+    )
+
+
+def _rotations(flights: DataFrame, positions: DataFrame) -> Sequences:
+    """Each aircraft's matched flights in order of scheduled departure, with their key in the struct `flight`."""
+    leg = ("dep_iata", "arr_iata", "dep_scheduled_utc", "arr_scheduled_utc", "dep_delay_minutes", "arr_delay_minutes")
+    flights = materialize(flights.select(*FLIGHT_KEY, "flight_icao", *leg))
     key = F.struct(*FLIGHT_KEY).alias("flight")
     aircraft = match_tracks(flights, positions).dropna(subset="icao24").select(key, "icao24")
-    legs = flights.select(key, to_epoch("dep_scheduled_utc").alias("second"), *schedule, *delays).join(aircraft, "flight")
+    departures = flights.select(key, to_epoch("dep_scheduled_utc").alias("second"), *leg)
+    legs = materialize(departures.join(aircraft, "flight"))
+    slicing = Slicing.fitted(legs, "icao24", "second", HOUR)
+    return Sequences(legs, ["icao24"], ["second", "dep_scheduled_utc", "flight"], slicing)
 
-    def inherits(before: Column, after: Column) -> Column:
-        turnaround = to_epoch_micros(after["dep_scheduled_utc"]) - to_epoch_micros(before["arr_scheduled_utc"])
-        return (
-            (before["arr_iata"] == after["dep_iata"])
-            & (before["arr_delay_minutes"] > 0)
-            & (after["dep_delay_minutes"] > 0)
-            & turnaround.between(0, MAX_TURNAROUND_HOURS * _HOUR_MICROS)
-        )
-
-    chains = Sequences(materialize(legs), ["icao24"], ["second", "dep_scheduled_utc", "flight"], HOUR).label_runs(inherits)
-    roots = {f"root_{name}": f"run_start.flight.{name}" for name in FLIGHT_KEY}
-    return chains.select("flight.*", "icao24", *delays, *named(roots), F.col("run_position").cast("int").alias("depth"))
+
+def _ground_micros(before: Column, after: Column) -> Column:
+    return to_epoch_micros(after["dep_scheduled_utc"]) - to_epoch_micros(before["arr_scheduled_utc"])
+
+
+def _turns_around(before: Column, after: Column) -> Column:
+    """Whether the second flight is due to leave soon after the first one arrives, and from the same airport."""
+    soon = _ground_micros(before, after).between(0, MAX_TURNAROUND_HOURS * _HOUR_MICROS)
+    return (before["arr_iata"] == after["dep_iata"]) & soon

@@ -14,6 +14,8 @@ FREQUENT_SHARE = 0.01
 _HLL_BUCKET_BITS = 14
 # An estimated quantile is off by at most one part in this many of the group's rows.
 _QUANTILE_ACCURACY = 2_000
+# A sketch of a whole table is merged in two steps, so that no task receives the sketches of all others.
+_MERGE_LANES = 512
 
 
 def aircraft_counts(positions: DataFrame) -> DataFrame:
@@ -53,9 +55,16 @@ def frequent_aircraft(positions: DataFrame, share: float = FREQUENT_SHARE) -> Da
     sized here for an error below a tenth of `share`, and cut at three quarters of it.
     """
     tracked, listed = F.lit(int(40 / share)), F.lit(int(2 / share))
-    sketched = positions.agg(
-        F.call_function("approx_top_k", F.col("icao24"), listed, tracked).alias("leaders"),
-        F.count("*").alias("total_reports"),
+    by_lane = positions.groupBy((F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+    lanes = by_lane.agg(
+        F.call_function("approx_top_k_accumulate", F.col("icao24"), tracked).alias("sketch"),
+        F.count("*").alias("reports"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    # Spark fails to combine no sketches at all. With a constant key, an empty input has no group to combine.
+    sketched = lanes.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_estimate", merged, listed).alias("leaders"),
+        F.sum("reports").alias("total_reports"),
     )
     leaders = sketched.select(F.inline("leaders").alias("icao24", "approx_reports"), "total_reports")
     return leaders.where(F.col("approx_reports") >= 0.75 * share * F.col("total_reports"))

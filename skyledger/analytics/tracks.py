@@ -1,52 +1,83 @@
 """What follows from the order of each aircraft's positions. All of it goes through `operators.sequences`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import named
+from skyledger.functions.columns import all_present, named
 from skyledger.functions.geo import distance_km
-from skyledger.functions.times import HOUR, floor_to, from_epoch, to_epoch
+from skyledger.functions.times import HOUR, MINUTE, floor_to, from_epoch, to_epoch
 from skyledger.operators.boxes import in_boxes
-from skyledger.operators.sequences import Sequences, within
+from skyledger.operators.sequences import Sequences, Step, within
+from skyledger.operators.slicing import Slicing
 from skyledger.plans.congestion import AIRPORT_HOUR, timed_airport_positions
 
 # No airliner covers more ground than this.
 MAX_KM_PER_SECOND = 0.4
+
+# The longest silences within a track, between the two fixes of a takeoff or landing, and within a holding episode.
 SEGMENT_GAP_SECONDS = 900
 MOVEMENT_GAP_SECONDS = 300
 HOLDING_GAP_SECONDS = 180
+
 MIN_HOLDING_SECONDS = 240
 
 _FIX = ("time_position", "latitude", "longitude")
 
 
-def _tracks(raw_positions: DataFrame, order: tuple[str, ...] = _FIX) -> Sequences:
-    """Each address's distinct, complete fixes."""
-    return Sequences(raw_positions.select("icao24", *order).dropna().distinct(), ["icao24"], order)
-
-
 def is_jump(km: Column, seconds: Column) -> Column:
     """Whether no aircraft could have flown so far in that time, counting at least one second."""
     return km > MAX_KM_PER_SECOND * F.greatest(seconds, F.lit(1))
 
 
+def hourly_slicing(positions: DataFrame) -> Slicing:
+    """Slices of an hour for sequences of staged positions, and shorter ones where an address is crowded."""
+    return Slicing.fitted(positions, "icao24", to_epoch("position_timestamp"), HOUR)
+
+
+def first_fetched_fixes(positions: DataFrame, aircraft: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The `measures` of each aircraft at each epoch `second`.
+
+    Later runs repeat a stale position beside newer headings, so the copy that was fetched first is the true one.
+    """
+    by_second = positions.groupBy(*aircraft, to_epoch("position_timestamp").alias("second"))
+    first = by_second.agg(F.min(F.struct("fetched_at", *measures)).alias("fix"))
+    return first.select(*aircraft, "second", "fix.*").drop("fetched_at")
+
+
 def position_jumps(raw_positions: DataFrame) -> DataFrame:
     """The addresses whose consecutive fixes lie impossibly far apart: shared addresses and bad receivers."""
-    time = F.col("current.time_position")
-    steps = _tracks(raw_positions).pairs().withColumn("km", distance_km(F.col("previous"), F.col("current")))
-    jump = is_jump(F.col("km"), time - F.col("previous.time_position"))
-    by_address = steps.groupBy("icao24").agg(
-        (F.count("*") + 1).alias("fixes"),
-        F.count_if(jump).alias("jumps"),
-        F.max(F.when(jump, F.col("km"))).alias("longest_jump_km"),
-        from_epoch(F.min(F.when(jump, time))).alias("first_jump_at"),
+
+    def at_jumps(value: Step) -> Step:
+        def step(before: Column, after: Column) -> Column:
+            seconds = after["time_position"] - before["time_position"]
+            return F.when(is_jump(distance_km(before, after), seconds), value(before, after))
+
+        return step
+
+    whole_histories = _tracks(raw_positions).runs(
+        continues=lambda before, after: F.lit(True),
+        over_steps={
+            "jumps": (F.sum, at_jumps(lambda before, after: F.lit(1))),
+            "longest_jump_km": (F.max, at_jumps(distance_km)),
+            "first_jump": (F.min, at_jumps(lambda before, after: after["time_position"])),
+        },
+    )
+    return whole_histories.where(F.col("jumps") > 0).select(
+        "icao24",
+        F.col("length").alias("fixes"),
+        "jumps",
+        "longest_jump_km",
+        from_epoch("first_jump").alias("first_jump_at"),
     )
-    return by_address.where(F.col("jumps") > 0)
 
 
 def track_segments(raw_positions: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:
     """Each address's continuous tracks, cut wherever it went unheard for longer than `gap_seconds`."""
-    segments = _tracks(raw_positions).runs(within(gap_seconds, "time_position"), step_sums={"distance_km": distance_km})
+    segments = _tracks(raw_positions).runs(
+        within(gap_seconds, "time_position"), over_steps={"distance_km": (F.sum, distance_km)}
+    )
     return segments.select(
         "icao24",
         from_epoch("first.time_position").alias("segment_start"),
@@ -58,13 +89,17 @@ def track_segments(raw_positions: DataFrame, gap_seconds: int = SEGMENT_GAP_SECO
 
 def runway_movements(raw_positions: DataFrame, airfields: DataFrame) -> DataFrame:
     """Takeoffs and landings per airfield and hour. A movement has the time and place of its fix on the ground."""
-    before, after = F.col("previous"), F.col("current")
-    soon = (after["time_position"] - before["time_position"]).between(1, MOVEMENT_GAP_SECONDS)
+
+    def is_movement(before: Column, after: Column) -> Column:
+        seconds = after["time_position"] - before["time_position"]
+        return seconds.between(1, MOVEMENT_GAP_SECONDS) & (before["on_ground"] != after["on_ground"])
+
+    is_takeoff = F.col("previous.on_ground")
+    ground_fix = F.when(is_takeoff, F.col("previous")).otherwise(F.col("current"))
     movements = (
         _tracks(raw_positions, ("time_position", "on_ground", "latitude", "longitude"))
-        .pairs()
-        .where(soon & (before["on_ground"] != after["on_ground"]))
-        .select(before["on_ground"].alias("is_takeoff"), F.when(before["on_ground"], before).otherwise(after).alias("fix"))
+        .pairs(is_movement)
+        .select(is_takeoff.alias("is_takeoff"), ground_fix.alias("fix"))
         .select("is_takeoff", "fix.*")
         .withColumn("hour_window", from_epoch(floor_to("time_position", HOUR)))
     )
@@ -76,17 +111,24 @@ def holding_episodes(positions: DataFrame) -> DataFrame:
     """Stretches of at least four minutes in which an aircraft near a monitored airport stays flagged for holding."""
     aircraft = ["airport_iata", "icao24"]
     altitude = F.when(F.col("possible_holding_pattern"), F.col("baro_altitude"))
-    moments = (
-        timed_airport_positions(positions)
-        .groupBy(*aircraft, to_epoch("position_timestamp").alias("second"))
-        .agg(F.bool_or("possible_holding_pattern").alias("flagged"), F.min(altitude).alias("low"), F.max(altitude).alias("high"))
+    by_moment = timed_airport_positions(positions).groupBy(*aircraft, to_epoch("position_timestamp").alias("second"))
+    moments = by_moment.agg(
+        F.bool_or("possible_holding_pattern").alias("flagged"),
+        F.min(altitude).alias("low"),
+        F.max(altitude).alias("high"),
     )
 
     def still_holding(before: Column, after: Column) -> Column:
         return before["flagged"] & after["flagged"] & (after["second"] - before["second"] <= HOLDING_GAP_SECONDS)
 
     extremes = {"min_altitude": (F.min, "low"), "max_altitude": (F.max, "high")}
-    runs = Sequences(moments, aircraft, ["second"], HOUR).runs(still_holding, extremes)
+    runs = Sequences(moments, aircraft, ["second"], hourly_slicing(positions)).runs(still_holding, extremes)
     start, end = F.col("first.second"), F.col("last.second")
     columns = {"episode_start": from_epoch(start), "episode_end": from_epoch(end), "moments": "length"}
     return runs.where(end - start >= MIN_HOLDING_SECONDS).select(*aircraft, *named(columns), *extremes)
+
+
+def _tracks(raw_positions: DataFrame, order: tuple[str, ...] = _FIX) -> Sequences:
+    """Each address's distinct, complete fixes."""
+    fixes = raw_positions.where(all_present("icao24", *order)).select("icao24", *order).distinct()
+    return Sequences(fixes, ["icao24"], order, Slicing.fitted(raw_positions, "icao24", "time_position", 15 * MINUTE))

@@ -13,7 +13,7 @@ from skyledger.operators.boxes import in_boxes
 from skyledger.operators.components import connected_components
 from skyledger.plans import congestion
 from skyledger.plans.congestion import AIRPORT_HOUR
-from skyledger.storage.scratch import materialize
+from skyledger.runtime.checkpoints import materialize
 
 ZONE_CELLS_PER_DEGREE = 8
 MIN_FIXES_PER_CELL = 3
@@ -23,7 +23,7 @@ _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def airport_hour_conditions(flights: DataFrame, weather: DataFrame, positions: DataFrame) -> DataFrame:
-    """Arrivals, worst weather and traffic per monitored airport and hour. Each source is aggregated before they meet."""
+    """Arrivals, worst weather and traffic per monitored airport and hour. The sources meet as hourly totals."""
 
     def hourly(rows: DataFrame, airport: ColumnOrName, time: str, *measures: Column) -> DataFrame:
         keys = named(dict(zip(AIRPORT_HOUR, (airport, hour_start(time)))))
@@ -83,8 +83,14 @@ def holding_zones(raw_positions: DataFrame) -> DataFrame:
     def shifted(north: int, east: int) -> Column:
         return F.struct(*named({"cell_y": F.col("cell_y") + north, "cell_x": F.col("cell_x") + east}))
 
-    around = busy.select("node", F.explode(F.array(*[shifted(*step) for step in _FORWARD_NEIGHBOURS])).alias("neighbour"))
+    neighbours = F.array(*[shifted(north, east) for north, east in _FORWARD_NEIGHBOURS])
+    around = busy.select("node", F.explode(neighbours).alias("neighbour"))
     links = around.join(busy.select(F.col("node").alias("neighbour")), "neighbour", "left_semi")
     zoned = busy.join(connected_components(links), "node", "left").withColumn("zone", F.coalesce("component", "node"))
-    zone = {"zone_y": "zone.cell_y", "zone_x": "zone.cell_x", "zone_cells": F.count("*").over(Window.partitionBy("zone"))}
-    return zoned.select(*cell, "fixes", *named(zone))
+    return zoned.select(
+        *cell,
+        "fixes",
+        F.col("zone.cell_y").alias("zone_y"),
+        F.col("zone.cell_x").alias("zone_x"),
+        F.count("*").over(Window.partitionBy("zone")).alias("zone_cells"),
+    )

@@ -3,59 +3,45 @@
 `flights` is `staging.current_flights` and `weather` is `staging.weather`. `arrivals` comes from `with_arrival_weather`.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.aviation import (
-    FLIGHT_CATEGORIES,
-    INSTRUMENT_CATEGORIES,
-    is_delayed,
-    severity_rank,
-    station_airport,
-)
-from skyledger.functions.columns import named, or_zero
+from skyledger.functions.aviation import REPORT_VALID_SECONDS, is_delayed, severity_rank, station_airport
+from skyledger.functions.columns import named
 from skyledger.functions.measures import delay_measures, percent
 from skyledger.functions.statistics import correlation
-from skyledger.functions.times import (
-    DAY,
-    HOUR,
-    MICROS_PER_SECOND,
-    from_epoch,
-    period_number,
-    periods_between,
-    to_epoch,
-    to_epoch_micros,
-)
 from skyledger.operators.asof import Timeline
 from skyledger.operators.latest import greatest_per_key, top_per_key
 from skyledger.operators.regression import least_squares
-from skyledger.operators.sequences import Sequences
 from skyledger.plans.staging import FLIGHT_KEY
 
-# A report describes the weather for this long, unless a newer one replaces it.
-REPORT_VALID_SECONDS = 2 * HOUR
 WORST_DELAYS_PER_DAY = 20
 MIN_FLIGHTS_FOR_FIT = 10
 
 _REPORTED = ("flight_category", "temp_c", "wind_speed_knots")
 
 
-def weather_timeline(weather: DataFrame) -> Timeline:
-    """The report in force at each airport and time. Of several for one moment, the one fetched last counts."""
-    copies = weather.dropna(subset="obs_timestamp").select(
-        station_airport("icao_id").alias("airport"), F.col("obs_timestamp").alias("obs_time"), "fetched_at", *_REPORTED
-    )
-    reports = greatest_per_key(copies, ["airport", "obs_time"], ["fetched_at", *_REPORTED]).drop("fetched_at")
+def weather_timeline(weather: DataFrame, columns: Sequence[str] = _REPORTED) -> Timeline:
+    """The given columns of the report in force at each airport and time.
+
+    Of several reports for one moment the one fetched last counts, and then the greatest in those columns.
+    """
+    moment = {"airport": station_airport("icao_id"), "obs_time": "obs_timestamp"}
+    copies = weather.dropna(subset="obs_timestamp").select(*named(moment), "fetched_at", *columns)
+    reports = greatest_per_key(copies, list(moment), ["fetched_at", *columns]).drop("fetched_at")
     return Timeline(reports, "airport", "obs_time", REPORT_VALID_SECONDS)
 
 
 def _with_weather_at(end: str, flights: DataFrame, timeline: Timeline) -> DataFrame:
+    reported = {f"{end}_{name}": F.col("report")[name] for name in ("obs_time", *_REPORTED)}
     matched = timeline.attach(flights, f"{end}_iata", f"{end}_scheduled_utc", "report")
-    return matched.withColumns({f"{end}_{name}": F.col("report")[name] for name in ("obs_time", *_REPORTED)}).drop("report")
+    return matched.withColumns(reported).drop("report")
 
 
 def with_arrival_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add `arr_obs_time`, `arr_flight_category`, `arr_temp_c` and `arr_wind_speed_knots` as of the scheduled arrival."""
+    """Add `arr_obs_time`, `arr_flight_category`, `arr_temp_c` and `arr_wind_speed_knots` as of scheduled arrival."""
     return _with_weather_at("arr", flights, weather_timeline(weather))
 
 
@@ -83,7 +69,10 @@ def worst_delays(flights: DataFrame, weather: DataFrame, limit: int = WORST_DELA
     worst = top_per_key(flights.dropna(subset=day).where(is_delayed()), day, order, limit, "delay_rank")
     return with_arrival_weather(worst, weather).select(
         F.col("arr_iata").alias("airport_iata"),
-        *("flight_date", "delay_rank", *FLIGHT_KEY, "arr_delay_minutes"),
+        "flight_date",
+        "delay_rank",
+        *FLIGHT_KEY,
+        "arr_delay_minutes",
         F.col("arr_flight_category").alias("weather_category"),
     )
 
@@ -107,53 +96,6 @@ def delay_correlation(arrivals: DataFrame) -> DataFrame:
 
 def delay_regression(arrivals: DataFrame, min_flights: int = MIN_FLIGHTS_FOR_FIT) -> DataFrame:
     """Per airport, the minutes of delay that a step of severity, a knot of wind and a degree each add."""
-    fits = least_squares(_complete_cases(arrivals), ["airport_iata"], "delay", ["severity", "wind", "temp"], min_flights)
-    return fits.withColumnsRenamed({"rows": "flights", "severity": "per_severity_step", "wind": "per_knot", "temp": "per_degree"})
-
-
-def instrument_episodes(weather: DataFrame) -> DataFrame:
-    """Each station's unbroken spells of IFR or LIFR reports, with `start` and `end` in epoch seconds."""
-    copies = weather.dropna(subset="obs_timestamp").select(
-        "icao_id", to_epoch("obs_timestamp").alias("second"), "fetched_at", "flight_category"
-    )
-    category = F.col("flight_category")
-    reports = (
-        greatest_per_key(copies, ["icao_id", "second"], ["fetched_at", "flight_category"])
-        .where(category.isin(*FLIGHT_CATEGORIES))
-        .select("icao_id", "second", category.isin(*INSTRUMENT_CATEGORIES).alias("low"), (category == "LIFR").alias("lifr"))
-    )
-
-    def still_low(before: Column, after: Column) -> Column:
-        return before["low"] & after["low"] & (after["second"] - before["second"] <= REPORT_VALID_SECONDS)
-
-    spells = Sequences(reports, ["icao_id"], ["second"], DAY).runs(
-        still_low, totals={"lifr_reports": (F.sum, F.col("lifr").cast("int"))}
-    )
-    columns = {"start": "first.second", "end": "last.second", "reports": "length"}
-    return spells.where("first.low").select("icao_id", *named(columns), "lifr_reports")
-
-
-def low_visibility_episodes(flights: DataFrame, weather: DataFrame) -> DataFrame:
-    """The `instrument_episodes` with the flights that were due at the station's airport during each.
-
-    Episodes meet per-moment sums of flights on airport and hour, never an airport's whole list of flights.
-    """
-    episodes = instrument_episodes(weather)
-    hours = episodes.withColumn("hour", F.explode(periods_between("start", "end", HOUR)))
-    due = F.col("due")
-    moments = flights.groupBy("arr_iata", to_epoch_micros("arr_scheduled_utc").alias("due")).agg(
-        *delay_measures("total_flights", "cancelled_flights", "delay_sum", "delay_count")
-    )
-    during = [
-        station_airport("icao_id") == F.col("arr_iata"),
-        F.col("hour") == period_number(due, HOUR * MICROS_PER_SECOND),
-        due.between(F.col("start") * MICROS_PER_SECOND, F.col("end") * MICROS_PER_SECOND),
-    ]
-    hit = {
-        "arrivals": or_zero(F.sum("total_flights")),
-        "cancelled_flights": or_zero(F.sum("cancelled_flights")),
-        "avg_delay_minutes": F.try_divide(F.sum("delay_sum"), F.sum("delay_count")),
-    }
-    times = named({"episode_start": from_epoch("start"), "episode_end": from_epoch("end")})
-    by_episode = hours.join(moments, during, "left").groupBy(*episodes.columns)
-    return by_episode.agg(*named(hit)).select("icao_id", *times, "reports", "lifr_reports", *hit)
+    coefficients = {"severity": "per_severity_step", "wind": "per_knot", "temp": "per_degree"}
+    fits = least_squares(_complete_cases(arrivals), ["airport_iata"], "delay", list(coefficients), min_flights)
+    return fits.withColumnsRenamed({"rows": "flights", **coefficients})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.airports import MONITORED_AIRPORTS, MONITORED_CODES
 from skyledger.functions.columns import ColumnOrName, as_column, is_true
+from skyledger.functions.times import HOUR
 
 # Flight categories from the best weather to the worst.
 FLIGHT_CATEGORIES = ("VFR", "MVFR", "IFR", "LIFR")
@@ -14,6 +15,12 @@ INSTRUMENT_CATEGORIES = ("IFR", "LIFR")
 HOLDING_CEILING_M = 3000
 LEVEL_FLIGHT_RATE_MS = 2.0
 
+# An aircraft that sinks below this altitude is taken to be about to land.
+FINAL_APPROACH_M = 1000
+
+# A report describes the weather for this long, unless a newer one replaces it.
+REPORT_VALID_SECONDS = 2 * HOUR
+
 
 def severity_rank(category: ColumnOrName) -> Column:
     """1 for VFR up to 4 for LIFR; null for any other text."""
@@ -43,6 +50,12 @@ def may_be_holding() -> Column:
     return is_true(~F.col("on_ground") & low & level)
 
 
+def is_on_final_approach() -> Column:
+    """Whether a position is airborne, very low and sinking. Null where a measure is missing."""
+    sinking = F.col("vertical_rate") <= -LEVEL_FLIGHT_RATE_MS
+    return ~F.col("on_ground") & (F.col("baro_altitude") < FINAL_APPROACH_M) & sinking
+
+
 def is_cancelled() -> Column:
     return F.col("flight_status") == "cancelled"
 

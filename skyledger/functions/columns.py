@@ -1,6 +1,8 @@
 """Small helpers for naming and passing columns."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,11 @@ def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(value).alias(name) for name, value in columns.items()]
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the Parquet reader."""
+    return reduce(operator.and_, [F.col(name).isNotNull() for name in names])
+
+
 def is_true(condition: ColumnOrName) -> Column:
     """The condition with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))

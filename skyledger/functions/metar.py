@@ -32,7 +32,19 @@ _WEATHER = rf"([+-]|VC)?(?=[A-Z]{{2}})({_DESCRIPTORS})?((?:{_PHENOMENA})*+)"
 _SKY = r"(FEW|SCT|BKN|OVC|VV)(\d{3}|///)(CB|TCU)?"
 _TEMPERATURES = r"(M?\d\d)/(M?\d\d)?"
 _PRESSURE = r"([AQ])(\d{4})"
-_BODY_GROUPS = (_TIME, _MODIFIERS, _WIND, _WIND_RANGE, _MILES, _METRES, _RUNWAY_RANGE, _WEATHER, _SKY, _TEMPERATURES, _PRESSURE)
+_BODY_GROUPS = (
+    _TIME,
+    _MODIFIERS,
+    _WIND,
+    _WIND_RANGE,
+    _MILES,
+    _METRES,
+    _RUNWAY_RANGE,
+    _WEATHER,
+    _SKY,
+    _TEMPERATURES,
+    _PRESSURE,
+)
 
 # The groups of the remarks.
 _STATION_TYPE = r"(AO[12]A?)"
@@ -83,43 +95,61 @@ def sections(report: ColumnOrName) -> dict[str, Column]:
     }
 
 
-def body_fields(body: Column) -> dict[str, Column]:
-    """Everything that the body of a report states, and the groups that couldn't be read."""
-    unread = F.regexp_replace(body, "|".join(map(_whole, _BODY_GROUPS)), "")
-    pressure = _number(body, _PRESSURE, 2)
+def single_groups(body: Column, remarks: Column) -> Column:
+    """A struct with the text of each group that has several parts, so that the report is searched once for each."""
+    groups = {
+        "time": _part(body, _TIME, 0),
+        "wind": _part(body, _WIND, 0),
+        "wind_range": _part(body, _WIND_RANGE, 0),
+        "miles": _part(body, _MILES, 0),
+        "temperatures": _part(body, _TEMPERATURES, 0),
+        "pressure": _part(body, _PRESSURE, 0),
+        "exact_temperatures": _part(remarks, _EXACT_TEMPERATURES, 0),
+        "peak_wind": _part(remarks, _PEAK_WIND, 0),
+        "runway_wind": _part(remarks, _RUNWAY_WIND, 0),
+    }
+    return F.struct(*named(groups))
+
+
+def body_fields(body: Column, groups: Column) -> dict[str, Column]:
+    """Everything that the body of a report states, and what couldn't be read. `groups` is `single_groups`."""
+    unread = F.regexp_replace(body, _whole("|".join(_BODY_GROUPS)), "")
+    pressure = _number(groups["pressure"], _PRESSURE, 2)
     return {
-        **{f"report_{unit}": _number(body, _TIME, part) for part, unit in enumerate(("day", "hour", "minute"), start=1)},
+        "report_day": _number(groups["time"], _TIME, 1),
+        "report_hour": _number(groups["time"], _TIME, 2),
+        "report_minute": _number(groups["time"], _TIME, 3),
         "is_automated": _has(body, "AUTO"),
-        "wind": _wind(body, _WIND, 1),
-        "wind_varies_from": _number(body, _WIND_RANGE, 1),
-        "wind_varies_to": _number(body, _WIND_RANGE, 2),
-        "visibility_miles": _visibility(body),
+        "wind": _wind(groups["wind"], _WIND, 1),
+        "wind_varies_from": _number(groups["wind_range"], _WIND_RANGE, 1),
+        "wind_varies_to": _number(groups["wind_range"], _WIND_RANGE, 2),
+        "visibility_miles": _visibility(body, groups["miles"]),
         "runway_visual_ranges": F.transform(_all(body, _RUNWAY_RANGE), _runway_range),
         "phenomena": F.transform(_all(body, _WEATHER), _phenomenon),
         "is_sky_clear": _has(body, "CAVOK|CLR|SKC|NSC|NCD"),
         "cloud_layers": F.transform(_all(body, _SKY), _cloud_layer),
-        "temp_c": F.translate(_part(body, _TEMPERATURES, 1), "M", "-").cast("int").cast("double"),
-        "dewpoint_c": F.translate(_part(body, _TEMPERATURES, 2), "M", "-").cast("int").cast("double"),
-        "altimeter_hpa": F.when(_part(body, _PRESSURE, 1) == "Q", pressure).otherwise(
+        "temp_c": _whole_degrees(_part(groups["temperatures"], _TEMPERATURES, 1)),
+        "dewpoint_c": _whole_degrees(_part(groups["temperatures"], _TEMPERATURES, 2)),
+        "altimeter_hpa": F.when(groups["pressure"].startswith("Q"), pressure).otherwise(
             F.round(pressure * (_HPA_PER_INCH_OF_MERCURY / 100), 1)
         ),
         "unread_groups": F.regexp_extract_all(unread, F.lit(r"\S+"), 0),
     }
 
 
-def remark_fields(remarks: Column) -> dict[str, Column]:
-    """The coded remarks. Plain-language ones stay in the text."""
+def remark_fields(remarks: Column, groups: Column) -> dict[str, Column]:
+    """The coded remarks; plain-language ones stay in the text. `groups` is `single_groups`."""
     # Only the last three digits of the pressure in tenths are sent; the nearer of 9xx and 10xx hPa is meant.
     tenths = _number(remarks, _SEA_LEVEL_PRESSURE, 1)
     return {
         "station_type": _part(remarks, _STATION_TYPE, 1),
         "sea_level_pressure_hpa": (tenths + F.when(tenths < 550, 10_000).otherwise(9_000)) / 10,
-        "exact_temp_c": _signed_tenths(_number(remarks, _EXACT_TEMPERATURES, 1)),
-        "exact_dewpoint_c": _signed_tenths(_number(remarks, _EXACT_TEMPERATURES, 2)),
-        "peak_wind_degrees": _number(remarks, _PEAK_WIND, 1),
-        "peak_wind_knots": _number(remarks, _PEAK_WIND, 2),
-        "wind_runway": _part(remarks, _RUNWAY_WIND, 1),
-        "runway_wind": _wind(remarks, _RUNWAY_WIND, 2),
+        "exact_temp_c": _signed_tenths(_number(groups["exact_temperatures"], _EXACT_TEMPERATURES, 1)),
+        "exact_dewpoint_c": _signed_tenths(_number(groups["exact_temperatures"], _EXACT_TEMPERATURES, 2)),
+        "peak_wind_degrees": _number(groups["peak_wind"], _PEAK_WIND, 1),
+        "peak_wind_knots": _number(groups["peak_wind"], _PEAK_WIND, 2),
+        "wind_runway": _part(groups["runway_wind"], _RUNWAY_WIND, 1),
+        "runway_wind": _wind(groups["runway_wind"], _RUNWAY_WIND, 2),
         "hourly_precipitation_in": _number(remarks, _PRECIPITATION, 1) / 100,
         "needs_maintenance": _has(remarks, r"\$"),
     }
@@ -145,6 +175,11 @@ def _number(text: Column, group: str, part: int) -> Column:
     return _part(text, group, part).try_cast("int")
 
 
+def _whole_degrees(code: Column) -> Column:
+    """Two digits, after an M if they are below zero."""
+    return F.translate(code, "M", "-").cast("int").cast("double")
+
+
 def _signed_tenths(code: Column) -> Column:
     """Four digits, of which a leading 1 is a minus sign."""
     return F.when(code >= 1000, 1000 - code).otherwise(code) / 10
@@ -159,11 +194,11 @@ def _wind(text: Column, group: str, first_part: int) -> Column:
         "speed_knots": F.rint(speed.cast("int") * to_knots).cast("int"),
         "gust_knots": F.rint(gust.cast("int") * to_knots).cast("int"),
     }
-    return F.when(_has(text, group), F.struct(*named(wind)))
+    return F.when(text.isNotNull(), F.struct(*named(wind)))
 
 
-def _visibility(body: Column) -> Column:
-    whole, before_fraction, numerator, denominator = (_number(body, _MILES, part) for part in range(2, 6))
+def _visibility(body: Column, miles: Column) -> Column:
+    whole, before_fraction, numerator, denominator = (_number(miles, _MILES, part) for part in range(2, 6))
     metres = F.coalesce(_number(body, _METRES, 1), F.when(_has(body, "CAVOK"), _CAVOK_METRES))
     fractional = or_zero(before_fraction) + F.try_divide(numerator, denominator)
     return F.coalesce(whole, fractional, F.round(metres / _METRES_PER_MILE, 2))

@@ -1,24 +1,35 @@
-"""Build the models from the raw store and write the marts."""
+"""Build the models from the raw feeds and write the marts."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.jobs.support import report, side_by_side
 from skyledger.plans import pairing
 from skyledger.plans.marts import MARTS
 from skyledger.plans.models import FLIGHTS_WITH_WEATHER, Models
-from skyledger.sources.feeds import FEEDS
+from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.frames import report
+from skyledger.sources.feeds import FEEDS, Feed
+from skyledger.sources.tables import Tables
 from skyledger.storage.folders import read_folder, replace_folder
 from skyledger.storage.raw_store import RawStore
 
+# Raw rows lie in dated folders, or in one flat table per feed.
+RawSource = RawStore | Tables
+
 
 def mart_path(mart_root: str, mart: str) -> str:
     return f"{mart_root.rstrip('/')}/{mart.removeprefix('mart_')}"
 
 
-def stage(store: RawStore) -> Models:
-    """The staging models over everything in the raw store."""
-    return Models.from_raw(*side_by_side(store.spark, store.read, FEEDS).values())
+def stage(*sources: RawSource) -> Models:
+    """The staging models over all rows of the given sources."""
+
+    def read(feed: Feed) -> DataFrame:
+        return reduce(DataFrame.unionByName, [source.read(feed) for source in sources])
+
+    return Models.from_raw(*side_by_side(sources[0].spark, read, FEEDS).values())
 
 
 def write_marts(models: Models, mart_root: str) -> dict[str, DataFrame]:
@@ -42,9 +53,9 @@ def create_views(models: Models) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def build_models(store: RawStore, mart_root: str) -> DataFrame:
+def build_models(source: RawSource, mart_root: str) -> DataFrame:
     """The whole transformation: create the views, write the marts, and report each model's number of rows."""
-    models = stage(store)
+    models = stage(source)
     create_views(models)
     layers = {
         "staging": models.staged(),
@@ -52,9 +63,9 @@ def build_models(store: RawStore, mart_root: str) -> DataFrame:
         "marts": write_marts(models, mart_root),
     }
     built = {(model, layer): rows for layer, members in layers.items() for model, rows in members.items()}
-    counts = side_by_side(store.spark, lambda key: _row_count(built[key]), built)
+    counts = side_by_side(source.spark, lambda key: _row_count(built[key]), built)
     lines = [(*key, count) for key, count in counts.items()]
-    return report(store.spark, "model string, layer string, row_count bigint", lines)
+    return report(source.spark, "model string, layer string, row_count bigint", lines)
 
 
 def _row_count(rows: DataFrame) -> int:

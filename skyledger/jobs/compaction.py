@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.jobs.publish import RowCountMismatch
-from skyledger.jobs.support import report
+from skyledger.runtime.frames import report
 from skyledger.sources.drift import read_drifting
 from skyledger.sources.feeds import POSITIONS
 from skyledger.storage.dated import DatedTable
+from skyledger.storage.folders import RowCountMismatch
 from skyledger.storage.raw_store import RawStore
 
 TARGET_FILE_BYTES = 128 * 2**20

@@ -8,26 +8,27 @@ from skyledger.jobs import build
 from skyledger.jobs.lakehouse import Lakehouse
 from skyledger.jobs.landing import land
 from skyledger.jobs.publish import publish_marts
-from skyledger.jobs.support import report, side_by_side
 from skyledger.plans.quality import Verdict, run_tests
+from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.frames import report
 from skyledger.sources.feeds import FLIGHTS
 
 log = logging.getLogger(__name__)
 
-_REPORT = (
-    "mart string, mart_rows bigint, failed_tests bigint, failed_tests_total bigint, "
-    "published boolean, published_rows bigint"
-)
+_REPORT = """
+    mart string, mart_rows bigint, failed_tests bigint, failed_tests_total bigint, published boolean,
+    published_rows bigint
+"""
 
 
-def hourly_refresh(lake: Lakehouse, schedule_payloads: DataFrame) -> DataFrame:
+def hourly_refresh(lake: Lakehouse, schedule_payloads: DataFrame, *archives: build.RawSource) -> DataFrame:
     """Land new schedules, rebuild the marts, test what was written, and publish it only if every test passes.
 
-    A failed test isn't an error: the run reports it and leaves the published tables as they were. An error in any
-    stage ends the run, and running it again completes it.
+    `archives` hold further raw rows, which are read where they lie. A failed test isn't an error: the run reports it
+    and leaves the published tables as they were. An error in any stage ends the run, and a rerun completes it.
     """
     land(lake.raw, FLIGHTS, schedule_payloads)
-    models = build.stage(lake.raw)
+    models = build.stage(lake.raw, *archives)
     written = build.write_marts(models, lake.mart_root)
     verdict = Verdict.of(run_tests({**models.staged(), **written}))
     published_rows = {}

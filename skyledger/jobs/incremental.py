@@ -1,26 +1,27 @@
 """The airport delay mart kept current one raw date at a time.
 
-Between runs the job keeps each flight's winning raw row, punctuality totals per departure day, and weather totals per
-raw date. A batch rewrites only the departure days that it touches and recounts those, which is how a superseded
-version loses its share. The mart is then the product of the two small sets of totals.
+Between runs the job keeps each batch's newest row per flight, punctuality totals per departure day, and weather totals
+per raw date. A batch writes only its own rows and recounts the departure days that they touch, which is how a
+superseded version loses its share. The mart is then the product of the two small sets of totals.
 """
 
-from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import sums
 from skyledger.jobs.merges import DEPARTURE_DAY, departure_day
-from skyledger.jobs.support import side_by_side
 from skyledger.plans import marts, staging
+from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.files import Location
 from skyledger.sources.feeds import FLIGHTS, WEATHER
-from skyledger.storage.dated import DatedTable, no_rows
-from skyledger.storage.files import Location
-from skyledger.storage.folders import read_folder, replace_folder
+from skyledger.storage.dated import DatedTable
+from skyledger.storage.folders import LiveFolder
 from skyledger.storage.raw_store import RawStore
 
+_FEEDS = (FLIGHTS, WEATHER)
+
 _FLIGHT_TOTALS = """
     airport_iata string, flight_date date, total_flights bigint, cancelled_flights bigint, delayed_flights bigint,
     delay_sum bigint, delay_count bigint, max_delay_minutes int
@@ -31,78 +32,77 @@ _WEATHER_TOTALS = """
 """
 
 
-class FlightLedger:
-    """Each flight's winning raw row so far. It keeps the raw columns, so that ties are settled across batches too."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = DatedTable(spark, path, DEPARTURE_DAY)
-        self._schema = self._dated(no_rows(spark, FLIGHTS.raw_schema)).schema
-
-    def absorb(self, raw_flights: DataFrame) -> list[date]:
-        """Take in raw rows, in any order and any number of times, and return the departure days they touch."""
-        return self._table.merge(self._dated(raw_flights), staging.newest_listings)
-
-    def flights(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The typed flights of the given departure days, or of all."""
-        return staging.typed_flights(self._table.read(self._schema, days), "dep_time_utc", DEPARTURE_DAY)
-
-    @staticmethod
-    def _dated(raw_flights: DataFrame) -> DataFrame:
-        return staging.flight_listings(raw_flights).withColumn(DEPARTURE_DAY, departure_day())
-
-
 class RunningFlightTotals:
     """`marts.flight_totals` over all raw rows absorbed so far."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._ledger = FlightLedger(spark, f"{root}/flights")
+        self._versions = DatedTable(spark, f"{root}/flight_versions", DEPARTURE_DAY)
         self._totals = DatedTable(spark, f"{root}/flight_totals", DEPARTURE_DAY)
 
-    def absorb(self, raw_flights: DataFrame) -> None:
-        days = self._ledger.absorb(raw_flights)
-        self._totals.overwrite(marts.flight_totals(self._ledger.flights(days), DEPARTURE_DAY))
+    def absorb(self, raw_flights: DataFrame, batch: date | int) -> None:
+        """Take in a batch. Batches may come in any order, and one may come again, with the same rows or more."""
+        newest = staging.newest_listings(staging.flight_listings(raw_flights))
+        dated = newest.withColumn(DEPARTURE_DAY, departure_day())
+        touched = Observation()
+        observed = dated.observe(touched, F.collect_set(DEPARTURE_DAY).alias("days"))
+        self._versions.overwrite(observed.withColumn("batch", F.lit(batch)), part_column="batch")
+        if days := touched.get["days"]:
+            current = staging.newest_listings(self._versions.read(dated.schema, days))
+            self._totals.overwrite(marts.flight_totals(staging.typed_flights(current, DEPARTURE_DAY), DEPARTURE_DAY))
 
     def read(self) -> DataFrame:
         by_date = self._totals.read(_FLIGHT_TOTALS).groupBy("airport_iata", "flight_date")
         return by_date.agg(*sums(*marts.FLIGHT_SUMS), F.max("max_delay_minutes").alias("max_delay_minutes"))
 
 
+class RunningWeatherTotals:
+    """`marts.weather_totals` over all raw dates absorbed so far."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._totals = DatedTable(spark, f"{root}/weather_totals", "date")
+
+    def absorb(self, raw_weather: DataFrame, batch: date) -> None:
+        """Take in one raw date's rows, in place of any that were taken in for it before."""
+        self._totals.overwrite(marts.weather_totals(staging.weather(raw_weather)).withColumn("date", F.lit(batch)))
+
+    def read(self) -> DataFrame:
+        by_category = self._totals.read(_WEATHER_TOTALS).groupBy("airport_iata", "weather_category")
+        return by_category.agg(*sums(*marts.WEATHER_SUMS))
+
+
 class IncrementalAirportDelays:
     """The mart and its working tables under one folder. Every step can be repeated, so a stopped run just resumes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._flights = RunningFlightTotals(spark, root)
-        self._weather = DatedTable(spark, f"{root}/weather_totals", "date")
+        self._totals = {FLIGHTS: RunningFlightTotals(spark, root), WEATHER: RunningWeatherTotals(spark, root)}
         self._done = Location(spark, f"{root}/done")
-        self._mart_path = f"{root}/mart"
+        self._mart = LiveFolder(spark, f"{root}/mart")
 
     def done_dates(self) -> list[date]:
         return [date.fromisoformat(name) for name in self._done.names()]
 
     def catch_up(self, store: RawStore, through: date = date.max) -> list[date]:
-        """Apply, oldest first, the raw dates up to `through` that aren't done yet, and return them."""
-        landed = {day for feed in (FLIGHTS, WEATHER) for day in store.table(feed).days() if day <= through}
-        due = sorted(landed - set(self.done_dates()))
-        for day in due:
-            self.apply(store, day)
-            (self._done / day.isoformat()).write_text("")
-        return due
-
-    def apply(self, store: RawStore, day: date) -> None:
-        """Bring the mart up to date with one raw date. Call it again for a date that has received more rows."""
-
-        def absorb_weather(raw_weather: DataFrame) -> None:
-            self._weather.overwrite(marts.weather_totals(staging.weather(raw_weather)).withColumn("date", F.lit(day)))
-
-        absorb = {FLIGHTS: self._flights.absorb, WEATHER: absorb_weather}
-        side_by_side(self._spark, lambda feed: absorb[feed](store.read(feed, day, day)), absorb)
-        replace_folder(self._from_totals(), self._mart_path)
+        """Apply, oldest first, the raw dates up to `through` that are new or have received more rows, and return them.
+
+        A date is recorded as done together with the size that its raw folders had, so a later append makes it due.
+        """
+        applied = []
+        for day in sorted({day for feed in _FEEDS for day in store.table(feed).days() if day <= through}):
+            record = self._done / day.isoformat() / "+".join(str(store.table(feed).size_bytes(day)) for feed in _FEEDS)
+            if not record.exists():
+                self._apply(store, day)
+                record.write_text("")
+                applied.append(day)
+        return applied
 
     def read(self) -> DataFrame:
         """The stored mart; empty before the first batch."""
-        return read_folder(self._spark, self._mart_path, self._from_totals().schema)
+        return self._mart.read(self._from_totals().schema)
+
+    def _apply(self, store: RawStore, day: date) -> None:
+        side_by_side(self._spark, lambda feed: self._totals[feed].absorb(store.read(feed, day, day), day), _FEEDS)
+        self._mart.replace(self._from_totals())
 
     def _from_totals(self) -> DataFrame:
-        by_category = self._weather.read(_WEATHER_TOTALS).groupBy("airport_iata", "weather_category")
-        return marts.airport_delays_from_totals(self._flights.read(), by_category.agg(*sums(*marts.WEATHER_SUMS)))
+        return marts.airport_delays_from_totals(self._totals[FLIGHTS].read(), self._totals[WEATHER].read())

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from skyledger.storage.raw_store import RawStore
 
+DEFAULT_DATABASE = "skyledger"
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -13,7 +15,7 @@ class Lakehouse:
 
     spark: SparkSession
     root: str
-    database: str = "skyledger"
+    database: str = DEFAULT_DATABASE
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"

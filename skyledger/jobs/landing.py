@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.casts import fetch_date, fetch_time
 from skyledger.functions.columns import named, or_zero
 from skyledger.functions.measures import sums
-from skyledger.jobs.support import side_by_side
+from skyledger.runtime.checkpoints import materialize
+from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.sizing import use_all_cores
 from skyledger.sources import payloads as responses
 from skyledger.sources.feeds import FEEDS, Feed
 from skyledger.storage.folders import replace_folder
 from skyledger.storage.raw_store import PAYLOAD_ID, RawStore
-from skyledger.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +47,14 @@ def _landing_counts() -> list[Column]:
 def land(store: RawStore, feed: Feed, payloads: DataFrame) -> Landed:
     """Append the records of the payloads that aren't in the store yet. Without records, no file is written."""
     table = store.table(feed)
-    labelled = payloads.withColumnRenamed("payload_id", PAYLOAD_ID).withColumn("date", fetch_date("fetched_at"))
+    dated = use_all_cores(payloads).withColumn("date", fetch_date("fetched_at"))
+    new = table.unseen(dated.withColumnRenamed("payload_id", PAYLOAD_ID), [PAYLOAD_ID])
     counts = Observation()
-    parsed = responses.parse(table.unseen(labelled, [PAYLOAD_ID]), feed).observe(counts, *_landing_counts())
+    parsed = responses.parse(new, feed).observe(counts, *_landing_counts())
     table.append(responses.raw_rows(parsed, feed, PAYLOAD_ID))
     landed = Landed(**counts.get)
     level = logging.WARNING if landed.unusable or not landed.rows else logging.INFO
-    log.log(level, "%s: landed %d rows; %d of %d payloads unusable", feed.name, landed.rows, landed.unusable, landed.payloads)
+    log.log(level, "%s: %s", feed.name, landed)
     return landed
 
 
@@ -63,10 +65,8 @@ def land_feeds(store: RawStore, payloads: Mapping[Feed, DataFrame]) -> dict[Feed
 
 def inventory(store: RawStore, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     """What the store holds per feed and date: its rows, those landed from payloads, its runs and the latest run."""
-    stamps = [
-        store.table(feed).read(f"_fetched_at string, {PAYLOAD_ID} bigint, date date").withColumn("feed", F.lit(feed.name))
-        for feed in feeds
-    ]
+    columns = f"_fetched_at string, {PAYLOAD_ID} bigint, date date"
+    stamps = [store.table(feed).read(columns).withColumn("feed", F.lit(feed.name)) for feed in feeds]
     runs = (
         reduce(DataFrame.union, stamps)
         .groupBy("feed", "date", "_fetched_at")
@@ -84,9 +84,12 @@ def audit_payloads(payloads: Mapping[Feed, DataFrame], quarantine_path: str) ->
     failed = F.col("outcome").isin(*responses.FAILED_OUTCOMES)
 
     def judged(feed: Feed) -> DataFrame:
-        return responses.parse(payloads[feed], feed).select(
+        return responses.parse(use_all_cores(payloads[feed]), feed).select(
             F.lit(feed.name).alias("feed"),
-            *("outcome", "payload_id", "fetched_at", "http_status"),
+            "outcome",
+            "payload_id",
+            "fetched_at",
+            "http_status",
             F.when(failed, F.col("body")).alias("body"),
             or_zero(F.array_size("records")).alias("records"),
         )

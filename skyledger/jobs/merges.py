@@ -7,8 +7,9 @@ from skyledger.functions.casts import wall_clock
 from skyledger.operators.latest import greatest_per_key
 from skyledger.plans import staging
 from skyledger.plans.staging import FLIGHT_KEY
+from skyledger.runtime.frames import no_rows
 from skyledger.sources.feeds import FLIGHTS
-from skyledger.storage.dated import DatedTable, no_rows
+from skyledger.storage.dated import DatedTable
 
 DEPARTURE_DAY = "departure_day"
 
@@ -70,7 +71,9 @@ class ObservationTable:
     def merge(self, raw_weather: DataFrame) -> None:
         timed = staging.weather(raw_weather).dropna(subset="obs_timestamp")
         copies = timed.select(
-            *("icao_id", "obs_timestamp", *_OBSERVED),
+            "icao_id",
+            "obs_timestamp",
+            *_OBSERVED,
             F.col("fetched_at").alias("first_fetched_at"),
             F.col("fetched_at").alias("last_fetched_at"),
             F.col("obs_timestamp").cast("date").alias("obs_day"),

@@ -1,79 +1,63 @@
-"""Publish the mart folders as catalog tables, and derive the dashboard datasets from those."""
+"""Publish the mart folders as catalog tables.
+
+The tables hold copies, so that they keep their content while the next build replaces the mart folders, and when that
+build fails its tests. All four copies are written and counted before any table changes.
+"""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from skyledger.jobs.build import read_marts
 from skyledger.jobs.lakehouse import Lakehouse
-from skyledger.jobs.support import report, side_by_side
-from skyledger.plans import dashboards, marts
-from skyledger.storage.folders import replace_folder
-
-
-class RowCountMismatch(RuntimeError):
-    """A copy doesn't have as many rows as its source."""
+from skyledger.plans.marts import MARTS
+from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.frames import report
+from skyledger.storage.folders import IncompleteFolder, LiveFolder, RowCountMismatch, replace_folder
 
 
 class Published(NamedTuple):
+    """A mart's rows as counted in its folder and in its table."""
+
     source_rows: int
     table_rows: int
 
 
-class PageDataset(NamedTuple):
-    name: str
-    page: str
-    mart: str
-    derive: Callable[[DataFrame], DataFrame]
-
+def publish_marts(lake: Lakehouse) -> dict[str, Published]:
+    """Create or replace one table per mart, whatever schema it had. If a mart can't be loaded, no table changes."""
+    spark = lake.spark
+    sources = read_marts(spark, lake.mart_root)
+    with LiveFolder(spark, lake.table_root).next_version() as release:
 
-PAGE_DATASETS = (
-    PageDataset("dash_airport_delays", "index", marts.AIRPORT_DELAYS, dashboards.airport_delays),
-    PageDataset("dash_flight_details", "flights", marts.FLIGHT_DETAILS, dashboards.flight_details),
-    PageDataset("dash_most_delayed", "flights", marts.FLIGHT_DETAILS, dashboards.most_delayed),
-    PageDataset("dash_airline_delays", "flights", marts.FLIGHT_DETAILS, dashboards.airline_delays),
-    PageDataset("dash_weather_impact", "weather", marts.WEATHER_IMPACT, dashboards.weather_impact),
-    PageDataset("dash_congestion", "congestion", marts.AIRPORT_CONGESTION, dashboards.congestion),
-    PageDataset("dash_holding", "congestion", marts.AIRPORT_CONGESTION, dashboards.holding),
-)
+        def copy(mart: str) -> int:
+            expected = sources[mart].count()
+            found = replace_folder(sources[mart], f"{release}/{mart}").count()
+            if found != expected:
+                raise RowCountMismatch(f"the copy of {mart} has {found} rows instead of {expected}")
+            return expected
 
+        source_rows = side_by_side(spark, copy, MARTS)
+    tables = register_tables(lake)
+    return side_by_side(spark, lambda mart: Published(source_rows[mart], tables[mart].count()), MARTS)
 
-def publish_marts(lake: Lakehouse) -> dict[str, Published]:
-    """Create or replace one table per mart, whatever schema it had, and check that it got every row.
 
-    The tables hold copies, so that they keep their content while the next build replaces the mart folders. All four
-    folders are opened first: if one is missing, no table changes.
-    """
+def register_tables(lake: Lakehouse) -> dict[str, DataFrame]:
+    """Point the catalog at what was published last. A session without a lasting metastore starts with this."""
     spark = lake.spark
-    sources = read_marts(spark, lake.mart_root)
+    release = LiveFolder(spark, lake.table_root).current_path()
+    if release is None:
+        raise IncompleteFolder(f"nothing has been published under {lake.table_root}")
     location = lake.table_root.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", {"name": lake.database})
 
-    def load(mart: str) -> Published:
-        table = lake.table_name(mart)
-        sources[mart].write.saveAsTable(table, format="parquet", mode="overwrite", path=f"{lake.table_root}/{mart}")
-        counts = Published(sources[mart].count(), spark.table(table).count())
-        if counts.table_rows != counts.source_rows:
-            raise RowCountMismatch(f"{table} has {counts.table_rows} rows instead of {counts.source_rows}")
-        return counts
+    def register(mart: str) -> DataFrame:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": lake.table_name(mart)})
+        return spark.catalog.createTable(lake.table_name(mart), f"{release}/{mart}", "parquet")
 
-    return side_by_side(spark, load, sources)
+    return side_by_side(spark, register, MARTS)
 
 
 def publish_report(lake: Lakehouse) -> DataFrame:
     """Publish the marts and list each table's reconciled row counts."""
     lines = [(mart, *counts) for mart, counts in publish_marts(lake).items()]
     return report(lake.spark, "table_name string, source_rows bigint, table_rows bigint", lines)
-
-
-def refresh_dashboards(lake: Lakehouse) -> DataFrame:
-    """Rewrite every page dataset from the published tables, and report the rows read back from each."""
-
-    def refresh(dataset: PageDataset) -> int:
-        rows = dataset.derive(lake.spark.table(lake.table_name(dataset.mart)))
-        return replace_folder(rows, f"{lake.dashboard_root}/{dataset.name}").count()
-
-    counts = side_by_side(lake.spark, refresh, PAGE_DATASETS)
-    lines = [(dataset.name, dataset.page, count) for dataset, count in counts.items()]
-    return report(lake.spark, "dataset string, page string, row_count bigint", lines)

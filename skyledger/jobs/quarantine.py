@@ -10,9 +10,10 @@ from skyledger.functions.aviation import FLIGHT_CATEGORIES
 from skyledger.jobs.build import write_marts
 from skyledger.jobs.lakehouse import Lakehouse
 from skyledger.jobs.publish import publish_marts
-from skyledger.jobs.support import report, side_by_side
 from skyledger.plans.models import STG_FLIGHTS, STG_POSITIONS, STG_WEATHER, Models
 from skyledger.plans.quality import ColumnTest, Verdict, not_null, run_tests
+from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.frames import report
 from skyledger.storage.folders import replace_folder
 
 # What a staged row must satisfy so that no column test can fail on it, in staging or in any mart.

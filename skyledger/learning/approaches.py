@@ -7,21 +7,18 @@ approach is scored by how few others pass through its states, so tracks are neve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics.tracks import is_jump
-from skyledger.functions.aviation import HOLDING_CEILING_M, LEVEL_FLIGHT_RATE_MS
-from skyledger.functions.columns import is_true, named, or_zero
+from skyledger.analytics.tracks import first_fetched_fixes, hourly_slicing, is_jump
+from skyledger.functions.aviation import HOLDING_CEILING_M, LEVEL_FLIGHT_RATE_MS, is_on_final_approach
+from skyledger.functions.columns import all_present, is_true, named, or_zero
 from skyledger.functions.geo import distance_km
-from skyledger.functions.times import HOUR, from_epoch, to_epoch
+from skyledger.functions.times import from_epoch
 from skyledger.operators.sequences import Sequences
 from skyledger.plans.congestion import timed_airport_positions
-from skyledger.storage.scratch import materialize
+from skyledger.runtime.checkpoints import materialize
 
 MAX_GAP_SECONDS = 300
 MIN_FIXES = 3
 
-# A track is an approach if it descends through this altitude, and breaks off if it climbs again afterwards.
-FINAL_APPROACH_M = 1000
-
 # An approach is off the usual paths if its score is this many standard deviations above its airport's mean.
 UNUSUAL_DEVIATIONS = 2.0
 
@@ -40,24 +37,20 @@ def airport_tracks(positions: DataFrame) -> DataFrame:
 
     A track ends at a silence, at an impossible jump, and before the next takeoff.
     """
-    fixes = (
-        timed_airport_positions(positions.dropna(subset="on_ground").fillna({"callsign": ""}))
-        .groupBy(*_AIRCRAFT, to_epoch("position_timestamp").alias("second"))
-        .agg(F.min(F.struct("fetched_at", *_MEASURES)).alias("fix"))
-        .select(*_AIRCRAFT, "second", *[f"fix.{name}" for name in _MEASURES])
-    )
+    located = timed_airport_positions(positions.where(all_present("on_ground")).fillna({"callsign": ""}))
+    fixes = materialize(first_fetched_fixes(located, _AIRCRAFT, _MEASURES))
 
     def same_track(before: Column, after: Column) -> Column:
         seconds = after["second"] - before["second"]
         takes_off = before["on_ground"] & ~after["on_ground"]
         return (seconds <= MAX_GAP_SECONDS) & ~takes_off & ~is_jump(distance_km(before, after), seconds)
 
-    labelled = Sequences(materialize(fixes), _AIRCRAFT, ["second"], HOUR).label_runs(same_track)
+    labelled = Sequences(fixes, _AIRCRAFT, ["second"], hourly_slicing(positions)).label_runs(same_track)
     return labelled.select(*fixes.columns, F.col("run_start.second").alias("started"))
 
 
 def approaches(fixes: DataFrame) -> DataFrame:
-    """One row per track that is an approach, with the `states` it passed through, which the grid keeps few."""
+    """One row per track that reaches final approach, with the `states` it passed through, which the grid keeps few."""
     second, altitude, rate = F.col("second"), F.col("baro_altitude"), F.col("vertical_rate")
     airborne = ~F.col("on_ground")
     state = {
@@ -67,14 +60,13 @@ def approaches(fixes: DataFrame) -> DataFrame:
         "band": F.floor(F.greatest(altitude, F.lit(0)) / _BAND_METRES),
     }
     in_pattern = airborne & (altitude < HOLDING_CEILING_M) & F.col("true_track").isNotNull()
-    on_final = airborne & (altitude < FINAL_APPROACH_M) & (rate <= -LEVEL_FLIGHT_RATE_MS)
     climbing = airborne & (rate >= LEVEL_FLIGHT_RATE_MS)
     tracks = fixes.groupBy(*_TRACK).agg(
         F.max(second).alias("ended"),
         F.count_if(airborne).alias("fixes"),
         F.bool_or("on_ground").alias("landed"),
         F.min(F.when(airborne, altitude)).alias("lowest_altitude"),
-        F.min(F.when(on_final, second)).alias("on_final_at"),
+        F.min(F.when(is_on_final_approach(), second)).alias("on_final_at"),
         F.max(F.when(climbing, second)).alias("last_climb_at"),
         F.collect_set(F.when(in_pattern, F.struct(*named(state)))).alias("states"),
     )
@@ -106,6 +98,8 @@ def unusual_tracks(positions: DataFrame, deviations: float = UNUSUAL_DEVIATIONS)
     return found.join(rarity.join(norms, "airport_iata"), list(_TRACK), "left").select(
         *_AIRCRAFT,
         *named({"track_start": from_epoch("started"), "track_end": from_epoch("ended")}),
-        *("fixes", "landed", "lowest_altitude"),
+        "fixes",
+        "landed",
+        "lowest_altitude",
         *named({"anomaly_score": score, "finding": finding, "is_unusual": finding != "usual"}),
     )

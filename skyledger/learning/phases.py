@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.aviation import may_be_holding
-from skyledger.jobs.support import report
 from skyledger.operators.kmeans import kmeans
+from skyledger.runtime.frames import report
 
 PHASES = 5
 

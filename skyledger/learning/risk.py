@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.aviation import is_cancelled, is_delayed, severity_rank
 from skyledger.functions.columns import named, or_zero
 from skyledger.plans.staging import FLIGHT_KEY
-from skyledger.storage.scratch import materialize, measure
+from skyledger.runtime.checkpoints import materialize, measure
 
 # Hashing needs no vocabulary, so an airline or airport that was never seen simply has no effect.
 _FEATURE_SLOTS = 2**14
@@ -36,7 +36,7 @@ def late_arrival_risk(flights: DataFrame, cutoff: date) -> DataFrame:
 
 
 def cancellation_risk(flights: DataFrame, cutoff: date) -> DataFrame:
-    """`cancel_probability` for each scored flight, beside `is_cancelled`, which is known once it left or was called off."""
+    """`cancel_probability` for each scored flight, beside `is_cancelled`, known once it left or was called off."""
     label = F.when(F.col("flight_status").isin("cancelled", "landed", "active"), is_cancelled())
     return _fit_and_score(flights, label, cutoff).toDF(*FLIGHT_KEY, "is_cancelled", "cancel_probability")
 

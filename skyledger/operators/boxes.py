@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.airports import Box
 from skyledger.functions.geo import inside
-from skyledger.operators.sizing import broadcast_if_small, row_bytes
+from skyledger.runtime.sizing import broadcast_if_small, row_bytes
 
 # Candidate cell sizes in degrees, finest first, and the mean number of cells per box that is still acceptable.
 _CELL_DEGREES = (0.25, 1.0, 4.0, 16.0, 64.0)

@@ -7,7 +7,7 @@ cost no more than compact ones. In the end a component's smallest node has one e
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.storage.scratch import measure
+from skyledger.runtime.checkpoints import measure
 
 _STEPS_PER_JOB = 2
 

@@ -11,29 +11,21 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import or_zero
 from skyledger.functions.measures import sums
-from skyledger.operators.sizing import fits_broadcast, row_bytes
-from skyledger.storage.scratch import Measured, materialize, measure
+from skyledger.operators.sorting import sort_evenly
+from skyledger.runtime.checkpoints import Measured, materialize, measure
+from skyledger.runtime.sizing import fits_broadcast, row_bytes, task_count
 
-PAIRS_PER_TASK = 1_000_000
-
-
-def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort by keys with few distinct values, without sending all rows of one value to one task."""
-    return _with_spread(rows).orderBy(*order, "_spread").drop("_spread")
+# Tiles are dealt to tasks by hash. Several small ones per task even out what a single large one would not.
+_TILES_PER_TASK = 8
 
 
 def fan_out_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    order: Sequence[Column] = (),
-    pairs_per_task: int = PAIRS_PER_TASK,
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", order: Sequence[Column] = ()
 ) -> DataFrame:
     """The inner or left join of the two on the columns `on`, sorted by `order`, which names left columns only.
 
-    If the right rows that have a partner are small enough, they are broadcast. The left rows are then partitioned
-    for the sort before they multiply, and the pairs are never shuffled. Otherwise heavy keys are cut into tiles.
+    If the right rows that have a partner are small enough, they are broadcast. The left rows are then sorted before
+    they multiply, and the pairs are neither shuffled nor sorted. Otherwise heavy keys are cut into tiles.
     Both inputs are read more than once, so materialize one that is costly to compute.
     """
     if how not in ("inner", "left"):
@@ -41,20 +33,17 @@ def fan_out_join(
     on = list(on)
     spark = left.sparkSession
     sizes = _key_sizes(left, right, on)
-    tasks = max(spark.sparkContext.defaultParallelism, sizes.metrics["pairs"] // pairs_per_task)
-    right = right.join(sizes.join_side(), on, "left_semi")
-    left = _with_spread(left)
-    if fits_broadcast(spark, sizes.metrics["right_bytes"]):
-        spread = left.repartitionByRange(tasks, *order, "_spread") if order else left.repartition(tasks)
-        pairs = spread.join(F.broadcast(right), on, how)
-    else:
-        pairs = _tiled_join(left, right, on, how, _tilings(sizes.rows, on, pairs_per_task), tasks)
-    return (pairs.orderBy(*order, "_spread") if order else pairs).drop("_spread")
+    tasks = task_count(spark, sizes.metrics["pairs"])
+    partners = right.join(sizes.join_side(), on, "left_semi")
 
+    if fits_broadcast(spark, sizes.metrics["right_bytes"]):
+        # The optimizer drops a sort below a join, so the sorted rows are stored. A broadcast join keeps their order.
+        dealt = materialize(sort_evenly(left, order, tasks)) if order else left.repartition(tasks)
+        return dealt.join(F.broadcast(partners), on, how)
 
-def _with_spread(rows: DataFrame) -> DataFrame:
-    """Add a last sort key that lets rows which tie on all others fall into different range partitions."""
-    return rows.withColumn("_spread", F.xxhash64(*rows.columns))
+    pairs_per_tile = max(1, sizes.metrics["pairs"] // (tasks * _TILES_PER_TASK))
+    pairs = _tiled_join(left, partners, on, how, _tilings(sizes.rows, on, pairs_per_tile), tasks)
+    return sort_evenly(pairs, order, tasks) if order else pairs
 
 
 def _key_sizes(left: DataFrame, right: DataFrame, on: list[str]) -> Measured:
@@ -68,17 +57,20 @@ def _key_sizes(left: DataFrame, right: DataFrame, on: list[str]) -> Measured:
     return measure(sizes, pairs=or_zero(F.sum(pairs)), right_bytes=or_zero(F.sum("right_bytes")))
 
 
-def _tilings(sizes: DataFrame, on: list[str], pairs_per_task: int) -> DataFrame:
+def _tilings(sizes: DataFrame, on: list[str], pairs_per_tile: int) -> DataFrame:
     """Into how many strips to cut either side of each heavy key. Square tiles copy the fewest rows."""
-    tiles = F.ceil(F.col("left_rows") * F.col("right_rows") / pairs_per_task)
-    left_strips = F.least(tiles, F.ceil(F.sqrt(tiles / F.col("right_rows") * F.col("left_rows"))))
+    left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
+    tiles = F.ceil(left_rows * right_rows / pairs_per_tile)
+    left_strips = F.least(tiles, F.ceil(F.sqrt(tiles / right_rows * left_rows)))
     heavy = sizes.where(tiles > 1).select(
         *on, left_strips.alias("_left_strips"), F.ceil(tiles / left_strips).alias("_right_strips")
     )
     return measure(heavy).join_side()
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, on: list[str], how: str, tilings: DataFrame, tasks: int) -> DataFrame:
+def _tiled_join(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, tilings: DataFrame, tasks: int
+) -> DataFrame:
     """Put each row in one strip of its side and copy it to every strip of the other, so a pair meets exactly once."""
     tile = [*on, "_left_strip", "_right_strip"]
 

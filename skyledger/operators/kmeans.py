@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
-from skyledger.storage.scratch import materialize
+from skyledger.runtime.checkpoints import materialize
 
 Point = tuple[float, ...]
 
 # The side of a summary cell, in standard deviations.
 _CELL_SIZE = 0.05
 _SEED = 7
+_MAX_PASSES = 200
 
 
 class Cluster(NamedTuple):
@@ -41,7 +42,7 @@ def kmeans(
     if scales is None:
         return []
     centres = _initial_centres(rows, measures, scales, k)
-    while True:
+    for _ in range(_MAX_PASSES):
         centres = sorted(set(centres))
         groups = _assign(rows, measures, scales, centres, metrics)
         means = [tuple(np.clip(group.mean, group.low, group.high).tolist()) for group in groups]
@@ -50,7 +51,10 @@ def kmeans(
         elif any(_moved(centres[group.cluster], mean, scales, tolerance) for group, mean in zip(groups, means)):
             centres = means
         else:
-            return [Cluster(centres[group.cluster], group.rows, {name: group[name] for name in metrics}) for group in groups]
+            return [
+                Cluster(centres[group.cluster], group.rows, {name: group[name] for name in metrics}) for group in groups
+            ]
+    raise RuntimeError(f"the centres were still moving after {_MAX_PASSES} passes")
 
 
 def _extents(groups: Sequence[Row], scales: np.ndarray) -> np.ndarray:
@@ -90,7 +94,11 @@ def _initial_centres(rows: DataFrame, measures: Sequence[str], scales: np.ndarra
 
 
 def _assign(
-    rows: DataFrame, measures: Sequence[str], scales: np.ndarray, centres: Sequence[Point], metrics: Mapping[str, Column]
+    rows: DataFrame,
+    measures: Sequence[str],
+    scales: np.ndarray,
+    centres: Sequence[Point],
+    metrics: Mapping[str, Column],
 ) -> list[Row]:
     """One row for each centre that is the nearest to some point, describing those points."""
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.storage.scratch import materialize, measure
+from skyledger.runtime.checkpoints import materialize, measure
 
 _STEPS_PER_JOB = 10
 

@@ -3,7 +3,7 @@
 A window over `partitionBy(key)` stalls when one key has a large share of the rows, as a transponder address that
 many aircraft share does. Here each key's rows are cut into slices of time that are worked on independently. Only
 what touches the edge of a slice, two rows at most, goes on to a second window that stitches the slices together.
-The results are exactly those of the single window, whatever the slice length.
+The results are exactly those of the single window, however the time is sliced.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, is_true, named, or_zero
-from skyledger.functions.times import period_number
-
-SLICE_SECONDS = 900
+from skyledger.operators.slicing import Slicing
 
 # A function of two consecutive rows, each given as a struct of its non-key columns.
 Step = Callable[[Column, Column], Column]
-# An aggregate that also merges its own partial results (sum, min or max), and its input.
-Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
+# `F.sum`, `F.min` or `F.max`: the aggregates that also merge their own partial results.
+Aggregate = Callable[[ColumnOrName], Column]
+
+_MERGE_TWO = {F.sum: lambda left, right: or_zero(left) + or_zero(right), F.min: F.least, F.max: F.greatest}
 
 
 class Sequences:
@@ -28,60 +28,63 @@ class Sequences:
     Keys and times must not be null, and no two rows of a key may tie on `order`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int = SLICE_SECONDS):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicing: Slicing):
         self._keys = list(keys)
         self._columns = rows.columns
         self._row = F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order)])
         self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-        self._sliced = rows.withColumn("_slice", period_number(order[0], slice_seconds)).withColumns(
+        self._sliced = slicing.with_slice(rows, order[0], "_slice").withColumns(
             {
                 "_previous": F.lag(self._row).over(self._in_slice),
                 "_ends_slice": F.lead(order[0]).over(self._in_slice).isNull(),
             }
         )
 
-    def pairs(self) -> DataFrame:
-        """The keys and the structs `previous` and `current` for every two consecutive rows, however far apart."""
-        rows = self._sliced.withColumn("current", self._row)
-        starts_slice = F.col("_previous").isNull()
-        within = rows.where(~starts_slice).select(*self._keys, F.col("_previous").alias("previous"), "current")
-        across = (
-            rows.where(starts_slice | F.col("_ends_slice"))
-            .withColumn("previous", F.lag("current").over(Window.partitionBy(*self._keys).orderBy("current")))
-            .where(starts_slice & F.col("previous").isNotNull())
+    def pairs(self, wanted: Step) -> DataFrame:
+        """The keys and the structs `previous` and `current` for every two consecutive rows that are `wanted`.
+
+        The first and last rows of all slices meet in the null lane. Any other row already knows its predecessor, goes
+        on only if that pair is wanted, and keeps to the lane of its slice.
+        """
+        previous, current = F.col("_previous"), F.col("current")
+        at_edge = previous.isNull() | F.col("_ends_slice")
+        in_lane = Window.partitionBy(*self._keys, F.when(~at_edge, F.col("_slice"))).orderBy("_slice", current)
+        return (
+            self._sliced.withColumn("current", self._row)
+            .where(at_edge | _holds(wanted, current))
+            .withColumn("_previous", F.coalesce(previous, F.lag(current).over(in_lane)))
+            .where(_holds(wanted, current))
+            .select(*self._keys, previous.alias("previous"), current)
         )
-        return within.unionByName(across.select(*within.columns))
 
     def runs(
-        self, continues: Step, totals: Mapping[str, Total] | None = None, step_sums: Mapping[str, Step] | None = None
+        self,
+        continues: Step,
+        over_rows: Mapping[str, tuple[Aggregate, ColumnOrName]] | None = None,
+        over_steps: Mapping[str, tuple[Aggregate, Step]] | None = None,
     ) -> DataFrame:
         """One row per maximal run in which every row `continues` the one before.
 
-        It has the keys, the structs `first` and `last`, the number of rows as `length`, the `totals` over the rows,
-        and the `step_sums` over consecutive rows, which are 0 for a run of one.
+        It has the keys, the structs `first` and `last`, the number of rows as `length`, and the named aggregates
+        over the run's rows and over its steps from one row to the next. A sum over no steps is 0.
         """
-        totals, step_sums = totals or {}, step_sums or {}
+        over_rows, over_steps = over_rows or {}, over_steps or {}
 
-        def joined_steps(before: Column, after: Column) -> dict[str, Column]:
-            return {name: or_zero(F.when(F.col("_joined"), step(before, after))) for name, step in step_sums.items()}
+        def steps_up_to(row: Column) -> dict[str, Column]:
+            return {
+                name: aggregate(F.when(F.col("_joined"), step(F.col("_previous"), row)))
+                for name, (aggregate, step) in over_steps.items()
+            }
 
-        pieces = self._stitched_pieces(
-            continues,
-            *named({name: aggregate(value) for name, (aggregate, value) in totals.items()}),
-            *[F.sum(step).alias(name) for name, step in joined_steps(F.col("_previous"), self._row).items()],
-        )
-        bridges = joined_steps(F.col("_previous"), F.col("first"))
-        return (
-            pieces.groupBy(*self._keys, "_lane", "_run")
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.sum("length").alias("length"),
-                *[aggregate(name).alias(name) for name, (aggregate, _) in totals.items()],
-                *[F.sum(F.col(name) + bridge).alias(name) for name, bridge in bridges.items()],
-            )
-            .drop("_lane", "_run")
-        )
+        row_totals = {name: aggregate(value) for name, (aggregate, value) in over_rows.items()}
+        pieces = self._stitched_pieces(continues, *named(row_totals), *named(steps_up_to(self._row)))
+        between_pieces = steps_up_to(F.col("first"))
+        totals = {"first": F.min("first"), "last": F.max("last"), "length": F.sum("length")}
+        for name, (aggregate, _) in over_rows.items():
+            totals[name] = aggregate(name)
+        for name, (aggregate, _) in over_steps.items():
+            totals[name] = _MERGE_TWO[aggregate](aggregate(name), between_pieces[name])
+        return pieces.groupBy(*self._keys, "_lane", "_run").agg(*named(totals)).drop("_lane", "_run")
 
     def label_runs(self, continues: Step) -> DataFrame:
         """Every row with `run_start`, the first row of its run as a struct, and `run_position`, counted from 0.
@@ -109,7 +112,7 @@ class Sequences:
 
     def _in_pieces(self, continues: Step) -> DataFrame:
         """Number the pieces, which are the runs within a slice, from 1."""
-        rows = self._sliced.withColumn("_joined", _follows(continues, self._row))
+        rows = self._sliced.withColumn("_joined", _holds(continues, self._row))
         so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.withColumn("_piece", F.count_if(~F.col("_joined")).over(so_far))
 
@@ -136,16 +139,17 @@ class Sequences:
         return (
             pieces.withColumn("_lane", F.when(~opens_slice & ~F.col("_ends_slice"), F.col("_slice")))
             .withColumn("_previous", F.lag("last").over(in_lane))
-            .withColumn("_joined", opens_slice & _follows(continues, F.col("first")))
+            .withColumn("_joined", opens_slice & _holds(continues, F.col("first")))
             .withColumn("_run", F.count_if(~F.col("_joined")).over(so_far))
         )
 
 
 def within(seconds: int, time: str) -> Step:
-    """The rule that a row continues a run if it comes at most `seconds` after the one before."""
+    """The rule that a row comes at most `seconds` after the one before."""
     return lambda before, after: after[time] - before[time] <= seconds
 
 
-def _follows(continues: Step, row: Column) -> Column:
+def _holds(rule: Step, row: Column) -> Column:
+    """Whether the row has a predecessor, and the rule holds for the two."""
     previous = F.col("_previous")
-    return previous.isNotNull() & is_true(continues(previous, row))
+    return previous.isNotNull() & is_true(rule(previous, row))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.aviation import is_cancelled, is_delayed, is_monitored
 from skyledger.functions.measures import percent, weighted_mean
-from skyledger.operators.fanout import sort_evenly
+from skyledger.operators.sorting import sort_evenly
 from skyledger.plans import marts
-from skyledger.plans.pairing import copies, rows_where
+from skyledger.plans.pairing import COPIES, copies, counted_pairs, rows_where
 
 MOST_DELAYED_ROWS = 20
 
@@ -25,24 +25,28 @@ def flight_details_order() -> list[Column]:
 
 def flight_details(flight_detail_mart: DataFrame) -> DataFrame:
     """All arrivals, newest day and longest delay first."""
-    arrivals = flight_detail_mart.where(is_monitored("arr_iata"))
-    return sort_evenly(arrivals, flight_details_order())
+    return sort_evenly(flight_detail_mart.where(is_monitored("arr_iata")), flight_details_order())
 
 
-def longest_delays(rows: DataFrame, limit: int = MOST_DELAYED_ROWS) -> DataFrame:
-    """The most delayed arrivals among flights or detail rows, longest first.
+def most_delayed(flight_detail_mart: DataFrame) -> DataFrame:
+    """The twenty most delayed rows. A flight has a row per observation, so one flight can fill the list."""
+    shown = flight_detail_mart.select(
+        "flight_iata", "airline_iata", "dep_iata", "arr_iata", "arr_delay_minutes", "weather_category", "flight_date"
+    )
+    return _longest_delays(shown)
 
-    Every flight has at least one detail row, so the leading detail rows all come from the leading flights.
-    """
-    tiebreak = [F.asc_nulls_last(name) for name in _DELAY_TIEBREAK if name in rows.columns]
-    late = rows.where(is_monitored("arr_iata") & is_delayed())
-    return late.orderBy(F.desc("arr_delay_minutes"), *tiebreak).limit(limit)
 
+def most_delayed_from_staging(flights: DataFrame, weather: DataFrame) -> DataFrame:
+    """The rows of `most_delayed` without building the mart.
 
-def most_delayed(flight_detail_mart: DataFrame) -> DataFrame:
-    """The twenty most delayed rows. A flight has a row per observation, so one flight can fill the list."""
-    shown = ("flight_iata", "airline_iata", "dep_iata", "arr_iata", "arr_delay_minutes", "weather_category", "flight_date")
-    return longest_delays(flight_detail_mart.select(*shown))
+    Every flight has at least one row there, so the leading rows all come from the leading flights, and the list has
+    no room for more copies of a row than it has places.
+    """
+    described_by = ["flight_iata", "airline_iata", "dep_iata", "arr_delay_minutes", "flight_date"]
+    counted = counted_pairs(_longest_delays(flights), weather, described_by)
+    places = F.sequence(F.lit(1), F.least(COPIES, F.lit(MOST_DELAYED_ROWS)))
+    candidates = counted.withColumn("place", F.explode(places))
+    return most_delayed(candidates.withColumnRenamed("arr_flight_category", "weather_category"))
 
 
 def airline_delays(details: DataFrame) -> DataFrame:
@@ -68,10 +72,16 @@ def congestion(congestion_mart: DataFrame) -> DataFrame:
 
 def holding(congestion_mart: DataFrame) -> DataFrame:
     """The share of airborne aircraft that may be holding, for the hours in which any may, latest first."""
-    counts = ("possible_holding", "aircraft_airborne")
     return (
         congestion_mart.where(is_monitored("airport_iata") & (F.col("possible_holding") > 0))
-        .select("airport_iata", "airport_name", "hour_window", *counts)
-        .withColumn("holding_pct", F.round(percent(*counts), 1))
+        .select("airport_iata", "airport_name", "hour_window", "possible_holding", "aircraft_airborne")
+        .withColumn("holding_pct", F.round(percent("possible_holding", "aircraft_airborne"), 1))
         .orderBy(F.desc("hour_window"))
     )
+
+
+def _longest_delays(rows: DataFrame) -> DataFrame:
+    """The most delayed arrivals among flights or detail rows, longest first."""
+    tiebreak = [F.asc_nulls_last(name) for name in _DELAY_TIEBREAK if name in rows.columns]
+    late = rows.where(is_monitored("arr_iata") & is_delayed())
+    return late.orderBy(F.desc("arr_delay_minutes"), *tiebreak).limit(MOST_DELAYED_ROWS)

@@ -10,6 +10,7 @@ from skyledger.functions.columns import named, or_zero
 from skyledger.functions.measures import delay_measures, percent
 from skyledger.operators.fanout import fan_out_join
 from skyledger.plans import congestion, pairing
+from skyledger.runtime.checkpoints import materialize, measure
 
 AIRPORT_DELAYS = "mart_airport_delays"
 FLIGHT_DETAILS = "mart_flight_details"
@@ -20,13 +21,22 @@ MARTS = (AIRPORT_DELAYS, FLIGHT_DETAILS, WEATHER_IMPACT, AIRPORT_CONGESTION)
 FLIGHT_SUMS = ("total_flights", "cancelled_flights", "delayed_flights", "delay_sum", "delay_count")
 WEATHER_SUMS = ("reports", "temp_sum", "temp_count", "wind_sum", "wind_count")
 
-_DETAIL_COLUMNS = (
-    *("flight_date", "flight_status", "flight_iata", "flight_number"),
-    *[f"{end}_{part}" for end in ("dep", "arr") for part in ("iata", "scheduled", "actual", "delay_minutes")],
-    *("total_delay_minutes", "duration_minutes", "airline_iata", "airline_icao", "aircraft_icao"),
-    *("arr_flight_category", "arr_temp_c", "arr_wind_speed_knots", "arr_wind_gust_knots"),
-    *("arr_visibility", "arr_weather_phenomena", "arr_sky_cover", "fetched_at"),
-)
+# The pair columns that the flight detail mart keeps.
+_DETAIL_COLUMNS = """
+    flight_date flight_status flight_iata flight_number
+    dep_iata dep_scheduled dep_actual dep_delay_minutes
+    arr_iata arr_scheduled arr_actual arr_delay_minutes
+    total_delay_minutes duration_minutes airline_iata airline_icao aircraft_icao
+    arr_flight_category arr_temp_c arr_wind_speed_knots arr_wind_gust_knots
+    arr_visibility arr_weather_phenomena arr_sky_cover fetched_at
+""".split()
+
+# The pair columns that go by another name in the weather impact mart.
+_IMPACT_NAMES = {
+    "arr_iata": "airport_iata",
+    "arr_flight_category": "flight_category",
+    "arr_delay_minutes": "delay_minutes",
+}
 
 
 def sort_order(mart: str) -> list[Column]:
@@ -97,33 +107,30 @@ def flight_details(flights: DataFrame, weather: DataFrame, order: Sequence[Colum
 def weather_impact(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per pair whose observation has a flight category, with its severity and the size of its group."""
     group = ["airport_iata", "flight_category"]
-    observed = ["visibility", "wind_speed_knots", "temp_c", "sky_cover"]
+    observed = ["flight_category", "visibility", "wind_speed_knots", "temp_c", "sky_cover"]
     rank = "weather_severity_rank"
-    group_sizes = counted_weather_impact(flights, weather).select(*group, F.col(pairing.COPIES).alias("_size"))
+    flights = flights.select("flight_iata", "flight_date", "arr_iata", "arr_delay_minutes", "flight_status")
+    flights = materialize(flights)
+    group_sizes = counted_weather_impact(flights, weather).withColumnRenamed(pairing.COPIES, "flights_in_category")
     reports = (
-        weather.select(station_airport("icao_id").alias("airport_iata"), "flight_category", *observed)
-        .join(group_sizes, group)
-        .withColumn(rank, or_zero(severity_rank("flight_category")))
+        weather.select(station_airport("icao_id").alias("airport_iata"), *observed)
+        .join(measure(group_sizes).join_side(), group)
+        .withColumn(rank, or_zero(rank))
     )
     # The mart is sorted by severity. Listing each flight under every rank (0 for none) gives the flights the whole
     # sort key, so they can be put in order before they multiply.
-    flights_by_rank = flights.select(
-        *named({"airport_iata": "arr_iata", "delay_minutes": "arr_delay_minutes"}),
-        *("flight_date", "flight_status", "flight_iata"),
-        F.explode(F.sequence(F.lit(0), F.lit(len(FLIGHT_CATEGORIES)))).alias(rank),
+    flights_by_rank = flights.withColumnsRenamed(_IMPACT_NAMES).withColumn(
+        rank, F.explode(F.sequence(F.lit(0), F.lit(len(FLIGHT_CATEGORIES))))
     )
     pairs = fan_out_join(flights_by_rank, reports, ["airport_iata", rank], order=sort_order(WEATHER_IMPACT))
-    return pairs.select(
-        *("airport_iata", "flight_date", "flight_category", *observed, "delay_minutes", "flight_status"),
-        F.col("_size").alias("flights_in_category"),
-        F.nullif(rank, F.lit(0)).alias(rank),
+    return pairs.withColumn(rank, F.nullif(rank, F.lit(0))).select(
+        "airport_iata", "flight_date", *observed, "delay_minutes", "flight_status", "flights_in_category", rank
     )
 
 
 def counted_weather_impact(flights: DataFrame, weather: DataFrame, *flight_columns: str) -> DataFrame:
     """The weather impact mart as a counted dataset of airport, category, severity and the given flight columns."""
-    names = {"arr_iata": "airport_iata", "arr_flight_category": "flight_category", "arr_delay_minutes": "delay_minutes"}
-    counted = pairing.counted_pairs(flights, weather, flight_columns).withColumnsRenamed(names)
+    counted = pairing.counted_pairs(flights, weather, flight_columns).withColumnsRenamed(_IMPACT_NAMES)
     categorized = counted.where(F.col("flight_category").isNotNull())
     return categorized.withColumn("weather_severity_rank", severity_rank("flight_category"))
 

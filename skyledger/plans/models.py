@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from skyledger.plans import marts, pairing, staging
-from skyledger.storage.scratch import materialize
+from skyledger.runtime.checkpoints import materialize
 
 STG_FLIGHTS = "stg_flights"
 STG_WEATHER = "stg_weather"

@@ -10,20 +10,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.aviation import station_airport
+from skyledger.functions.columns import named, or_zero
 from skyledger.operators.fanout import fan_out_join
-
-_OBSERVED = (
-    "temp_c dewpoint_c wind_dir wind_speed_knots wind_gust_knots visibility weather_phenomena sky_cover flight_category"
-).split()
-
-PAIR_COLUMNS = (
-    *("flight_date", "flight_status", "flight_iata", "flight_number"),
-    *[f"{end}_{part}" for end in ("dep", "arr") for part in ("iata", "terminal", "scheduled", "actual", "delay_minutes")],
-    *("total_delay_minutes", "duration_minutes", "airline_iata", "airline_icao", "aircraft_icao"),
-    "arr_weather_obs_time",
-    *[f"arr_{name}" for name in _OBSERVED],
-    *("fetched_at", "source"),
-)
+from skyledger.runtime.checkpoints import materialize
+
+# The name that each staged weather column bears beside a flight.
+_ARRIVAL_WEATHER = {
+    "arr_weather_obs_time": "obs_timestamp",
+    "arr_temp_c": "temp_c",
+    "arr_dewpoint_c": "dewpoint_c",
+    "arr_wind_dir": "wind_dir",
+    "arr_wind_speed_knots": "wind_speed_knots",
+    "arr_wind_gust_knots": "wind_gust_knots",
+    "arr_visibility": "visibility",
+    "arr_weather_phenomena": "weather_phenomena",
+    "arr_sky_cover": "sky_cover",
+    "arr_flight_category": "flight_category",
+}
+
+# The columns of a flight-observation pair.
+PAIR_COLUMNS = """
+    flight_date flight_status flight_iata flight_number
+    dep_iata dep_terminal dep_scheduled dep_actual dep_delay_minutes
+    arr_iata arr_terminal arr_scheduled arr_actual arr_delay_minutes
+    total_delay_minutes duration_minutes airline_iata airline_icao aircraft_icao
+    arr_weather_obs_time arr_temp_c arr_dewpoint_c arr_wind_dir arr_wind_speed_knots arr_wind_gust_knots
+    arr_visibility arr_weather_phenomena arr_sky_cover arr_flight_category
+    fetched_at source
+""".split()
 
 # In a counted dataset each row stands for this many equal rows.
 COPIES = "copies"
@@ -31,11 +45,7 @@ COPIES = "copies"
 
 def arrival_weather(weather: DataFrame) -> DataFrame:
     """Staged observations under the names they bear beside a flight, with the airport they serve as `arr_iata`."""
-    return weather.select(
-        station_airport("icao_id").alias("arr_iata"),
-        F.col("obs_timestamp").alias("arr_weather_obs_time"),
-        *[F.col(name).alias(f"arr_{name}") for name in _OBSERVED],
-    )
+    return weather.select(station_airport("icao_id").alias("arr_iata"), *named(_ARRIVAL_WEATHER))
 
 
 def flights_with_weather(
@@ -43,14 +53,14 @@ def flights_with_weather(
 ) -> DataFrame:
     """Each flight once per observation of its arrival airport, or once with null weather if there is none.
 
-    `order` may name flight columns only. The flights are read several times, so pass them materialized.
+    `order` may name flight columns only.
     """
 
     def narrowed(side: DataFrame) -> DataFrame:
         return side.select(*[name for name in side.columns if name in ("arr_iata", *columns)])
 
-    pairs = fan_out_join(narrowed(flights), narrowed(arrival_weather(weather)), ["arr_iata"], "left", order)
-    return pairs.select(*columns)
+    arrivals, reports = materialize(narrowed(flights)), narrowed(arrival_weather(weather))
+    return fan_out_join(arrivals, reports, ["arr_iata"], "left", order).select(*columns)
 
 
 def counted_pairs(flights: DataFrame, weather: DataFrame, flight_columns: Sequence[str]) -> DataFrame:
@@ -58,9 +68,10 @@ def counted_pairs(flights: DataFrame, weather: DataFrame, flight_columns: Sequen
 
     Both sides are counted first and the counts multiplied, so a summary of the pairs never has to build them.
     """
-    per_flight_group = flights.groupBy("arr_iata", *flight_columns).agg(F.count("*").alias("_flights"))
-    per_category = arrival_weather(weather).groupBy("arr_iata", "arr_flight_category").agg(F.count("*").alias("_reports"))
-    return per_flight_group.join(per_category, "arr_iata", "left").select(
+    flight_counts = flights.groupBy("arr_iata", *flight_columns).agg(F.count("*").alias("_flights"))
+    by_category = arrival_weather(weather).groupBy("arr_iata", "arr_flight_category")
+    report_counts = by_category.agg(F.count("*").alias("_reports"))
+    return flight_counts.join(report_counts, "arr_iata", "left").select(
         "arr_iata",
         *flight_columns,
         "arr_flight_category",
@@ -75,4 +86,4 @@ def copies(rows: DataFrame) -> Column:
 
 def rows_where(rows: DataFrame, condition: Column) -> Column:
     """An aggregate for the number of rows that meet the condition, in a counted dataset or a plain one."""
-    return F.coalesce(F.sum(F.when(condition, copies(rows))), F.lit(0))
+    return or_zero(F.sum(F.when(condition, copies(rows))))

@@ -69,7 +69,10 @@ class Verdict:
         return sum(failure.model == model for failure in self.failures)
 
     def describe(self) -> str:
-        lines = [f"{row.test_name} on {row.model}.{row.column_name} fails {row.failing_rows} rows" for row in self.failures]
+        lines = [
+            f"{failure.test_name} on {failure.model}.{failure.column_name} fails {failure.failing_rows} rows"
+            for failure in self.failures
+        ]
         return "; ".join(lines) or "all tests passed"
 
     def enforce(self) -> None:

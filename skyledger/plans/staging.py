@@ -1,8 +1,9 @@
 """Staging: raw rows with fixed names and types. Only flights are deduplicated."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.casts import decimal_number, fetch_time, nearest_int, wall_clock
@@ -34,27 +35,13 @@ def newest_listings(listings: DataFrame, per: Sequence[str] = FLIGHT_KEY) -> Dat
 
 def typed_flights(listings: DataFrame, *keep: str) -> DataFrame:
     """Raw flight rows under their staging names and types, plus the raw columns in `keep`."""
-    columns = {name: name for name in ("flight_iata", "flight_icao", "flight_number", "airline_iata", "airline_icao")}
-    for end, places in (("dep", "iata icao terminal gate"), ("arr", "iata icao terminal gate baggage")):
-        columns |= {f"{end}_{place}": f"{end}_{place}" for place in places.split()}
-        columns |= {
-            f"{end}_scheduled": wall_clock(f"{end}_time"),
-            f"{end}_scheduled_utc": wall_clock(f"{end}_time_utc"),
-            f"{end}_estimated": wall_clock(f"{end}_estimated"),
-            f"{end}_actual": wall_clock(f"{end}_actual"),
-            f"{end}_delay_minutes": nearest_int(f"{end}_delayed"),
-        }
-    columns |= {
-        "flight_status": "status",
-        "duration_minutes": nearest_int("duration"),
-        "total_delay_minutes": nearest_int(decimal_number("delayed")),
-        "cs_airline_iata": "cs_airline_iata",
-        "cs_flight_iata": "cs_flight_iata",
-        "aircraft_icao": "aircraft_icao",
-        "flight_date": epoch_date("dep_time_ts"),
-        "fetched_at": fetch_time("_fetched_at"),
-    }
-    return listings.select(*named(columns), *keep)
+    return listings.select(*_flight_columns(), *keep)
+
+
+def flight_fetches(raw_flights: DataFrame) -> DataFrame:
+    """Each flight as each run saw it: one typed row per flight and fetch, with the flight's whole key."""
+    listings = newest_listings(flight_listings(raw_flights), per=(*FLIGHT_KEY, "_fetched_at"))
+    return typed_flights(listings, "dep_time_utc")
 
 
 def current_flights(raw_flights: DataFrame) -> DataFrame:
@@ -70,44 +57,109 @@ def flights(raw_flights: DataFrame) -> DataFrame:
 
 def weather(raw_weather: DataFrame) -> DataFrame:
     """Every observation that names a station. A report that several runs fetched appears once for each."""
-    columns = {
-        "icao_id": "icaoid",
-        "obs_timestamp": from_epoch("obstime"),
-        "report_time": wall_clock("reporttime"),
-        "temp_c": "temp",
-        "dewpoint_c": "dewp",
-        "wind_dir": "wdir",
-        "wind_speed_knots": nearest_int("wspd"),
-        # The raw rows have no gust column. `analytics.reports` recovers gusts from the coded text.
-        "wind_gust_knots": F.lit(None).cast("int"),
-        "visibility": "visib",
-        "weather_phenomena": "wxstring",
-        "sky_cover": "cover",
-        "cloud_layers": "clouds",
-        "flight_category": "fltcat",
-        "altimeter_hpa": "altim",
-        "sea_level_pressure_hpa": "slp",
-        "latitude": "lat",
-        "longitude": "lon",
-        "station_name": "name",
-        "raw_observation": "rawob",
-        "fetched_at": fetch_time("_fetched_at"),
-        "source": "_source",
-    }
-    return raw_weather.where(F.col("icaoid").isNotNull()).select(*named(columns))
+    return raw_weather.where(F.col("icaoid").isNotNull()).select(*_weather_columns())
 
 
 def positions(raw_positions: DataFrame) -> DataFrame:
     """Every position report that names a transponder, in the feed's units: metres and metres per second."""
-    return raw_positions.where(F.col("icao24").isNotNull()).select(
-        "icao24",
-        F.trim("callsign").alias("callsign"),
-        "origin_country",
-        from_epoch("time_position").alias("position_timestamp"),
-        from_epoch("last_contact").alias("last_contact_timestamp"),
-        *("longitude", "latitude", "baro_altitude", "on_ground", "velocity", "true_track", "vertical_rate"),
-        *("geo_altitude", "squawk", "spi", "position_source"),
-        fetch_time("_fetched_at").alias("fetched_at"),
-        F.col("_source").alias("source"),
-        F.col("date").alias("ingestion_date"),
+    return raw_positions.where(F.col("icao24").isNotNull()).select(*_position_columns())
+
+
+# The projections are built once: each takes hundreds of calls into the JVM, and streams need them for every batch.
+
+
+@cache
+def _flight_columns() -> list[Column]:
+    return named(
+        {
+            "flight_iata": "flight_iata",
+            "flight_icao": "flight_icao",
+            "flight_number": "flight_number",
+            "airline_iata": "airline_iata",
+            "airline_icao": "airline_icao",
+            "dep_iata": "dep_iata",
+            "dep_icao": "dep_icao",
+            "dep_terminal": "dep_terminal",
+            "dep_gate": "dep_gate",
+            "dep_scheduled": wall_clock("dep_time"),
+            "dep_scheduled_utc": wall_clock("dep_time_utc"),
+            "dep_estimated": wall_clock("dep_estimated"),
+            "dep_actual": wall_clock("dep_actual"),
+            "dep_delay_minutes": nearest_int("dep_delayed"),
+            "arr_iata": "arr_iata",
+            "arr_icao": "arr_icao",
+            "arr_terminal": "arr_terminal",
+            "arr_gate": "arr_gate",
+            "arr_baggage": "arr_baggage",
+            "arr_scheduled": wall_clock("arr_time"),
+            "arr_scheduled_utc": wall_clock("arr_time_utc"),
+            "arr_estimated": wall_clock("arr_estimated"),
+            "arr_actual": wall_clock("arr_actual"),
+            "arr_delay_minutes": nearest_int("arr_delayed"),
+            "flight_status": "status",
+            "duration_minutes": nearest_int("duration"),
+            "total_delay_minutes": nearest_int(decimal_number("delayed")),
+            "cs_airline_iata": "cs_airline_iata",
+            "cs_flight_iata": "cs_flight_iata",
+            "aircraft_icao": "aircraft_icao",
+            "flight_date": epoch_date("dep_time_ts"),
+            "fetched_at": fetch_time("_fetched_at"),
+        }
+    )
+
+
+@cache
+def _weather_columns() -> list[Column]:
+    return named(
+        {
+            "icao_id": "icaoid",
+            "obs_timestamp": from_epoch("obstime"),
+            "report_time": wall_clock("reporttime"),
+            "temp_c": "temp",
+            "dewpoint_c": "dewp",
+            "wind_dir": "wdir",
+            "wind_speed_knots": nearest_int("wspd"),
+            # The raw rows have no gust column. `analytics.reports` recovers gusts from the coded text.
+            "wind_gust_knots": F.lit(None).cast("int"),
+            "visibility": "visib",
+            "weather_phenomena": "wxstring",
+            "sky_cover": "cover",
+            "cloud_layers": "clouds",
+            "flight_category": "fltcat",
+            "altimeter_hpa": "altim",
+            "sea_level_pressure_hpa": "slp",
+            "latitude": "lat",
+            "longitude": "lon",
+            "station_name": "name",
+            "raw_observation": "rawob",
+            "fetched_at": fetch_time("_fetched_at"),
+            "source": "_source",
+        }
+    )
+
+
+@cache
+def _position_columns() -> list[Column]:
+    return named(
+        {
+            "icao24": "icao24",
+            "callsign": F.trim("callsign"),
+            "origin_country": "origin_country",
+            "position_timestamp": from_epoch("time_position"),
+            "last_contact_timestamp": from_epoch("last_contact"),
+            "longitude": "longitude",
+            "latitude": "latitude",
+            "baro_altitude": "baro_altitude",
+            "on_ground": "on_ground",
+            "velocity": "velocity",
+            "true_track": "true_track",
+            "vertical_rate": "vertical_rate",
+            "geo_altitude": "geo_altitude",
+            "squawk": "squawk",
+            "spi": "spi",
+            "position_source": "position_source",
+            "fetched_at": fetch_time("_fetched_at"),
+            "source": "_source",
+            "ingestion_date": "date",
+        }
     )

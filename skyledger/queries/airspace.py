@@ -15,7 +15,12 @@ def point_in_box_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return airport_positions(inputs.positions(spark, data_dir)).select(
         "airport_iata",
         airport_name("airport_iata").alias("airport_name"),
-        *("icao24", "callsign", "position_timestamp", "latitude", "longitude", "possible_holding_pattern"),
+        "icao24",
+        "callsign",
+        "position_timestamp",
+        "latitude",
+        "longitude",
+        "possible_holding_pattern",
     )
 
 

@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import reports, weather
+from skyledger.analytics import reports, stations, weather, winds
 from skyledger.plans.staging import FLIGHT_KEY
 from skyledger.queries import inputs
+from skyledger.runtime.sizing import use_all_cores
 
 
 def flights_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with the one report in force at its departure and at its arrival."""
     flights = weather.with_weather_at_both_ends(inputs.flights(spark, data_dir), inputs.weather(spark, data_dir))
-    return flights.select(
-        *(*FLIGHT_KEY, "dep_iata", "arr_iata", "flight_status", "arr_delay_minutes"),
-        *("dep_obs_time", "dep_flight_category"),
-        *("arr_obs_time", "arr_flight_category", "arr_temp_c", "arr_wind_speed_knots"),
-    )
+    flight = (*FLIGHT_KEY, "dep_iata", "arr_iata", "flight_status", "arr_delay_minutes")
+    at_departure = ("dep_obs_time", "dep_flight_category")
+    at_arrival = ("arr_obs_time", "arr_flight_category", "arr_temp_c", "arr_wind_speed_knots")
+    return flights.select(*flight, *at_departure, *at_arrival)
 
 
 def airport_delays_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,22 @@ def weather_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_visibility_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's spells of instrument weather and the arrivals that they hit."""
-    return weather.low_visibility_episodes(inputs.flights(spark, data_dir), inputs.weather(spark, data_dir))
+    return stations.low_visibility_episodes(inputs.flights(spark, data_dir), inputs.weather(spark, data_dir))
+
+
+def weather_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each station's flight category is to stay or change by its next report."""
+    return stations.category_transitions(inputs.weather(spark, data_dir))
+
+
+def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station whose weather can stand in for each airfield's."""
+    return stations.nearest_stations(inputs.airfields(spark, data_dir), inputs.weather(spark, data_dir))
+
+
+def approach_winds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headwind, crosswind and tailwind on final approach, per monitored airport and hour."""
+    return winds.approach_winds(inputs.positions(spark, data_dir), inputs.weather(spark, data_dir))
 
 
 def ceiling_and_gusts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +64,7 @@ def ceiling_and_gusts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metar_full_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's coded text as typed fields, which also fill the gaps in the feed's own."""
-    return reports.decode_reports(inputs.weather(spark, data_dir))
+    return reports.decode_reports(use_all_cores(inputs.weather(spark, data_dir)))
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,16 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.feed_gaps({feed: inputs.raw(spark, data_dir, feed) for feed in FEEDS})
 
 
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old weather reports and positions were when they were fetched, per day."""
+    return audits.feed_latency(inputs.raw(spark, data_dir, WEATHER), inputs.raw(spark, data_dir, POSITIONS))
+
+
+def column_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each raw column is from day to day, which shows when a feed stops sending a field."""
+    return audits.column_fill_rates({feed: inputs.raw(spark, data_dir, feed) for feed in FEEDS})
+
+
 def _land_in_empty_store(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     store = inputs.new_lakehouse(spark).raw
     landing.land(store, feed, inputs.payloads(spark, data_dir, feed))

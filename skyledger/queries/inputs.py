@@ -5,17 +5,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.lakehouse import Lakehouse
-from skyledger.jobs.support import side_by_side
 from skyledger.plans import staging
 from skyledger.plans.models import Models
+from skyledger.runtime.checkpoints import new_folder
+from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.sizing import use_all_cores
 from skyledger.sources import payloads as responses
 from skyledger.sources.feeds import FEEDS, FLIGHTS, POSITIONS, WEATHER, Feed
 from skyledger.sources.tables import Tables
-from skyledger.storage.scratch import new_folder
 
 
 def raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return Tables(spark, data_dir).raw(feed)
+    return Tables(spark, data_dir).read(feed)
 
 
 def payloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -24,7 +25,7 @@ def payloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def payload_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The raw rows that the feed's saved responses hold."""
-    return responses.raw_rows(responses.parse(payloads(spark, data_dir, feed), feed), feed)
+    return responses.raw_rows(responses.parse(use_all_cores(payloads(spark, data_dir, feed)), feed), feed)
 
 
 def airfields(spark: SparkSession, data_dir: str) -> DataFrame:

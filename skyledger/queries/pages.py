@@ -6,10 +6,9 @@ shortcuts, though: summaries start from counted pairs, and row-level pages pair
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.aviation import is_monitored
+from skyledger.functions.aviation import is_monitored, station_airport
 from skyledger.plans import charts, dashboards, marts, pairing
 from skyledger.queries import inputs
-from skyledger.storage.scratch import materialize
 
 
 def dash_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +19,12 @@ def dash_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def dash_flight_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """All detail rows of arrivals at monitored airports, newest day and longest delay first."""
     arrivals = _monitored_arrivals(spark, data_dir)
-    return marts.flight_details(arrivals, inputs.weather(spark, data_dir), dashboards.flight_details_order())
+    return marts.flight_details(arrivals, _monitored_weather(spark, data_dir), dashboards.flight_details_order())
 
 
 def dash_most_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most delayed detail rows."""
-    leaders = materialize(dashboards.longest_delays(inputs.flights(spark, data_dir)))
-    return dashboards.most_delayed(marts.flight_details(leaders, inputs.weather(spark, data_dir), order=()))
+    return dashboards.most_delayed_from_staging(inputs.flights(spark, data_dir), _monitored_weather(spark, data_dir))
 
 
 def dash_airline_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +36,7 @@ def dash_airline_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather page's rows, newest day and worst weather first."""
-    return marts.weather_impact(_monitored_arrivals(spark, data_dir), inputs.weather(spark, data_dir))
+    return marts.weather_impact(_monitored_arrivals(spark, data_dir), _monitored_weather(spark, data_dir))
 
 
 def dash_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +80,11 @@ def chart_congestion_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monitored_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(inputs.flights(spark, data_dir).where(is_monitored("arr_iata")))
+    return inputs.flights(spark, data_dir).where(is_monitored("arr_iata"))
+
+
+def _monitored_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.weather(spark, data_dir).where(is_monitored(station_airport("icao_id")))
 
 
 def _delay_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import flights, network, rotations, sketches
+from skyledger.analytics import changes, flights, network, rotations, sketches
 from skyledger.queries import inputs
 from skyledger.sources.feeds import FLIGHTS
 
@@ -33,7 +33,12 @@ def rolling_airport_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well earlier delay estimates matched the final delay, by airline and lead time."""
-    return flights.estimate_accuracy(inputs.raw(spark, data_dir, FLIGHTS))
+    return changes.estimate_accuracy(inputs.raw(spark, data_dir, FLIGHTS))
+
+
+def gate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how late, each airport changes the gates of its flights."""
+    return changes.gate_changes(inputs.raw(spark, data_dir, FLIGHTS))
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +56,16 @@ def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.knock_on_delays(inputs.flights(spark, data_dir), inputs.positions(spark, data_dir))
 
 
+def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long aircraft stay at each airport between two flights, and how much delay they make up there."""
+    return rotations.turnaround_times(inputs.flights(spark, data_dir), inputs.positions(spark, data_dir))
+
+
+def inbound_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of flights in the air towards each airport, minute by minute."""
+    return network.inbound_load(inputs.flights(spark, data_dir))
+
+
 def airport_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports ranked by their weight in the route network."""
     return network.airport_centrality(inputs.flights(spark, data_dir))

@@ -1,28 +1,33 @@
 """What each query returns, stated in plain DuckDB SQL over views named after the input tables.
 
 These statements take the obvious route, such as building every pair or one window per aircraft, and the tests hold
-the Spark plans to them. A file names the other files that it builds on in a line `-- uses: a, b`.
+the Spark plans to them. There is a folder for each query module, and `shared` for steps that several have in common.
+A file names the other files that it builds on in lines of the form `-- uses: a, b`.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 
 def names() -> list[str]:
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return sorted(_texts())
 
 
 def statement(name: str) -> str:
     """The named file as one self-contained statement."""
-    parts = ",\n".join(f"{part} AS (\n{_text(part)})" for part in dict.fromkeys(_with_dependencies(name)))
+    parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in dict.fromkeys(_with_dependencies(name)))
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 
-def _text(name: str) -> str:
-    return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+@cache
+def _texts() -> dict[str, str]:
+    folders = [entry for entry in files(__name__).iterdir() if entry.is_dir()]
+    scripts = [entry for folder in folders for entry in folder.iterdir() if entry.name.endswith(".sql")]
+    return {script.name.removesuffix(".sql"): script.read_text(encoding="utf-8") for script in scripts}
 
 
 def _with_dependencies(name: str) -> list[str]:
-    uses = re.search(r"^-- uses: (.*)$", _text(name), re.MULTILINE)
-    direct = uses[1].split(", ") if uses else []
+    lines = re.findall(r"^-- uses: (.*)$", _texts()[name], re.MULTILINE)
+    direct = [used for line in lines for used in line.split(", ")]
     return [*(part for used in direct for part in _with_dependencies(used)), name]

@@ -1,13 +1,8 @@
--- uses: current_flights, stg_weather, severity_ranks
-WITH reports AS (
-    SELECT DISTINCT ON (icao_id, obs_timestamp) icao_id, obs_timestamp, flight_category
-    FROM stg_weather
-    WHERE obs_timestamp IS NOT NULL
-    ORDER BY fetched_at DESC, flight_category DESC
-), marked AS (
+-- uses: current_flights, station_reports
+WITH marked AS (
     SELECT *, (least(severity, lag(severity, 1, 0) OVER station) >= 3
                AND obs_timestamp <= lag(obs_timestamp) OVER station + INTERVAL 2 HOUR) IS NOT TRUE AS opens
-    FROM reports JOIN severity_ranks ON category = flight_category
+    FROM station_reports
     WINDOW station AS (PARTITION BY icao_id ORDER BY obs_timestamp)
 ), episodes AS (
     SELECT icao_id, min(obs_timestamp) AS episode_start, max(obs_timestamp) AS episode_end, count(*) AS reports,

@@ -1,7 +1,15 @@
 -- uses: readable_times
-WITH raw_values AS (
+WITH audited AS (
+    SELECT 'raw_flights' AS table_name,
+           unnest(['dep_time', 'dep_time_utc', 'dep_estimated', 'dep_actual',
+                   'arr_time', 'arr_time_utc', 'arr_estimated', 'arr_actual',
+                   'duration', 'delayed', 'dep_delayed', 'arr_delayed']) AS column_name
+    UNION ALL SELECT 'raw_weather', unnest(['reporttime', 'wspd'])
+), raw_values AS (
     SELECT 'raw_flights' AS table_name, *
-    FROM (SELECT COLUMNS('^((dep|arr)_(time|time_utc|estimated|actual|delayed)|duration|delayed)$')::TEXT FROM raw_flights)
+    FROM (SELECT dep_time, dep_time_utc, dep_estimated, dep_actual, arr_time, arr_time_utc, arr_estimated, arr_actual,
+                 duration::TEXT AS duration, delayed, dep_delayed::TEXT AS dep_delayed, arr_delayed::TEXT AS arr_delayed
+          FROM raw_flights)
     UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'raw_weather', *
@@ -23,5 +31,5 @@ SELECT table_name, column_name,
        count(*) FILTER (outcome = 'unreadable') AS unreadable_values,
        count(*) FILTER (outcome = 'rounded') AS rounded_values,
        count(*) FILTER (outcome = 'clean') AS clean_values
-FROM judged
+FROM audited LEFT JOIN judged USING (table_name, column_name)
 GROUP BY ALL

@@ -2,7 +2,8 @@
 WITH RECURSIVE legs AS (
     SELECT f.flight_iata, f.dep_time_utc, icao24, dep_delay_minutes, arr_delay_minutes,
            row_number() OVER rotation AS leg,
-           (lag(arr_iata) OVER rotation = dep_iata AND lag(arr_delay_minutes) OVER rotation > 0 AND dep_delay_minutes > 0
+           (lag(arr_iata) OVER rotation = dep_iata
+            AND lag(arr_delay_minutes) OVER rotation > 0 AND dep_delay_minutes > 0
             AND epoch(dep_scheduled_utc) - epoch(lag(arr_scheduled_utc) OVER rotation) BETWEEN 0 AND 6 * 3600)
            IS TRUE AS inherited
     FROM current_flights f

@@ -1,4 +1,5 @@
--- uses: stg_flights, stg_weather, stg_positions, severity_ranks, mart_airport_delays, mart_flight_details, mart_weather_impact, mart_airport_congestion
+-- uses: stg_flights, stg_weather, stg_positions, severity_ranks
+-- uses: mart_airport_delays, mart_flight_details, mart_weather_impact, mart_airport_congestion
 WITH null_counts AS (
     SELECT 'stg_positions' AS model, count(*) - count(COLUMNS(['icao24', 'position_timestamp'])) FROM stg_positions
     UNION ALL BY NAME

@@ -1,4 +1,5 @@
--- uses: dash_airport_delays, dash_flight_details, dash_most_delayed, dash_airline_delays, dash_weather_impact, dash_congestion, dash_holding
+-- uses: dash_airport_delays, dash_flight_details, dash_most_delayed, dash_airline_delays
+-- uses: dash_weather_impact, dash_congestion, dash_holding
 SELECT 'dash_airport_delays' AS dataset, 'index' AS page, count(*) AS row_count FROM dash_airport_delays
 UNION ALL SELECT 'dash_flight_details', 'flights', count(*) FROM dash_flight_details
 UNION ALL SELECT 'dash_most_delayed', 'flights', count(*) FROM dash_most_delayed

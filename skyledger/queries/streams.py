@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.staging import FLIGHT_KEY
 from skyledger.queries import inputs
-from skyledger.sources.feeds import FLIGHTS, POSITIONS, WEATHER, Feed
+from skyledger.runtime.checkpoints import new_folder
+from skyledger.sources.feeds import POSITIONS, WEATHER, Feed
 from skyledger.sources.tables import Tables
-from skyledger.storage.scratch import new_folder
 from skyledger.streaming.flights import DelayBoard, DisruptionAlerts, LatestFlights
 from skyledger.streaming.holding_weather import HoldingInWeather
 from skyledger.streaming.job import StreamingJob
 from skyledger.streaming.landing import ContinuousLanding
 from skyledger.streaming.positions import AircraftState, AirportVisits, HourlyCongestion
+from skyledger.streaming.volume import FeedVolume
 
 
 def stream_positions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,44 +27,47 @@ def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every flight."""
-    return _drained(spark, data_dir, LatestFlights, FLIGHTS).select(
-        *(*FLIGHT_KEY, "airline_iata", "dep_iata", "arr_iata", "flight_status"),
-        *("dep_delay_minutes", "arr_delay_minutes", "flight_date", "fetched_at"),
-    )
+    state = ("airline_iata", "dep_iata", "arr_iata", "flight_status", "dep_delay_minutes", "arr_delay_minutes")
+    return _drained(spark, data_dir, LatestFlights).select(*FLIGHT_KEY, *state, "flight_date", "fetched_at")
 
 
 def stream_delay_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays and cancellations per airport and day."""
-    return _drained(spark, data_dir, DelayBoard, FLIGHTS)
+    return _drained(spark, data_dir, DelayBoard)
 
 
 def stream_disruption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each flight that was seen cancelled, and one for each that was seen an hour late."""
-    return _drained(spark, data_dir, DisruptionAlerts, FLIGHTS)
+    return _drained(spark, data_dir, DisruptionAlerts)
 
 
 def stream_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic figures per monitored airport and hour."""
-    return _drained(spark, data_dir, HourlyCongestion, POSITIONS)
+    return _drained(spark, data_dir, HourlyCongestion)
 
 
 def stream_aircraft_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known position of every aircraft."""
-    return _drained(spark, data_dir, AircraftState, POSITIONS)
+    return _drained(spark, data_dir, AircraftState)
 
 
 def stream_airport_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay of an aircraft in a monitored airport's area."""
-    return _drained(spark, data_dir, AirportVisits, POSITIONS)
+    return _drained(spark, data_dir, AirportVisits)
 
 
 def stream_holding_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions flagged for holding, each with the instrument weather reported in the hour before."""
-    return _drained(spark, data_dir, HoldingInWeather, POSITIONS, WEATHER)
+    return _drained(spark, data_dir, HoldingInWeather)
 
 
-def _drained(spark: SparkSession, data_dir: str, job: type[StreamingJob], *feeds: Feed) -> DataFrame:
-    streams = map(Tables(spark, data_dir).raw_stream, feeds)
+def stream_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many positions the feed delivered every ten minutes, and how many of them were located or stale."""
+    return _drained(spark, data_dir, FeedVolume)
+
+
+def _drained(spark: SparkSession, data_dir: str, job: type[StreamingJob]) -> DataFrame:
+    streams = map(Tables(spark, data_dir).raw_stream, job.feeds)
     return job(spark, new_folder(spark, "stream")).drain(*streams).read()
 
 

@@ -2,33 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics.flights import version_history
+from skyledger.analytics.changes import version_history
 from skyledger.jobs.backfill import CongestionByDate
 from skyledger.jobs.incremental import IncrementalAirportDelays
 from skyledger.jobs.merges import FlightTable, ObservationTable
 from skyledger.plans.staging import FLIGHT_KEY
 from skyledger.queries import inputs
+from skyledger.runtime.checkpoints import new_folder
 from skyledger.sources.feeds import FLIGHTS, POSITIONS, WEATHER
 from skyledger.storage.folders import replace_folder
-from skyledger.storage.scratch import materialize, new_folder
 
 
 def merge_latest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current flights, upsert the saved schedules, and show what that did to each flight."""
     table = FlightTable(spark, new_folder(spark, "flights"))
     table.merge(inputs.raw(spark, data_dir, FLIGHTS), "history")
-    table.merge(materialize(inputs.payload_rows(spark, data_dir, FLIGHTS)), "responses")
-    return table.outcome_of("responses").select(
-        *(*FLIGHT_KEY, "dep_iata", "arr_iata", "flight_status", "dep_delay_minutes", "arr_delay_minutes"),
-        *("flight_date", "fetched_at", "action"),
-    )
+    table.merge(inputs.payload_rows(spark, data_dir, FLIGHTS), "responses")
+    state = ("dep_iata", "arr_iata", "flight_status", "dep_delay_minutes", "arr_delay_minutes")
+    return table.outcome_of("responses").select(*FLIGHT_KEY, *state, "flight_date", "fetched_at", "action")
 
 
 def merge_weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per station report, and merge in the copies from the saved weather responses."""
     table = ObservationTable(spark, new_folder(spark, "observations"))
     table.merge(inputs.raw(spark, data_dir, WEATHER))
-    table.merge(materialize(inputs.payload_rows(spark, data_dir, WEATHER)))
+    table.merge(inputs.payload_rows(spark, data_dir, WEATHER))
     return table.read()
 
 

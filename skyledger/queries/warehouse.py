@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs import build, hourly, publish, quarantine
+from skyledger.jobs import build, hourly, pages, publish, quarantine
 from skyledger.jobs.lakehouse import Lakehouse
-from skyledger.operators.fanout import sort_evenly
 from skyledger.plans import marts, pairing, quality, staging
 from skyledger.queries import inputs
-from skyledger.sources.feeds import FEEDS, FLIGHTS
+from skyledger.sources.feeds import FLIGHTS
+from skyledger.sources.tables import Tables
 from skyledger.storage.folders import replace_folder
-from skyledger.storage.scratch import materialize
 
 
 def stg_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,36 +28,35 @@ def stg_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def int_flights_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight beside every observation of its arrival airport."""
-    return pairing.flights_with_weather(materialize(stg_flights(spark, data_dir)), inputs.weather(spark, data_dir))
+    return pairing.flights_with_weather(stg_flights(spark, data_dir), inputs.weather(spark, data_dir))
 
 
 def mart_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mart of delays and cancellations by airport, date and weather category."""
     rows = marts.airport_delays(inputs.flights(spark, data_dir), inputs.weather(spark, data_dir))
-    return _stored(marts.AIRPORT_DELAYS, rows)
+    return _write_summary(marts.AIRPORT_DELAYS, rows)
 
 
 def mart_flight_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the row-level mart of flights with the weather at their arrival airport."""
-    rows = marts.flight_details(materialize(inputs.flights(spark, data_dir)), inputs.weather(spark, data_dir))
-    return _stored(marts.FLIGHT_DETAILS, rows)
+    rows = marts.flight_details(inputs.flights(spark, data_dir), inputs.weather(spark, data_dir))
+    return _write_pairs(marts.FLIGHT_DETAILS, rows)
 
 
 def mart_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the row-level mart of delays beside ranked weather severity."""
-    rows = marts.weather_impact(materialize(inputs.flights(spark, data_dir)), inputs.weather(spark, data_dir))
-    return _stored(marts.WEATHER_IMPACT, rows)
+    rows = marts.weather_impact(inputs.flights(spark, data_dir), inputs.weather(spark, data_dir))
+    return _write_pairs(marts.WEATHER_IMPACT, rows)
 
 
 def mart_airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mart of aircraft counts and possible holding per monitored airport and hour."""
-    return _stored(marts.AIRPORT_CONGESTION, marts.airport_congestion(inputs.positions(spark, data_dir)))
+    return _write_summary(marts.AIRPORT_CONGESTION, marts.airport_congestion(inputs.positions(spark, data_dir)))
 
 
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all eight models from raw folders, write the four marts, and list every model's number of rows."""
-    lake = inputs.lakehouse_with_history(spark, data_dir, *FEEDS)
-    return build.build_models(lake.raw, lake.mart_root)
+    """Build all eight models from the raw tables, write the four marts, and list every model's number of rows."""
+    return build.build_models(Tables(spark, data_dir), inputs.new_lakehouse(spark).mart_root)
 
 
 def quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +71,15 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly run: land the saved schedules, rebuild and test the marts, and publish them if all tests pass."""
-    lake = inputs.lakehouse_with_history(spark, data_dir, *FEEDS)
-    return hourly.hourly_refresh(lake, inputs.payloads(spark, data_dir, FLIGHTS))
+    tables = Tables(spark, data_dir)
+    return hourly.hourly_refresh(inputs.new_lakehouse(spark), tables.payloads(FLIGHTS), tables)
 
 
 def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the marts and rewrite the seven page datasets from the published tables."""
     lake = _lakehouse_with_marts(spark, data_dir)
     publish.publish_marts(lake)
-    return publish.refresh_dashboards(lake)
+    return pages.refresh_dashboards(lake)
 
 
 def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +87,19 @@ def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.quarantine_and_publish(inputs.new_lakehouse(spark), inputs.models(spark, data_dir))
 
 
-def _stored(mart: str, rows: DataFrame) -> DataFrame:
-    """Write the mart and read it back. Spark reads files in no particular order, so the order is asked for again."""
-    path = build.mart_path(inputs.new_lakehouse(rows.sparkSession).mart_root, mart)
-    return sort_evenly(replace_folder(rows, path), marts.sort_order(mart))
+def _write(mart: str, rows: DataFrame) -> DataFrame:
+    return replace_folder(rows, build.mart_path(inputs.new_lakehouse(rows.sparkSession).mart_root, mart))
+
+
+def _write_summary(mart: str, rows: DataFrame) -> DataFrame:
+    """Write a small mart and read it back. Spark reads files in no particular order, so it is sorted again."""
+    return _write(mart, rows).orderBy(*marts.sort_order(mart))
+
+
+def _write_pairs(mart: str, rows: DataFrame) -> DataFrame:
+    """Write a row-level mart. Pairing its sorted flights once more costs far less than sorting what was written."""
+    _write(mart, rows)
+    return rows
 
 
 def _lakehouse_with_marts(spark: SparkSession, data_dir: str) -> Lakehouse:

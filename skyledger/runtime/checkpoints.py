@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named, or_zero
-from skyledger.operators.sizing import broadcast_if_small, row_bytes
+from skyledger.runtime.sizing import broadcast_if_small, row_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

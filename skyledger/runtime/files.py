@@ -4,7 +4,9 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # File systems on which a folder is renamed in one step. Object stores copy it file by file.
@@ -22,23 +24,29 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+
+    def size_bytes(self) -> int:
+        """The size of the file, or of all files below the folder; 0 if it doesn't exist."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
+        stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -46,27 +54,35 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create the file. It is an error if it exists."""
-        stream = self._fs.create(self._path, False)
+        stream = self._file_system.create(self._hadoop_path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
     def renames_atomically(self) -> bool:
-        return self._fs.getUri().getScheme() in _ATOMIC_RENAME_SCHEMES
+        return self._file_system.getUri().getScheme() in _ATOMIC_RENAME_SCHEMES
 
     def move_to(self, target: "Location") -> None:
         """Give this file or folder a name that is still free."""
         if target.exists():
             raise FileExistsError(target.path)
-        self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     @contextmanager
     def staging_folder(self) -> Iterator["Location"]:
         """A new subfolder that is removed when the block succeeds. After an error it stays, for recovery."""
         folder = self / uuid.uuid4().hex
-        self._fs.mkdirs(folder._path)
+        self._file_system.mkdirs(folder._hadoop_path)
         yield folder
-        self._fs.delete(folder._path, True)
+        self._file_system.delete(folder._hadoop_path, True)
+
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())

@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 )
 
 from skyledger.functions.casts import decimal_number, integer_number
-from skyledger.storage.files import literal_path
+from skyledger.runtime.files import literal_path
 
 _FOOTERS_PER_TASK = 64
 _NESTED = (ArrayType, MapType, StructType)

@@ -15,24 +15,113 @@ from pyspark.sql.types import (
     StructType,
 )
 
-_TEXT, _DOUBLE, _BIGINT, _INT, _BOOLEAN = StringType(), DoubleType(), LongType(), IntegerType(), BooleanType()
 
+def _layout(**columns: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
-def _layout(*groups: tuple[str, DataType]) -> StructType:
-    """A schema from runs of space-separated names that share a type."""
-    return StructType([StructField(name, data_type) for names, data_type in groups for name in names.split()])
 
+# A saved HTTP response. Status and body are null after a timeout.
+PAYLOAD_SCHEMA = _layout(payload_id=LongType(), fetched_at=StringType(), http_status=IntegerType(), body=StringType())
 
-PAYLOAD_SCHEMA = _layout(("payload_id", _BIGINT), ("fetched_at", _TEXT), ("http_status", _INT), ("body", _TEXT))
-
-AIRFIELD_SCHEMA = _layout(("airport_iata airport_name", _TEXT), ("lat_min lat_max lon_min lon_max", _DOUBLE))
+# The box around an airfield, in degrees.
+AIRFIELD_SCHEMA = _layout(
+    airport_iata=StringType(),
+    airport_name=StringType(),
+    lat_min=DoubleType(),
+    lat_max=DoubleType(),
+    lon_min=DoubleType(),
+    lon_max=DoubleType(),
+)
 
 # Added to every record when it lands: the run's start, the feed's label and the folder's day.
-_LANDING_COLUMNS = _layout(("_fetched_at _source", _TEXT), ("date", DateType()))
+_LANDING_COLUMNS = _layout(_fetched_at=StringType(), _source=StringType(), date=DateType())
+
+# The fields of a schedule listing. Times are local unless named `_utc`, and `_ts` fields are epoch seconds.
+_FLIGHT_RECORD = _layout(
+    airline_iata=StringType(),
+    airline_icao=StringType(),
+    flight_iata=StringType(),
+    flight_icao=StringType(),
+    flight_number=StringType(),
+    dep_iata=StringType(),
+    dep_icao=StringType(),
+    dep_terminal=StringType(),
+    dep_gate=StringType(),
+    dep_time=StringType(),
+    dep_time_utc=StringType(),
+    dep_estimated=StringType(),
+    dep_actual=StringType(),
+    dep_actual_utc=StringType(),
+    arr_iata=StringType(),
+    arr_icao=StringType(),
+    arr_terminal=StringType(),
+    arr_gate=StringType(),
+    arr_baggage=StringType(),
+    arr_time=StringType(),
+    arr_time_utc=StringType(),
+    arr_estimated=StringType(),
+    arr_actual=StringType(),
+    arr_actual_utc=StringType(),
+    cs_airline_iata=StringType(),
+    cs_flight_iata=StringType(),
+    status=StringType(),
+    duration=DoubleType(),
+    delayed=StringType(),
+    dep_delayed=DoubleType(),
+    arr_delayed=DoubleType(),
+    aircraft_icao=StringType(),
+    arr_time_ts=LongType(),
+    dep_time_ts=LongType(),
+    live=StringType(),
+    aircraft=StringType(),
+)
 
 # Schedule fields that change shape from one record to the next, and are therefore always kept as text.
 VOLATILE_FLIGHT_FIELDS = ("live", "aircraft")
 
+# The fields of a weather report, in lower case.
+_WEATHER_RECORD = _layout(
+    icaoid=StringType(),
+    obstime=LongType(),
+    reporttime=StringType(),
+    temp=DoubleType(),
+    dewp=DoubleType(),
+    wdir=StringType(),
+    wspd=DoubleType(),
+    visib=StringType(),
+    wxstring=StringType(),
+    cover=StringType(),
+    clouds=ArrayType(_layout(cover=StringType(), base=LongType())),
+    fltcat=StringType(),
+    altim=DoubleType(),
+    slp=DoubleType(),
+    lat=DoubleType(),
+    lon=DoubleType(),
+    name=StringType(),
+    rawob=StringType(),
+)
+
+# The cells of an aircraft's state vector, in the order in which the feed sends them.
+_POSITION_RECORD = _layout(
+    icao24=StringType(),
+    callsign=StringType(),
+    origin_country=StringType(),
+    time_position=LongType(),
+    last_contact=LongType(),
+    longitude=DoubleType(),
+    latitude=DoubleType(),
+    baro_altitude=DoubleType(),
+    on_ground=BooleanType(),
+    velocity=DoubleType(),
+    true_track=DoubleType(),
+    vertical_rate=DoubleType(),
+    sensors=ArrayType(LongType()),
+    geo_altitude=DoubleType(),
+    squawk=StringType(),
+    spi=BooleanType(),
+    position_source=IntegerType(),
+)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -48,13 +137,13 @@ class Feed:
     source: str
     raw_table: str
     payload_table: str
-    record: StructType = field(compare=False)
+    poll_seconds: int
+    record: StructType = field(compare=False, repr=False)
     list_key: str | None = None
     error_key: str | None = None
     positional: bool = False
     json_names: tuple[str, ...] = ()
     verbatim_numbers: bool = False
-    poll_seconds: int = 60
 
     @property
     def raw_schema(self) -> StructType:
@@ -69,23 +158,10 @@ FLIGHTS = Feed(
     source="airlabs",
     raw_table="raw_flights",
     payload_table="schedule_payloads",
-    record=_layout(
-        ("airline_iata airline_icao flight_iata flight_icao flight_number", _TEXT),
-        ("dep_iata dep_icao dep_terminal dep_gate", _TEXT),
-        ("dep_time dep_time_utc dep_estimated dep_actual dep_actual_utc", _TEXT),
-        ("arr_iata arr_icao arr_terminal arr_gate arr_baggage", _TEXT),
-        ("arr_time arr_time_utc arr_estimated arr_actual arr_actual_utc", _TEXT),
-        ("cs_airline_iata cs_flight_iata status", _TEXT),
-        ("duration", _DOUBLE),
-        ("delayed", _TEXT),
-        ("dep_delayed arr_delayed", _DOUBLE),
-        ("aircraft_icao", _TEXT),
-        ("arr_time_ts dep_time_ts", _BIGINT),
-        ("live aircraft", _TEXT),
-    ),
+    poll_seconds=3600,
+    record=_FLIGHT_RECORD,
     list_key="response",
     error_key="error",
-    poll_seconds=3600,
 )
 
 WEATHER = Feed(
@@ -93,22 +169,10 @@ WEATHER = Feed(
     source="noaa_metar",
     raw_table="raw_weather",
     payload_table="metar_payloads",
-    record=_layout(
-        ("icaoid", _TEXT),
-        ("obstime", _BIGINT),
-        ("reporttime", _TEXT),
-        ("temp dewp", _DOUBLE),
-        ("wdir", _TEXT),
-        ("wspd", _DOUBLE),
-        ("visib wxstring cover", _TEXT),
-        ("clouds", ArrayType(_layout(("cover", _TEXT), ("base", _BIGINT)))),
-        ("fltcat", _TEXT),
-        ("altim slp lat lon", _DOUBLE),
-        ("name rawob", _TEXT),
-    ),
+    poll_seconds=1800,
+    record=_WEATHER_RECORD,
     json_names=("icaoId", "obsTime", "reportTime", "wxString", "fltCat", "rawOb"),
     verbatim_numbers=True,
-    poll_seconds=1800,
 )
 
 POSITIONS = Feed(
@@ -116,21 +180,10 @@ POSITIONS = Feed(
     source="opensky",
     raw_table="raw_positions",
     payload_table="state_payloads",
-    record=_layout(
-        ("icao24 callsign origin_country", _TEXT),
-        ("time_position last_contact", _BIGINT),
-        ("longitude latitude baro_altitude", _DOUBLE),
-        ("on_ground", _BOOLEAN),
-        ("velocity true_track vertical_rate", _DOUBLE),
-        ("sensors", ArrayType(_BIGINT)),
-        ("geo_altitude", _DOUBLE),
-        ("squawk", _TEXT),
-        ("spi", _BOOLEAN),
-        ("position_source", _INT),
-    ),
+    poll_seconds=60,
+    record=_POSITION_RECORD,
     list_key="states",
     positional=True,
-    poll_seconds=60,
 )
 
 FEEDS = (FLIGHTS, WEATHER, POSITIONS)

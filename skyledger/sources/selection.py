@@ -10,10 +10,11 @@ from skyledger.functions.geo import inside
 
 def monitored_flights(raw_flights: DataFrame) -> DataFrame:
     """Each row once per monitored airport it arrives at or leaves from, with `airport_iata` and `direction`."""
-    ends = [F.struct(F.col(f"{end}_iata").alias("airport_iata"), F.lit(end).alias("direction")) for end in ("arr", "dep")]
+    arrival = F.struct(F.col("arr_iata").alias("airport_iata"), F.lit("arr").alias("direction"))
+    departure = F.struct(F.col("dep_iata").alias("airport_iata"), F.lit("dep").alias("direction"))
     return (
         raw_flights.where(is_monitored("arr_iata") | is_monitored("dep_iata"))
-        .select(F.inline(F.array(*ends)), "*")
+        .select(F.inline(F.array(arrival, departure)), "*")
         .where(is_monitored("airport_iata"))
     )
 

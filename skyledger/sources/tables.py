@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skyledger.runtime.files import literal_path
 from skyledger.sources.feeds import AIRFIELD_SCHEMA, PAYLOAD_SCHEMA, Feed
-from skyledger.storage.files import literal_path
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -25,13 +25,16 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def raw(self, feed: Feed) -> DataFrame:
+    def read(self, feed: Feed) -> DataFrame:
+        """The feed's raw rows."""
         return self._read(feed.raw_table, feed.raw_schema)
 
     def payloads(self, feed: Feed) -> DataFrame:
+        """The feed's saved responses."""
         return self._read(feed.payload_table, PAYLOAD_SCHEMA)
 
     def airfields(self) -> DataFrame:
+        """The box around each airfield of the route network."""
         return self._read("airfield_boxes", AIRFIELD_SCHEMA)
 
     def raw_stream(self, feed: Feed) -> DataFrame:

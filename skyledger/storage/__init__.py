@@ -1 +1 @@
-"""Where results go: dated Parquet folders, the raw store and the shared scratch space."""
+"""Where results go: folders that are replaced as a whole, tables that change by the day, and the raw store."""

@@ -13,13 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.storage.files import Location
-from skyledger.storage.scratch import measure
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+from skyledger.runtime.checkpoints import measure
+from skyledger.runtime.files import Location
+from skyledger.runtime.frames import no_rows
 
 
 class DatedTable:
@@ -39,6 +35,10 @@ class DatedTable:
         names = Location(self.spark, self.path).names()
         return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
+    def size_bytes(self, day: date) -> int:
+        """The size of a day's files; 0 if it has none."""
+        return Location(self.spark, self.day_path(day)).size_bytes()
+
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days under which the given rows belong. The calendar bounds their number."""
         return sorted(day for (day,) in rows.select(self.day_column).distinct().collect())
@@ -68,10 +68,13 @@ class DatedTable:
         seen = measure(stored.distinct()).join_side()
         return rows.join(seen, [rows[name].eqNullSafe(seen[name]) for name in columns], "left_anti")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the days that occur in `rows`. For rows that can be computed again if the job stops midway."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.day_column).parquet(self.path)
+    def overwrite(self, rows: DataFrame, part_column: str | None = None) -> None:
+        """Replace the days that occur in `rows`. For rows that can be computed again if the job stops midway.
+
+        With `part_column`, a day has a subfolder per value of that column, and only those that occur are replaced.
+        """
+        folders = [self.day_column, part_column] if part_column else [self.day_column]
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(folders).parquet(self.path)
 
     def merge(
         self,
@@ -86,7 +89,10 @@ class DatedTable:
         needs to tell the two apart, `mark_stored` names a column to add that is true for the stored ones.
         """
         self.recover()
-        days = self.days_of(changes) if self.days() else []
+        days = []
+        if self.days():
+            measured = measure(changes, days=F.collect_set(self.day_column))
+            changes, days = measured.rows, measured.metrics["days"]
         stored = self.read(changes.schema, days)
         if mark_stored:
             stored, changes = stored.withColumn(mark_stored, F.lit(True)), changes.withColumn(mark_stored, F.lit(False))
@@ -116,7 +122,7 @@ class DatedTable:
                     check(staged.read(rows.schema))
                 filled = set(staged.days())
                 note = {
-                    "staged": folder.path.rpartition("/")[2],
+                    "staged": folder.name,
                     "schema": rows.schema.jsonValue(),
                     "filled": sorted(filled),
                     "emptied": sorted(set(days) & set(self.days()) - filled),

@@ -1,30 +1,76 @@
 """Parquet folders that are replaced as a whole."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyledger.storage.dated import no_rows
-from skyledger.storage.files import Location
+from skyledger.runtime.files import Location
+from skyledger.runtime.frames import no_rows
 
 
 class IncompleteFolder(FileNotFoundError):
     """The folder is missing, or the job that wrote it didn't finish."""
 
 
+class RowCountMismatch(RuntimeError):
+    """A copy doesn't have as many rows as its source."""
+
+
 def replace_folder(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of whatever the folder held, and return them as read back from it."""
     rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read what `replace_folder` wrote, refusing the remains of a write that was stopped.
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read what `replace_folder` wrote, refusing the remains of a write that was stopped."""
+    if not Location(spark, f"{path}/_SUCCESS").exists():
+        raise IncompleteFolder(f"{path} holds no finished dataset")
+    return spark.read.parquet(path)
 
-    With a `schema`, a folder that was never written reads as empty.
+
+class LiveFolder:
+    """A folder that always offers readers a complete version, even while the next one is written or after that failed.
+
+    Versions alternate between the subfolders `odd` and `even`. The one file in `_current` is named by the number of
+    the current version, so a single rename switches readers over. The folder takes one writer at a time.
     """
-    folder = Location(spark, path)
-    if schema and not folder.exists():
-        return no_rows(spark, schema)
-    if not (folder / "_SUCCESS").exists():
-        raise IncompleteFolder(f"{path} holds no finished dataset")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path.rstrip("/")
+        self._markers = Location(spark, f"{self._path}/_current")
+
+    def current_path(self) -> str | None:
+        """Where the current version lies; None before the first."""
+        version = self._version()
+        return self._path_of(version) if version else None
+
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
+        """The path to write the next version to. It becomes the current one if the block succeeds."""
+        version = self._version()
+        yield self._path_of(version + 1)
+        marker = self._markers / str(version + 1)
+        if version:
+            (self._markers / str(version)).move_to(marker)
+        else:
+            marker.write_text("")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the current version."""
+        with self.next_version() as path:
+            rows.write.mode("overwrite").parquet(path)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The current version's rows; none before the first."""
+        path = self.current_path()
+        return self._spark.read.schema(schema).parquet(path) if path else no_rows(self._spark, schema)
+
+    def _version(self) -> int:
+        return max(map(int, self._markers.names()), default=0)
+
+    def _path_of(self, version: int) -> str:
+        return f"{self._path}/{'odd' if version % 2 else 'even'}"

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.runtime.frames import no_rows
 from skyledger.sources.drift import conform, read_drifting
 from skyledger.sources.feeds import Feed
-from skyledger.storage.dated import DatedTable, no_rows
+from skyledger.storage.dated import DatedTable
 from skyledger.storage.folders import IncompleteFolder
 
 # Rows landed from a saved response carry its id. The rows themselves thus record what has been landed.

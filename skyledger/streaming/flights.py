@@ -4,55 +4,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.aviation import is_cancelled
-from skyledger.jobs.incremental import FlightLedger, RunningFlightTotals
+from skyledger.jobs.incremental import RunningFlightTotals
 from skyledger.jobs.merges import DEPARTURE_DAY, departure_day
 from skyledger.plans import staging
 from skyledger.plans.staging import FLIGHT_KEY
+from skyledger.runtime.frames import no_rows
+from skyledger.sources.feeds import FLIGHTS
 from skyledger.storage.dated import DatedTable
-from skyledger.storage.folders import read_folder, replace_folder
+from skyledger.storage.folders import LiveFolder
 from skyledger.streaming.job import StreamingJob
 
 SERIOUS_DELAY_MINUTES = 60
 
 
 class LatestFlights(StreamingJob):
-    """The latest version of every flight: the one fetched last, whenever it arrives."""
+    """The latest version of every flight: the one fetched last, whenever it arrives.
+
+    The table keeps the raw columns, so that ties are settled across batches just as within one.
+    """
+
+    feeds = (FLIGHTS,)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._ledger = FlightLedger(spark, f"{self.root}/flights")
+        self._table = DatedTable(spark, f"{self.root}/flights", DEPARTURE_DAY)
 
     def prepare(self, raw_flights: DataFrame) -> DataFrame:
         return staging.flight_listings(raw_flights)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.absorb(batch)
+        changes = staging.newest_listings(batch).withColumn(DEPARTURE_DAY, departure_day())
+        self._table.merge(changes, staging.newest_listings)
 
     def read(self) -> DataFrame:
-        return self._ledger.flights()
+        schema = self.prepare(no_rows(self.spark, FLIGHTS.raw_schema)).schema
+        return staging.typed_flights(self._table.read(schema), "dep_time_utc")
 
 
 class DelayBoard(StreamingJob):
     """Delays and cancellations per airport and day, in which each flight counts once, in its latest version."""
 
+    feeds = (FLIGHTS,)
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._totals = RunningFlightTotals(spark, self.root)
-        self._board_path = f"{self.root}/board"
+        self._board = LiveFolder(spark, f"{self.root}/board")
 
     def prepare(self, raw_flights: DataFrame) -> DataFrame:
         return staging.flight_listings(raw_flights)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.absorb(batch)
-        replace_folder(self._board(), self._board_path)
+        self._totals.absorb(batch, batch_id)
+        self._board.replace(self._from_totals())
 
     def read(self) -> DataFrame:
-        return read_folder(self.spark, self._board_path, self._board().schema)
+        return self._board.read(self._from_totals().schema)
 
-    def _board(self) -> DataFrame:
+    def _from_totals(self) -> DataFrame:
         return self._totals.read().select(
-            *("airport_iata", "flight_date", "total_flights", "cancelled_flights", "delayed_flights"),
+            "airport_iata",
+            "flight_date",
+            "total_flights",
+            "cancelled_flights",
+            "delayed_flights",
             F.try_divide("delay_sum", "delay_count").alias("avg_delay_minutes"),
             "max_delay_minutes",
         )
@@ -61,6 +76,8 @@ class DelayBoard(StreamingJob):
 class DisruptionAlerts(StreamingJob):
     """A log with one alert per flight and kind, 'cancelled' or 'delayed'. Alerts are never repeated or withdrawn."""
 
+    feeds = (FLIGHTS,)
+
     _KEY = (*FLIGHT_KEY, "kind")
     _SCHEMA = "flight_iata string, dep_time_utc string, kind string, arr_iata string, fetched_at timestamp_ntz"
 

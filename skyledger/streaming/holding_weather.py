@@ -9,8 +9,9 @@ from skyledger.functions.aviation import INSTRUMENT_CATEGORIES, is_monitored, st
 from skyledger.functions.columns import named
 from skyledger.functions.times import HOUR, epoch_date, from_epoch, period_number, periods_between, to_epoch
 from skyledger.plans import congestion, staging
+from skyledger.runtime.checkpoints import materialize, measure
+from skyledger.sources.feeds import POSITIONS, WEATHER
 from skyledger.storage.dated import DatedTable
-from skyledger.storage.scratch import materialize
 from skyledger.streaming.job import StreamingJob
 
 # A position matches the observations made in the hour up to it.
@@ -31,6 +32,8 @@ class HoldingInWeather(StreamingJob):
     are stored first and then matched against the stored ones of the days around them.
     """
 
+    feeds = (POSITIONS, WEATHER)
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._events = DatedTable(spark, f"{self.root}/events", "day")
@@ -39,17 +42,19 @@ class HoldingInWeather(StreamingJob):
     def prepare(self, raw_positions: DataFrame, raw_weather: DataFrame) -> DataFrame:
         holding = congestion.timed_airport_positions(staging.positions(raw_positions)).where("possible_holding_pattern")
         fixes = holding.select("airport_iata", to_epoch("position_timestamp").alias("second"), "icao24")
+        report = {"airport_iata": station_airport("icaoid"), "second": "obstime", "flight_category": "fltcat"}
         reports = (
             raw_weather.where(F.col("fltcat").isin(*INSTRUMENT_CATEGORIES) & F.col("obstime").isNotNull())
-            .select(*named({"airport_iata": station_airport("icaoid"), "second": "obstime", "flight_category": "fltcat"}))
+            .select(*named(report))
             .where(is_monitored("airport_iata"))
         )
         return fixes.unionByName(reports, allowMissingColumns=True).withColumn("day", epoch_date("second"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct())
+        measured = measure(batch.distinct(), days=F.collect_set("day"))
+        arrived = measured.rows
         self._events.append(self._events.unseen(arrived, _EVENT))
-        stored = self._events.read(arrived.schema, _with_neighbours(self._events.days_of(arrived)))
+        stored = self._events.read(arrived.schema, _with_neighbours(measured.metrics["days"]))
         matches = materialize(_matches(arrived, stored).union(_matches(stored, arrived)).distinct())
         self._log.append(self._log.unseen(matches, _MATCH))
 
@@ -67,12 +72,12 @@ def _matches(fixes_from: DataFrame, reports_from: DataFrame) -> DataFrame:
     valid_until = observed + (MATCH_SECONDS - 1)
     fixes = fixes_from.dropna(subset="icao24").drop("flight_category").withColumn("hour", period_number(seen, HOUR))
     reports = (
-        reports_from.dropna(subset="flight_category")
+        reports_from.where(F.col("flight_category").isNotNull())
         .select("airport_iata", seen.alias("observed"), "flight_category")
         .withColumn("hour", F.explode(periods_between(observed, valid_until, HOUR)))
     )
     return (
-        fixes.join(reports, ["airport_iata", "hour"])
+        fixes.join(measure(reports).join_side(), ["airport_iata", "hour"])
         .where(seen.between(observed, valid_until))
         .withColumns({"position_timestamp": from_epoch(seen), "obs_timestamp": from_epoch(observed)})
         .select(*_MATCH, "day")

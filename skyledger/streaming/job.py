@@ -6,7 +6,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.storage.scratch import shared_folder
+from skyledger.runtime.checkpoints import shared_folder
+from skyledger.sources.feeds import Feed
 
 
 class StreamingJob(ABC):
@@ -16,6 +17,8 @@ class StreamingJob(ABC):
     After a stop Spark replays the unfinished batch, so `apply` has to tolerate getting a batch twice.
     """
 
+    # The feeds whose raw rows `prepare` takes, in that order.
+    feeds: tuple[Feed, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):

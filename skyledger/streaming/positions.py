@@ -10,10 +10,11 @@ from skyledger.functions.measures import sums
 from skyledger.functions.times import period_number, to_epoch
 from skyledger.plans import congestion, staging
 from skyledger.plans.congestion import AIRPORT_HOUR
+from skyledger.runtime.checkpoints import measure
+from skyledger.runtime.frames import no_rows
 from skyledger.sources.feeds import POSITIONS
-from skyledger.storage.dated import DatedTable, no_rows
-from skyledger.storage.folders import read_folder, replace_folder
-from skyledger.storage.scratch import measure
+from skyledger.storage.dated import DatedTable
+from skyledger.storage.folders import LiveFolder
 from skyledger.streaming.job import StreamingJob
 
 VISIT_GAP_SECONDS = 600
@@ -25,8 +26,13 @@ class AircraftState(StreamingJob):
     Addresses have 24 bits, which bounds both Spark's state and the table that is rewritten from it after each batch.
     """
 
+    feeds = (POSITIONS,)
     output_mode = "complete"
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._aircraft = LiveFolder(spark, f"{self.root}/aircraft")
+
     def prepare(self, raw_positions: DataFrame) -> DataFrame:
         place = ("latitude", "longitude", "baro_altitude", "on_ground")
         located = staging.positions(raw_positions).dropna(subset=["position_timestamp", "latitude", "longitude"])
@@ -38,16 +44,17 @@ class AircraftState(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        replace_folder(batch, f"{self.root}/aircraft")
+        self._aircraft.replace(batch)
 
     def read(self) -> DataFrame:
-        schema = self.prepare(no_rows(self.spark, POSITIONS.raw_schema)).schema
-        return read_folder(self.spark, f"{self.root}/aircraft", schema)
+        return self._aircraft.read(self.prepare(no_rows(self.spark, POSITIONS.raw_schema)).schema)
 
 
 class HourlyCongestion(StreamingJob):
     """Exact traffic figures per monitored airport and hour, from a stored row per aircraft, airport and hour."""
 
+    feeds = (POSITIONS,)
+
     _KEYS = (*AIRPORT_HOUR, "day")
     _SCHEMA = """
         airport_iata string, hour_window timestamp_ntz, aircraft_count bigint, aircraft_on_ground bigint,
@@ -79,6 +86,8 @@ class AirportVisits(StreamingJob):
     Visits are stored under the day they end on, so a batch only has to open the days from its oldest position on.
     """
 
+    feeds = (POSITIONS,)
+
     _AIRCRAFT = ("airport_iata", "icao24")
     _SCHEMA = """
         airport_iata string, icao24 string, visit_start timestamp_ntz, visit_end timestamp_ntz, reports bigint,
