@@ -58,7 +58,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _import_raw(spark: SparkSession, args: Namespace) -> None:
     """Start a feed's raw folder from Parquet files of earlier raw rows, in any mix of layouts."""
-    _lakehouse(spark, args).raw.import_rows(_FEEDS[args.feed], read_drifting(spark, args.paths))
+    feed = _FEEDS[args.feed]
+    _lakehouse(spark, args).raw.import_rows(feed, read_drifting(spark, args.paths, declared=feed.raw_schema))
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -114,8 +115,8 @@ def _dashboards(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a feed's small raw files."""
-    table = _lakehouse(spark, args).raw.table(_FEEDS[args.feed])
-    _show(compaction.compact(table, args.target_mb * 2**20, args.first, args.last))
+    store = _lakehouse(spark, args).raw
+    _show(compaction.compact(store, _FEEDS[args.feed], args.target_mb * 2**20, args.first, args.last))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.runtime.frames import report
 from skyledger.sources.drift import read_drifting
-from skyledger.sources.feeds import POSITIONS
+from skyledger.sources.feeds import POSITIONS, Feed
 from skyledger.storage.dated import DatedTable
 from skyledger.storage.folders import RowCountMismatch
 from skyledger.storage.raw_store import RawStore
@@ -36,26 +36,27 @@ def files_by_day(table: DatedTable, days: list[date]) -> dict[date, DayFiles]:
 
 
 def compact(
-    table: DatedTable, target_bytes: int = TARGET_FILE_BYTES, first: date = date.min, last: date = date.max
+    store: RawStore, feed: Feed, target_bytes: int = TARGET_FILE_BYTES, first: date = date.min, last: date = date.max
 ) -> DataFrame:
     """Rewrite each day from `first` to `last` that fits into fewer files, and report its files before and after.
 
     Rows aren't shuffled and every column is kept, known or not. The old files are replaced only once the new ones
     have been read back and counted.
     """
+    table = store.table(feed)
     table.recover()
     days = [day for day in table.days() if first <= day <= last]
     before = files_by_day(table, days)
     needed = {day: -(-found.size_bytes // target_bytes) for day, found in sorted(before.items())}
     for step in batched([day for day, files in needed.items() if files < before[day].files], _DAYS_PER_STEP):
-        _rewrite(table, {day: needed[day] for day in step})
+        _rewrite(table, feed, {day: needed[day] for day in step})
     lines = [(day, before[day].files, found.files) for day, found in sorted(files_by_day(table, days).items())]
     return report(table.spark, f"{table.day_column} date, files_before bigint, files_after bigint", lines)
 
 
 def compact_positions(store: RawStore, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the position feed, and report each day's rows, aircraft and runs beside its file counts."""
-    files = compact(store.table(POSITIONS), target_bytes)
+    files = compact(store, POSITIONS, target_bytes)
     by_date = store.read(POSITIONS).groupBy("date")
     content = by_date.agg(
         F.count("*").alias("row_count"),
@@ -65,8 +66,8 @@ def compact_positions(store: RawStore, target_bytes: int = TARGET_FILE_BYTES) ->
     return content.join(files, "date")
 
 
-def _rewrite(table: DatedTable, file_counts: dict[date, int]) -> None:
-    old = read_drifting(table.spark, list(map(table.day_path, file_counts)), base_path=table.path)
+def _rewrite(table: DatedTable, feed: Feed, file_counts: dict[date, int]) -> None:
+    old = read_drifting(table.spark, list(map(table.day_path, file_counts)), table.path, feed.raw_schema)
     merged = [old.where(F.col(table.day_column) == day).coalesce(files) for day, files in file_counts.items()]
 
     def same_row_counts(new: DataFrame) -> None:

@@ -83,6 +83,9 @@ def _inverse_deviations(rows: DataFrame, measures: Sequence[str]) -> np.ndarray
 
 
 def _initial_centres(rows: DataFrame, measures: Sequence[str], scales: np.ndarray, k: int) -> list[Point]:
+    if not scales.any():
+        # All rows are one point, on which MLlib fails. The first Lloyd step finds it from anywhere.
+        return [(0.0,) * len(measures)]
     standardized = [F.col(name) * scale for name, scale in zip(measures, scales.tolist())]
     cells = rows.groupBy(*[F.floor(value / _CELL_SIZE) for value in standardized]).agg(
         array_to_vector(F.array(*map(F.avg, standardized))).alias("features"), F.count("*").alias("weight")

@@ -32,27 +32,34 @@ from pyspark.sql.types import (
 
 from skyledger.functions.casts import decimal_number, integer_number
 from skyledger.runtime.files import literal_path
+from skyledger.runtime.frames import no_rows
 
 _FOOTERS_PER_TASK = 64
 _NESTED = (ArrayType, MapType, StructType)
 
 
-def read_drifting(spark: SparkSession, paths: Sequence[str], base_path: str | None = None) -> DataFrame:
+def read_drifting(
+    spark: SparkSession, paths: Sequence[str], base_path: str | None = None, declared: StructType | None = None
+) -> DataFrame:
     """All rows under `paths`, with every column of any file. Names match without regard to case.
 
-    With `base_path`, folder names of the form `name=value` below it become columns.
+    The `declared` columns come first and keep their declared types; any other takes the widest type that it has in a
+    file. With `base_path`, folder names of the form `name=value` below it become columns.
     """
 
-    def scan(files: Sequence[str], **options: bool) -> DataFrame:
-        return spark.read.options(**options, **({"basePath": base_path} if base_path else {})).parquet(*files)
+    def scan(files: Sequence[str], layout: str | None) -> DataFrame:
+        reader = spark.read.option("mergeSchema", layout is None)
+        return (reader.option("basePath", base_path) if base_path else reader).parquet(*files)
 
-    groups = _files_by_layout(spark, paths)
+    declared = declared or StructType()
+    groups = _files_by_layout(spark, paths) if paths else {}
     if not groups:
-        return spark.range(0).select()
-    if len(groups) == 1:
-        return scan(paths, mergeSchema=None in groups)
-    scans = [scan(files, mergeSchema=layout is None) for layout, files in groups.items()]
-    schema = reduce(wider_type, [rows.schema for rows in scans])
+        return no_rows(spark, declared)
+    # Listing a folder costs less than looking up each of its files.
+    scans = [scan(paths if len(groups) == 1 else files, layout) for layout, files in groups.items()]
+    found = reduce(wider_type, [rows.schema for rows in scans])
+    known = {name.lower() for name in declared.names}
+    schema = StructType([*declared, *[field for field in found if field.name.lower() not in known]])
     return reduce(DataFrame.union, [conform(rows, schema) for rows in scans])
 
 
@@ -79,7 +86,10 @@ def wider_type(left: DataType, right: DataType) -> DataType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in the given layout. Missing columns, and values that don't fit their new type, are null."""
-    return rows.select(*_fields(rows, rows.schema, schema))
+    present = rows.schema
+    if all(field in present.fields for field in schema):
+        return rows.to(schema)
+    return rows.select(*_fields(rows, present, schema))
 
 
 def _fields(parent: DataFrame | Column, present: StructType, wanted: StructType) -> Iterator[Column]:
@@ -106,12 +116,21 @@ def _convert(value: Column, present: DataType, wanted: DataType) -> Column:
         return value.try_cast(wanted)
     text = _convert(value, present, StringType())
     if isinstance(wanted, _NESTED):
-        return F.from_json(text, wanted)
+        return _convert(F.from_json(text, _with_text_leaves(wanted)), _with_text_leaves(wanted), wanted)
     if isinstance(wanted, IntegralType):
         return integer_number(text, wanted.simpleString())
     return decimal_number(text) if isinstance(wanted, DoubleType) else text.try_cast(wanted)
 
 
+def _with_text_leaves(data_type: DataType) -> DataType:
+    """The same shape with text for every single value. Spark's JSON reader would take 900.0 for no integer."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _with_text_leaves(field.dataType)) for field in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_text_leaves(data_type.elementType))
+    return data_type if isinstance(data_type, MapType) else StringType()
+
+
 def _files_by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[str | None, list[str]]:
     """The data files under `paths` by a digest of their schema.
 

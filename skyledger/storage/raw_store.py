@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.runtime.frames import no_rows
+from skyledger.functions.casts import fetch_date
 from skyledger.sources.drift import conform, read_drifting
 from skyledger.sources.feeds import Feed
 from skyledger.storage.dated import DatedTable
@@ -15,6 +16,8 @@ PAYLOAD_ID = "_payload_id"
 
 
 class RawStore:
+    """The landed rows of all feeds. Rows are only ever added; a compaction changes their files, never the rows."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -28,16 +31,18 @@ class RawStore:
         if table.has_unfinished_rewrite():
             raise IncompleteFolder(f"{table.path} is being compacted; wait for the compaction or run it again")
         folders = [table.day_path(day) for day in table.days() if first <= day <= last]
-        if not folders:
-            return no_rows(self.spark, feed.raw_schema)
-        return conform(read_drifting(self.spark, folders, base_path=table.path), feed.raw_schema)
+        return conform(read_drifting(self.spark, folders, table.path, feed.raw_schema), feed.raw_schema)
 
     def import_rows(self, feed: Feed, rows: DataFrame) -> None:
-        """Start the feed from a table of earlier raw rows, each under its own date. Repeating it changes nothing."""
+        """Start the feed from earlier raw rows. Repeating it changes nothing.
+
+        A row goes under its own `date`, or under the date of its fetch if it has none.
+        """
         table = self.table(feed)
 
         def refuse_to_replace(_: DataFrame) -> None:
             if table.days():
                 raise FileExistsError(f"{table.path} already holds rows")
 
-        table.rewrite(rows, [], change_id="import", check=refuse_to_replace)
+        dated = rows.withColumn("date", F.coalesce("date", fetch_date("_fetched_at")))
+        table.rewrite(dated, [], change_id="import", check=refuse_to_replace)

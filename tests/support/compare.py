@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skyledger.queries import sql
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     connection = duckdb.connect()
@@ -16,6 +18,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     return pa.table(connection.sql(statement))
 
 
+def rows_of(query: str, model: str, data_dir: str) -> list[tuple]:
+    """The rows of a query over one of the library's SQL statements."""
+    result = run_sql(f"WITH {model} AS ({sql.statement(model)}) {query}", data_dir)
+    return list(zip(*[column.to_pylist() for column in result.columns]))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, repeats included, in any order. Doubles may differ in the ninth digit."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
