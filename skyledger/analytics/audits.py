@@ -22,6 +22,7 @@ from skyledger.functions.times import DAY, MICROS_PER_SECOND, to_epoch, to_epoch
 from skyledger.operators.quantiles import quantile, with_positions
 from skyledger.operators.sequences import Sequences
 from skyledger.operators.slicing import Slicing
+from skyledger.runtime.frames import report
 from skyledger.runtime.sizing import use_all_cores
 from skyledger.sources import payloads
 from skyledger.sources.feeds import FLIGHTS, POSITIONS, VOLATILE_FLIGHT_FIELDS, WEATHER, Feed
@@ -32,8 +33,9 @@ GAP_PERIODS = 1.5
 # The JSON type of a value, by the first character of its text.
 _JSON_TYPES = {"string_values": '"', "number_values": "-0123456789", "boolean_values": "tf", "nested_values": "{["}
 
-_CAST_OUTCOMES = ("null_values", "placeholder_values", "unreadable_values", "rounded_values", "clean_values")
-_NULL, _PLACEHOLDER, _UNREADABLE, _ROUNDED, _CLEAN = range(len(_CAST_OUTCOMES))
+# The raw flight columns that staging casts to timestamps and to integers.
+_FLIGHT_TIMES = "dep_time dep_time_utc dep_estimated dep_actual arr_time arr_time_utc arr_estimated arr_actual".split()
+_FLIGHT_INTEGERS = "duration delayed dep_delayed arr_delayed".split()
 
 
 def mixed_type_fields(schedule_payloads: DataFrame) -> DataFrame:
@@ -77,36 +79,41 @@ def _last_entries(record: Column) -> Column:
 
 def cast_audit(raw_flights: DataFrame, raw_weather: DataFrame) -> DataFrame:
     """For every column that staging casts, how many raw values are missing, lost, rounded or read cleanly."""
-    times = [f"{end}_{kind}" for end in ("dep", "arr") for kind in ("time", "time_utc", "estimated", "actual")]
-    flights = audit_casts(raw_flights, "raw_flights", times, ["duration", "delayed", "dep_delayed", "arr_delayed"])
-    return flights.union(audit_casts(raw_weather, "raw_weather", ["reporttime"], ["wspd"]))
+    flights = audit_casts(raw_flights, FLIGHTS.raw_table, _FLIGHT_TIMES, _FLIGHT_INTEGERS)
+    return flights.union(audit_casts(raw_weather, WEATHER.raw_table, ["reporttime"], ["wspd"]))
 
 
 def audit_casts(rows: DataFrame, table_name: str, times: Sequence[str], integers: Sequence[str]) -> DataFrame:
-    """The cast outcomes of the given time and integer columns, one row each, in a single pass."""
-
-    def outcome(name: str) -> Column:
-        value, is_text = F.col(name), isinstance(rows.schema[name].dataType, StringType)
-        missing = F.when(value.isNull(), _NULL)
-        if is_text:
-            missing = missing.when(value.isin(*PLACEHOLDERS), _PLACEHOLDER)
-        if name in times:
-            return missing.when(wall_clock(value).isNull(), _UNREADABLE).otherwise(_CLEAN)
-        number = decimal_number(value) if is_text else value
-        integer = nearest_int(number)
-        return missing.when(integer.isNull(), _UNREADABLE).when(integer != number, _ROUNDED).otherwise(_CLEAN)
-
-    def line(name: str) -> Column:
-        counts = {
-            label: or_zero(F.sum(F.when(F.col(name) == code, F.col("count"))))
-            for code, label in enumerate(_CAST_OUTCOMES)
-        }
-        return F.struct(*named({"table_name": F.lit(table_name), "column_name": F.lit(name), **counts}))
-
-    outcomes = rows.select(*named({name: outcome(name) for name in (*times, *integers)}))
-    # Few combinations of outcomes occur. Counting those keeps the per-row work to one hash lookup.
-    combinations = outcomes.groupBy(*outcomes.columns).count()
-    return combinations.agg(F.array(*map(line, outcomes.columns)).alias("lines")).select(F.inline("lines"))
+    """The cast outcomes of the given time and integer columns, one row each, in a single pass.
+
+    The same times and delays recur all over a table, so values are counted first and each is cast only once.
+    """
+    names, types = [*times, *integers], dict(rows.dtypes)
+
+    def cell(name: str) -> Column:
+        text, number = (name, F.lit(None)) if types[name] == "string" else (F.lit(None), name)
+        return F.struct(*named({"column_name": F.lit(name), "text": text, "number": number}))
+
+    occurrences = rows.select(F.inline(F.array(*map(cell, names)))).groupBy("column_name", "text", "number").count()
+    # A column has its row even if the table has none.
+    zeros = report(rows.sparkSession, "column_name string, count bigint", [(name, 0) for name in names])
+
+    text, is_time = F.col("text"), F.col("column_name").isin(*times)
+    number = F.coalesce("number", decimal_number(text))
+    outcome = (
+        F.when(text.isNull() & F.col("number").isNull(), "null")
+        .when(text.isin(*PLACEHOLDERS), "placeholder")
+        .when(is_time & wall_clock(text).isNotNull(), "clean")
+        .when(is_time | nearest_int(number).isNull(), "unreadable")
+        .when(nearest_int(number) != number, "rounded")
+        .otherwise("clean")
+    )
+    judged = occurrences.unionByName(zeros, allowMissingColumns=True).withColumn("outcome", outcome)
+    counts = {
+        f"{kind}_values": or_zero(F.sum(F.when(F.col("outcome") == kind, F.col("count"))))
+        for kind in ("null", "placeholder", "unreadable", "rounded", "clean")
+    }
+    return judged.groupBy(F.lit(table_name).alias("table_name"), "column_name").agg(*named(counts))
 
 
 def feed_gaps(raw: Mapping[Feed, DataFrame]) -> DataFrame:

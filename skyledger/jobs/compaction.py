@@ -1,13 +1,13 @@
 """Rewrite the many small files that frequent polls leave into a few large ones per day."""
 
 from datetime import date
-from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.frames import report
 from skyledger.sources.drift import read_drifting
 from skyledger.sources.feeds import POSITIONS, Feed
@@ -17,7 +17,7 @@ from skyledger.storage.raw_store import RawStore
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# Days that are rewritten in one step. This bounds the plan's size and the room that the staged copy takes.
+# Days that are rewritten in one step. This bounds the room that the staged copy takes.
 _DAYS_PER_STEP = 31
 
 
@@ -68,11 +68,13 @@ def compact_positions(store: RawStore, target_bytes: int = TARGET_FILE_BYTES) ->
 
 def _rewrite(table: DatedTable, feed: Feed, file_counts: dict[date, int]) -> None:
     old = read_drifting(table.spark, list(map(table.day_path, file_counts)), table.path, feed.raw_schema)
-    merged = [old.where(F.col(table.day_column) == day).coalesce(files) for day, files in file_counts.items()]
+    with table.rewriting(file_counts, old.schema) as new:
 
-    def same_row_counts(new: DataFrame) -> None:
-        expected, found = (dict(rows.groupBy(table.day_column).count().collect()) for rows in (old, new))
+        def merge_files(day: date) -> None:
+            new.overwrite(old.where(F.col("date") == day).coalesce(file_counts[day]))
+
+        # A job for each day, because Spark runs a union of single partitions as one task.
+        side_by_side(table.spark, merge_files, file_counts)
+        expected, found = (dict(rows.groupBy("date").count().collect()) for rows in (old, new.read(old.schema)))
         if found != expected:
             raise RowCountMismatch(f"compacting {table.path} gave {found} rows instead of {expected}")
-
-    table.rewrite(reduce(DataFrame.union, merged), file_counts, check=same_row_counts)

@@ -102,7 +102,7 @@ class IncrementalAirportDelays:
 
     def _apply(self, store: RawStore, day: date) -> None:
         side_by_side(self._spark, lambda feed: self._totals[feed].absorb(store.read(feed, day, day), day), _FEEDS)
-        self._mart.replace(self._from_totals())
+        self._mart.replace(self._from_totals().orderBy(*marts.sort_order(marts.AIRPORT_DELAYS)))
 
     def _from_totals(self) -> DataFrame:
         return marts.airport_delays_from_totals(self._totals[FLIGHTS].read(), self._totals[WEATHER].read())

@@ -83,7 +83,8 @@ def unusual_tracks(positions: DataFrame, deviations: float = UNUSUAL_DEVIATIONS)
     found = materialize(approaches(airport_tracks(positions)))
     visits = found.select(*_TRACK, F.inline("states"))
     usage = visits.groupBy(*_STATE).agg(F.count("*").alias("approaches"))
-    by_track = visits.join(usage, list(_STATE)).groupBy(*_TRACK)
+    # The seven areas have under 100 cells each, with 8 sectors and 3 bands: fewer than 17,000 states at any scale.
+    by_track = visits.join(F.broadcast(usage), list(_STATE)).groupBy(*_TRACK)
     rarity = materialize(by_track.agg(F.avg(-F.log("approaches")).alias("rarity")))
     norms = rarity.groupBy("airport_iata").agg(F.avg("rarity").alias("mean"), F.stddev_pop("rarity").alias("spread"))
 
@@ -95,7 +96,8 @@ def unusual_tracks(positions: DataFrame, deviations: float = UNUSUAL_DEVIATIONS)
         .when(score > deviations, "off_path")
         .otherwise("usual")
     )
-    return found.join(rarity.join(norms, "airport_iata"), list(_TRACK), "left").select(
+    # The norms are one row per monitored airport.
+    return found.join(rarity.join(F.broadcast(norms), "airport_iata"), list(_TRACK), "left").select(
         *_AIRCRAFT,
         *named({"track_start": from_epoch("started"), "track_end": from_epoch("ended")}),
         "fixes",

@@ -69,22 +69,18 @@ class Sequences:
         over the run's rows and over its steps from one row to the next. A sum over no steps is 0.
         """
         over_rows, over_steps = over_rows or {}, over_steps or {}
-
-        def steps_up_to(row: Column) -> dict[str, Column]:
-            return {
-                name: aggregate(F.when(F.col("_joined"), step(F.col("_previous"), row)))
-                for name, (aggregate, step) in over_steps.items()
-            }
-
-        row_totals = {name: aggregate(value) for name, (aggregate, value) in over_rows.items()}
-        pieces = self._stitched_pieces(continues, *named(row_totals), *named(steps_up_to(self._row)))
-        between_pieces = steps_up_to(F.col("first"))
-        totals = {"first": F.min("first"), "last": F.max("last"), "length": F.sum("length")}
-        for name, (aggregate, _) in over_rows.items():
-            totals[name] = aggregate(name)
-        for name, (aggregate, _) in over_steps.items():
-            totals[name] = _MERGE_TWO[aggregate](aggregate(name), between_pieces[name])
-        return pieces.groupBy(*self._keys, "_lane", "_run").agg(*named(totals)).drop("_lane", "_run")
+        previous, joined = F.col("_previous"), F.col("_joined")
+        steps = {name: step(previous, self._row) for name, (_, step) in over_steps.items()}
+        in_piece = {}
+        in_run = {"first": F.min("first"), "last": F.max("last"), "length": F.sum("length")}
+        for name, (aggregate, value) in over_rows.items():
+            in_piece[name], in_run[name] = aggregate(value), aggregate(name)
+        for name, (aggregate, step) in over_steps.items():
+            in_piece[name] = aggregate(F.when(joined, F.col(name)))
+            between_pieces = aggregate(F.when(joined, step(previous, F.col("first"))))
+            in_run[name] = _MERGE_TWO[aggregate](aggregate(name), between_pieces)
+        pieces = self._stitched(self._in_pieces(continues).withColumns(steps), continues, *named(in_piece))
+        return pieces.groupBy(*self._keys, "_lane", "_run").agg(*named(in_run)).drop("_lane", "_run")
 
     def label_runs(self, continues: Step) -> DataFrame:
         """Every row with `run_start`, the first row of its run as a struct, and `run_position`, counted from 0.
@@ -92,7 +88,7 @@ class Sequences:
         The rows are read twice, so materialize them if they are costly to compute.
         """
         in_run = Window.partitionBy(*self._keys, "_lane", "_run").orderBy("_slice", "_piece")
-        carried = self._stitched_pieces(continues).select(
+        carried = self._stitched(self._in_pieces(continues), continues).select(
             *self._keys,
             "_slice",
             "_joined",
@@ -116,22 +112,18 @@ class Sequences:
         so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.withColumn("_piece", F.count_if(~F.col("_joined")).over(so_far))
 
-    def _stitched_pieces(self, continues: Step, *aggregates: Column) -> DataFrame:
+    def _stitched(self, rows: DataFrame, continues: Step, *aggregates: Column) -> DataFrame:
         """One row per piece. Those of one run agree in the keys, `_lane` and `_run`.
 
         Only a slice's first and last piece can reach into other slices. They share the null lane; the pieces between
         them keep to the lane of their slice, so no window holds more than two pieces per slice or one slice.
         """
-        pieces = (
-            self._in_pieces(continues)
-            .groupBy(*self._keys, "_slice", "_piece")
-            .agg(
-                F.min(self._row).alias("first"),
-                F.max(self._row).alias("last"),
-                F.count("*").alias("length"),
-                F.bool_or("_ends_slice").alias("_ends_slice"),
-                *aggregates,
-            )
+        pieces = rows.groupBy(*self._keys, "_slice", "_piece").agg(
+            F.min(self._row).alias("first"),
+            F.max(self._row).alias("last"),
+            F.count("*").alias("length"),
+            F.bool_or("_ends_slice").alias("_ends_slice"),
+            *aggregates,
         )
         opens_slice = F.col("_piece") == 1
         in_lane = Window.partitionBy(*self._keys, "_lane").orderBy("_slice", "_piece")

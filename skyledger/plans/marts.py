@@ -68,7 +68,7 @@ def weather_totals(weather: DataFrame) -> DataFrame:
 
 
 def airport_delays_from_totals(by_date: DataFrame, by_category: DataFrame) -> DataFrame:
-    """The airport delay mart from `flight_totals` and `weather_totals`.
+    """The rows of the airport delay mart, unsorted, from `flight_totals` and `weather_totals`.
 
     A group's pairs are all its flights times all its observations. Counts of pairs are therefore products, and a
     mean over pairs equals the mean over the side that the value comes from.
@@ -88,13 +88,13 @@ def airport_delays_from_totals(by_date: DataFrame, by_category: DataFrame) -> Da
         "avg_wind_speed_knots": mean("wind", 1),
     }
     groups = by_date.join(by_category, "airport_iata", "left")
-    mart = groups.select("airport_iata", "flight_date", "weather_category", *named(figures))
-    return mart.orderBy(*sort_order(AIRPORT_DELAYS))
+    return groups.select("airport_iata", "flight_date", "weather_category", *named(figures))
 
 
 def airport_delays(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Delays and cancellations by arrival airport, date and weather category, counted in flight-observation pairs."""
-    return airport_delays_from_totals(flight_totals(flights), weather_totals(weather))
+    rows = airport_delays_from_totals(flight_totals(flights), weather_totals(weather))
+    return rows.orderBy(*sort_order(AIRPORT_DELAYS))
 
 
 def flight_details(flights: DataFrame, weather: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:

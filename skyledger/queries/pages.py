@@ -88,7 +88,8 @@ def _monitored_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delay_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.airport_delays(inputs.flights(spark, data_dir), inputs.weather(spark, data_dir))
+    flights, weather = inputs.flights(spark, data_dir), inputs.weather(spark, data_dir)
+    return marts.airport_delays_from_totals(marts.flight_totals(flights), marts.weather_totals(weather))
 
 
 def _counted_impact(spark: SparkSession, data_dir: str, *flight_columns: str) -> DataFrame:

@@ -8,6 +8,7 @@ Filters and column pruning still reach every scan.
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -34,7 +35,8 @@ from skyledger.functions.casts import decimal_number, integer_number
 from skyledger.runtime.files import literal_path
 from skyledger.runtime.frames import no_rows
 
-_FOOTERS_PER_TASK = 64
+# Up to this many footers are read where the plan is built; for more, a Spark job reads them in such portions.
+_FOOTERS_PER_TASK = 256
 _NESTED = (ArrayType, MapType, StructType)
 
 
@@ -147,8 +149,9 @@ def _files_by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[str | No
                 return None
             return hashlib.sha256(repr(columns).encode()).hexdigest()
 
-        for batch in batches:
-            yield batch.append_column("layout", pa.array(map(layout, batch["file"].to_pylist()), pa.string()))
+        with ThreadPoolExecutor() as pool:
+            for batch in batches:
+                yield batch.append_column("layout", pa.array(pool.map(layout, batch["file"].to_pylist()), pa.string()))
 
     names = sorted(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).inputFiles())
     files = pa.table({"file": pa.array(names, pa.string())})

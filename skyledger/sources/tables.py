@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyledger.runtime.files import literal_path
+from skyledger.runtime.files import Location, literal_path
 from skyledger.sources.feeds import AIRFIELD_SCHEMA, PAYLOAD_SCHEMA, Feed
 
 
@@ -47,5 +47,7 @@ class Tables:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _stream(self, name: str, schema: StructType) -> DataFrame:
+        if not Location(self.spark, self.path(name)).exists():
+            raise FileNotFoundError(self.path(name))
         # A stream's path must be a folder or a pattern; a pattern with one choice also fits a single file.
         return read_stream(self.spark, f"{literal_path(self.folder)}/{{{name}.parquet}}", schema)

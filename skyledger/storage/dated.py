@@ -5,15 +5,17 @@ The folders stay plain Parquet that any engine can read. A table takes one write
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
-from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.runtime.checkpoints import measure
+from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.files import Location
 from skyledger.runtime.frames import no_rows
 
@@ -47,10 +49,7 @@ class DatedTable:
         """The stored rows of the given days, or of all. Other days' folders aren't even listed."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         wanted = self.days() if days is None else sorted(set(days) & set(self.days()))
-        if not wanted:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self.day_path, wanted)).select(*schema.names)
+        return self._scan(schema, wanted) if wanted else no_rows(self.spark, schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows. A task writes one file per day, so rows that share a task and a day appear together."""
@@ -98,67 +97,78 @@ class DatedTable:
             stored, changes = stored.withColumn(mark_stored, F.lit(True)), changes.withColumn(mark_stored, F.lit(False))
         return self.rewrite(combine(stored.unionByName(changes)), days, change_id)
 
-    def rewrite(
-        self,
-        rows: DataFrame,
-        days: Iterable[date],
-        change_id: str | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> list[date]:
+    def rewrite(self, rows: DataFrame, days: Iterable[date], change_id: str | None = None) -> list[date]:
         """Replace `days`, and any other day in `rows`, with rows that may derive from the table itself.
 
-        The rows are first written aside and shown to `check`, which may raise. A note in `_pending` then commits
-        the change: a stop before it leaves the table untouched, and after it the next writer completes the change.
         A `change_id` that was applied before is skipped. Returns the days that the change covers.
         """
-        self.recover()
-        note_name = f"{change_id or uuid.uuid4().hex}.json"
-        applied = self._internal(f"_applied/{note_name}")
-        if not applied.exists():
-            with self._internal("_staging").staging_folder() as folder:
-                staged = DatedTable(self.spark, folder.path, self.day_column)
+        change_id = change_id or uuid.uuid4().hex
+        if not self.has_applied(change_id):
+            with self.rewriting(days, rows.schema, change_id) as staged:
                 staged.append(rows)
-                if check:
-                    check(staged.read(rows.schema))
-                filled = set(staged.days())
-                note = {
-                    "staged": folder.name,
-                    "schema": rows.schema.jsonValue(),
-                    "filled": sorted(filled),
-                    "emptied": sorted(set(days) & set(self.days()) - filled),
-                }
-                draft = folder / "_note"
-                draft.write_text(json.dumps(note, default=date.isoformat))
-                draft.move_to(self._internal(f"_pending/{note_name}"))
-                self.recover()
-        note = json.loads(applied.read_text())
+        note = json.loads(self._note("_applied", change_id).read_text())
         return sorted(map(date.fromisoformat, note["filled"] + note["emptied"]))
 
+    @contextmanager
+    def rewriting(self, days: Iterable[date], schema: StructType, change_id: str | None = None) -> Iterator[Self]:
+        """An empty table to fill. If the block succeeds, its days replace those here, and the other `days` are emptied.
+
+        A note in `_pending` commits the change: a stop before it leaves this table untouched, and after it the next
+        writer completes the change.
+        """
+        self.recover()
+        with Location(self.spark, f"{self.path}/_staging").staging_folder() as folder:
+            staged = DatedTable(self.spark, folder.path, self.day_column)
+            yield staged
+            filled = set(staged.days())
+            note = {
+                "staged": folder.name,
+                "schema": schema.jsonValue(),
+                "filled": sorted(filled),
+                "emptied": sorted(set(days) & set(self.days()) - filled),
+            }
+            draft = folder / "_note"
+            draft.write_text(json.dumps(note, default=date.isoformat))
+            draft.move_to(self._note("_pending", change_id or folder.name))
+            self.recover()
+
     def recover(self) -> None:
         """Complete a committed rewrite. Every writer does this first."""
-        pending = self._internal("_pending")
-        for note_name in pending.names():
-            self._apply(json.loads((pending / note_name).read_text()))
-            (pending / note_name).move_to(self._internal(f"_applied/{note_name}"))
+        for change_id in self._pending():
+            note = self._note("_pending", change_id)
+            self._apply(json.loads(note.read_text()))
+            note.move_to(self._note("_applied", change_id))
+
+    def has_applied(self, change_id: str) -> bool:
+        """Whether the change is in the table, once any committed one has been completed."""
+        self.recover()
+        return self._note("_applied", change_id).exists()
 
     def has_unfinished_rewrite(self) -> bool:
-        return bool(self._internal("_pending").names())
+        return bool(self._pending())
+
+    def _pending(self) -> list[str]:
+        return Location(self.spark, f"{self.path}/_pending").names()
 
-    def _internal(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+    def _note(self, state: str, change_id: str) -> Location:
+        return Location(self.spark, f"{self.path}/{state}/{change_id}")
 
     def _apply(self, note: dict) -> None:
         """Bring staged days into the table. Safe to repeat from any point."""
         schema = StructType.fromJson(note["schema"])
         staged = DatedTable(self.spark, f"{self.path}/_staging/{note['staged']}", self.day_column)
-        copies = []
-        for day in staged.days():
+
+        def bring_in(day: date) -> None:
             source, target = Location(self.spark, staged.day_path(day)), Location(self.spark, self.day_path(day))
             if source.renames_atomically() and not target.exists():
                 source.move_to(target)
             else:
-                copies.append(staged.read(schema, [day]).coalesce(len(source.names())))
-        if copies:
-            self.overwrite(reduce(DataFrame.unionByName, copies))
+                self.overwrite(staged._scan(schema, [day]).coalesce(len(source.names())))
+
+        side_by_side(self.spark, bring_in, staged.days())
         for day in map(date.fromisoformat, note["emptied"]):
             no_rows(self.spark, schema).drop(self.day_column).write.mode("overwrite").parquet(self.day_path(day))
+
+    def _scan(self, schema: StructType, days: Sequence[date]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self.day_path, days)).select(*schema.names)

@@ -39,10 +39,8 @@ class RawStore:
         A row goes under its own `date`, or under the date of its fetch if it has none.
         """
         table = self.table(feed)
-
-        def refuse_to_replace(_: DataFrame) -> None:
-            if table.days():
-                raise FileExistsError(f"{table.path} already holds rows")
-
-        dated = rows.withColumn("date", F.coalesce("date", fetch_date("_fetched_at")))
-        table.rewrite(dated, [], change_id="import", check=refuse_to_replace)
+        if table.has_applied("import"):
+            return
+        if table.days():
+            raise FileExistsError(f"{table.path} already holds rows")
+        table.rewrite(rows.withColumn("date", F.coalesce("date", fetch_date("_fetched_at"))), [], "import")

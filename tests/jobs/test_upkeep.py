@@ -43,6 +43,14 @@ def test_compaction_merges_files_and_keeps_every_row_and_column(spark, polled):
     assert spark.read.parquet(polled.table(POSITIONS).day_path(DAY)).where("category = 7").count() == 1
 
 
+def test_no_task_compacts_more_than_one_day(lake, polled):
+    append(lake, POSITIONS, position(date=day(1)))
+    compact(polled, POSITIONS)
+    # A file's name starts with the number of the task and the id of the job that wrote it.
+    writers = {Path(file).name.partition(".")[0] for file in polled.read(POSITIONS).inputFiles()}
+    assert len(writers) == 2
+
+
 def test_a_stopped_compaction_bars_readers_until_it_is_run_again(polled):
     before = polled.read(POSITIONS).toArrow()
     with stopped_at(DatedTable, "overwrite"):

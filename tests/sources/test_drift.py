@@ -32,9 +32,9 @@ def test_filters_and_projections_reach_the_scan_of_every_layout(spark, tmp_path)
 
 
 def test_the_footers_of_many_files_are_read_by_tasks(spark, tmp_path):
-    for number in range(70):
-        write(tmp_path / f"{number:02}.parquet", value=[number if number % 7 else str(number)])
-    assert sorted(int(text) for (text,) in read_drifting(spark, [str(tmp_path)]).collect()) == list(range(70))
+    for number in range(300):
+        write(tmp_path / f"{number:03}.parquet", value=[number if number % 7 else str(number)])
+    assert sorted(int(text) for (text,) in read_drifting(spark, [str(tmp_path)]).collect()) == list(range(300))
 
 
 def test_the_raw_store_reads_files_whose_types_were_inferred_run_by_run(lake):

@@ -54,11 +54,10 @@ def test_a_stopped_merge_is_completed_by_a_retry(totals, owner, step, after):
 
 
 def test_a_failed_check_leaves_the_table_untouched(totals):
-    def refuse(staged):
-        raise ValueError(f"{staged.count()} rows")
-
-    with pytest.raises(ValueError, match="2 rows"):
-        totals.rewrite(table(totals.spark, SCHEMA, CHANGES), [day(0), day(1)], check=refuse)
+    changes = table(totals.spark, SCHEMA, CHANGES)
+    with pytest.raises(ValueError, match="2 rows"), totals.rewriting([day(0), day(1)], changes.schema) as staged:
+        staged.append(changes)
+        raise ValueError(f"{staged.read(SCHEMA).count()} rows")
     totals.recover()
     assert values(totals.read(SCHEMA)) == STORED
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.queries import sql
 from skyledger.sources.feeds import FEEDS, FLIGHTS, PAYLOAD_SCHEMA, POSITIONS, WEATHER
-from skyledger.sources.tables import read_stream
+from skyledger.sources.tables import Tables, read_stream
 from skyledger.streaming.flights import DelayBoard, DisruptionAlerts, LatestFlights
 from skyledger.streaming.holding_weather import HoldingInWeather
 from skyledger.streaming.job import StreamingJob
@@ -61,6 +61,11 @@ def test_the_stored_table_does_not_depend_on_batches_or_restarts(spark, tmp_path
     assert_same_rows(job.read().select(*expected.column_names), expected)
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Tables(spark, str(tmp_path)).raw_stream(POSITIONS)
+
+
 def test_an_alert_is_raised_once_and_never_withdrawn(spark, tmp_path):
     both = flight("both", dep_time_utc=None, status="cancelled", arr_delayed=59.5)
     batches = [
