@@ -28,6 +28,9 @@ MIN_LAPS = 0.9
 MIN_ONE_WAY_SHARE = 0.8
 MAX_EXTENT_KM = 45
 
+# An approach turns by half a circle at most, from downwind to final. This leaves some room for noise.
+MAX_APPROACH_TURN_DEGREES = 195
+
 # About 170 knots. Airliners hold faster than this, and light aircraft cruise slower.
 MIN_HOLDING_SPEED_MS = 87
 
@@ -78,8 +81,9 @@ def level_stretches(positions: DataFrame) -> DataFrame:
 def racetracks(positions: DataFrame) -> DataFrame:
     """One row per stretch of level flight that is low or circles, with its laps and its `pattern`.
 
-    The pattern is 'holding' (circling fast), 'sightseeing' (slow, and circling or meandering), 'level_approach'
-    (fast, without a lap) or 'transit' (slow and straight). `airports` lists the monitored areas around its centre.
+    At an airliner's speed the pattern is 'holding' (circling), 'partial_lap' (turning further than an approach does,
+    but not all the way round) or 'level_approach'. Slower, it is 'sightseeing' (circling or meandering) or 'transit'.
+    `airports` lists the monitored areas around the stretch's centre.
     """
 
     def corner(latitude: str, longitude: str) -> Column:
@@ -105,6 +109,7 @@ def racetracks(positions: DataFrame) -> DataFrame:
     fast = F.col("speed_ms") >= MIN_HOLDING_SPEED_MS
     pattern = (
         F.when(fast & circles, "holding")
+        .when(fast & (F.abs("net_turn") > MAX_APPROACH_TURN_DEGREES), "partial_lap")
         .when(fast, "level_approach")
         .when(circles | (F.col("all_turns") >= 360), "sightseeing")
         .otherwise("transit")

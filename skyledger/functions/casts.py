@@ -43,7 +43,11 @@ def fetch_date(text: ColumnOrName) -> Column:
 def decimal_number(text: ColumnOrName) -> Column:
     """Text that holds a decimal number, as a finite double."""
     text = as_column(text)
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+
+
+def finite(number: Column) -> Column:
+    """The double, or null where it has overflowed."""
     return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 

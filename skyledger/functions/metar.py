@@ -7,7 +7,7 @@ those may look like body groups and must not be read as such.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.casts import captured
+from skyledger.functions.casts import captured, finite
 from skyledger.functions.columns import ColumnOrName, as_column, named, or_zero
 
 CEILING_COVERS = ("BKN", "OVC", "OVX")
@@ -62,7 +62,7 @@ def ceiling_ft(cloud_layers: ColumnOrName) -> Column:
 
 def visibility_miles(text: ColumnOrName) -> Column:
     """The feed's visibility text, such as '0.25' or '10+', as a number."""
-    return captured(text, r"^(\d+(?:\.\d+)?)\+?\z").try_cast("double")
+    return finite(captured(text, r"^(\d+(?:\.\d+)?)\+?\z").try_cast("double"))
 
 
 def gust_knots(report: ColumnOrName) -> Column:

@@ -18,6 +18,7 @@ def test_level_flight_is_classed_by_its_shape(spark):
         *with_a_gap[:10],
         *with_a_gap[13:],
         *fly("approach", [Leg(4), Leg(2, 45), Leg(3)], altitude=1200, speed=110),
+        *fly("cleared early", [Leg(1), Leg(3, 90)], altitude=2000, speed=110),
         *fly("tour", [Leg(20, 40)], altitude=600, speed=45),
         *fly("cruise", [Leg(20)], altitude=10_000, speed=240),
         *fly("descent", [Leg(8, 90, vertical_rate=-5)], altitude=2900, speed=110),
@@ -28,6 +29,7 @@ def test_level_flight_is_classed_by_its_shape(spark):
         "left": "holding",
         "gap": "holding",
         "approach": "level_approach",
+        "cleared early": "partial_lap",
         "tour": "sightseeing",
         "transit": "transit",
     }

@@ -20,6 +20,11 @@ _AIRFIELDS = [
     ("XBB", "Point Field", 0.0, 0.0, 0.0, 0.0),
     ("XCC", "Date Line Field", 51.0, 52.0, 179.0, 180.0),
 ]
+_EXTREMES = {
+    "double": [1e30, -1e30, 2**31 - 1, -(2**31), 1e-300, -0.0],
+    "long": [0, 4_102_444_800],
+    "string": ["9999-12-31 23:59:59.999999", "0001-01-01", "1582-10-10 12:00", "../a=b/%2F*", "𝔘\0", "9" * 5_000],
+}
 _BROKEN_BODIES = [None, "", "<html>busy</html>", "null", "{}", "[]", '{"response": [{"flight_iata": "X', "[1, null]"]
 
 
@@ -28,6 +33,18 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     _write_tables(folder, {feed: raw_rows(feed, random) for feed in FEEDS}, random)
 
 
+def write_extreme_tables(folder: Path) -> None:
+    """Awkward tables in which a twelfth of all values are at the ends of their type's range."""
+    random = Random(2)
+
+    def with_extremes(feed: Feed, row: dict) -> dict:
+        fields = [field for field in feed.record if field.dataType.typeName() in _EXTREMES and random.random() < 1 / 12]
+        return row | {field.name: random.choice(_EXTREMES[field.dataType.typeName()]) for field in fields}
+
+    raw = {feed: [with_extremes(feed, row) for row in raw_rows(feed, random)] for feed in FEEDS}
+    _write_tables(folder, raw, random)
+
+
 def write_empty_tables(folder: Path) -> None:
     _write_tables(folder, {feed: [] for feed in FEEDS}, Random(0))
 

@@ -1,5 +1,6 @@
-"""Every query from end to end: on the given tables, on awkward ones and on empty ones."""
+"""Every query from end to end: on the given tables, and on awkward, extreme and empty ones."""
 
+import math
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -8,7 +9,7 @@ import pytest
 
 from skyledger.queries import sql
 from skyledger.queries.catalog import QUERIES
-from tests.support.awkward import write_awkward_tables, write_empty_tables
+from tests.support.awkward import write_awkward_tables, write_empty_tables, write_extreme_tables
 from tests.support.compare import assert_same_rows, run_sql
 
 TABLES = ("given", "awkward", "empty")
@@ -33,10 +34,11 @@ ORDERS = {
 
 @pytest.fixture(scope="module")
 def folders(data_dir, tmp_path_factory) -> dict[str, str]:
-    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
-    write_awkward_tables(awkward)
-    write_empty_tables(empty)
-    return {"given": data_dir, "awkward": str(awkward), "empty": str(empty)}
+    writers = {"awkward": write_awkward_tables, "extreme": write_extreme_tables, "empty": write_empty_tables}
+    root = tmp_path_factory.mktemp("tables")
+    for name, write in writers.items():
+        write(root / name)
+    return {"given": data_dir, **{name: str(root / name) for name in writers}}
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +71,17 @@ def test_rows_come_in_the_promised_order(results, name, tables):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
-def test_query_without_sql_copes_and_gives_finite_numbers(results, name, tables):
-    for column in results[name, tables].result().columns:
+def test_query_without_sql_gives_finite_numbers(results, name, tables):
+    assert_finite(results[name, tables].result())
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["extreme"])
+def test_extreme_values_fail_no_job(results, name, tables):
+    assert_finite(results[name, tables].result())
+
+
+def assert_finite(result: pa.Table) -> None:
+    for column in result.columns:
         if pa.types.is_floating(column.type):
-            assert all(abs(number) < float("inf") for number in column.drop_null().to_pylist())
+            assert all(map(math.isfinite, column.drop_null().to_pylist()))
