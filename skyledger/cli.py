@@ -106,11 +106,19 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 
 def _dashboards(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the page datasets from the published tables."""
+    """Rewrite the page and chart datasets from the published tables."""
     lake = _lakehouse(spark, args)
-    if not spark.catalog.databaseExists(lake.database):
-        publish.register_tables(lake)
-    _show(pages.refresh_dashboards(lake))
+    publish.attach(lake)
+    _show(pages.refresh_dashboards(lake, pages.PAGE_DATASETS + pages.CHART_DATASETS))
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the staging and intermediate views and the published tables."""
+    lake = _lakehouse(spark, args)
+    publish.attach(lake)
+    if args.views:
+        build.create_views(build.stage(lake.raw))
+    _deliver(spark.sql(args.statement), args)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +157,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of flat tables."""
-    rows = QUERIES[args.name](spark, args.data_dir)
+    _deliver(QUERIES[args.name](spark, args.data_dir), args)
+
+
+def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -201,6 +212,9 @@ def _parser() -> ArgumentParser:
     trigger.add_argument("--every", help="an interval such as '1 minute'; without one, catch up and stop")
     trigger.add_argument("--files-per-batch", type=int, help="the most input files that one batch takes")
 
+    output = ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new folder to write the whole result to, in place of printing its start")
+
     command("import-raw", _import_raw, lake, one_feed).add_argument("paths", nargs="+")
     command("land", _land, lake, feed_paths, payload_format)
     command("inventory", _inventory, lake)
@@ -216,8 +230,10 @@ def _parser() -> ArgumentParser:
     command("catch-up", _catch_up, lake)
     command("stream-landing", _stream_landing, lake, one_feed, trigger).add_argument("path")
     command("stream", _stream, lake, feed_paths, trigger).add_argument("job", choices=_STREAMS)
-    query = command("query", _query)
+    sql = command("sql", _sql, lake, output)
+    sql.add_argument("statement")
+    sql.add_argument("--views", action="store_true", help="stage the raw store first, to offer the models as views")
+    query = command("query", _query, output)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="the folder of input tables")
-    query.add_argument("--output", help="a new folder to write the whole result to, in place of printing its start")
     return parser

@@ -1,9 +1,10 @@
 """Small helpers for naming and passing columns."""
 
 import operator
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import lru_cache, reduce
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +20,12 @@ def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(value).alias(name) for name, value in columns.items()]
 
 
+def built_once(build: Callable[[], list[Column]]) -> Callable[[], list[Column]]:
+    """Keep a constant projection for the life of the Spark context. Building one takes hundreds of calls to the JVM."""
+    for_context = lru_cache(maxsize=1)(lambda context: build())
+    return lambda: for_context(SparkContext.getOrCreate())
+
+
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this filter reaches the Parquet reader."""
     return reduce(operator.and_, [F.col(name).isNotNull() for name in names])

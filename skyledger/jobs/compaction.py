@@ -67,6 +67,7 @@ def compact_positions(store: RawStore, target_bytes: int = TARGET_FILE_BYTES) ->
 
 
 def _rewrite(table: DatedTable, feed: Feed, file_counts: dict[date, int]) -> None:
+    sizes = list(map(table.size_bytes, file_counts))
     old = read_drifting(table.spark, list(map(table.day_path, file_counts)), table.path, feed.raw_schema)
     with table.rewriting(file_counts, old.schema) as new:
 
@@ -78,3 +79,5 @@ def _rewrite(table: DatedTable, feed: Feed, file_counts: dict[date, int]) -> Non
         expected, found = (dict(rows.groupBy("date").count().collect()) for rows in (old, new.read(old.schema)))
         if found != expected:
             raise RowCountMismatch(f"compacting {table.path} gave {found} rows instead of {expected}")
+        if list(map(table.size_bytes, file_counts)) != sizes:
+            raise RowCountMismatch(f"rows were added to {table.path} while it was being compacted")

@@ -1,12 +1,12 @@
-"""Write the datasets behind the dashboard pages."""
+"""Write the datasets behind the dashboard pages and their charts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from skyledger.jobs.lakehouse import Lakehouse
-from skyledger.plans import dashboards, marts
+from skyledger.plans import charts, dashboards, marts
 from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.frames import report
 from skyledger.storage.folders import replace_folder
@@ -31,14 +31,23 @@ PAGE_DATASETS = (
     PageDataset("dash_holding", "congestion", marts.AIRPORT_CONGESTION, dashboards.holding),
 )
 
+CHART_DATASETS = (
+    PageDataset("chart_airport_summary", "index", marts.AIRPORT_DELAYS, charts.airport_summary),
+    PageDataset("chart_totals", "index", marts.AIRPORT_DELAYS, charts.totals),
+    PageDataset("chart_delay_by_category", "weather", marts.WEATHER_IMPACT, charts.delay_by_category),
+    PageDataset("chart_severity_by_airport", "weather", marts.WEATHER_IMPACT, charts.severity_by_airport),
+    PageDataset("chart_aircraft_by_airport", "congestion", marts.AIRPORT_CONGESTION, charts.aircraft_by_airport),
+    PageDataset("chart_congestion_series", "congestion", marts.AIRPORT_CONGESTION, charts.congestion_series),
+)
+
 
-def refresh_dashboards(lake: Lakehouse) -> DataFrame:
-    """Rewrite every page dataset from the published tables, and report the rows read back from each."""
+def refresh_dashboards(lake: Lakehouse, datasets: Sequence[PageDataset] = PAGE_DATASETS) -> DataFrame:
+    """Rewrite the datasets from the published tables, and report the rows read back from each."""
 
     def refresh(dataset: PageDataset) -> int:
         rows = dataset.derive(lake.spark.table(lake.table_name(dataset.mart)))
         return replace_folder(rows, f"{lake.dashboard_root}/{dataset.name}").count()
 
-    counts = side_by_side(lake.spark, refresh, PAGE_DATASETS)
+    counts = side_by_side(lake.spark, refresh, datasets)
     lines = [(dataset.name, dataset.page, count) for dataset, count in counts.items()]
     return report(lake.spark, "dataset string, page string, row_count bigint", lines)

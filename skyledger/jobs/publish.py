@@ -13,7 +13,7 @@ from skyledger.jobs.lakehouse import Lakehouse
 from skyledger.plans.marts import MARTS
 from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.frames import report
-from skyledger.storage.folders import IncompleteFolder, LiveFolder, RowCountMismatch, replace_folder
+from skyledger.storage.folders import LiveFolder, RowCountMismatch, replace_folder
 
 
 class Published(NamedTuple):
@@ -37,16 +37,25 @@ def publish_marts(lake: Lakehouse) -> dict[str, Published]:
             return expected
 
         source_rows = side_by_side(spark, copy, MARTS)
-    tables = register_tables(lake)
+    tables = _register_tables(lake, release)
     return side_by_side(spark, lambda mart: Published(source_rows[mart], tables[mart].count()), MARTS)
 
 
-def register_tables(lake: Lakehouse) -> dict[str, DataFrame]:
-    """Point the catalog at what was published last. A session without a lasting metastore starts with this."""
+def attach(lake: Lakehouse) -> None:
+    """Make what was published last, if anything, known to a session that has no lasting metastore."""
+    release = LiveFolder(lake.spark, lake.table_root).current_path()
+    if release and not lake.spark.catalog.databaseExists(lake.database):
+        _register_tables(lake, release)
+
+
+def publish_report(lake: Lakehouse) -> DataFrame:
+    """Publish the marts and list each table's reconciled row counts."""
+    lines = [(mart, *counts) for mart, counts in publish_marts(lake).items()]
+    return report(lake.spark, "table_name string, source_rows bigint, table_rows bigint", lines)
+
+
+def _register_tables(lake: Lakehouse, release: str) -> dict[str, DataFrame]:
     spark = lake.spark
-    release = LiveFolder(spark, lake.table_root).current_path()
-    if release is None:
-        raise IncompleteFolder(f"nothing has been published under {lake.table_root}")
     location = lake.table_root.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", {"name": lake.database})
 
@@ -55,9 +64,3 @@ def register_tables(lake: Lakehouse) -> dict[str, DataFrame]:
         return spark.catalog.createTable(lake.table_name(mart), f"{release}/{mart}", "parquet")
 
     return side_by_side(spark, register, MARTS)
-
-
-def publish_report(lake: Lakehouse) -> DataFrame:
-    """Publish the marts and list each table's reconciled row counts."""
-    lines = [(mart, *counts) for mart, counts in publish_marts(lake).items()]
-    return report(lake.spark, "table_name string, source_rows bigint, table_rows bigint", lines)

@@ -1,13 +1,12 @@
 """Staging: raw rows with fixed names and types. Only flights are deduplicated."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.casts import decimal_number, fetch_time, nearest_int, wall_clock
-from skyledger.functions.columns import named
+from skyledger.functions.columns import built_once, named
 from skyledger.functions.times import epoch_date, from_epoch
 from skyledger.operators.latest import greatest_per_key
 from skyledger.sources.feeds import FLIGHTS, VOLATILE_FLIGHT_FIELDS
@@ -65,10 +64,7 @@ def positions(raw_positions: DataFrame) -> DataFrame:
     return raw_positions.where(F.col("icao24").isNotNull()).select(*_position_columns())
 
 
-# The projections are built once: each takes hundreds of calls into the JVM, and streams need them for every batch.
-
-
-@cache
+@built_once
 def _flight_columns() -> list[Column]:
     return named(
         {
@@ -108,7 +104,7 @@ def _flight_columns() -> list[Column]:
     )
 
 
-@cache
+@built_once
 def _weather_columns() -> list[Column]:
     return named(
         {
@@ -138,7 +134,7 @@ def _weather_columns() -> list[Column]:
     )
 
 
-@cache
+@built_once
 def _position_columns() -> list[Column]:
     return named(
         {

@@ -23,7 +23,8 @@ VISIT_GAP_SECONDS = 600
 class AircraftState(StreamingJob):
     """The last known position of every aircraft. A stale position never replaces a newer one.
 
-    Addresses have 24 bits, which bounds both Spark's state and the table that is rewritten from it after each batch.
+    Addresses have 24 bits, which bounds Spark's state. Every poll moves all aircraft that are under way, so an update
+    would touch every file anyway, and the table is simply written anew from the state after each batch.
     """
 
     feeds = (POSITIONS,)

@@ -31,7 +31,7 @@ class FeedVolume(StreamingJob):
 
     def prepare(self, raw_positions: DataFrame) -> DataFrame:
         # A watermark needs a timestamp with a zone. The text carries its offset, so the session's zone plays no part.
-        timed = raw_positions.withColumn("fetched", F.to_timestamp("_fetched_at"))
+        timed = raw_positions.withColumn("fetched", F.to_timestamp_ltz("_fetched_at"))
         age = F.unix_seconds("fetched") - F.col("time_position")
         by_window = timed.withWatermark("fetched", self._lateness).groupBy(F.window("fetched", "10 minutes"))
         counted = by_window.agg(

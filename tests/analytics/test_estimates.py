@@ -25,15 +25,15 @@ def assert_percentiles(found, exact, shares) -> None:
 
 def test_delay_percentiles(spark, data_dir):
     query = """SELECT arr_iata, flight_date, list_sort(list(arr_delay_minutes))
-               FROM stg_flights WHERE arr_delay_minutes IS NOT NULL GROUP BY ALL"""
-    exact = rows_of(query, "stg_flights", data_dir)
+               FROM stated WHERE arr_delay_minutes IS NOT NULL GROUP BY ALL"""
+    exact = rows_of("stg_flights", data_dir, query)
     assert_percentiles(punctuality.approx_delay_percentiles(spark, data_dir), exact, [0.5, 0.9, 0.99])
 
 
 def test_altitude_profile(spark, data_dir):
-    query = """SELECT airport_iata, hour_window, list_sort(list(baro_altitude)) FROM airport_positions
+    query = """SELECT airport_iata, hour_window, list_sort(list(baro_altitude)) FROM stated
                WHERE NOT on_ground AND baro_altitude IS NOT NULL AND hour_window IS NOT NULL GROUP BY ALL"""
-    exact = rows_of(query, "airport_positions", data_dir)
+    exact = rows_of("airport_positions", data_dir, query)
     assert_percentiles(airspace.approx_altitude_profile(spark, data_dir), exact, [0.1, 0.5, 0.9])
 
 
@@ -41,9 +41,9 @@ def test_aircraft_counts(spark, data_dir):
     query = """SELECT airport_iata, grain, period_start, count(*), count(DISTINCT icao24)
                FROM (SELECT *, unnest(['hour', 'day', 'all']) AS grain,
                             unnest([hour_window, date_trunc('day', hour_window), NULL]) AS period_start
-                     FROM airport_positions WHERE hour_window IS NOT NULL)
+                     FROM stated WHERE hour_window IS NOT NULL)
                GROUP BY ALL"""
-    exact = {row[:3]: row[3:] for row in rows_of(query, "airport_positions", data_dir)}
+    exact = {row[:3]: row[3:] for row in rows_of("airport_positions", data_dir, query)}
     found = airspace.approx_aircraft_counts(spark, data_dir).collect()
     assert len(found) == len(exact) > 0
     for row in found:
@@ -62,8 +62,8 @@ def test_frequent_aircraft_among_more_addresses_than_the_sketch_tracks(spark):
 
 
 def test_airport_centrality(spark, data_dir):
-    query = "SELECT dep_iata, arr_iata, count(*) FROM stg_flights WHERE dep_iata <> arr_iata GROUP BY ALL"
-    routes = rows_of(query, "stg_flights", data_dir)
+    query = "SELECT dep_iata, arr_iata, count(*) FROM stated WHERE dep_iata <> arr_iata GROUP BY ALL"
+    routes = rows_of("stg_flights", data_dir, query)
     found = punctuality.airport_centrality(spark, data_dir).collect()
     assert {row.airport_iata: row.score for row in found} == pytest.approx(stationary_scores(routes), rel=1e-3)
     for row in found:
@@ -75,9 +75,9 @@ def test_weather_delay_regression(spark, data_dir):
     query = """SELECT arr_iata, list(measures)
                FROM (SELECT arr_iata, [list_position(['VFR', 'MVFR', 'IFR', 'LIFR'], arr_flight_category),
                                        arr_wind_speed_knots, arr_temp_c, arr_delay_minutes] AS measures
-                     FROM flights_weather_asof)
+                     FROM stated)
                WHERE list_count(measures) = 4 GROUP BY ALL"""
-    cases = dict(rows_of(query, "flights_weather_asof", data_dir))
+    cases = dict(rows_of("flights_weather_asof", data_dir, query))
     found = conditions.weather_delay_regression(spark, data_dir).collect()
     assert len(found) == len(cases) > 0
     for airport, flights, *fit in found:

@@ -12,7 +12,7 @@ from skyledger.jobs.merges import FlightTable, ObservationTable
 from skyledger.plans import marts, staging
 from skyledger.sources.feeds import FLIGHTS, POSITIONS, WEATHER
 from skyledger.storage.dated import DatedTable
-from skyledger.storage.folders import IncompleteFolder, LiveFolder
+from skyledger.storage.folders import IncompleteFolder, LiveFolder, RowCountMismatch
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_at
 from tests.support.rows import DAY, NOON, at, day, flight, position, raw, report, values
@@ -51,9 +51,26 @@ def test_no_task_compacts_more_than_one_day(lake, polled):
     assert len(writers) == 2
 
 
-def test_a_stopped_compaction_bars_readers_until_it_is_run_again(polled):
+def test_compaction_gives_way_to_rows_that_land_meanwhile(lake, polled, monkeypatch):
+    before, write_merged_files = polled.read(POSITIONS).count(), DatedTable.overwrite
+
+    def with_a_landing_in_between(table, rows):
+        write_merged_files(table, rows)
+        append(lake, POSITIONS, position("late"))
+
+    monkeypatch.setattr(DatedTable, "overwrite", with_a_landing_in_between)
+    with pytest.raises(RowCountMismatch):
+        compact(polled, POSITIONS)
+    assert polled.read(POSITIONS).count() == before + 1
+
+
+def test_a_stopped_compaction_never_shows_readers_a_partial_day(polled):
     before = polled.read(POSITIONS).toArrow()
-    with stopped_at(DatedTable, "overwrite"):
+    # The first write stages the merged files, and the second replaces the old ones after the commit.
+    with stopped_at(DatedTable, "overwrite", call=1):
+        compact(polled, POSITIONS)
+    assert_same_rows(polled.read(POSITIONS), before)
+    with stopped_at(DatedTable, "overwrite", call=2):
         compact(polled, POSITIONS)
     with pytest.raises(IncompleteFolder):
         polled.read(POSITIONS)

@@ -1,6 +1,8 @@
+from collections import Counter
 from datetime import datetime, time, timedelta
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,13 +17,20 @@ from tests.support.flying import Leg, fly
 from tests.support.rows import day, flight, report, staged_flights, staged_positions, staged_weather, values
 
 CATEGORY_RANKS = {"VFR": -1, "MVFR": 1, "IFR": 2, "LIFR": 3}
+LABELS = {
+    predictions.late_arrival_model: "CASE flight_status WHEN 'landed' THEN arr_delay_minutes > 0 END",
+    predictions.cancellation_model: "MAP {'cancelled': true, 'landed': false, 'active': false}[flight_status]",
+}
 
 
-@pytest.mark.parametrize("model", [predictions.late_arrival_model, predictions.cancellation_model])
+@pytest.mark.parametrize("model", LABELS)
 def test_held_out_flights_are_ranked_no_worse_than_by_weather_alone(spark, data_dir, model):
-    query = "SELECT flight_iata, dep_time_utc, arr_flight_category FROM flights_weather_asof"
-    weather_rank = {row[:2]: CATEGORY_RANKS.get(row[2], 0) for row in rows_of(query, "flights_weather_asof", data_dir)}
+    query = f"""SELECT flight_iata, dep_time_utc, {LABELS[model]}, arr_flight_category
+                FROM stated WHERE flight_date >= DATE '{predictions.CUTOFF}'"""
+    held_out = rows_of("dated_arrivals", data_dir, query)
+    weather_rank = {row[:2]: CATEGORY_RANKS.get(row[3], 0) for row in held_out}
     scored = model(spark, data_dir).collect()
+    assert Counter(row[:3] for row in scored) == Counter(row[:3] for row in held_out)
     assert all(0 <= probability <= 1 for *_, probability in scored)
     known = [row for row in scored if row[2] is not None]
     labels = [row[2] for row in known]
@@ -60,6 +69,11 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, data_dir):
     forecast = congestion_forecast(positions, cutoff)
     rows = forecast.collect()
     assert {row.hour_window for row in rows} == {cutoff + timedelta(hours=hour) for hour in range(24)}
+    counts = {(airport, hour): count for airport, hour, count, *_ in rows_of("stream_congestion", data_dir)}
+    for airport, hour, actual, baseline, _ in rows:
+        history = {start: count for (other, start), count in counts.items() if other == airport and start < cutoff}
+        hours = (cutoff - min(history)) / timedelta(hours=1)
+        assert (actual, baseline) == (counts.get((airport, hour), 0), pytest.approx(sum(history.values()) / hours))
     assert sum(abs(row.forecast_aircraft - row.actual_aircraft) for row in rows) < sum(
         abs(row.baseline_aircraft - row.actual_aircraft) for row in rows
     )
@@ -67,6 +81,21 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, data_dir):
     assert values(congestion_forecast(past, cutoff).drop("actual_aircraft")) == values(forecast.drop("actual_aircraft"))
 
 
+def test_flight_phases_are_a_settled_clustering_of_all_airborne_positions(spark, data_dir):
+    query = """SELECT baro_altitude, velocity, vertical_rate, holding FROM stated
+               WHERE NOT on_ground AND baro_altitude + velocity + vertical_rate IS NOT NULL"""
+    rows = np.array(rows_of("flagged_positions", data_dir, query))
+    points, holding = rows[:, :3], rows[:, 3]
+    phases = sorted(predictions.flight_phase_clusters(spark, data_dir).collect())
+    centres, deviations = np.array([phase[1:4] for phase in phases]), points.std(axis=0)
+    nearest = np.linalg.norm((points[:, None] - centres) / deviations, axis=2).argmin(axis=1)
+    assert [phase.cluster for phase in phases] == [0, 1, 2, 3, 4]
+    for phase, centre in zip(phases, centres):
+        members = nearest == phase.cluster
+        assert (phase.reports, phase.holding_reports) == (members.sum(), holding[members].sum())
+        assert np.linalg.norm((points[members].mean(axis=0) - centre) / deviations) <= 0.05
+
+
 def test_approaches_that_break_off_or_stray_stand_out(spark):
     descent, climb = Leg(4, vertical_rate=-5), Leg(2, 90, vertical_rate=5)
     tracks = {

@@ -18,9 +18,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     return pa.table(connection.sql(statement))
 
 
-def rows_of(query: str, model: str, data_dir: str) -> list[tuple]:
-    """The rows of a query over one of the library's SQL statements."""
-    result = run_sql(f"WITH {model} AS ({sql.statement(model)}) {query}", data_dir)
+def rows_of(name: str, data_dir: str, query: str = "SELECT * FROM stated") -> list[tuple]:
+    """The rows of a query over `stated`, which stands for the library's SQL statement of that name."""
+    result = run_sql(f"WITH stated AS ({sql.statement(name)}) {query}", data_dir)
     return list(zip(*[column.to_pylist() for column in result.columns]))
 
 

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from skyledger import cli
+from skyledger.plans.marts import AIRPORT_DELAYS
 from skyledger.sources.feeds import FLIGHTS, PAYLOAD_SCHEMA, POSITIONS, WEATHER
 from tests.support.rows import DAY, flight, payload, position, report, response, values, write_file
 
@@ -31,7 +32,10 @@ def test_from_saved_responses_to_dashboards(spark, lake, run, tmp_path, capsys):
     most_delayed = spark.read.parquet(f"{lake.dashboard_root}/dash_most_delayed")
     assert values(most_delayed) == [("X1", "X", "ORD", "ATL", 30, "VFR", DAY)]
 
-    capsys.readouterr()
+    statement = f"SELECT dep_iata || max_delay_minutes FROM stg_flights NATURAL JOIN {lake.table_name(AIRPORT_DELAYS)}"
+    assert run("sql", statement, "--views") == cli.OK
+    assert "ORD30" in capsys.readouterr().out
+
     assert run("stream", "aircraft_state", "--positions", lake.raw.table(POSITIONS).path) == cli.OK
     assert "abc123" in capsys.readouterr().out
 
