@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.casts import fetch_time, nearest_int, without_placeholder
 from skyledger.functions.columns import named
 from skyledger.functions.measures import sums
-from skyledger.functions.times import HOUR, MICROS_PER_SECOND, period_number, to_epoch_micros
+from skyledger.functions.times import MICROS_PER_HOUR, period_number, to_epoch_micros
 from skyledger.plans import staging
 from skyledger.plans.staging import FLIGHT_KEY
 
@@ -63,7 +63,7 @@ def estimate_accuracy(raw_flights: DataFrame) -> DataFrame:
     error = F.col("estimate").cast("bigint") - F.col("arr_delay_minutes")
     return (
         estimates.join(landed, "flight")
-        .groupBy("airline_iata", period_number(lead, HOUR * MICROS_PER_SECOND).alias("lead_hours"))
+        .groupBy("airline_iata", period_number(lead, MICROS_PER_HOUR).alias("lead_hours"))
         .agg(
             F.count("*").alias("estimates"),
             F.avg(error).alias("mean_error_minutes"),

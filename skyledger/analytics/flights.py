@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.casts import without_placeholder
 from skyledger.functions.columns import named, or_zero
 from skyledger.functions.measures import delay_measures, sums, weighted_mean
-from skyledger.functions.times import HOUR, MICROS_PER_SECOND, period_number, periods_between, to_epoch_micros
+from skyledger.functions.times import MICROS_PER_HOUR, period_number, periods_between, to_epoch_micros
 from skyledger.operators.quantiles import quantile, with_positions
 from skyledger.plans.staging import FLIGHT_KEY
 from skyledger.runtime.checkpoints import materialize
@@ -68,7 +68,7 @@ def rolling_airport_delay(flights: DataFrame, hours: int = 3) -> DataFrame:
     time, each of which also gets the moments that lead up to it.
     """
     moment = ("arr_iata", "arr_scheduled_utc")
-    reach = hours * HOUR * MICROS_PER_SECOND
+    reach = hours * MICROS_PER_HOUR
     span, micros = 8 * reach, F.col("micros")
     arrivals = flights.dropna(subset=moment).select(*FLIGHT_KEY, *moment, "arr_delay_minutes", "flight_status")
     arrivals = materialize(arrivals)

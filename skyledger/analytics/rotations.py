@@ -1,77 +1,19 @@
-"""Which aircraft flew each flight, and how delays pass from one of its flights to the next."""
+"""An aircraft's successive flights: how long it stays between them, and how delays pass from one to the next."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.aviation import may_be_holding
+from skyledger.analytics.matching import match_tracks
 from skyledger.functions.columns import or_zero
-from skyledger.functions.measures import sums
-from skyledger.functions.times import (
-    HOUR,
-    MICROS_PER_SECOND,
-    MINUTE,
-    from_epoch_micros,
-    period_number,
-    periods_between,
-    to_epoch,
-    to_epoch_micros,
-)
+from skyledger.functions.times import HOUR, MICROS_PER_HOUR, MICROS_PER_SECOND, MINUTE, to_epoch, to_epoch_micros
 from skyledger.operators.sequences import Sequences
 from skyledger.operators.slicing import Slicing
 from skyledger.plans.staging import FLIGHT_KEY
-from skyledger.runtime.checkpoints import materialize, measure
+from skyledger.runtime.checkpoints import materialize
 
-# A flight's callsign counts from this long before its scheduled departure to this long after its scheduled arrival.
-HOURS_BEFORE_DEPARTURE = 1
-HOURS_AFTER_ARRIVAL = 6
 # A delay carries over to the next flight only if that is due to leave within this time.
 MAX_TURNAROUND_HOURS = 6
 
-_HOUR_MICROS = HOUR * MICROS_PER_SECOND
-
-
-def match_tracks(flights: DataFrame, positions: DataFrame) -> DataFrame:
-    """For every flight, the fixes that bore its callsign around its schedule, and the address that sent most of them.
-
-    Fixes are packed by callsign, address and hour, at most 3,600 to a pack, and flights meet packs on callsign and
-    hour. A callsign that is flown every day thus only ever meets the fixes of the day in question.
-    """
-    time = F.col("time")
-    packs = measure(
-        positions.where((F.col("callsign") != "") & F.col("position_timestamp").isNotNull())
-        .withColumn("time", to_epoch("position_timestamp") * MICROS_PER_SECOND)
-        .groupBy("callsign", period_number(time, _HOUR_MICROS).alias("hour"), "icao24")
-        .agg(F.collect_set(time).alias("times"), F.collect_set(F.when(may_be_holding(), time)).alias("holding_times")),
-        earliest=or_zero(F.min(F.array_min("times"))),
-        latest=or_zero(F.max(F.array_max("times"))),
-    )
-    opens, closes = F.col("opens"), F.col("closes")
-    # Keeping to the time that the positions cover stops a mistyped year from turning into countless hours.
-    earliest, latest = F.lit(packs.metrics["earliest"]), F.lit(packs.metrics["latest"])
-    hours = periods_between(F.greatest(opens, earliest), F.least(closes, latest), _HOUR_MICROS)
-    windows = flights.select(
-        *FLIGHT_KEY,
-        F.col("flight_icao").alias("callsign"),
-        (to_epoch_micros("dep_scheduled_utc") - HOURS_BEFORE_DEPARTURE * _HOUR_MICROS).alias("opens"),
-        (to_epoch_micros("arr_scheduled_utc") + HOURS_AFTER_ARRIVAL * _HOUR_MICROS).alias("closes"),
-    ).withColumn("hour", F.explode_outer(F.when(opens <= closes, hours)))
-    matches = windows.join(packs.rows, ["callsign", "hour"], "left").withColumns(
-        {name: F.filter(name, lambda at: at.between(opens, closes)) for name in ("times", "holding_times")}
-    )
-    per_address = matches.groupBy(*FLIGHT_KEY, "icao24").agg(
-        or_zero(F.sum(F.array_size("times"))).alias("fixes"),
-        or_zero(F.sum(F.array_size("holding_times"))).alias("holding_fixes"),
-        F.min(F.array_min("times")).alias("first_seen"),
-        F.max(F.array_max("times")).alias("last_seen"),
-    )
-    leader = F.min(F.when(F.col("fixes") > 0, F.struct(-F.col("fixes"), "icao24")))
-    return per_address.groupBy(*FLIGHT_KEY).agg(
-        leader["icao24"].alias("icao24"),
-        *sums("fixes", "holding_fixes"),
-        from_epoch_micros(F.min("first_seen")).alias("first_seen"),
-        from_epoch_micros(F.max("last_seen")).alias("last_seen"),
-    )
-
 
 def knock_on_delays(flights: DataFrame, positions: DataFrame) -> DataFrame:
     """Trace each matched flight's delay back through its aircraft's earlier flights to the one where it began.
@@ -133,5 +75,5 @@ def _ground_micros(before: Column, after: Column) -> Column:
 
 def _turns_around(before: Column, after: Column) -> Column:
     """Whether the second flight is due to leave soon after the first one arrives, and from the same airport."""
-    soon = _ground_micros(before, after).between(0, MAX_TURNAROUND_HOURS * _HOUR_MICROS)
+    soon = _ground_micros(before, after).between(0, MAX_TURNAROUND_HOURS * MICROS_PER_HOUR)
     return (before["arr_iata"] == after["dep_iata"]) & soon

@@ -12,6 +12,7 @@ from skyledger.functions.measures import delay_measures
 from skyledger.functions.times import (
     DAY,
     HOUR,
+    MICROS_PER_HOUR,
     MICROS_PER_SECOND,
     from_epoch,
     period_number,
@@ -56,7 +57,7 @@ def low_visibility_episodes(flights: DataFrame, weather: DataFrame) -> DataFrame
     )
     during = [
         station_airport("icao_id") == F.col("arr_iata"),
-        F.col("hour") == period_number(due, HOUR * MICROS_PER_SECOND),
+        F.col("hour") == period_number(due, MICROS_PER_HOUR),
         due.between(F.col("start") * MICROS_PER_SECOND, F.col("end") * MICROS_PER_SECOND),
     ]
     hit = {

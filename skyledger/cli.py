@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a scheduler to call.
 
-A command prints its report and exits with 0. It exits with 1 if column tests failed, and with an error otherwise.
+A command prints its report and exits with 0. It exits with 1 after an error, with 2 if it was called wrongly, and
+with 3 if column tests failed, which no retry will change.
 """
 
 import logging
@@ -28,7 +29,8 @@ from skyledger.streaming.landing import ContinuousLanding
 from skyledger.streaming.positions import AircraftState, AirportVisits, HourlyCongestion
 from skyledger.streaming.volume import FeedVolume
 
-OK, TESTS_FAILED = 0, 1
+OK = 0
+TESTS_FAILED = 3
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _STREAMS = {
@@ -47,6 +49,8 @@ _SHOWN_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.run is _land and not any(getattr(args, name) for name in _FEEDS):
+        parser.error("land needs the responses of at least one feed")
     if args.run is _stream:
         missing = [f"--{feed.name}" for feed in _STREAMS[args.job].feeds if not getattr(args, feed.name)]
         if missing:

@@ -13,6 +13,7 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = HOUR * MICROS_PER_SECOND
 
 
 def _epoch() -> Column:
@@ -20,7 +21,7 @@ def _epoch() -> Column:
 
 
 def from_epoch(seconds: ColumnOrName) -> Column:
-    return F.timestamp_add("SECOND", seconds, _epoch())
+    return _epoch() + as_column(seconds).cast("interval second")
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:

@@ -12,6 +12,7 @@ from skyledger.jobs.build import read_marts
 from skyledger.jobs.lakehouse import Lakehouse
 from skyledger.plans.marts import MARTS
 from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.files import Location
 from skyledger.runtime.frames import report
 from skyledger.storage.folders import LiveFolder, RowCountMismatch, replace_folder
 
@@ -56,7 +57,9 @@ def publish_report(lake: Lakehouse) -> DataFrame:
 
 def _register_tables(lake: Lakehouse, release: str) -> dict[str, DataFrame]:
     spark = lake.spark
-    location = lake.table_root.replace("\\", "\\\\").replace("'", "\\'")
+    # The catalog would take a relative path to start in its own warehouse folder.
+    table_root, release = (Location(spark, path).absolute() for path in (lake.table_root, release))
+    location = table_root.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", {"name": lake.database})
 
     def register(mart: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import changes, flights, network, rotations, sketches
+from skyledger.analytics import changes, flights, matching, network, rotations, sketches
 from skyledger.queries import inputs
 from skyledger.sources.feeds import FLIGHTS
 
@@ -48,7 +48,7 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_track_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft and fixes that belong to each scheduled flight."""
-    return rotations.match_tracks(inputs.flights(spark, data_dir), inputs.positions(spark, data_dir))
+    return matching.match_tracks(inputs.flights(spark, data_dir), inputs.positions(spark, data_dir))
 
 
 def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:

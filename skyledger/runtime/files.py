@@ -32,6 +32,10 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def absolute(self) -> str:
+        """The path from the root, with its file system's scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

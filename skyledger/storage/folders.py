@@ -34,7 +34,7 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 class LiveFolder:
     """A folder that always offers readers a complete version, even while the next one is written or after that failed.
 
-    Versions alternate between the subfolders `odd` and `even`. The one file in `_current` is named by the number of
+    Versions alternate between the subfolders `blue` and `green`. The one file in `_current` is named by the number of
     the current version, so a single rename switches readers over. The folder takes one writer at a time.
     """
 
@@ -73,4 +73,4 @@ class LiveFolder:
         return max(map(int, self._markers.names()), default=0)
 
     def _path_of(self, version: int) -> str:
-        return f"{self._path}/{'odd' if version % 2 else 'even'}"
+        return f"{self._path}/{'blue' if version % 2 else 'green'}"

@@ -19,8 +19,6 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "8g",
-        # The tests run thousands of tiny plans, for which the JVM's optimizing compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

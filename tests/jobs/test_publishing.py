@@ -1,7 +1,10 @@
+import os
+
 import pytest
 
 from skyledger.jobs import build, publish
 from skyledger.jobs.hourly import hourly_refresh
+from skyledger.jobs.lakehouse import Lakehouse
 from skyledger.jobs.quarantine import quarantine_and_publish
 from skyledger.plans.marts import AIRPORT_CONGESTION, AIRPORT_DELAYS, FLIGHT_DETAILS, MARTS, WEATHER_IMPACT
 from skyledger.sources.feeds import FLIGHTS, PAYLOAD_SCHEMA, POSITIONS, WEATHER
@@ -59,6 +62,12 @@ def test_publishing_again_replaces_the_tables_whatever_their_schema(spark, lake)
         assert published(lake, AIRPORT_DELAYS).columns == rows.columns
 
 
+def test_a_lakehouse_may_lie_at_a_relative_path_with_awkward_characters(spark, lake):
+    nearby = Lakehouse(spark, os.path.relpath(f"{lake.root}/O'Hare team"), lake.database)
+    write_stand_in_marts(nearby, spark.range(3))
+    assert set(publish.publish_marts(nearby).values()) == {(3, 3)}
+
+
 def test_a_stopped_publish_changes_no_table(spark, lake):
     write_stand_in_marts(lake, spark.range(3))
     publish.publish_marts(lake)

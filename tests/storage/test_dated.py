@@ -36,6 +36,12 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(totals):
     assert values(totals.spark.read.parquet(totals.path)) == MERGED
 
 
+def test_a_merge_copies_new_days_where_folders_cannot_be_renamed_in_one_step(totals, monkeypatch):
+    monkeypatch.setattr(Location, "renames_atomically", lambda location: False)
+    add_changes(totals)
+    assert values(totals.read(SCHEMA)) == MERGED
+
+
 def test_a_change_id_is_applied_once(totals):
     assert add_changes(totals) == add_changes(totals)
     assert values(totals.read(SCHEMA)) == MERGED

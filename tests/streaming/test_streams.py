@@ -1,5 +1,6 @@
 """Every stream gets awkward rows out of order, in several batches, and is stopped on the way."""
 
+from collections import Counter
 from collections.abc import Mapping
 from pathlib import Path
 from random import Random
@@ -7,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql.types import StructType
 
-from skyledger.queries import sql
+from skyledger.queries import sql, streams
 from skyledger.sources.feeds import FEEDS, FLIGHTS, PAYLOAD_SCHEMA, POSITIONS, WEATHER
 from skyledger.sources.tables import Tables, read_stream
 from skyledger.streaming.flights import DelayBoard, DisruptionAlerts, LatestFlights
@@ -82,6 +83,17 @@ def test_an_alert_is_raised_once_and_never_withdrawn(spark, tmp_path):
     ]
 
 
+def test_every_alert_comes_from_a_row_that_raises_it(spark, data_dir):
+    query = """SELECT flight_iata, dep_time_utc, kind, arr_iata, CAST(_fetched_at AS TIMESTAMP)
+               FROM (SELECT *, 'cancelled' AS kind FROM raw_flights WHERE status = 'cancelled'
+                     UNION ALL SELECT *, 'delayed' FROM raw_flights WHERE try_cast(arr_delayed AS INTEGER) >= 60)
+               WHERE flight_iata IS NOT NULL"""
+    raising = {tuple(row.values()) for row in run_sql(query, data_dir).to_pylist()}
+    alerts = values(streams.stream_disruption_alerts(spark, data_dir))
+    assert set(alerts) <= raising
+    assert Counter(alert[:3] for alert in alerts) == Counter({row[:3] for row in raising})
+
+
 def test_a_late_position_unites_two_visits_across_midnight(spark, tmp_path):
     midnight = 12 * 3600
     apart = [position(second=midnight + offset) for offset in (-600, 600, 1201)]
