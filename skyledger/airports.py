@@ -13,12 +13,14 @@ class Box(NamedTuple):
 
 
 class Airport(NamedTuple):
+    """An airport's code, its full name, and the area whose traffic counts as its own."""
+
     iata: str
     name: str
     box: Box
 
 
-# The seven monitored airports, each with the area whose traffic counts as its own.
+# The seven monitored airports and their areas.
 MONITORED_AIRPORTS = (
     Airport("EWR", "Newark Liberty International", Box(40.3, 41.2, -74.6, -73.7)),
     Airport("ORD", "Chicago O'Hare International", Box(41.6, 42.3, -88.2, -87.5)),

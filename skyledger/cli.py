@@ -47,6 +47,7 @@ _SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.run is _land and not any(getattr(args, name) for name in _FEEDS):

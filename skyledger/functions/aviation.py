@@ -34,6 +34,7 @@ def station_airport(station: ColumnOrName) -> Column:
 
 
 def is_monitored(airport: ColumnOrName) -> Column:
+    """Whether the code is exactly that of a monitored airport."""
     return as_column(airport).isin(*MONITORED_CODES)
 
 
@@ -61,4 +62,5 @@ def is_cancelled() -> Column:
 
 
 def is_delayed() -> Column:
+    """Whether a flight arrives late by any amount; null if its delay is unknown."""
     return F.col("arr_delay_minutes") > 0

@@ -21,6 +21,7 @@ def _epoch() -> Column:
 
 
 def from_epoch(seconds: ColumnOrName) -> Column:
+    """Seconds since 1970 as a zoneless UTC timestamp."""
     return _epoch() + as_column(seconds).cast("interval second")
 
 

@@ -17,6 +17,8 @@ _SCHEMA = """
 
 
 class CongestionByDate:
+    """The mart's rows in one folder per raw date. A position written late belongs to the date it was written on."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._table = DatedTable(spark, path, "ingestion_date")
 
@@ -24,7 +26,7 @@ class CongestionByDate:
         """Replace the dates from `first` to `last`, reading only their raw folders. Other dates aren't touched."""
         rows = marts.congestion_by_ingestion_date(staging.positions(store.read(POSITIONS, first, last)))
         stored_days = [day for day in self._table.days() if first <= day <= last]
-        self._table.rewrite(rows.hint("rebalance", "ingestion_date"), stored_days)
+        self._table.rewrite(rows, stored_days)
 
     def read(self) -> DataFrame:
         return self._table.read(_SCHEMA)

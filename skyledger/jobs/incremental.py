@@ -80,6 +80,7 @@ class IncrementalAirportDelays:
         self._mart = LiveFolder(spark, f"{root}/mart")
 
     def done_dates(self) -> list[date]:
+        """The raw dates that have been applied, oldest first."""
         return [date.fromisoformat(name) for name in self._done.names()]
 
     def catch_up(self, store: RawStore, through: date = date.max) -> list[date]:

@@ -69,6 +69,7 @@ class ObservationTable:
         self._table = DatedTable(spark, path, "obs_day")
 
     def merge(self, raw_weather: DataFrame) -> None:
+        """Take in new copies of reports. Those without a station or a time are left out."""
         timed = staging.weather(raw_weather).dropna(subset="obs_timestamp")
         copies = timed.select(
             "icao_id",

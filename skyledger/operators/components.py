@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al. 2014).
 
 The number of steps grows with the logarithm of a component's size, not with its diameter, so long thin components
-cost no more than compact ones. In the end a component's smallest node has one edge for each other member.
+cost no more than compact ones. In the end a component's smallest node has one edge for each other member, and one
+task sorts those, so this suits graphs with a bound on the size of a component, such as the cells of a grid.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -25,6 +25,8 @@ _MAX_PASSES = 200
 
 
 class Cluster(NamedTuple):
+    """A centre in the measures' own units, the number of rows nearest to it, and the metrics over those."""
+
     centre: Point
     rows: int
     metrics: dict[str, Any]

@@ -20,6 +20,7 @@ def airport_delays(airport_delay_mart: DataFrame) -> DataFrame:
 
 
 def flight_details_order() -> list[Column]:
+    """Newest day and longest delay first, nulls last."""
     return [F.desc("flight_date"), F.desc("arr_delay_minutes")]
 
 

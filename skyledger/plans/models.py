@@ -15,6 +15,8 @@ FLIGHTS_WITH_WEATHER = "int_flights_with_weather"
 
 @dataclass(frozen=True)
 class Models:
+    """Staged flights, weather and positions."""
+
     flights: DataFrame
     weather: DataFrame
     positions: DataFrame
@@ -26,9 +28,11 @@ class Models:
         return cls(flights, staging.weather(raw_weather), staging.positions(raw_positions))
 
     def staged(self) -> dict[str, DataFrame]:
+        """The staging models by name."""
         return {STG_FLIGHTS: self.flights, STG_WEATHER: self.weather, STG_POSITIONS: self.positions}
 
     def mart(self, name: str) -> DataFrame:
+        """The rows of one of `marts.MARTS`, in the order they are stored in."""
         if name == marts.AIRPORT_CONGESTION:
             return marts.airport_congestion(self.positions)
         from_pairs = {

@@ -26,6 +26,7 @@ class ColumnTest:
         return "accepted_values" if self.accepted else "not_null"
 
     def fails(self) -> Column:
+        """Whether a row breaks the rule; never null."""
         value = F.col(self.column)
         return value.isNotNull() & ~value.isin(*self.accepted) if self.accepted else value.isNull()
 
@@ -59,6 +60,7 @@ class Verdict:
 
     @classmethod
     def of(cls, results: DataFrame) -> "Verdict":
+        """Run the tests and keep the failed ones."""
         return cls(tuple(sorted(results.where(~F.col("passed")).collect())))
 
     @property
@@ -76,6 +78,7 @@ class Verdict:
         return "; ".join(lines) or "all tests passed"
 
     def enforce(self) -> None:
+        """Raise unless every test passed."""
         if not self.passed:
             raise QualityGateError(self.describe())
 

@@ -65,6 +65,7 @@ class Location:
             stream.close()
 
     def renames_atomically(self) -> bool:
+        """Whether a folder here changes its name in one step, so that a stop can't leave it half moved."""
         return self._file_system.getUri().getScheme() in _ATOMIC_RENAME_SCHEMES
 
     def move_to(self, target: "Location") -> None:

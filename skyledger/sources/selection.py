@@ -20,8 +20,10 @@ def monitored_flights(raw_flights: DataFrame) -> DataFrame:
 
 
 def monitored_stations(raw_weather: DataFrame) -> DataFrame:
+    """The reports of the monitored airports' own stations."""
     return raw_weather.where(F.col("icaoid").isin(*MONITORED_STATIONS))
 
 
 def positions_within(raw_positions: DataFrame, area: Box = CONTINENTAL_US) -> DataFrame:
+    """The positions in the area, edges included."""
     return raw_positions.where(inside(area))

@@ -54,9 +54,18 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add the rows. A task writes one file per day, so rows that share a task and a day appear together."""
         self.recover()
-        options = {"maxRecordsPerFile": "0", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        options = {
+            "maxRecordsPerFile": 0,
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+            # Hadoop commits all finished tasks that it finds under the attempt's number, a killed job's too.
+            "mapreduce.job.application.attempt.id": 1 + uuid.uuid4().int % 1_000_000_000,
+        }
         rows.write.mode("append").options(**options).partitionBy(self.day_column).parquet(self.path)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows that a shuffle has scattered, brought together by day so that they make few files. Large days split."""
+        return rows.hint("rebalance", self.day_column)
+
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key isn't stored under their day yet. Appending only these makes a retry harmless."""
         self.recover()
@@ -105,7 +114,7 @@ class DatedTable:
         change_id = change_id or uuid.uuid4().hex
         if not self.has_applied(change_id):
             with self.rewriting(days, rows.schema, change_id) as staged:
-                staged.append(rows)
+                staged.append(self.gathered(rows))
         note = json.loads(self._note("_applied", change_id).read_text())
         return sorted(map(date.fromisoformat, note["filled"] + note["emptied"]))
 
@@ -145,6 +154,7 @@ class DatedTable:
         return self._note("_applied", change_id).exists()
 
     def has_unfinished_rewrite(self) -> bool:
+        """Whether some days may be missing or outdated right now."""
         return bool(self._pending())
 
     def _pending(self) -> list[str]:

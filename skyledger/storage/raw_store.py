@@ -43,4 +43,5 @@ class RawStore:
             return
         if table.days():
             raise FileExistsError(f"{table.path} already holds rows")
-        table.rewrite(rows.withColumn("date", F.coalesce("date", fetch_date("_fetched_at"))), [], "import")
+        with table.rewriting([], rows.schema, "import") as staged:
+            staged.append(rows.withColumn("date", F.coalesce("date", fetch_date("_fetched_at"))))

@@ -97,7 +97,7 @@ class DisruptionAlerts(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         by_alert = self._log.unseen(batch, self._KEY).groupBy(*self._KEY, DEPARTURE_DAY)
         alerts = by_alert.agg(F.min(F.struct("fetched_at", "arr_iata")).alias("first"))
-        self._log.append(alerts.select(*self._KEY, "first.arr_iata", "first.fetched_at", DEPARTURE_DAY))
+        self._log.append(self._log.gathered(alerts.select(*self._KEY, "first.*", DEPARTURE_DAY)))
 
     def read(self) -> DataFrame:
         return self._log.read(self._SCHEMA)

@@ -53,15 +53,19 @@ class HoldingInWeather(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         measured = measure(batch.distinct(), days=F.collect_set("day"))
         arrived = measured.rows
-        self._events.append(self._events.unseen(arrived, _EVENT))
+        _append_new(self._events, arrived, _EVENT)
         stored = self._events.read(arrived.schema, _with_neighbours(measured.metrics["days"]))
         matches = materialize(_matches(arrived, stored).union(_matches(stored, arrived)).distinct())
-        self._log.append(self._log.unseen(matches, _MATCH))
+        _append_new(self._log, matches, _MATCH)
 
     def read(self) -> DataFrame:
         return self._log.read(_MATCH_SCHEMA)
 
 
+def _append_new(table: DatedTable, rows: DataFrame, key: tuple[str, ...]) -> None:
+    table.append(table.gathered(table.unseen(rows, key)))
+
+
 def _with_neighbours(days: list[date]) -> set[date]:
     return {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
 

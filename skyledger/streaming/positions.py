@@ -1,13 +1,13 @@
 """Jobs over the stream of raw aircraft positions."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import is_true
 from skyledger.functions.measures import sums
-from skyledger.functions.times import period_number, to_epoch
+from skyledger.functions.times import DAY, period_number, to_epoch
 from skyledger.plans import congestion, staging
 from skyledger.plans.congestion import AIRPORT_HOUR
 from skyledger.runtime.checkpoints import measure
@@ -18,6 +18,8 @@ from skyledger.storage.folders import LiveFolder
 from skyledger.streaming.job import StreamingJob
 
 VISIT_GAP_SECONDS = 600
+# Up to this gap, what a period of positions can touch lies on two dates at most.
+MAX_VISIT_GAP_SECONDS = DAY // 3
 
 
 class AircraftState(StreamingJob):
@@ -84,7 +86,7 @@ class HourlyCongestion(StreamingJob):
 class AirportVisits(StreamingJob):
     """How long each aircraft stays in an airport's area. A late position can extend a visit or unite two.
 
-    Visits are stored under the day they end on, so a batch only has to open the days from its oldest position on.
+    Visits are stored under the day they end on. A batch rewrites only the days with a visit that it could touch.
     """
 
     feeds = (POSITIONS,)
@@ -97,6 +99,8 @@ class AirportVisits(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = VISIT_GAP_SECONDS):
         super().__init__(spark, root)
+        if not 0 < gap_seconds <= MAX_VISIT_GAP_SECONDS:
+            raise ValueError(f"the gap must be between 1 and {MAX_VISIT_GAP_SECONDS} seconds")
         self._gap_seconds = gap_seconds
         self._visits = DatedTable(spark, f"{self.root}/visits", "end_day")
 
@@ -115,12 +119,14 @@ class AirportVisits(StreamingJob):
         # Positions in one period of the gap's length always share a visit. Summing them up first leaves an address
         # one row per period, however many positions it sent.
         period = period_number(to_epoch("visit_start"), self._gap_seconds)
-        reach = (F.min("visit_start") - self._gap()).cast("date")
-        arrived = measure(self._summed_by(batch, period), first_day=reach)
+        arrived = measure(
+            self._summed_by(batch, period),
+            reach_back=F.collect_set((F.col("visit_start") - self._gap()).cast("date")),
+            reach_ahead=F.collect_set((F.col("visit_end") + self._gap()).cast("date")),
+        )
         if not arrived.count:
             return
-        self._visits.recover()
-        days = [day for day in self._visits.days() if day >= arrived.metrics["first_day"]]
+        days = self._days_with_visits_on({*arrived.metrics["reach_back"], *arrived.metrics["reach_ahead"]})
         visits = self._united(self._visits.read(self._SCHEMA, days).unionByName(arrived.rows))
         self._visits.rewrite(visits.withColumn("end_day", F.col("visit_end").cast("date")), days, f"batch-{batch_id}")
 
@@ -130,6 +136,17 @@ class AirportVisits(StreamingJob):
     def _gap(self) -> timedelta:
         return timedelta(seconds=self._gap_seconds)
 
+    def _days_with_visits_on(self, dates: set[date]) -> list[date]:
+        """The stored days that hold a visit which was under way on one of the dates."""
+        self._visits.recover()
+        candidates = [day for day in self._visits.days() if day >= min(dates)]
+        if set(candidates) <= dates:
+            return candidates
+        visits = self._visits.read("visit_start timestamp_ntz, end_day date", candidates)
+        start_day, end_day = F.col("visit_start").cast("date"), F.col("end_day")
+        under_way = F.exists(F.lit(sorted(dates)), lambda day: day.between(start_day, end_day))
+        return self._visits.days_of(visits.where(under_way))
+
     def _united(self, visits: DataFrame) -> DataFrame:
         """Unite each aircraft's visits that overlap or lie within the gap of each other."""
         in_order = Window.partitionBy(*self._AIRCRAFT).orderBy("visit_start", "visit_end")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.jobs import landing
 from skyledger.jobs.landing import Landed, land
 from skyledger.sources.feeds import FLIGHTS, PAYLOAD_SCHEMA, WEATHER
-from tests.support.rows import DAY, at, day, flight, frame, payload, raw, report, response, values
+from tests.support.rows import DAY, at, day, flight, frame, payload, raw, report, response, values, write_file
 
 TWO_REPORTS = response(WEATHER, [report("KATL"), report("KORD")])
 SAVED = [
@@ -39,6 +39,13 @@ def test_a_retry_lands_only_what_is_missing(lake, saved):
     assert lake.raw.read(WEATHER).count() == 6
 
 
+def test_the_finished_tasks_of_a_killed_run_are_not_committed_with_its_retry(lake, saved):
+    left_behind = Path(lake.raw.table(WEATHER).path) / "_temporary/0/task_202402281200_0001_m_000000" / f"date={DAY}"
+    write_file(left_behind, WEATHER.record, [report("KATL"), report("KORD")])
+    land(lake.raw, WEATHER, saved)
+    assert lake.raw.read(WEATHER).count() == 6
+
+
 @pytest.mark.parametrize("batch", [[], SAVED[3:]], ids=["no responses", "no records"])
 def test_an_empty_batch_writes_no_file(spark, lake, batch):
     land(lake.raw, WEATHER, frame(spark, PAYLOAD_SCHEMA, batch))

@@ -2,10 +2,14 @@
 
 import json
 import os
+from collections import defaultdict
+
+import pytest
+from pyspark.sql import functions as F
 
 from skyledger.sources import payloads
-from skyledger.sources.feeds import FLIGHTS, PAYLOAD_SCHEMA, POSITIONS, WEATHER
-from tests.support.rows import DAY, epoch, frame, payload, run, values
+from skyledger.sources.feeds import FEEDS, FLIGHTS, PAYLOAD_SCHEMA, POSITIONS, WEATHER
+from tests.support.rows import DAY, epoch, frame, payload, response, run, values
 
 
 def parsed(spark, feed, bodies):
@@ -55,6 +59,38 @@ def test_weather_comes_as_a_list_and_states_as_lists_in_an_object(spark):
     assert outcomes(spark, POSITIONS, states) == states
 
 
+def judged_in_python(feed, body: str) -> tuple[str, int | None]:
+    try:
+        document = json.loads(body)
+    except ValueError:
+        return "malformed", None
+    if not isinstance(document, dict if feed.list_key else list):
+        return "malformed", None
+    if feed.error_key and feed.error_key in document:
+        return "api_error", None
+    listed = document.get(feed.list_key) if feed.list_key else document
+    record_type = list if feed.positional else dict
+    count = sum(isinstance(element, record_type) for element in listed) if isinstance(listed, list) else 0
+    return ("ok", count) if count else ("empty", None)
+
+
+@pytest.mark.parametrize(
+    "feed, body",
+    [
+        (FLIGHTS, '{"errors":{"a":1},"response":[{"live":{"a":"\\""},"dep_time_ts":15},{"duration":1.5},[{}]],"b":2}'),
+        (WEATHER, '[{"visib":1.50,"obsTime":15,"clouds":[{"cover":"OVC","base":100}]},{"wdir":-10,"clouds":[]}]'),
+        (POSITIONS, '{"time":10,"states":[["ab",null,1.5,[1,2],true],[],["cd"]]}'),
+    ],
+    ids=["flights", "weather", "positions"],
+)
+def test_every_cut_or_one_character_change_is_judged_as_python_judges_it(spark, feed, body):
+    splits = [(body[:place], body[place:]) for place in range(len(body) + 1)]
+    damaged = {part for head, tail in splits for part in (head, tail, head + tail[1:])}
+    damaged |= {head + mark + tail[skip:] for head, tail in splits for mark in '{}[],:"0.e\\ \n' for skip in (0, 1)}
+    rows = parsed(spark, feed, damaged).select("body", "outcome", F.array_size("records")).collect()
+    assert [row for row in rows if row[1:] != judged_in_python(feed, row.body)] == []
+
+
 def test_a_failed_status_outweighs_a_good_body(spark):
     saved = [payload(number, [{}], status=status) for number, status in enumerate([199, 200, 299, 300, None])]
     found = values(payloads.parse(frame(spark, PAYLOAD_SCHEMA, saved), WEATHER), "http_status", "outcome")
@@ -80,6 +116,20 @@ def test_a_schedule_field_of_the_wrong_type_affects_its_own_column_only(spark):
     assert set(values(rows, "_fetched_at", "_source", "date")) == {(run(), FLIGHTS.source, DAY)}
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_no_value_in_one_field_disturbs_another_field_or_the_next_record(spark, feed):
+    samples = {"string": "x", "double": 1.5, "long": 7, "integer": 7, "boolean": True, "array": []}
+    usual = {field.name: samples[field.dataType.typeName()] for field in feed.record}
+    nested = [{}, {"base": {"a": [1]}}, [1, "x"], [[{}]], [{"base": [1], "cover": {}}, {"base": "x"}], [None, {}]]
+    changes = [(name, value) for name in usual for value in [None, "", "x", -1, 2.5, 10**30, False, *nested]]
+    bodies = [response(feed, [usual | {name: value}, usual]) for name, value in changes]
+    found = defaultdict(list)
+    for row in payloads.raw_rows(parsed(spark, feed, bodies), feed, "payload_id").collect():
+        found[row.payload_id].append({name for name in usual if row[name] != usual[name]})
+    for number, (name, value) in enumerate(changes):
+        assert found[number] in ([{name}, set()], [set(), set()]), (name, value)
+
+
 def test_weather_numbers_in_text_columns_keep_their_digits(spark):
     body = """[{"icaoId": "KATL", "wdir": 270, "visib": 2.50, "clouds": [{"cover": "FEW"}, {"base": 900}]},
                {"icaoId": "KORD", "wdir": "VRB", "visib": "10+", "clouds": []}, {"icaoid": "KJFK"}]"""

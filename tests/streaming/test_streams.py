@@ -20,7 +20,7 @@ from skyledger.streaming.volume import FeedVolume
 from tests.support.awkward import raw_rows
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.faults import stopped_at
-from tests.support.rows import at, flight, payload, position, report, response, values, write_file
+from tests.support.rows import at, day, flight, payload, position, report, response, values, write_file
 
 STATEMENTS = {
     LatestFlights: "stream_latest_flights",
@@ -105,6 +105,18 @@ def test_a_late_position_unites_two_visits_across_midnight(spark, tmp_path):
     ]
 
 
+def test_a_very_late_position_finds_its_long_visit_and_leaves_other_days_alone(spark, tmp_path):
+    days = 86_400
+    parked = [position("parked", second) for second in range(0, 3 * days, 600)]
+    job, folder = AirportVisits(spark, str(tmp_path / "job")), tmp_path / "in"
+    feed_in_batches(job, {folder: (POSITIONS.raw_schema, [[*parked, position("other", 9 * days)]])})
+    unrelated = tmp_path / "job" / "visits" / f"end_day={day(9)}"
+    files = set(unrelated.iterdir())
+    feed_in_batches(job, {folder: (POSITIONS.raw_schema, [[position("parked", 300)]])})
+    assert values(job.read(), "icao24", "reports") == [("other", 1), ("parked", len(parked) + 1)]
+    assert set(unrelated.iterdir()) == files
+
+
 def test_each_response_lands_once_even_if_it_is_delivered_again(lake, tmp_path):
     body = response(WEATHER, [report()])
     # The cut-off body is made up for the test.
