@@ -28,6 +28,7 @@ def publish_marts(lake: Lakehouse) -> dict[str, Published]:
     """Create or replace one table per mart, whatever schema it had. If a mart can't be loaded, no table changes."""
     spark = lake.spark
     sources = read_marts(spark, lake.mart_root)
+    attach(lake)
     with LiveFolder(spark, lake.table_root).next_version() as release:
 
         def copy(mart: str) -> int:
@@ -38,15 +39,9 @@ def publish_marts(lake: Lakehouse) -> dict[str, Published]:
             return expected
 
         source_rows = side_by_side(spark, copy, MARTS)
-    tables = _register_tables(lake, release)
-    return side_by_side(spark, lambda mart: Published(source_rows[mart], tables[mart].count()), MARTS)
-
-
-def attach(lake: Lakehouse) -> None:
-    """Make what was published last, if anything, known to a session that has no lasting metastore."""
-    release = LiveFolder(lake.spark, lake.table_root).current_path()
-    if release and not lake.spark.catalog.databaseExists(lake.database):
-        _register_tables(lake, release)
+    attach(lake)
+    table_rows = side_by_side(spark, lambda mart: spark.table(lake.table_name(mart)).count(), MARTS)
+    return {mart: Published(source_rows[mart], table_rows[mart]) for mart in MARTS}
 
 
 def publish_report(lake: Lakehouse) -> DataFrame:
@@ -55,15 +50,25 @@ def publish_report(lake: Lakehouse) -> DataFrame:
     return report(lake.spark, "table_name string, source_rows bigint, table_rows bigint", lines)
 
 
-def _register_tables(lake: Lakehouse, release: str) -> dict[str, DataFrame]:
+def attach(lake: Lakehouse) -> None:
+    """Point the catalog's tables at what was published last, if anything.
+
+    This completes a publish that was stopped just before, and serves a session that has no lasting metastore.
+    """
     spark = lake.spark
     # The catalog would take a relative path to start in its own warehouse folder.
-    table_root, release = (Location(spark, path).absolute() for path in (lake.table_root, release))
+    table_root = Location(spark, lake.table_root).absolute()
+    release = LiveFolder(spark, table_root).current_path()
+    if release is None:
+        return
     location = table_root.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", {"name": lake.database})
+    description = f"Published in {release}"
 
-    def register(mart: str) -> DataFrame:
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": lake.table_name(mart)})
-        return spark.catalog.createTable(lake.table_name(mart), f"{release}/{mart}", "parquet")
+    def register(mart: str) -> None:
+        table = lake.table_name(mart)
+        if not spark.catalog.tableExists(table) or spark.catalog.getTable(table).description != description:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
+            spark.catalog.createTable(table, f"{release}/{mart}", "parquet", description=description)
 
-    return side_by_side(spark, register, MARTS)
+    side_by_side(spark, register, MARTS)

@@ -7,6 +7,7 @@ from skyledger.jobs.hourly import hourly_refresh
 from skyledger.jobs.lakehouse import Lakehouse
 from skyledger.jobs.quarantine import quarantine_and_publish
 from skyledger.plans.marts import AIRPORT_CONGESTION, AIRPORT_DELAYS, FLIGHT_DETAILS, MARTS, WEATHER_IMPACT
+from skyledger.runtime.files import Location
 from skyledger.sources.feeds import FLIGHTS, PAYLOAD_SCHEMA, POSITIONS, WEATHER
 from skyledger.storage.folders import IncompleteFolder, replace_folder
 from tests.support.faults import stopped_at
@@ -78,6 +79,18 @@ def test_a_stopped_publish_changes_no_table(spark, lake):
     assert set(publish.publish_marts(lake).values()) == {(5, 5)}
 
 
+def test_two_stopped_publishes_in_a_row_leave_whole_tables(spark, lake):
+    write_stand_in_marts(lake, spark.range(3))
+    publish.publish_marts(lake)
+    write_stand_in_marts(lake, spark.range(5))
+    with stopped_at(Location, "move_to", after=True):
+        publish.publish_marts(lake)
+    write_stand_in_marts(lake, spark.range(7))
+    with stopped_at(publish, "replace_folder", call=3):
+        publish.publish_marts(lake)
+    assert {published(lake, mart).count() for mart in MARTS} == {5}
+
+
 def test_a_missing_mart_stops_the_publish(spark, lake):
     write_stand_in_marts(lake, spark.range(3), MARTS[:3])
     with pytest.raises(IncompleteFolder):

@@ -1,12 +1,16 @@
 """The jobs that chain several models, on awkward tables, against the SQL of their parts."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger.jobs import build, pages, publish
+from skyledger.plans.marts import FLIGHT_DETAILS, WEATHER_IMPACT
 from skyledger.queries import sql, warehouse
+from skyledger.runtime.sizing import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT, ROWS_PER_TASK_SETTING
 from skyledger.sources.tables import Tables
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -28,6 +32,19 @@ def test_pages_and_charts_derive_from_the_published_tables_alone(spark, lake, aw
         assert_same_rows(written, run_sql(sql.statement(dataset.name), awkward))
 
 
+@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, -1])
+def test_the_files_of_the_row_level_marts_follow_each_other_in_order(spark, lake, awkward, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    configure(ROWS_PER_TASK_SETTING, 1_000)
+    build.write_marts(build.stage(Tables(spark, awkward)), lake.mart_root)
+    then_by = {FLIGHT_DETAILS: ("arr_scheduled", "ascending"), WEATHER_IMPACT: ("weather_severity_rank", "descending")}
+    for mart, second_key in then_by.items():
+        files = sorted(Path(build.mart_path(lake.mart_root, mart)).glob("part-*"))
+        stored = pa.concat_tables(map(pq.read_table, files))
+        assert len(files) > 1 and stored.equals(stored.sort_by([("flight_date", "descending"), second_key]))
+        assert_same_rows(stored, run_sql(sql.statement(mart), awkward))
+
+
 def test_the_hourly_run_builds_and_tests_history_and_new_rows_together(spark, awkward):
     found = warehouse.hourly_refresh(spark, awkward).collect()
     pq.write_table(run_sql(sql.statement("ingest_schedules"), awkward), f"{awkward}/raw_flights.parquet/new.parquet")
