@@ -7,7 +7,7 @@ with 3 if column tests failed, which no retry will change.
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +15,15 @@ from skyledger.jobs import build, compaction, hourly, landing, pages, publish, q
 from skyledger.jobs.backfill import CongestionByDate
 from skyledger.jobs.incremental import IncrementalAirportDelays
 from skyledger.jobs.lakehouse import DEFAULT_DATABASE, Lakehouse
+from skyledger.jobs.merges import FlightTable, ObservationTable
 from skyledger.plans.quality import Verdict, run_tests
 from skyledger.queries.catalog import QUERIES
-from skyledger.runtime.checkpoints import materialize
 from skyledger.runtime.session import build_session
 from skyledger.sources.drift import read_drifting
-from skyledger.sources.feeds import FEEDS, FLIGHTS, PAYLOAD_SCHEMA, Feed
+from skyledger.sources.feeds import FEEDS, FLIGHTS, PAYLOAD_SCHEMA, WEATHER, Feed
 from skyledger.sources.payloads import read_response_files
 from skyledger.sources.tables import read_stream
+from skyledger.storage.folders import replace_folder
 from skyledger.streaming.flights import DelayBoard, DisruptionAlerts, LatestFlights
 from skyledger.streaming.holding_weather import HoldingInWeather
 from skyledger.streaming.landing import ContinuousLanding
@@ -50,10 +51,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.run is _land and not any(getattr(args, name) for name in _FEEDS):
-        parser.error("land needs the responses of at least one feed")
+    if args.run in (_land, _audit) and not _paths(args):
+        parser.error("name the responses of at least one feed")
     if args.run is _stream:
-        missing = [f"--{feed.name}" for feed in _STREAMS[args.job].feeds if not getattr(args, feed.name)]
+        missing = [f"--{feed.name}" for feed in _STREAMS[args.job].feeds if feed not in _paths(args)]
         if missing:
             parser.error(f"{args.job} needs {' and '.join(missing)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -69,8 +70,13 @@ def _import_raw(spark: SparkSession, args: Namespace) -> None:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land the saved responses of any of the feeds. Those that were landed before are skipped."""
-    payloads = {feed: _payloads(spark, args, feed) for feed in FEEDS if getattr(args, feed.name)}
-    landing.land_feeds(_lakehouse(spark, args).raw, payloads)
+    landing.land_feeds(_lakehouse(spark, args).raw, _payloads(spark, args))
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Count good, empty and failed responses, and copy the failed ones to the quarantine folder."""
+    counts = landing.audit_payloads(_payloads(spark, args), f"{_lakehouse(spark, args).quarantine_root}/payloads")
+    _show(counts.orderBy(["fetch_date", "feed", "outcome"], ascending=[False, True, True]))
 
 
 def _inventory(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +93,8 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 def _test(spark: SparkSession, args: Namespace) -> int:
     """Run the column tests over the staging models and the written marts."""
     lake = _lakehouse(spark, args)
-    results = materialize(run_tests({**build.stage(lake.raw).staged(), **build.read_marts(spark, lake.mart_root)}))
+    models = {**build.stage(lake.raw).staged(), **build.read_marts(spark, lake.mart_root)}
+    results = replace_folder(run_tests(models), lake.test_results)
     _show(results)
     return OK if Verdict.of(results).passed else TESTS_FAILED
 
@@ -99,7 +106,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _hourly(spark: SparkSession, args: Namespace) -> int:
     """Land schedules, rebuild and test the marts, and publish them if every test passes."""
-    outcome = hourly.hourly_refresh(_lakehouse(spark, args), _payloads(spark, args, FLIGHTS))
+    outcome = hourly.hourly_refresh(_lakehouse(spark, args), _payloads(spark, args)[FLIGHTS])
     _show(outcome)
     return OK if outcome.first().published else TESTS_FAILED
 
@@ -138,6 +145,15 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     CongestionByDate(spark, lake.path("congestion_by_date")).backfill(lake.raw, args.first, args.last)
 
 
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a range of raw dates into the tables of current flights and of distinct weather reports."""
+    lake, merge_name = _lakehouse(spark, args), datetime.now(UTC).isoformat()
+    ObservationTable(spark, lake.path("observations")).merge(lake.raw.read(WEATHER, args.first, args.last))
+    flights = FlightTable(spark, lake.path("current_flights"))
+    flights.merge(lake.raw.read(FLIGHTS, args.first, args.last), merge_name)
+    _show(flights.outcome_of(merge_name).groupBy("action").count())
+
+
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Update the incremental airport delay mart with the raw dates that are new or have grown."""
     lake = _lakehouse(spark, args)
@@ -155,13 +171,13 @@ def _stream_landing(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the raw Parquet files that appear in the given folders."""
     job = _STREAMS[args.job](spark, _lakehouse(spark, args).path(f"streams/{args.job}"))
-    inputs = [read_stream(spark, getattr(args, feed.name), feed.raw_schema, args.files_per_batch) for feed in job.feeds]
+    inputs = [read_stream(spark, _paths(args)[feed], feed.raw_schema, args.files_per_batch) for feed in job.feeds]
     job.start(*inputs, every=args.every).awaitTermination()
     _show(job.read())
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a folder of flat tables."""
+    """Run a ready-made query over a folder of flat tables or a lakehouse."""
     _deliver(QUERIES[args.name](spark, args.data_dir), args)
 
 
@@ -176,9 +192,16 @@ def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
     return Lakehouse(spark, args.root, args.database)
 
 
-def _payloads(spark: SparkSession, args: Namespace, feed: Feed) -> DataFrame:
-    path = getattr(args, feed.name)
-    return read_response_files(spark, path) if args.json else spark.read.schema(PAYLOAD_SCHEMA).parquet(path)
+def _paths(args: Namespace) -> dict[Feed, str]:
+    """The input of each feed that was given one."""
+    return {feed: path for feed in FEEDS if (path := getattr(args, feed.name, None))}
+
+
+def _payloads(spark: SparkSession, args: Namespace) -> dict[Feed, DataFrame]:
+    return {
+        feed: read_response_files(spark, path) if args.json else spark.read.schema(PAYLOAD_SCHEMA).parquet(path)
+        for feed, path in _paths(args).items()
+    }
 
 
 def _show(rows: DataFrame) -> None:
@@ -222,6 +245,7 @@ def _parser() -> ArgumentParser:
 
     command("import-raw", _import_raw, lake, one_feed).add_argument("paths", nargs="+")
     command("land", _land, lake, feed_paths, payload_format)
+    command("audit", _audit, lake, feed_paths, payload_format)
     command("inventory", _inventory, lake)
     command("build", _build, lake)
     command("test", _test, lake)
@@ -232,6 +256,7 @@ def _parser() -> ArgumentParser:
     compact = command("compact", _compact, lake, one_feed, dates)
     compact.add_argument("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
     command("backfill", _backfill, lake, dates)
+    command("merge", _merge, lake, dates)
     command("catch-up", _catch_up, lake)
     command("stream-landing", _stream_landing, lake, one_feed, trigger).add_argument("path")
     command("stream", _stream, lake, feed_paths, trigger).add_argument("job", choices=_STREAMS)

@@ -12,6 +12,7 @@ from skyledger.plans.quality import Verdict, run_tests
 from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.frames import report
 from skyledger.sources.feeds import FLIGHTS
+from skyledger.storage.folders import replace_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +25,14 @@ _REPORT = """
 def hourly_refresh(lake: Lakehouse, schedule_payloads: DataFrame, *archives: build.RawSource) -> DataFrame:
     """Land new schedules, rebuild the marts, test what was written, and publish it only if every test passes.
 
-    `archives` hold further raw rows, which are read where they lie. A failed test isn't an error: the run reports it
-    and leaves the published tables as they were. An error in any stage ends the run, and a rerun completes it.
+    `archives` hold further raw rows, which are read where they lie. A failed test isn't an error: the run logs it,
+    keeps all results in `lake.test_results`, and leaves the published tables as they were. An error in any stage ends
+    the run, and a rerun completes it.
     """
     land(lake.raw, FLIGHTS, schedule_payloads)
     models = build.stage(lake.raw, *archives)
     written = build.write_marts(models, lake.mart_root)
-    verdict = Verdict.of(run_tests({**models.staged(), **written}))
+    verdict = Verdict.of(replace_folder(run_tests({**models.staged(), **written}), lake.test_results))
     published_rows = {}
     if verdict.passed:
         published_rows = {mart: counts.table_rows for mart, counts in publish_marts(lake).items()}

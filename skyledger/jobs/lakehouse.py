@@ -28,6 +28,10 @@ class Lakehouse:
     def mart_root(self) -> str:
         return self.path("marts")
 
+    @property
+    def test_results(self) -> str:
+        return self.path("test_results")
+
     @property
     def table_root(self) -> str:
         return self.path("tables")

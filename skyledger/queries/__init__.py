@@ -1,6 +1,6 @@
 """Ready-made runs of every model, job and analysis, each a function of `(spark, data_dir)`.
 
-`data_dir` is a folder of flat input tables (see `sources.tables`), which is only read. A query that writes does so
-in a new folder under `spark.checkpoint.dir`, and returns the rows that it wrote. To keep data in a place of your own,
-call the jobs that these functions call.
+`data_dir` is a folder of flat input tables (see `sources.tables`), which is only read. The models and analyses also
+take the root of a lakehouse. A query that writes does so in a new folder under `spark.checkpoint.dir`, and returns the
+rows that it wrote. To keep data in a place of your own, call the jobs that these functions call.
 """

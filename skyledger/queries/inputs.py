@@ -9,6 +9,7 @@ from skyledger.plans import staging
 from skyledger.plans.models import Models
 from skyledger.runtime.checkpoints import new_folder
 from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.files import Location
 from skyledger.runtime.sizing import use_all_cores
 from skyledger.sources import payloads as responses
 from skyledger.sources.feeds import FEEDS, FLIGHTS, POSITIONS, WEATHER, Feed
@@ -16,7 +17,10 @@ from skyledger.sources.tables import Tables
 
 
 def raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return Tables(spark, data_dir).read(feed)
+    """The feed's raw rows: its flat table or, if the folder is a lakehouse, what has been landed there."""
+    tables, store = Tables(spark, data_dir), Lakehouse(spark, str(data_dir)).raw
+    is_lakehouse = not tables.has(feed.raw_table) and Location(spark, store.root).exists()
+    return (store if is_lakehouse else tables).read(feed)
 
 
 def payloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

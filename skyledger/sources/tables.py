@@ -25,6 +25,9 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return Location(self.spark, self.path(name)).exists()
+
     def read(self, feed: Feed) -> DataFrame:
         """The feed's raw rows."""
         return self._read(feed.raw_table, feed.raw_schema)
@@ -47,7 +50,7 @@ class Tables:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _stream(self, name: str, schema: StructType) -> DataFrame:
-        if not Location(self.spark, self.path(name)).exists():
+        if not self.has(name):
             raise FileNotFoundError(self.path(name))
         # A stream's path must be a folder or a pattern; a pattern with one choice also fits a single file.
         return read_stream(self.spark, f"{literal_path(self.folder)}/{{{name}.parquet}}", schema)

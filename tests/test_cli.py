@@ -32,6 +32,9 @@ def test_from_saved_responses_to_dashboards(spark, lake, run, tmp_path, capsys):
     most_delayed = spark.read.parquet(f"{lake.dashboard_root}/dash_most_delayed")
     assert values(most_delayed) == [("X1", "X", "ORD", "ATL", 30, "VFR", DAY)]
 
+    assert cli.main(["query", "route_performance", lake.root, "--output", str(tmp_path / "routes")]) == cli.OK
+    assert values(spark.read.parquet(str(tmp_path / "routes")), "arr_iata", "avg_delay_minutes") == [("ATL", 30.0)]
+
     statement = f"SELECT dep_iata || max_delay_minutes FROM stg_flights NATURAL JOIN {lake.table_name(AIRPORT_DELAYS)}"
     assert run("sql", statement, "--views") == cli.OK
     assert "ORD30" in capsys.readouterr().out
@@ -40,11 +43,23 @@ def test_from_saved_responses_to_dashboards(spark, lake, run, tmp_path, capsys):
     assert "abc123" in capsys.readouterr().out
 
 
-def test_failed_column_tests_show_in_the_exit_code(run, tmp_path):
+def test_failed_column_tests_show_in_the_exit_code(spark, lake, run, tmp_path):
     write_file(tmp_path / "history", FLIGHTS.raw_schema, [flight(arr_iata=None)])
     assert run("import-raw", "flights", tmp_path / "history") == cli.OK
     assert run("build") == cli.OK
     assert run("test") == cli.TESTS_FAILED
+    assert ("stg_flights", "arr_iata", "not_null", 1, False) in values(spark.read.parquet(lake.test_results))
+
+
+def test_audit_and_merge_report_what_they_found(run, tmp_path, capsys):
+    saved = [payload(1, response(FLIGHTS, [flight()])), payload(2, None, status=None)]
+    write_file(tmp_path / "schedules", PAYLOAD_SCHEMA, saved)
+    run("audit", "--flights", tmp_path / "schedules")
+    assert "http_error" in capsys.readouterr().out
+    run("land", "--flights", tmp_path / "schedules")
+    for action in ("inserted", "kept"):
+        run("merge", "--first", DAY)
+        assert action in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("command", ["inventory", "catch-up", "backfill --first 2024-02-28", "compact positions"])
