@@ -21,10 +21,13 @@ from skyledger.runtime.checkpoints import materialize, measure
 _FEATURE_SLOTS = 2**14
 
 # The precision of a normal prior on each coefficient. It holds back airports with few flights, and fades with data.
-_PRIOR_PRECISION = 10.0
+_PRIOR_PRECISION = 40.0
+
+# Each iteration is a pass over the examples. Later ones only shift weight between features that say the same thing.
+_ITERATIONS = 25
 
 # Severity is stretched, which loosens the prior on it: it is the strongest signal and should show with few flights.
-_SEVERITY_SCALE = 3.0
+_SEVERITY_SCALE = 6.0
 _UNKNOWN_SEVERITY = 1.5
 _TYPICAL_WIND_KNOTS = 8
 
@@ -79,7 +82,7 @@ def _fit_and_score(flights: DataFrame, label: Column, cutoff: date) -> DataFrame
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
     alike = described.rows.where(is_example).groupBy(F.col("outcome").cast("double").alias("label"), *features).count()
     learner = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_PRECISION / examples, standardization=False, maxIter=60, tol=1e-4
+        weightCol="count", regParam=_PRIOR_PRECISION / examples, standardization=False, maxIter=_ITERATIONS, tol=1e-4
     )
     model = learner.fit(materialize(hasher.transform(alike).select("label", "count", "features")))
     return hasher.transform(scored).select(*FLIGHT_KEY, "outcome", _probability(model, "features"))
