@@ -157,7 +157,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Update the incremental airport delay mart with the raw dates that are new or have grown."""
     lake = _lakehouse(spark, args)
-    for day in IncrementalAirportDelays(spark, lake.path("incremental_airport_delays")).catch_up(lake.raw):
+    mart = IncrementalAirportDelays(spark, lake.path("incremental_airport_delays"))
+    for day in mart.catch_up(lake.raw, args.first, args.last):
         print(f"applied {day}")
 
 
@@ -257,7 +258,7 @@ def _parser() -> ArgumentParser:
     compact.add_argument("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
     command("backfill", _backfill, lake, dates)
     command("merge", _merge, lake, dates)
-    command("catch-up", _catch_up, lake)
+    command("catch-up", _catch_up, lake, dates)
     command("stream-landing", _stream_landing, lake, one_feed, trigger).add_argument("path")
     command("stream", _stream, lake, feed_paths, trigger).add_argument("job", choices=_STREAMS)
     sql = command("sql", _sql, lake, output)

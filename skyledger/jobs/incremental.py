@@ -83,13 +83,13 @@ class IncrementalAirportDelays:
         """The raw dates that have been applied, oldest first."""
         return [date.fromisoformat(name) for name in self._done.names()]
 
-    def catch_up(self, store: RawStore, through: date = date.max) -> list[date]:
-        """Apply, oldest first, the raw dates up to `through` that are new or have received more rows, and return them.
+    def catch_up(self, store: RawStore, first: date = date.min, last: date = date.max) -> list[date]:
+        """Apply, oldest first, the raw dates from `first` to `last` that are new or have grown, and return them.
 
         A date is recorded as done together with the size that its raw folders had, so a later append makes it due.
         """
         applied = []
-        for day in sorted({day for feed in _FEEDS for day in store.table(feed).days() if day <= through}):
+        for day in sorted({day for feed in _FEEDS for day in store.table(feed).days() if first <= day <= last}):
             record = self._done / day.isoformat() / "+".join(str(store.table(feed).size_bytes(day)) for feed in _FEEDS)
             if not record.exists():
                 self._apply(store, day)

@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 )
 
 from skyledger.functions.casts import decimal_number, integer_number
+from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.files import literal_path
 from skyledger.runtime.frames import no_rows
 
@@ -48,17 +49,18 @@ def read_drifting(
     The `declared` columns come first and keep their declared types; any other takes the widest type that it has in a
     file. With `base_path`, folder names of the form `name=value` below it become columns.
     """
-
-    def scan(files: Sequence[str], layout: str | None) -> DataFrame:
-        reader = spark.read.option("mergeSchema", layout is None)
-        return (reader.option("basePath", base_path) if base_path else reader).parquet(*files)
-
     declared = declared or StructType()
     groups = _files_by_layout(spark, paths) if paths else {}
     if not groups:
         return no_rows(spark, declared)
-    # Listing a folder costs less than looking up each of its files.
-    scans = [scan(paths if len(groups) == 1 else files, layout) for layout, files in groups.items()]
+
+    def scan(layout: str | None) -> DataFrame:
+        reader = spark.read.option("mergeSchema", layout is None)
+        # Listing a folder costs less than looking up each of its files.
+        files = paths if len(groups) == 1 else groups[layout]
+        return (reader.option("basePath", base_path) if base_path else reader).parquet(*files)
+
+    scans = list(side_by_side(spark, scan, groups).values())
     found = reduce(wider_type, [rows.schema for rows in scans])
     known = {name.lower() for name in declared.names}
     schema = StructType([*declared, *[field for field in found if field.name.lower() not in known]])

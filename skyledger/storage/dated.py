@@ -48,7 +48,7 @@ class DatedTable:
     def read(self, schema: StructType | str, days: Iterable[date] | None = None) -> DataFrame:
         """The stored rows of the given days, or of all. Other days' folders aren't even listed."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        wanted = self.days() if days is None else sorted(set(days) & set(self.days()))
+        wanted = self.days() if days is None else self._stored(days)
         return self._scan(schema, wanted) if wanted else no_rows(self.spark, schema)
 
     def append(self, rows: DataFrame) -> None:
@@ -69,7 +69,7 @@ class DatedTable:
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key isn't stored under their day yet. Appending only these makes a retry harmless."""
         self.recover()
-        if not self.days():
+        if not self._exists():
             return rows
         columns = [*key, self.day_column]
         stored = self.read(rows.select(*columns).schema, self.days_of(rows))
@@ -98,7 +98,7 @@ class DatedTable:
         """
         self.recover()
         days = []
-        if self.days():
+        if self._exists():
             measured = measure(changes, days=F.collect_set(self.day_column))
             changes, days = measured.rows, measured.metrics["days"]
         stored = self.read(changes.schema, days)
@@ -134,7 +134,7 @@ class DatedTable:
                 "staged": folder.name,
                 "schema": schema.jsonValue(),
                 "filled": sorted(filled),
-                "emptied": sorted(set(days) & set(self.days()) - filled),
+                "emptied": self._stored(set(days) - filled),
             }
             draft = folder / "_note"
             draft.write_text(json.dumps(note, default=date.isoformat))
@@ -157,6 +157,13 @@ class DatedTable:
         """Whether some days may be missing or outdated right now."""
         return bool(self._pending())
 
+    def _exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
+    def _stored(self, days: Iterable[date]) -> list[date]:
+        """Those of the days that have a folder. Asking for each keeps a batch's cost apart from the table's age."""
+        return [day for day in sorted(set(days)) if Location(self.spark, self.day_path(day)).exists()]
+
     def _pending(self) -> list[str]:
         return Location(self.spark, f"{self.path}/_pending").names()
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from skyledger.runtime import sizing
 from skyledger.runtime.checkpoints import CHECKPOINT_SETTING, measure, new_folder, shared_folder
 from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.files import Location
 from tests.support.plans import plan_of
 
 
@@ -37,6 +38,14 @@ def test_only_a_small_scan_is_dealt_out(spark):
     assert "Exchange" not in plan_of(sizing.use_all_cores(spark.range(100, numPartitions=cores + 1)))
 
 
+@pytest.mark.parametrize("names", [[], ["only"], ["_pending", "a, b", "date=2024-02-28", "é %20"]])
+def test_a_location_lists_its_entries(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert Location(spark, str(tmp_path)).names() == names
+    assert Location(spark, str(tmp_path / "missing")).names() == []
+
+
 def test_work_side_by_side_finishes_before_an_error_is_raised(spark):
     finished = []
 
