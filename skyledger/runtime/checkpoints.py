@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named, or_zero
+from skyledger.runtime.files import literal_path
 from skyledger.runtime.sizing import broadcast_if_small, row_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,6 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose real size the planner then knows.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so in a loop that joins its own result
+    the number's digits grow exponentially until planning stalls.
+    """
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 @dataclass(frozen=True)
 class Measured:
     """Materialized rows and what was counted while they were written."""
