@@ -23,8 +23,10 @@ _FEATURE_SLOTS = 2**14
 # The precision of a normal prior on each coefficient. It holds back airports with few flights, and fades with data.
 _PRIOR_PRECISION = 40.0
 
-# Each iteration is a pass over the examples. Later ones only shift weight between features that say the same thing.
-_ITERATIONS = 25
+# A fit runs until its loss has settled to this tolerance, which takes about a hundred passes over the examples. The
+# limit only ends a fit that never settles, and reaching it is an error.
+TOLERANCE = 1e-4
+ITERATION_LIMIT = 5000
 
 # Severity is stretched, which loosens the prior on it: it is the strongest signal and should show with few flights.
 _SEVERITY_SCALE = 6.0
@@ -81,10 +83,13 @@ def _fit_and_score(flights: DataFrame, label: Column, cutoff: date) -> DataFrame
     # Flights that look alike become one weighted example, so the optimizer iterates over far fewer rows.
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
     alike = described.rows.where(is_example).groupBy(F.col("outcome").cast("double").alias("label"), *features).count()
+    penalty = _PRIOR_PRECISION / examples
     learner = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_PRECISION / examples, standardization=False, maxIter=_ITERATIONS, tol=1e-4
+        weightCol="count", regParam=penalty, standardization=False, maxIter=ITERATION_LIMIT, tol=TOLERANCE
     )
     model = learner.fit(materialize(hasher.transform(alike).select("label", "count", "features")))
+    if model.summary.totalIterations >= ITERATION_LIMIT:
+        raise RuntimeError(f"the model didn't settle in {ITERATION_LIMIT} iterations")
     return hasher.transform(scored).select(*FLIGHT_KEY, "outcome", _probability(model, "features"))
 
 
