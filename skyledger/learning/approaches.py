@@ -7,17 +7,23 @@ approach is scored by how few others pass through its states, so tracks are neve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.airports import MONITORED_AIRPORTS
 from skyledger.analytics.tracks import first_fetched_fixes, hourly_slicing, is_jump
-from skyledger.functions.aviation import HOLDING_CEILING_M, LEVEL_FLIGHT_RATE_MS, is_on_final_approach
+from skyledger.functions.aviation import HOLDING_CEILING_M, LEVEL_FLIGHT_RATE_MS, is_on_final_approach, may_be_holding
 from skyledger.functions.columns import all_present, is_true, named, or_zero
-from skyledger.functions.geo import distance_km
-from skyledger.functions.times import from_epoch
+from skyledger.functions.geo import distance_km, inside
+from skyledger.functions.times import HOUR, MINUTE, from_epoch, period_number, periods_between, to_epoch
 from skyledger.operators.sequences import Sequences
 from skyledger.plans.congestion import timed_airport_positions
 from skyledger.runtime.checkpoints import materialize
 
 MAX_GAP_SECONDS = 300
-MIN_FIXES = 3
+
+# An aircraft has given up an approach if it climbs this far above its lowest point, or has held for this long. Where
+# it comes down within so many hours then tells a go-around from a diversion.
+CLIMB_AWAY_METRES = 150
+HOLDING_FIXES = 4
+FOLLOW_UP_HOURS = 3
 
 # An approach is off the usual paths if its score is this many standard deviations above its airport's mean.
 UNUSUAL_DEVIATIONS = 2.0
@@ -50,7 +56,10 @@ def airport_tracks(positions: DataFrame) -> DataFrame:
 
 
 def approaches(fixes: DataFrame) -> DataFrame:
-    """One row per track that reaches final approach, with the `states` it passed through, which the grid keeps few."""
+    """One row per inbound track, however short, with the `states` it passed through, which the grid keeps few.
+
+    A track is inbound if it reaches final approach, or is low and not climbing before it is ever seen to climb.
+    """
     second, altitude, rate = F.col("second"), F.col("baro_altitude"), F.col("vertical_rate")
     airborne = ~F.col("on_ground")
     state = {
@@ -59,26 +68,65 @@ def approaches(fixes: DataFrame) -> DataFrame:
         "sector": F.floor(F.pmod(F.col("true_track") + _SECTOR_DEGREES / 2, F.lit(360)) / _SECTOR_DEGREES),
         "band": F.floor(F.greatest(altitude, F.lit(0)) / _BAND_METRES),
     }
-    in_pattern = airborne & (altitude < HOLDING_CEILING_M) & F.col("true_track").isNotNull()
-    climbing = airborne & (rate >= LEVEL_FLIGHT_RATE_MS)
+    is_low = airborne & (altitude < HOLDING_CEILING_M)
+    climbing = airborne & is_true(rate >= LEVEL_FLIGHT_RATE_MS)
     tracks = fixes.groupBy(*_TRACK).agg(
         F.max(second).alias("ended"),
+        F.max_by(F.struct("latitude", "longitude"), second).alias("last_place"),
         F.count_if(airborne).alias("fixes"),
+        F.count_if(may_be_holding()).alias("holding_fixes"),
         F.bool_or("on_ground").alias("landed"),
         F.min(F.when(airborne, altitude)).alias("lowest_altitude"),
+        F.max_by(altitude, F.when(altitude.isNotNull(), second)).alias("last_altitude"),
+        F.min(F.when(is_low & ~climbing, second)).alias("low_at"),
         F.min(F.when(is_on_final_approach(), second)).alias("on_final_at"),
+        F.max(F.when(is_on_final_approach(), second)).alias("last_on_final_at"),
+        F.min(F.when(climbing, second)).alias("first_climb_at"),
         F.max(F.when(climbing, second)).alias("last_climb_at"),
-        F.collect_set(F.when(in_pattern, F.struct(*named(state)))).alias("states"),
+        F.collect_set(F.when(is_low & F.col("true_track").isNotNull(), F.struct(*named(state)))).alias("states"),
+    )
+    came_in_low = F.col("low_at") <= F.coalesce("first_climb_at", "low_at")
+    return tracks.where(F.col("on_final_at").isNotNull() | came_in_low)
+
+
+def next_descents(tracks: DataFrame, positions: DataFrame) -> DataFrame:
+    """For the tracks whose aircraft is later seen on final approach or on the ground: whether it `came_back` for that.
+
+    Those fixes are cut to one per aircraft and minute, so a track meets a few hundred of them at most.
+    """
+    second, aircraft = to_epoch("position_timestamp"), ["icao24", "callsign"]
+    is_down = (F.col("on_ground") | is_on_final_approach()) & all_present("position_timestamp", "latitude", "longitude")
+    descents = (
+        positions.where(is_down)
+        .fillna({"callsign": ""})
+        .groupBy(*aircraft, period_number(second, HOUR).alias("hour"), period_number(second, MINUTE).alias("minute"))
+        .agg(F.max(F.struct(second.alias("second"), "latitude", "longitude")).alias("down"))
     )
-    return tracks.where(F.col("on_final_at").isNotNull() & (F.col("fixes") >= MIN_FIXES))
+    down, reach = F.col("down"), FOLLOW_UP_HOURS * HOUR
+    later = down["second"] - F.col("ended")
+    first = (
+        tracks.withColumn("hour", F.explode(periods_between("ended", F.col("ended") + reach, HOUR)))
+        .join(descents, [*aircraft, "hour"])
+        .where(later.between(1, reach) & ~is_jump(distance_km(F.col("last_place"), down), later))
+        .groupBy(*_TRACK)
+        .agg(F.min(down).alias("down"))
+        .select(*_TRACK, "down.*")
+    )
+    at_home = [F.when(F.col("airport_iata") == airport.iata, inside(airport.box)) for airport in MONITORED_AIRPORTS]
+    return first.select(*_TRACK, F.coalesce(*at_home).alias("came_back"))
 
 
 def unusual_tracks(positions: DataFrame, deviations: float = UNUSUAL_DEVIATIONS) -> DataFrame:
-    """Every approach to a monitored airport with its `anomaly_score` and its `finding`.
+    """Every inbound track at a monitored airport with its `anomaly_score` and its `finding`.
+
+    The score is the track's mean rarity of states, in standard deviations above its airport's mean. The finding is the
+    first that applies of:
 
-    The finding is 'go_around' (it climbed away from final approach and landed later), 'diversion' (it climbed away
-    and wasn't seen to land), 'off_path' (its score exceeds `deviations`) or 'usual'. The score is the approach's mean
-    rarity of states, in standard deviations above its airport's mean.
+    - 'diversion': it climbed away or held, and next came down outside the airport's area.
+    - 'go_around': it climbed from final approach, and came down here again, with or without a gap in coverage.
+    - 'broken_off': it climbed away and wasn't seen to come down anywhere.
+    - 'off_path': its score exceeds `deviations`.
+    - 'usual'.
     """
     found = materialize(approaches(airport_tracks(positions)))
     visits = found.select(*_TRACK, F.inline("states"))
@@ -89,15 +137,22 @@ def unusual_tracks(positions: DataFrame, deviations: float = UNUSUAL_DEVIATIONS)
     norms = rarity.groupBy("airport_iata").agg(F.avg("rarity").alias("mean"), F.stddev_pop("rarity").alias("spread"))
 
     score = or_zero(F.when(F.col("spread") > 1e-9, (F.col("rarity") - F.col("mean")) / F.col("spread")))
-    broke_off = is_true(F.col("last_climb_at") > F.col("on_final_at"))
+    landed, came_back = F.col("landed"), F.col("came_back")
+    left_final = is_true(F.col("last_climb_at") > F.col("on_final_at"))
+    climbed_away = left_final | is_true(F.col("last_altitude") >= F.col("lowest_altitude") + CLIMB_AWAY_METRES)
+    on_final_again = is_true(F.col("last_on_final_at") > F.col("last_climb_at"))
+    held_only = (F.col("holding_fixes") >= HOLDING_FIXES) & F.col("on_final_at").isNull()
+    gave_up = ~landed & ~on_final_again & (climbed_away | held_only)
     finding = (
-        F.when(broke_off & F.col("landed"), "go_around")
-        .when(broke_off, "diversion")
+        F.when(~came_back, "diversion")
+        .when(left_final & (landed | on_final_again | came_back), "go_around")
+        .when(gave_up & climbed_away & came_back.isNull(), "broken_off")
         .when(score > deviations, "off_path")
         .otherwise("usual")
     )
+    followed = found.join(next_descents(found.where(gave_up), positions), list(_TRACK), "left")
     # The norms are one row per monitored airport.
-    return found.join(rarity.join(F.broadcast(norms), "airport_iata"), list(_TRACK), "left").select(
+    return followed.join(rarity.join(F.broadcast(norms), "airport_iata"), list(_TRACK), "left").select(
         *_AIRCRAFT,
         *named({"track_start": from_epoch("started"), "track_end": from_epoch("ended")}),
         "fixes",

@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from skyledger.analytics.weather import with_weather_at_both_ends
@@ -63,6 +64,18 @@ def test_a_risk_is_learnt_from_the_past_and_blind_to_the_scored_outcome(spark):
     assert area_under_roc(*zip(*[row[2:] for row in scored if row.is_cancelled is not None])) > 0.8
 
 
+@pytest.mark.parametrize("model", LABELS)
+def test_a_fit_ends_on_its_tolerance_or_fails(spark, data_dir, monkeypatch, model):
+    fits, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *arguments: fits.append(fit(*arguments)) or fits[-1])
+    model(spark, data_dir)
+    losses = fits[0].summary.objectiveHistory
+    assert len(losses) < risk.ITERATION_LIMIT / 10 and losses[-2] - losses[-1] < risk.TOLERANCE * losses[0]
+    monkeypatch.setattr(risk, "ITERATION_LIMIT", 5)
+    with pytest.raises(RuntimeError, match="didn't settle"):
+        model(spark, data_dir)
+
+
 def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, data_dir):
     cutoff = datetime.combine(predictions.CUTOFF, time.min)
     positions = inputs.positions(spark, data_dir)
@@ -101,10 +114,29 @@ def test_approaches_that_break_off_or_stray_stand_out(spark):
     tracks = {
         **{f"usual {number}": {"legs": [Leg(5, vertical_rate=-5)]} for number in range(20)},
         "go_around": {"legs": [descent, climb, Leg(3, 60, vertical_rate=-5)]},
-        "diversion": {"legs": [descent, Leg(3, vertical_rate=8)]},
+        "broken_off": {"legs": [descent, Leg(3, vertical_rate=8)]},
+        "diversion": {"legs": [descent, Leg(3, vertical_rate=8), Leg(20), Leg(6, vertical_rate=-5)]},
         "off_path": {"legs": [Leg(5, vertical_rate=-5)], "start": (34.0, -84.3), "heading": 200.0},
         "departure": {"legs": [Leg(5, vertical_rate=10)]},
     }
     rows = [row for name, track in tracks.items() for row in fly(name, altitude=1500, speed=80, **track)]
     findings = dict(values(unusual_tracks(staged_positions(spark, rows)), "icao24", "finding"))
     assert findings == {name: name.split()[0] for name in tracks if name != "departure"}
+
+
+def test_where_an_aircraft_comes_down_next_tells_a_diversion_from_a_go_around(spark):
+    hold = [Leg(2, vertical_rate=-5), Leg(8, 90)]
+    elsewhere = [Leg(4, vertical_rate=8), Leg(20), Leg(14, vertical_rate=-5)]
+    circuit = [Leg(8, vertical_rate=-5), Leg(2, 90, vertical_rate=5), Leg(8, 45), Leg(3, vertical_rate=-5)]
+    rows = {
+        "diverted": fly("diverted", hold + elsewhere, 2600, 80),
+        "gap": [row for minute, row in enumerate(fly("gap", circuit, 2600, 80)) if not 10 <= minute < 18],
+        "short": fly("short", hold, 2600, 80)[:1],
+    }
+    found = unusual_tracks(staged_positions(spark, [row for track in rows.values() for row in track]), deviations=9)
+    assert values(found, "icao24", "finding", "lowest_altitude") == [
+        ("diverted", "diversion", 2000),
+        ("gap", "go_around", 200),
+        ("gap", "usual", 200),
+        ("short", "usual", 2300),
+    ]
