@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.casts import fetch_date, fetch_time
 from skyledger.functions.columns import named, or_zero
 from skyledger.functions.measures import sums
-from skyledger.runtime.checkpoints import materialize
+from skyledger.operators.latest import top_per_key
+from skyledger.runtime.checkpoints import materialize, measure
 from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.sizing import use_all_cores
 from skyledger.sources import payloads as responses
@@ -47,7 +48,7 @@ def _landing_counts() -> list[Column]:
 def land(store: RawStore, feed: Feed, payloads: DataFrame) -> Landed:
     """Append the records of the payloads that aren't in the store yet. Without records, no file is written."""
     table = store.table(feed)
-    dated = use_all_cores(payloads).withColumn("date", fetch_date("fetched_at"))
+    dated = _once_each(payloads).withColumn("date", fetch_date("fetched_at"))
     new = table.unseen(dated.withColumnRenamed("payload_id", PAYLOAD_ID), [PAYLOAD_ID])
     counts = Observation()
     parsed = responses.parse(new, feed).observe(counts, *_landing_counts())
@@ -58,6 +59,17 @@ def land(store: RawStore, feed: Feed, payloads: DataFrame) -> Landed:
     return landed
 
 
+def _once_each(payloads: DataFrame) -> DataFrame:
+    """The first delivery of each payload. Ids seldom repeat, so only the bodies of those that do are shuffled."""
+    repeated = measure(payloads.groupBy("payload_id").count().where(F.col("count") > 1).select("payload_id"))
+    if not repeated.count:
+        return use_all_cores(payloads)
+    copies = payloads.join(repeated.join_side(), "payload_id", "semi")
+    order = [F.asc_nulls_last(name) for name in ("fetched_at", "http_status", "body")]
+    firsts = top_per_key(copies, ["payload_id"], order, 1, "_delivery").drop("_delivery")
+    return use_all_cores(payloads).join(repeated.join_side(), "payload_id", "anti").unionByName(firsts)
+
+
 def land_feeds(store: RawStore, payloads: Mapping[Feed, DataFrame]) -> dict[Feed, Landed]:
     """Land any of the feeds. One that fails doesn't stop the others; its error is raised when they are done."""
     return side_by_side(store.spark, lambda feed: land(store, feed, payloads[feed]), payloads)

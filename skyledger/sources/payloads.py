@@ -4,6 +4,9 @@ A payload is a row of `PAYLOAD_SCHEMA`. A regular body is parsed exactly once. O
 declared schema is looked at again, to tell broken JSON from a list with a few stray elements in it.
 """
 
+import json
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -21,6 +24,7 @@ from pyspark.sql.types import (
 from skyledger.functions.casts import decimal_number, fetch_date, integer_number
 from skyledger.functions.columns import is_true
 from skyledger.functions.times import from_epoch
+from skyledger.runtime.files import Location
 from skyledger.sources.feeds import Feed
 
 FAILED_OUTCOMES = ("http_error", "malformed", "api_error")
@@ -30,14 +34,25 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
-_JSON_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# A word that no body can contain, since it is drawn anew in every process.
+_SECRET = f"x{secrets.token_hex(8)}"
+
+# The numbers that Spark would write back in other digits, and all else in a JSON text: strings, integers and the rest.
+_FRAGILE_NUMBER = r"(?:-0|-?(?:0|[1-9]\d*+)(?=[.eE]))(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*+:)"
+_OTHER_JSON = r"""[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE])"""
 
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:
-    """Payloads from a folder with one response body per file, each fetched when its file was last written."""
+    """Payloads from a folder with one response body per file, each fetched when its file was last written.
+
+    A payload's id comes from its body and its path within the folder. A folder that is moved, or copied with its
+    times, therefore doesn't land again.
+    """
+    depth = len(list(filter(None, Location(spark, path).absolute().split("/"))))
+    inner_path = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/*){{{depth}}}", "")
     written = from_epoch(F.unix_seconds("_metadata.file_modification_time")).cast("string")
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("payload_id"),
+        F.xxhash64(inner_path, "value").alias("payload_id"),
         F.concat(F.translate(written, " ", "T"), F.lit("+00:00")).alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
@@ -51,6 +66,8 @@ def parse(payloads: DataFrame, feed: Feed, record_type: DataType | None = None)
     JSON of the feed's kind), 'api_error' (it has the feed's error key), 'empty' (it has no record) and 'ok'.
     `record_type` reads the records as something other than the feed's declared fields.
     """
+    keeps_digits = feed.verbatim_numbers and record_type is None
+    text = _with_marked_numbers(F.col("body"), feed) if keeps_digits else F.col("body")
     record_type = record_type or _declared_record(feed)
     answered = is_true(F.col("http_status").between(200, 299))
     sealed, strict, loose = F.col("_sealed"), F.col("_strict"), F.col("_loose")
@@ -65,7 +82,7 @@ def parse(payloads: DataFrame, feed: Feed, record_type: DataType | None = None)
         .otherwise("empty")
     )
     return (
-        payloads.withColumn("_sealed", F.when(answered, _seal(F.col("body"), feed)))
+        payloads.withColumn("_sealed", F.when(answered, _seal(text, feed)))
         .withColumn("_strict", F.from_json(sealed, _sealed_schema(feed, record_type), _STRICT_JSON))
         .withColumn("_loose", F.when(~fits, F.try_parse_json(sealed)))
         .withColumn("_body", read)
@@ -79,7 +96,8 @@ def raw_rows(parsed: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     if feed.positional:
         values = [_from_text(F.get(record, index), field.dataType) for index, field in enumerate(feed.record)]
     else:
-        values = [_from_field(record[feed.json_name(field.name)], field.dataType) for field in feed.record]
+        fields = [_unmarked(record[feed.json_name(field.name)], field.dataType) for field in feed.record]
+        values = [_from_field(value, field.dataType) for value, field in zip(fields, feed.record)]
     # A plain explode would make Spark add a filter on the records, and parse every body again to evaluate it.
     records = parsed.select("fetched_at", *keep, F.explode_outer("records").alias("record")).where(record.isNotNull())
     return records.select(
@@ -92,15 +110,41 @@ def raw_rows(parsed: DataFrame, feed: Feed, *keep: str) -> DataFrame:
 
 
 def _seal(body: Column, feed: Feed) -> Column:
-    """Wrap the body in an object of our own.
+    """List the body with a small one of our own behind it.
 
-    Spark's JSON readers stop after the first value and ignore what follows. They reach the closing `sealed` key
-    only if the body is one whole value.
+    Spark's JSON readers stop after the first value and ignore what follows. Ours is the list's second and last element
+    only if the body is one whole value: without the secret, a body can neither imitate ours nor open the list anew.
     """
-    if feed.verbatim_numbers:
-        text_fields = "|".join(feed.json_name(field.name) for field in feed.record if field.dataType == StringType())
-        body = F.regexp_replace(body, rf'("(?:{text_fields})"\s*:\s*)({_JSON_FRACTION})', '$1"$2"')
-    return F.concat(F.lit('{"bodies":['), body, F.lit('],"sealed":true}'))
+    records = [[_SECRET] if feed.positional else {feed.json_name(feed.record.names[0]): _SECRET}]
+    ours = json.dumps({feed.list_key: records} if feed.list_key else records)
+    return F.concat(F.lit(f'{{"{_SECRET}":['), body, F.lit(f",{ours}]}}"))
+
+
+def _is_intact(bodies: Column) -> Column:
+    return (F.array_size(bodies) == 2) & F.to_json(F.get(bodies, 1)).contains(f'"{_SECRET}"')
+
+
+def _with_marked_numbers(body: Column, feed: Feed) -> Column:
+    """The body with each fragile number as a string of the secret and its digits. Valid JSON stays so, and no other.
+
+    An integer field's -0 is left as it is, since a string there would be no integer.
+    """
+    integers = "|".join(feed.json_name(field.name) for field in feed.record if isinstance(field.dataType, IntegralType))
+    skipped = rf'"(?:{integers})"\s*+:\s*+-0(?![.eE])|{_OTHER_JSON}'
+    return F.regexp_replace(body, rf"\G((?:{skipped})*+)({_FRAGILE_NUMBER})", f'$1"{_SECRET}$2"')
+
+
+def _unmarked(value: Column, data_type: DataType) -> Column:
+    """A field with its marked numbers as they were written, whether it is one or holds some in its JSON text."""
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: _unmarked(element, data_type.elementType))
+    if isinstance(data_type, StructType):
+        fields = [_unmarked(value[field.name], field.dataType).alias(field.name) for field in data_type]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if data_type in (StringType(), DoubleType()):
+        digits = F.regexp_replace(value, f'"?{_SECRET}([^"]*+)"?', "$1")
+        return F.when(value.contains(_SECRET), digits).otherwise(value)
+    return value
 
 
 def _declared_record(feed: Feed) -> DataType:
@@ -121,11 +165,11 @@ def _sealed_schema(feed: Feed, record_type: DataType) -> StructType:
         # A variant tells a key that holds null from a missing one.
         error = [StructField(feed.error_key, VariantType())] if feed.error_key else []
         body = StructType([StructField(feed.list_key, body), *error])
-    return StructType().add("bodies", ArrayType(body)).add("sealed", BooleanType()).add("misfit", StringType())
+    return StructType().add(_SECRET, ArrayType(body)).add("misfit", StringType())
 
 
 def _listed(parsed: Column, feed: Feed) -> Column:
-    body = F.get(parsed["bodies"], 0)
+    body = F.get(parsed[_SECRET], 0)
     return body[feed.list_key] if feed.list_key else body
 
 
@@ -134,9 +178,9 @@ def _body(valid: Column, failed: Column, records: Column) -> Column:
 
 
 def _regular_body(strict: Column, feed: Feed) -> Column:
-    body = F.get(strict["bodies"], 0)
+    body = F.get(strict[_SECRET], 0)
     return _body(
-        valid=strict["sealed"] & (F.array_size(strict["bodies"]) == 1) & body.isNotNull(),
+        valid=_is_intact(strict[_SECRET]) & body.isNotNull(),
         failed=body[feed.error_key].isNotNull() if feed.error_key else F.lit(False),
         records=F.filter(_listed(strict, feed), lambda record: record.isNotNull()),
     )
@@ -151,14 +195,14 @@ def _irregular_body(sealed: Column, loose: Column, feed: Feed, record_type: Data
     def opens_with(value: Column, bracket: str) -> Column:
         return F.to_json(value).startswith(bracket)
 
-    elements = at(f"$.bodies[0].{feed.list_key}" if feed.list_key else "$.bodies[0]", "array<variant>")
+    body = f"$.{_SECRET}[0]"
+    elements = at(f"{body}.{feed.list_key}" if feed.list_key else body, "array<variant>")
     texts = _listed(F.from_json(sealed, _sealed_schema(feed, StringType()), _STRICT_JSON), feed)
     bracket = "[" if feed.positional else "{"
     record_texts = F.zip_with(elements, texts, lambda element, text: F.when(opens_with(element, bracket), text))
-    alone = at("$.sealed", "boolean") & (F.array_size(at("$.bodies", "array<variant>")) == 1)
     return _body(
-        valid=alone & opens_with(at("$.bodies[0]"), "{" if feed.list_key else "["),
-        failed=at(f"$.bodies[0].{feed.error_key}").isNotNull() if feed.error_key else F.lit(False),
+        valid=_is_intact(at(f"$.{_SECRET}", "array<variant>")) & opens_with(at(body), "{" if feed.list_key else "["),
+        failed=at(f"{body}.{feed.error_key}").isNotNull() if feed.error_key else F.lit(False),
         records=F.transform(F.array_compact(record_texts), lambda text: F.from_json(text, record_type)),
     )
 

@@ -39,6 +39,11 @@ def test_a_retry_lands_only_what_is_missing(lake, saved):
     assert lake.raw.read(WEATHER).count() == 6
 
 
+def test_an_id_that_is_repeated_in_one_batch_lands_once(lake, saved):
+    assert land(lake.raw, WEATHER, saved.union(saved.where("payload_id IN (1, 5)"))) == Landed(6, 2, 6)
+    assert lake.raw.read(WEATHER).count() == 6
+
+
 def test_the_finished_tasks_of_a_killed_run_are_not_committed_with_its_retry(lake, saved):
     left_behind = Path(lake.raw.table(WEATHER).path) / "_temporary/0/task_202402281200_0001_m_000000" / f"date={DAY}"
     write_file(left_behind, WEATHER.record, [report("KATL"), report("KORD")])

@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 from collections import defaultdict
 
 import pytest
@@ -59,6 +60,13 @@ def test_weather_comes_as_a_list_and_states_as_lists_in_an_object(spark):
     assert outcomes(spark, POSITIONS, states) == states
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_a_body_cannot_pass_by_closing_what_it_is_wrapped_in(spark, feed):
+    good = json.dumps(response(feed, [{"flight_iata": "B"}]))
+    tails = ['],"x":[1', f'],"bodies":[{good}', f',{good}],"x":[1', f",{good}]}}", '],"sealed":true}', "]}", ',"x":1']
+    assert set(outcomes(spark, feed, [good + tail for tail in tails]).values()) == {"malformed"}
+
+
 def judged_in_python(feed, body: str) -> tuple[str, int | None]:
     try:
         document = json.loads(body)
@@ -130,6 +138,19 @@ def test_no_value_in_one_field_disturbs_another_field_or_the_next_record(spark,
         assert found[number] in ([{name}, set()], [set(), set()]), (name, value)
 
 
+def test_schedule_numbers_in_text_columns_keep_their_digits(spark):
+    numbers = ["12.50", "12345678.0", "1e2", "-0", "-0.0E+0", "123456789012345678901234567890"]
+    live = r'{"at":1709121600.5,"path":[1.10,{"z":-0}],"note":"1.10 \\\\\" 2.50"}'
+    listings = [
+        f'{{"dep_time_ts": -0, "delayed" : {number}, "duration": {number}, "status": "{number}", "live": {live}}}'
+        for number in numbers
+    ]
+    # The stray element makes the second body an irregular one.
+    bodies = [f'{{"response": [{", ".join(listings)}{stray}]}}' for stray in ("", ", 1.5")]
+    found = values(records(spark, FLIGHTS, *bodies), "delayed", "duration", "status", "live", "dep_time_ts")
+    assert found == sorted((number, float(number), number, live, 0) for number in numbers * 2)
+
+
 def test_weather_numbers_in_text_columns_keep_their_digits(spark):
     body = """[{"icaoId": "KATL", "wdir": 270, "visib": 2.50, "clouds": [{"cover": "FEW"}, {"base": 900}]},
                {"icaoId": "KORD", "wdir": "VRB", "visib": "10+", "clouds": []}, {"icaoid": "KJFK"}]"""
@@ -157,3 +178,12 @@ def test_response_files_are_fetched_when_they_were_written(spark, tmp_path):
     os.utime(file, (epoch(5), epoch(5)))
     rows = payloads.raw_rows(payloads.parse(payloads.read_response_files(spark, str(tmp_path)), WEATHER), WEATHER)
     assert values(rows, "icaoid", "_fetched_at") == [("KATL", run(5)), ("KORD", run(5))]
+
+
+def test_a_copied_folder_of_responses_keeps_its_ids(spark, tmp_path):
+    for day in ("monday", "tuesday"):
+        (tmp_path / "saved" / day).mkdir(parents=True)
+        (tmp_path / "saved" / day / "answer.json").write_text("[]")
+    copy = shutil.copytree(tmp_path / "saved", tmp_path / "new place" / "copy")
+    first, second = (values(payloads.read_response_files(spark, str(path))) for path in (tmp_path / "saved", copy))
+    assert first == second and len({row[0] for row in first}) == 2
