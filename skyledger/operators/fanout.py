@@ -6,7 +6,7 @@ whole product to one task. This join counts the rows per key first, and sizes it
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import or_zero
@@ -25,7 +25,9 @@ def fan_out_join(
     """The inner or left join of the two on the columns `on`, sorted by `order`, which names left columns only.
 
     If the right rows that have a partner are small enough, they are broadcast. The left rows are then sorted before
-    they multiply, and the pairs are neither shuffled nor sorted. Otherwise heavy keys are cut into tiles.
+    they multiply, and the pairs aren't sorted at all. Otherwise heavy keys are cut into tiles, or for a sorted result
+    the left rows into ranges. The pairs are never shuffled.
+
     Both inputs are read more than once, so materialize one that is costly to compute.
     """
     if how not in ("inner", "left"):
@@ -41,9 +43,10 @@ def fan_out_join(
         dealt = materialize(sort_evenly(left, order, tasks)) if order else left.repartition(tasks)
         return dealt.join(F.broadcast(partners), on, how)
 
+    if order:
+        return _ranged_join(left, partners, on, how, order, sizes, tasks)
     pairs_per_tile = max(1, sizes.metrics["pairs"] // (tasks * _TILES_PER_TASK))
-    pairs = _tiled_join(left, partners, on, how, _tilings(sizes.rows, on, pairs_per_tile), tasks)
-    return sort_evenly(pairs, order, tasks) if order else pairs
+    return _tiled_join(left, partners, on, how, _tilings(sizes.rows, on, pairs_per_tile), tasks)
 
 
 def _key_sizes(left: DataFrame, right: DataFrame, on: list[str]) -> Measured:
@@ -57,6 +60,31 @@ def _key_sizes(left: DataFrame, right: DataFrame, on: list[str]) -> Measured:
     return measure(sizes, pairs=or_zero(F.sum(pairs)), right_bytes=or_zero(F.sum("right_bytes")))
 
 
+def _ranged_join(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, order: Sequence[Column], sizes: Measured, tasks: int
+) -> DataFrame:
+    """Cut the sorted left rows into ranges that emit equally many pairs, and send each range the partners of its keys.
+
+    A range's number is its task's, so the tasks' results follow each other in order.
+    """
+    emitted = F.coalesce("right_rows", F.lit(1)).alias("_pairs")
+    weighed = left.join(sizes.join_side(), on, "left").select(*left.columns, emitted)
+    places = {"_run": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ordered = materialize(sort_evenly(weighed, order, tasks)).withColumns(places)
+    # There is one run for each task of the sort, so a single window over their totals is small.
+    totals = ordered.groupBy("_run").agg(F.sum("_pairs").alias("_pairs"))
+    starts = totals.select("_run", (F.sum("_pairs").over(Window.orderBy("_run")) - F.col("_pairs")).alias("_start"))
+    before = F.col("_start") + F.sum("_pairs").over(Window.partitionBy("_run").orderBy("_place")) - F.col("_pairs")
+    number = F.least(F.floor(before / max(sizes.metrics["pairs"], 1) * tasks), F.lit(tasks - 1)).cast("int")
+    started = ordered.join(measure(starts).join_side(), "_run")
+    ranged = materialize(started.select(*left.columns, number.alias("_range")))
+
+    needs = measure(ranged.select("_range", *on).distinct()).join_side()
+    partners = right.join(needs, on).repartitionById(tasks, "_range").hint("merge")
+    pairs = ranged.repartitionById(tasks, "_range").join(partners, ["_range", *on], how)
+    return pairs.sortWithinPartitions(*order).drop("_range")
+
+
 def _tilings(sizes: DataFrame, on: list[str], pairs_per_tile: int) -> DataFrame:
     """Into how many strips to cut either side of each heavy key. Square tiles copy the fewest rows."""
     left_rows, right_rows = F.col("left_rows"), F.col("right_rows")

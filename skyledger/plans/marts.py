@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.aviation import FLIGHT_CATEGORIES, airport_name, severity_rank, station_airport
+from skyledger.functions.aviation import airport_name, severity_rank, station_airport
 from skyledger.functions.columns import named, or_zero
 from skyledger.functions.measures import delay_measures, percent
 from skyledger.operators.fanout import fan_out_join
 from skyledger.plans import congestion, pairing
 from skyledger.runtime.checkpoints import materialize, measure
+from skyledger.runtime.sizing import broadcast_if_small
 
 AIRPORT_DELAYS = "mart_airport_delays"
 FLIGHT_DETAILS = "mart_flight_details"
@@ -97,31 +98,30 @@ def airport_delays(flights: DataFrame, weather: DataFrame) -> DataFrame:
     return rows.orderBy(*sort_order(AIRPORT_DELAYS))
 
 
-def flight_details(flights: DataFrame, weather: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
+def flight_details(
+    flights: DataFrame, weather: DataFrame, order: Sequence[Column] | None = None, stored: bool = False
+) -> DataFrame:
     """One row per flight-observation pair. `order` replaces the mart's own and may name flight columns only."""
     order = sort_order(FLIGHT_DETAILS) if order is None else order
-    pairs = pairing.flights_with_weather(flights, weather, _DETAIL_COLUMNS, order)
+    pairs = pairing.flights_with_weather(flights, weather, _DETAIL_COLUMNS, order, stored)
     return pairs.withColumnRenamed("arr_flight_category", "weather_category")
 
 
-def weather_impact(flights: DataFrame, weather: DataFrame) -> DataFrame:
+def weather_impact(flights: DataFrame, weather: DataFrame, stored: bool = False) -> DataFrame:
     """One row per pair whose observation has a flight category, with its severity and the size of its group."""
     group = ["airport_iata", "flight_category"]
     observed = ["flight_category", "visibility", "wind_speed_knots", "temp_c", "sky_cover"]
     rank = "weather_severity_rank"
     flights = flights.select("flight_iata", "flight_date", "arr_iata", "arr_delay_minutes", "flight_status")
-    flights = materialize(flights)
-    group_sizes = counted_weather_impact(flights, weather).withColumnRenamed(pairing.COPIES, "flights_in_category")
-    reports = (
-        weather.select(station_airport("icao_id").alias("airport_iata"), *observed)
-        .join(measure(group_sizes).join_side(), group)
-        .withColumn(rank, or_zero(rank))
-    )
-    # The mart is sorted by severity. Listing each flight under every rank (0 for none) gives the flights the whole
-    # sort key, so they can be put in order before they multiply.
-    flights_by_rank = flights.withColumnsRenamed(_IMPACT_NAMES).withColumn(
-        rank, F.explode(F.sequence(F.lit(0), F.lit(len(FLIGHT_CATEGORIES))))
-    )
+    flights = flights if stored else materialize(flights)
+    counted = counted_weather_impact(flights, weather).withColumnRenamed(pairing.COPIES, "flights_in_category")
+    groups = measure(counted.withColumn(rank, or_zero(rank)))
+    observations = weather.select(station_airport("icao_id").alias("airport_iata"), *observed)
+    reports = observations.join(groups.join_side(), group)
+    # The mart is sorted by severity. Listing each flight under the ranks that its airport has (0 for none) gives the
+    # flights the whole sort key, so they can be put in order before they multiply.
+    ranks = broadcast_if_small(groups.rows.select("airport_iata", rank).distinct(), groups.size_bytes)
+    flights_by_rank = flights.withColumnsRenamed(_IMPACT_NAMES).join(ranks, "airport_iata")
     pairs = fan_out_join(flights_by_rank, reports, ["airport_iata", rank], order=sort_order(WEATHER_IMPACT))
     return pairs.withColumn(rank, F.nullif(rank, F.lit(0))).select(
         "airport_iata", "flight_date", *observed, "delay_minutes", "flight_status", "flights_in_category", rank

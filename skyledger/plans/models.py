@@ -15,7 +15,7 @@ FLIGHTS_WITH_WEATHER = "int_flights_with_weather"
 
 @dataclass(frozen=True)
 class Models:
-    """Staged flights, weather and positions."""
+    """Staged flights, weather and positions. The flights are stored, so every model can read them cheaply."""
 
     flights: DataFrame
     weather: DataFrame
@@ -35,12 +35,10 @@ class Models:
         """The rows of one of `marts.MARTS`, in the order they are stored in."""
         if name == marts.AIRPORT_CONGESTION:
             return marts.airport_congestion(self.positions)
-        from_pairs = {
-            marts.AIRPORT_DELAYS: marts.airport_delays,
-            marts.FLIGHT_DETAILS: marts.flight_details,
-            marts.WEATHER_IMPACT: marts.weather_impact,
-        }
-        return from_pairs[name](self.flights, self.weather)
+        if name == marts.AIRPORT_DELAYS:
+            return marts.airport_delays(self.flights, self.weather)
+        row_level = {marts.FLIGHT_DETAILS: marts.flight_details, marts.WEATHER_IMPACT: marts.weather_impact}
+        return row_level[name](self.flights, self.weather, stored=True)
 
     def for_testing(self) -> dict[str, DataFrame]:
         """All tested models before any is written. The two row-level marts come counted instead of built."""

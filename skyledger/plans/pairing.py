@@ -49,18 +49,22 @@ def arrival_weather(weather: DataFrame) -> DataFrame:
 
 
 def flights_with_weather(
-    flights: DataFrame, weather: DataFrame, columns: Sequence[str] = PAIR_COLUMNS, order: Sequence[Column] = ()
+    flights: DataFrame,
+    weather: DataFrame,
+    columns: Sequence[str] = PAIR_COLUMNS,
+    order: Sequence[Column] = (),
+    stored: bool = False,
 ) -> DataFrame:
     """Each flight once per observation of its arrival airport, or once with null weather if there is none.
 
-    `order` may name flight columns only.
+    `order` may name flight columns only. The flights are read more than once, and are stored unless they are already.
     """
 
     def narrowed(side: DataFrame) -> DataFrame:
         return side.select(*[name for name in side.columns if name in ("arr_iata", *columns)])
 
-    arrivals, reports = materialize(narrowed(flights)), narrowed(arrival_weather(weather))
-    return fan_out_join(arrivals, reports, ["arr_iata"], "left", order).select(*columns)
+    arrivals = narrowed(flights) if stored else materialize(narrowed(flights))
+    return fan_out_join(arrivals, narrowed(arrival_weather(weather)), ["arr_iata"], "left", order).select(*columns)
 
 
 def counted_pairs(flights: DataFrame, weather: DataFrame, flight_columns: Sequence[str]) -> DataFrame:

@@ -43,9 +43,18 @@ def test_fan_out_emits_each_pair_once_and_shares_out_a_hot_key(spark, either_str
     assert largest_task_share(pairs) < 0.25
 
 
-def test_fan_out_gives_the_pairs_in_order(spark, either_strategy):
-    found = [row.a for row in fan_out(spark, "left", [F.desc("a")]).collect()]
-    assert found == sorted(found, reverse=True)
+def test_fan_out_gives_the_pairs_in_order_without_shuffling_them(spark, either_strategy):
+    pairs = fan_out(spark, "left", [F.desc("a")])
+    found = pairs.collect()
+    assert [row.a for row in found] == sorted((row.a for row in found), reverse=True)
+    assert Counter(map(tuple, found)) == Counter(values(fan_out(spark, "left")))
+    assert "Exchange" not in plan_of(pairs).partition("Join")[0]
+
+
+def test_ranges_of_a_sorted_fan_out_emit_equally_many_pairs(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 500)
+    configure(BROADCAST_LIMIT_SETTING, -1)
+    assert largest_task_share(fan_out(spark, "left", [F.desc("a")])) < 0.1
 
 
 def test_broadcast_fan_out_neither_sorts_nor_ranges_the_pairs(spark):
