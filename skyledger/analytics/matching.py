@@ -4,9 +4,11 @@ Fixes are packed by callsign, address and hour, at most 3,600 to a pack, and fli
 A callsign that is flown every day thus only ever meets the fixes of the day in question.
 
 A callsign that very many flights and aircraft share would still pair each of those with each of these. Its fixes are
-therefore added up before flights meet them, and a flight meets only the few addresses that could be its leading one.
+therefore added up first, each distinct window meets only the addresses that could be its leading one, and a flight
+gets the one finished row of its window.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,14 +51,22 @@ def match_tracks(flights: DataFrame, positions: DataFrame, shared_above: int = S
     # An inner join lets Spark split whichever side is skewed, so the flights without a match come in separately.
     tallies = [flights.select(*FLIGHT_KEY)]
     if shared.count:
-        tallies += _shared_tallies(materialize(windows.join(shared.join_side(), "callsign", "left_semi")), packs.rows)
+        crowded = materialize(windows.join(shared.join_side(), "callsign", "left_semi"))
+        distinct = materialize(crowded.drop(*FLIGHT_KEY).distinct())
+        matches = measure(_with_leader(_shared_tallies(distinct, packs.rows), ["window"])).join_side()
+        per_flight = crowded.select(*FLIGHT_KEY, "window").distinct().join(matches, "window")
+        tallies.append(per_flight.withColumn("own_fixes", F.col("fixes")))
         windows = windows.join(shared.join_side(), "callsign", "left_anti")
     tallies.append(_tallied(windows.join(packs.rows, ["callsign", "hour"])).withColumn("own_fixes", F.col("fixes")))
+    return _with_leader(tallies, FLIGHT_KEY)
 
+
+def _with_leader(tallies: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The totals of each key's tallies, and the address that has the most `own_fixes` in them."""
     united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
-    per_address = united.groupBy(*FLIGHT_KEY, "icao24").agg(*_totals(), *sums("own_fixes"))
+    per_address = united.groupBy(*keys, "icao24").agg(*_totals(), *sums("own_fixes"))
     leader = F.min(F.when(F.col("own_fixes") > 0, _standing("own_fixes")))
-    return per_address.groupBy(*FLIGHT_KEY).agg(leader["icao24"].alias("icao24"), *_totals())
+    return per_address.groupBy(*keys).agg(leader["icao24"].alias("icao24"), *_totals())
 
 
 def _packs(positions: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def _windows(flights: DataFrame, earliest_hour: int, latest_hour: int) -> DataFr
     start = F.col("hour") * MICROS_PER_HOUR
     return (
         flights.select(*FLIGHT_KEY, *named(window))
-        .withColumns(span)
+        .withColumns({**span, "window": F.struct(*window)})
         .withColumn("hour", F.explode(F.when((opens <= closes) & (first <= last), F.sequence(first, last))))
         .withColumns({"opens": F.greatest(opens, start), "closes": F.least(closes, start + (MICROS_PER_HOUR - 1))})
     )
@@ -106,7 +116,7 @@ def _tallied(parts_with_packs: DataFrame) -> DataFrame:
 
 
 def _shared_tallies(windows: DataFrame, packs: DataFrame) -> list[DataFrame]:
-    """For flights with a shared callsign: their tallies over all addresses, and the `own_fixes` of the contenders."""
+    """For the windows of shared callsigns: their tallies over all addresses, and the `own_fixes` of the contenders."""
 
     def tally_distinct(rows: DataFrame, *address: str) -> DataFrame:
         return _tallied(rows.select(*_PART, *address).distinct().join(packs, ["callsign", "hour", *address]))

@@ -10,7 +10,7 @@ from skyledger.airports import MONITORED_CODES
 from skyledger.functions.casts import without_placeholder
 from skyledger.functions.columns import named, or_zero
 from skyledger.functions.measures import sums
-from skyledger.functions.times import MINUTE, floor_to, from_epoch, to_epoch
+from skyledger.functions.times import DAY, MINUTE, floor_to, from_epoch, to_epoch
 from skyledger.operators.pagerank import pagerank
 from skyledger.runtime.checkpoints import materialize, measure
 
@@ -45,7 +45,7 @@ def inbound_load(flights: DataFrame) -> DataFrame:
     """How many flights are in the air towards each airport, as one row per stretch in which that number stands.
 
     Times are cut to the minute, and codeshare listings don't count. Takeoffs and landings are netted per minute first,
-    so the running sum sees one row per airport and minute at most, however many flights there are.
+    and summed up day by day from what the earlier days carry over, so no window sees a hub's whole history.
     """
     legs = flown_legs(flights.where(without_placeholder("cs_flight_iata").isNull()))
 
@@ -54,12 +54,18 @@ def inbound_load(flights: DataFrame) -> DataFrame:
 
     events = legs.select("arr_iata", F.inline(F.array(event("leaves", 1), event("arrives", -1))))
     changes = events.groupBy("arr_iata", "minute").agg(*sums("change")).where(F.col("change") != 0)
-    in_order = Window.partitionBy("arr_iata").orderBy("minute")
-    return changes.select(
+    changes = materialize(changes.withColumn("day", floor_to("minute", DAY)))
+    by_day = Window.partitionBy("arr_iata").orderBy("day")
+    days = changes.groupBy("arr_iata", "day").agg(
+        (F.sum(F.sum("change")).over(by_day) - F.sum("change")).alias("carried"),
+        F.lead(F.min("minute")).over(by_day).alias("next_days_first"),
+    )
+    in_order = Window.partitionBy("arr_iata", "day").orderBy("minute")
+    return changes.join(days, ["arr_iata", "day"]).select(
         F.col("arr_iata").alias("airport_iata"),
         from_epoch("minute").alias("valid_from"),
-        from_epoch(F.lead("minute").over(in_order)).alias("valid_to"),
-        F.sum("change").over(in_order).alias("inbound_flights"),
+        from_epoch(F.coalesce(F.lead("minute").over(in_order), "next_days_first")).alias("valid_to"),
+        (F.col("carried") + F.sum("change").over(in_order)).alias("inbound_flights"),
     ).where(F.col("inbound_flights") > 0)
 
 

@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from skyledger.analytics import matching
 from skyledger.analytics.matching import SHARED_ABOVE_ADDRESSES, match_tracks
 from skyledger.analytics.rotations import knock_on_delays, turnaround_times
 from skyledger.queries import inputs, sql
@@ -31,6 +32,22 @@ def test_the_shortcut_for_shared_callsigns_changes_no_match(spark, tmp_path, sha
     assert_same_rows(found, run_sql(sql.statement("flight_track_match"), str(tmp_path)))
 
 
+def test_flights_with_one_window_do_not_each_meet_all_of_its_addresses(spark, monkeypatch):
+    tallied, with_leader = [], matching._with_leader
+
+    def counted(tallies, keys):
+        tallied[-1] += sum(rows.count() for rows in tallies)
+        return with_leader(tallies, keys)
+
+    monkeypatch.setattr(matching, "_with_leader", counted)
+    for size in (150, 300):
+        flights = staged_flights(spark, [flight(f"S{number}", flight_icao="SHARED") for number in range(size)])
+        fixes = staged_positions(spark, [position(f"{number:06x}", callsign="SHARED") for number in range(size)])
+        tallied.append(0)
+        assert values(match_tracks(flights, fixes), "icao24", "fixes") == [("000000", size)] * size
+    assert tallied[1] <= 2 * tallied[0]
+
+
 def test_a_delay_is_traced_through_any_number_of_flights_until_one_leaves_on_time(spark):
     airports, legs = ["ORD", "ATL"], range(60)
     flights = [
