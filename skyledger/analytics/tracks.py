@@ -87,8 +87,8 @@ def track_segments(raw_positions: DataFrame, gap_seconds: int = SEGMENT_GAP_SECO
     )
 
 
-def runway_movements(raw_positions: DataFrame, airfields: DataFrame) -> DataFrame:
-    """Takeoffs and landings per airfield and hour. A movement has the time and place of its fix on the ground."""
+def airfield_movements(raw_positions: DataFrame, airfields: DataFrame) -> DataFrame:
+    """Each takeoff and landing, with the time and place of its fix on the ground, once per airfield that holds it."""
 
     def is_movement(before: Column, after: Column) -> Column:
         seconds = after["time_position"] - before["time_position"]
@@ -99,11 +99,16 @@ def runway_movements(raw_positions: DataFrame, airfields: DataFrame) -> DataFram
     movements = (
         _tracks(raw_positions, ("time_position", "on_ground", "latitude", "longitude"))
         .pairs(is_movement)
-        .select(is_takeoff.alias("is_takeoff"), ground_fix.alias("fix"))
-        .select("is_takeoff", "fix.*")
-        .withColumn("hour_window", from_epoch(floor_to("time_position", HOUR)))
+        .select("icao24", is_takeoff.alias("is_takeoff"), ground_fix.alias("fix"))
+        .select("icao24", "is_takeoff", "fix.*")
     )
-    by_hour = in_boxes(movements, airfields.drop("airport_name")).groupBy(*AIRPORT_HOUR)
+    return in_boxes(movements, airfields.drop("airport_name"))
+
+
+def runway_movements(raw_positions: DataFrame, airfields: DataFrame) -> DataFrame:
+    """Takeoffs and landings per airfield and hour."""
+    movements = airfield_movements(raw_positions, airfields)
+    by_hour = movements.withColumn("hour_window", from_epoch(floor_to("time_position", HOUR))).groupBy(*AIRPORT_HOUR)
     return by_hour.agg(F.count_if("is_takeoff").alias("takeoffs"), F.count_if(~F.col("is_takeoff")).alias("landings"))
 
 

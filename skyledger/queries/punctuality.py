@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import changes, flights, matching, network, rotations, sketches
+from skyledger.analytics import changes, flights, matching, network, rotations, sketches, taxiing
 from skyledger.queries import inputs
-from skyledger.sources.feeds import FLIGHTS
+from skyledger.sources.feeds import FLIGHTS, POSITIONS
 
 JOURNEY_START = datetime(2024, 2, 27)
 
@@ -61,6 +61,12 @@ def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.turnaround_times(inputs.flights(spark, data_dir), inputs.positions(spark, data_dir))
 
 
+def taxi_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's time from gate to gate, split into taxiing out, flying and taxiing in."""
+    raw = [inputs.raw(spark, data_dir, feed) for feed in (FLIGHTS, POSITIONS)]
+    return taxiing.taxi_times(*raw, inputs.airfields(spark, data_dir))
+
+
 def inbound_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of flights in the air towards each airport, minute by minute."""
     return network.inbound_load(inputs.flights(spark, data_dir))

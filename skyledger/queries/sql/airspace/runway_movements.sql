@@ -1,14 +1,5 @@
-WITH steps AS (
-    SELECT fix AS later, lag(fix) OVER (PARTITION BY icao24 ORDER BY fix) AS earlier
-    FROM (SELECT DISTINCT icao24, time_position, on_ground, latitude, longitude FROM raw_positions) fix
-    WHERE COLUMNS(*) IS NOT NULL
-), movements AS (
-    SELECT earlier.on_ground AS is_takeoff, unnest(if(earlier.on_ground, earlier, later))
-    FROM steps
-    WHERE earlier.on_ground <> later.on_ground AND later.time_position - earlier.time_position BETWEEN 1 AND 300
-)
-SELECT airport_iata, date_trunc('hour', make_timestamp(time_position * 1000000)) AS hour_window,
+-- uses: airfield_movements
+SELECT airport_iata, date_trunc('hour', moved_at) AS hour_window,
        count(*) FILTER (is_takeoff) AS takeoffs, count(*) FILTER (NOT is_takeoff) AS landings
-FROM movements
-JOIN airfield_boxes ON latitude BETWEEN lat_min AND lat_max AND longitude BETWEEN lon_min AND lon_max
+FROM airfield_movements
 GROUP BY ALL
