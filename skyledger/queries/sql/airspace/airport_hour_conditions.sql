@@ -12,6 +12,6 @@ SELECT airport_iata, date_trunc('hour', moment) AS hour_window, count(flight_iat
        count(*) FILTER (flight_status = 'cancelled') AS cancelled_flights, avg(arr_delay_minutes) AS avg_delay_minutes,
        max(severity) AS worst_severity_rank, count(DISTINCT icao24) AS aircraft_count,
        count(DISTINCT icao24) FILTER (holding) AS possible_holding
-FROM events SEMI JOIN monitored_airports ON code = airport_iata
+FROM events JOIN monitored_airports ON code = airport_iata
 WHERE moment IS NOT NULL
 GROUP BY ALL

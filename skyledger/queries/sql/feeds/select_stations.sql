@@ -1,2 +1,2 @@
 -- uses: monitored_airports
-SELECT * FROM raw_weather SEMI JOIN monitored_airports ON 'K' || code = icaoid
+SELECT raw_weather.* FROM raw_weather JOIN monitored_airports ON 'K' || code = icaoid

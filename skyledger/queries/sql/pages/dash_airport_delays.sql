@@ -1,2 +1,2 @@
 -- uses: monitored_airports, mart_airport_delays
-SELECT * FROM mart_airport_delays SEMI JOIN monitored_airports ON code = airport_iata
+SELECT mart_airport_delays.* FROM mart_airport_delays JOIN monitored_airports ON code = airport_iata

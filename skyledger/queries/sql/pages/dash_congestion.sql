@@ -1,2 +1,2 @@
 -- uses: monitored_airports, mart_airport_congestion
-SELECT * FROM mart_airport_congestion SEMI JOIN monitored_airports ON code = airport_iata
+SELECT mart_airport_congestion.* FROM mart_airport_congestion JOIN monitored_airports ON code = airport_iata

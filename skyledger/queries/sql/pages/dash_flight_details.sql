@@ -1,2 +1,2 @@
 -- uses: monitored_airports, mart_flight_details
-SELECT * FROM mart_flight_details SEMI JOIN monitored_airports ON code = arr_iata
+SELECT mart_flight_details.* FROM mart_flight_details JOIN monitored_airports ON code = arr_iata

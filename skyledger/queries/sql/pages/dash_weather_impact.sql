@@ -1,2 +1,2 @@
 -- uses: monitored_airports, mart_weather_impact
-SELECT * FROM mart_weather_impact SEMI JOIN monitored_airports ON code = airport_iata
+SELECT mart_weather_impact.* FROM mart_weather_impact JOIN monitored_airports ON code = airport_iata

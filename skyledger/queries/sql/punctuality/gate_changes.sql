@@ -1,12 +1,7 @@
--- uses: readable_times
-WITH fetches AS (
-    SELECT DISTINCT ON (flight_iata, dep_time_utc, _fetched_at) *
-    FROM raw_flights
-    WHERE flight_iata IS NOT NULL
-    ORDER BY COLUMNS(*) DESC NULLS LAST
-), stands AS (
-    SELECT *, dep_iata AS airport_iata, 'dep' AS direction, dep_gate AS gate, dep_time_utc AS due FROM fetches
-    UNION ALL SELECT *, arr_iata, 'arr', arr_gate, arr_time_utc FROM fetches
+-- uses: flight_fetches, readable_times
+WITH stands AS (
+    SELECT *, dep_iata AS airport_iata, 'dep' AS direction, dep_gate AS gate, dep_time_utc AS due FROM flight_fetches
+    UNION ALL SELECT *, arr_iata, 'arr', arr_gate, arr_time_utc FROM flight_fetches
 ), steps AS (
     SELECT [flight_iata, dep_time_utc] AS flight, airport_iata, direction,
            CAST(make_timestamp(dep_time_ts * 1000000) AS DATE) AS flight_date,

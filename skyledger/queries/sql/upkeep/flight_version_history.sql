@@ -1,11 +1,9 @@
+-- uses: flight_fetches
 WITH fetches AS (
     SELECT flight_iata, dep_time_utc, status AS flight_status, try_cast(dep_delayed AS INTEGER) AS dep_delay_minutes,
            try_cast(arr_delayed AS INTEGER) AS arr_delay_minutes, CAST(_fetched_at AS TIMESTAMP) AS fetched_at,
            to_json([flight_status, dep_delay_minutes::TEXT, arr_delay_minutes::TEXT]) AS state
-    FROM (SELECT DISTINCT ON (flight_iata, dep_time_utc, _fetched_at) *
-          FROM raw_flights
-          ORDER BY COLUMNS(*) DESC NULLS LAST)
-    WHERE flight_iata IS NOT NULL
+    FROM flight_fetches
 ), marked AS (
     SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY flight_iata, dep_time_utc ORDER BY fetched_at)
               AS changed

@@ -11,7 +11,8 @@ from skyledger.queries import sql
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    connection = duckdb.connect()
+    # With one thread, the expected rows can't depend on timing.
+    connection = duckdb.connect(config={"threads": 1})
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")

@@ -1,12 +1,15 @@
 """Every query from end to end: on the given tables, and on awkward, extreme and empty ones."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from skyledger.airports import MONITORED_CODES
 from skyledger.queries import sql
 from skyledger.queries.catalog import QUERIES
 from tests.support.awkward import write_awkward_tables, write_empty_tables, write_extreme_tables
@@ -61,6 +64,24 @@ def test_query_equals_its_sql(results, folders, name, tables):
     assert_same_rows(results[name, tables].result(), run_sql(sql.statement(name), folders[tables]))
 
 
+@pytest.mark.parametrize("name, tables", [("dash_airport_delays", "awkward")])
+def test_the_delay_ranking_equals_a_count_in_plain_python(results, folders, name, tables):
+    listings = pq.read_table(f"{folders[tables]}/raw_flights.parquet").to_pylist()
+    reports = pq.read_table(f"{folders[tables]}/raw_weather.parquet").to_pylist()
+    listings.sort(key=lambda row: [(value is not None, value) for value in (row["_fetched_at"], *row.values())])
+    current = {(row["flight_iata"], row["dep_time_utc"]): row for row in listings if row["flight_iata"] is not None}
+    pairs = Counter(
+        (row["arr_iata"], row["dep_time_ts"] and row["dep_time_ts"] // 86_400, category)
+        for row in current.values()
+        if row["arr_iata"] in MONITORED_CODES
+        for category in [each["fltcat"] for each in reports if (each["icaoid"] or "")[1:] == row["arr_iata"]] or [None]
+    )
+    assert (len(pairs), pairs.total()) == (46, 3947)
+    found = results[name, tables].result()
+    keys = found["airport_iata"], found["flight_date"].cast(pa.int32()), found["weather_category"]
+    assert dict(zip(zip(*[key.to_pylist() for key in keys]), found["total_flights"].to_pylist())) == pairs
+
+
 @pytest.mark.parametrize("name", ORDERS)
 @pytest.mark.parametrize("tables", ["given", "awkward"])
 def test_rows_come_in_the_promised_order(results, name, tables):
