@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs import build, compaction, hourly, landing, pages, publish, quarantine
+from skyledger.jobs import build, compaction, flows, hourly, landing, pages, publish, quarantine, refresh
 from skyledger.jobs.backfill import CongestionByDate
 from skyledger.jobs.incremental import IncrementalAirportDelays
 from skyledger.jobs.lakehouse import DEFAULT_DATABASE, Lakehouse
@@ -22,7 +22,7 @@ from skyledger.runtime.session import build_session
 from skyledger.sources.drift import read_drifting
 from skyledger.sources.feeds import FEEDS, FLIGHTS, PAYLOAD_SCHEMA, WEATHER, Feed
 from skyledger.sources.payloads import read_response_files
-from skyledger.sources.tables import read_stream
+from skyledger.sources.streams import FILES_PER_BATCH, FileStream
 from skyledger.storage.folders import replace_folder
 from skyledger.streaming.flights import DelayBoard, DisruptionAlerts, LatestFlights
 from skyledger.streaming.holding_weather import HoldingInWeather
@@ -111,6 +111,17 @@ def _hourly(spark: SparkSession, args: Namespace) -> int:
     return OK if outcome.first().published else TESTS_FAILED
 
 
+def _flows(spark: SparkSession, args: Namespace) -> None:
+    """Land the saved responses while positions are compacted and the marts are built, and then build again."""
+    batches = {feed: flows.in_batches(payloads, args.batches) for feed, payloads in _payloads(spark, args).items()}
+    _show(flows.run_together(_lakehouse(spark, args), batches).orderBy(["date", "dataset"], ascending=[False, True]))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the marts, let the live congestion table catch up with the raw store, and list how fresh all are."""
+    _show(refresh.refresh_store(_lakehouse(spark, args)))
+
+
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set aside the rows that would fail a test, and publish the marts of the rest."""
     lake = _lakehouse(spark, args)
@@ -166,13 +177,13 @@ def _stream_landing(spark: SparkSession, args: Namespace) -> None:
     """Land a feed's responses as their Parquet files appear in a folder."""
     lake = _lakehouse(spark, args)
     job = ContinuousLanding(lake.raw, _FEEDS[args.feed], lake.path(f"streams/land_{args.feed}"))
-    job.start(read_stream(spark, args.path, PAYLOAD_SCHEMA, args.files_per_batch), every=args.every).awaitTermination()
+    job.start(FileStream(spark, args.path, PAYLOAD_SCHEMA, args.files_per_batch), every=args.every).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the raw Parquet files that appear in the given folders."""
     job = _STREAMS[args.job](spark, _lakehouse(spark, args).path(f"streams/{args.job}"))
-    inputs = [read_stream(spark, _paths(args)[feed], feed.raw_schema, args.files_per_batch) for feed in job.feeds]
+    inputs = [FileStream(spark, _paths(args)[feed], feed.raw_schema, args.files_per_batch) for feed in job.feeds]
     job.start(*inputs, every=args.every).awaitTermination()
     _show(job.read())
 
@@ -239,7 +250,7 @@ def _parser() -> ArgumentParser:
 
     trigger = ArgumentParser(add_help=False)
     trigger.add_argument("--every", help="an interval such as '1 minute'; without one, catch up and stop")
-    trigger.add_argument("--files-per-batch", type=int, help="the most input files that one batch takes")
+    trigger.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files in a batch")
 
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new folder to write the whole result to, in place of printing its start")
@@ -252,6 +263,9 @@ def _parser() -> ArgumentParser:
     command("test", _test, lake)
     command("publish", _publish, lake)
     command("hourly", _hourly, lake, payload_format).add_argument("flights", help="the saved schedule responses")
+    together = command("flows", _flows, lake, feed_paths, payload_format)
+    together.add_argument("--batches", type=int, default=1, help="the parts in which each feed's responses land")
+    command("refresh", _refresh, lake)
     command("quarantine", _quarantine, lake)
     command("dashboards", _dashboards, lake)
     compact = command("compact", _compact, lake, one_feed, dates)

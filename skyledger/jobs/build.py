@@ -12,15 +12,15 @@ from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.frames import report
 from skyledger.sources.feeds import FEEDS, Feed
 from skyledger.sources.tables import Tables
-from skyledger.storage.folders import read_folder, replace_folder
+from skyledger.storage.folders import IncompleteFolder, LiveFolder, read_folder, replace_folder
 from skyledger.storage.raw_store import RawStore
 
 # Raw rows lie in dated folders, or in one flat table per feed.
 RawSource = RawStore | Tables
 
 
-def mart_path(mart_root: str, mart: str) -> str:
-    return f"{mart_root.rstrip('/')}/{mart.removeprefix('mart_')}"
+def mart_path(folder: str, mart: str) -> str:
+    return f"{folder.rstrip('/')}/{mart.removeprefix('mart_')}"
 
 
 def stage(*sources: RawSource) -> Models:
@@ -33,23 +33,27 @@ def stage(*sources: RawSource) -> Models:
 
 
 def write_marts(models: Models, mart_root: str) -> dict[str, DataFrame]:
-    """Replace the four mart folders, and return the marts as read back from them."""
+    """Replace the four mart folders, and return the marts as read back from them.
 
-    def write(mart: str) -> DataFrame:
-        return replace_folder(models.mart(mart), mart_path(mart_root, mart))
-
-    return side_by_side(models.flights.sparkSession, write, MARTS)
+    Until all four are written, `read_marts` goes on giving those of the build before.
+    """
+    spark = models.flights.sparkSession
+    with LiveFolder(spark, mart_root).next_version() as version:
+        return side_by_side(spark, lambda mart: replace_folder(models.mart(mart), mart_path(version, mart)), MARTS)
 
 
 def read_marts(spark: SparkSession, mart_root: str) -> dict[str, DataFrame]:
-    """The four written marts. It is an error if one is missing or was left unfinished."""
-    return side_by_side(spark, lambda mart: read_folder(spark, mart_path(mart_root, mart)), MARTS)
+    """The four marts of the last finished build. It is an error if there is none, or if a mart is missing."""
+    version = LiveFolder(spark, mart_root).current_path()
+    if version is None:
+        raise IncompleteFolder(f"{mart_root} holds no finished build")
+    return side_by_side(spark, lambda mart: read_folder(spark, mart_path(version, mart)), MARTS)
 
 
 def create_views(models: Models) -> None:
-    """Offer the staging and intermediate models to `spark.sql` as temporary views of their names."""
-    pairs = pairing.flights_with_weather(models.flights, models.weather)
-    for name, rows in {**models.staged(), FLIGHTS_WITH_WEATHER: pairs}.items():
+    """Offer the staging and intermediate models to `spark.sql` as temporary views of their names. This runs no job."""
+    pairs = models.flights.join(pairing.arrival_weather(models.weather), "arr_iata", "left")
+    for name, rows in {**models.staged(), FLIGHTS_WITH_WEATHER: pairs.select(*pairing.PAIR_COLUMNS)}.items():
         rows.createOrReplaceTempView(name)
 
 

@@ -1,5 +1,6 @@
 """Rewrite the many small files that frequent polls leave into a few large ones per day."""
 
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from itertools import batched
 from typing import NamedTuple
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.files import Location
 from skyledger.runtime.frames import report
-from skyledger.sources.drift import read_drifting
+from skyledger.sources.drift import read_layouts
 from skyledger.sources.feeds import POSITIONS, Feed
+from skyledger.sources.layouts import find_layouts
 from skyledger.storage.dated import DatedTable
 from skyledger.storage.folders import RowCountMismatch
 from skyledger.storage.raw_store import RawStore
@@ -36,12 +39,17 @@ def files_by_day(table: DatedTable, days: list[date]) -> dict[date, DayFiles]:
 
 
 def compact(
-    store: RawStore, feed: Feed, target_bytes: int = TARGET_FILE_BYTES, first: date = date.min, last: date = date.max
+    store: RawStore,
+    feed: Feed,
+    target_bytes: int = TARGET_FILE_BYTES,
+    first: date = date.min,
+    last: date = date.max,
+    exchange_guard: AbstractContextManager = nullcontext(),
 ) -> DataFrame:
     """Rewrite each day from `first` to `last` that fits into fewer files, and report its files before and after.
 
     Rows aren't shuffled and every column is kept, known or not. The old files are replaced only once the new ones
-    have been read back and counted.
+    have been read back and counted, and while `exchange_guard` is held. Files that land meanwhile stay as they are.
     """
     table = store.table(feed)
     table.recover()
@@ -49,7 +57,7 @@ def compact(
     before = files_by_day(table, days)
     needed = {day: -(-found.size_bytes // target_bytes) for day, found in sorted(before.items())}
     for step in batched([day for day, files in needed.items() if files < before[day].files], _DAYS_PER_STEP):
-        _rewrite(table, feed, {day: needed[day] for day in step})
+        _rewrite(table, feed, {day: needed[day] for day in step}, exchange_guard)
     lines = [(day, before[day].files, found.files) for day, found in sorted(files_by_day(table, days).items())]
     return report(table.spark, f"{table.day_column} date, files_before bigint, files_after bigint", lines)
 
@@ -66,18 +74,18 @@ def compact_positions(store: RawStore, target_bytes: int = TARGET_FILE_BYTES) ->
     return content.join(files, "date")
 
 
-def _rewrite(table: DatedTable, feed: Feed, file_counts: dict[date, int]) -> None:
-    sizes = list(map(table.size_bytes, file_counts))
-    old = read_drifting(table.spark, list(map(table.day_path, file_counts)), table.path, feed.raw_schema)
-    with table.rewriting(file_counts, old.schema) as new:
+def _rewrite(table: DatedTable, feed: Feed, file_counts: dict[date, int], guard: AbstractContextManager) -> None:
+    spark = table.spark
+    names = {day: Location(spark, table.day_path(day)).data_names() for day in file_counts}
+    with table.exchanging(names, guard) as new:
 
         def merge_files(day: date) -> None:
-            new.overwrite(old.where(F.col("date") == day).coalesce(file_counts[day]))
+            layouts = find_layouts(spark, [f"{table.day_path(day)}/{name}" for name in names[day]])
+            old = read_layouts(spark, layouts, table.path, feed.raw_schema)
+            new.overwrite(old.coalesce(file_counts[day]))
+            expected, found = old.count(), new.read(old.schema, [day]).count()
+            if found != expected:
+                raise RowCountMismatch(f"compacting {table.day_path(day)} gave {found} rows instead of {expected}")
 
         # A job for each day, because Spark runs a union of single partitions as one task.
-        side_by_side(table.spark, merge_files, file_counts)
-        expected, found = (dict(rows.groupBy("date").count().collect()) for rows in (old, new.read(old.schema)))
-        if found != expected:
-            raise RowCountMismatch(f"compacting {table.path} gave {found} rows instead of {expected}")
-        if list(map(table.size_bytes, file_counts)) != sizes:
-            raise RowCountMismatch(f"rows were added to {table.path} while it was being compacted")
+        side_by_side(spark, merge_files, file_counts)

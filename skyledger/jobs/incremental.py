@@ -1,23 +1,24 @@
 """The airport delay mart kept current one raw date at a time.
 
-Between runs the job keeps each batch's newest row per flight, punctuality totals per departure day, and weather totals
-per raw date. A batch writes only its own rows and recounts the departure days that they touch, which is how a
+Between runs the job keeps the newest row of each flight, punctuality totals per departure day, and weather totals per
+raw date. A batch merges its rows into the departure days that they touch and recounts those days, which is how a
 superseded version loses its share. The mart is then the product of the two small sets of totals.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import sums
-from skyledger.jobs.merges import DEPARTURE_DAY, departure_day
+from skyledger.jobs.merges import flight_part
 from skyledger.plans import marts, staging
 from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.files import Location
 from skyledger.sources.feeds import FLIGHTS, WEATHER
 from skyledger.storage.dated import DatedTable
 from skyledger.storage.folders import LiveFolder
+from skyledger.storage.partitioned import PART, PartitionedTable
 from skyledger.storage.raw_store import RawStore
 
 _FEEDS = (FLIGHTS, WEATHER)
@@ -36,19 +37,15 @@ class RunningFlightTotals:
     """`marts.flight_totals` over all raw rows absorbed so far."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._versions = DatedTable(spark, f"{root}/flight_versions", DEPARTURE_DAY)
-        self._totals = DatedTable(spark, f"{root}/flight_totals", DEPARTURE_DAY)
+        self._flights = PartitionedTable(spark, f"{root}/flights")
+        self._totals = PartitionedTable(spark, f"{root}/flight_totals")
 
-    def absorb(self, raw_flights: DataFrame, batch: date | int) -> None:
+    def absorb(self, raw_flights: DataFrame) -> None:
         """Take in a batch. Batches may come in any order, and one may come again, with the same rows or more."""
-        newest = staging.newest_listings(staging.flight_listings(raw_flights))
-        dated = newest.withColumn(DEPARTURE_DAY, departure_day())
-        touched = Observation()
-        observed = dated.observe(touched, F.collect_set(DEPARTURE_DAY).alias("days"))
-        self._versions.overwrite(observed.withColumn("batch", F.lit(batch)), part_column="batch")
-        if days := touched.get["days"]:
-            current = staging.newest_listings(self._versions.read(dated.schema, days))
-            self._totals.overwrite(marts.flight_totals(staging.typed_flights(current, DEPARTURE_DAY), DEPARTURE_DAY))
+        changes = staging.flight_listings(raw_flights).withColumn(PART, flight_part())
+        parts = self._flights.merge(changes, staging.newest_listings)
+        current = staging.typed_flights(self._flights.read(changes.schema, parts), PART)
+        self._totals.replace(marts.flight_totals(current, PART), parts)
 
     def read(self) -> DataFrame:
         by_date = self._totals.read(_FLIGHT_TOTALS).groupBy("airport_iata", "flight_date")
@@ -75,7 +72,8 @@ class IncrementalAirportDelays:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._totals = {FLIGHTS: RunningFlightTotals(spark, root), WEATHER: RunningWeatherTotals(spark, root)}
+        self._flights = RunningFlightTotals(spark, root)
+        self._weather = RunningWeatherTotals(spark, root)
         self._done = Location(spark, f"{root}/done")
         self._mart = LiveFolder(spark, f"{root}/mart")
 
@@ -102,8 +100,9 @@ class IncrementalAirportDelays:
         return self._mart.read(self._from_totals().schema)
 
     def _apply(self, store: RawStore, day: date) -> None:
-        side_by_side(self._spark, lambda feed: self._totals[feed].absorb(store.read(feed, day, day), day), _FEEDS)
+        absorb = {FLIGHTS: self._flights.absorb, WEATHER: lambda rows: self._weather.absorb(rows, day)}
+        side_by_side(self._spark, lambda feed: absorb[feed](store.read(feed, day, day)), _FEEDS)
         self._mart.replace(self._from_totals().orderBy(*marts.sort_order(marts.AIRPORT_DELAYS)))
 
     def _from_totals(self) -> DataFrame:
-        return marts.airport_delays_from_totals(self._totals[FLIGHTS].read(), self._totals[WEATHER].read())
+        return marts.airport_delays_from_totals(self._flights.read(), self._weather.read())

@@ -9,9 +9,9 @@ from skyledger.plans import staging
 from skyledger.plans.staging import FLIGHT_KEY
 from skyledger.runtime.frames import no_rows
 from skyledger.sources.feeds import FLIGHTS
-from skyledger.storage.dated import DatedTable
+from skyledger.storage.partitioned import PART, PartitionedTable
 
-DEPARTURE_DAY = "departure_day"
+_UNDATED_PARTS = 8
 
 _OBSERVED = ("flight_category", "temp_c", "wind_speed_knots", "visibility")
 _OBSERVATION_SCHEMA = """
@@ -20,19 +20,20 @@ _OBSERVATION_SCHEMA = """
 """
 
 
-def departure_day() -> Column:
-    """The day under which a flight is stored; 1970-01-01 if its departure can't be read.
+def flight_part() -> Column:
+    """The partition of a flight: its day of departure, or one of a few by its number if that can't be read.
 
     It follows from the flight's key alone, so a new version never moves a flight to another folder.
     """
-    return F.coalesce(wall_clock("dep_time_utc").cast("date"), F.date_from_unix_date(F.lit(0)))
+    undated = F.format_string("undated-%d", F.pmod(F.hash("flight_iata"), F.lit(_UNDATED_PARTS)))
+    return F.coalesce(wall_clock("dep_time_utc").cast("date").cast("string"), undated)
 
 
 class FlightTable:
     """One typed row per flight, in which a strictly later fetch replaces the whole row. Nothing is ever deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = DatedTable(spark, path, DEPARTURE_DAY)
+        self._table = PartitionedTable(spark, path)
 
     def merge(self, raw_flights: DataFrame, merge_name: str) -> None:
         """Upsert the newest of the raw rows. A row remembers the merge that last changed it, and how."""
@@ -48,7 +49,7 @@ class FlightTable:
 
     @staticmethod
     def _changes(raw_flights: DataFrame, merge_name: str) -> DataFrame:
-        stamps = {"changed_by": F.lit(merge_name), "change": F.lit("inserted"), DEPARTURE_DAY: departure_day()}
+        stamps = {"changed_by": F.lit(merge_name), "change": F.lit("inserted"), PART: flight_part()}
         return staging.current_flights(raw_flights).withColumns(stamps)
 
     @staticmethod
@@ -66,7 +67,7 @@ class ObservationTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = DatedTable(spark, path, "obs_day")
+        self._table = PartitionedTable(spark, path)
 
     def merge(self, raw_weather: DataFrame) -> None:
         """Take in new copies of reports. Those without a station or a time are left out."""
@@ -77,7 +78,7 @@ class ObservationTable:
             *_OBSERVED,
             F.col("fetched_at").alias("first_fetched_at"),
             F.col("fetched_at").alias("last_fetched_at"),
-            F.col("obs_timestamp").cast("date").alias("obs_day"),
+            F.col("obs_timestamp").cast("date").cast("string").alias(PART),
         )
         self._table.merge(copies, self._one_per_report)
 
@@ -86,7 +87,7 @@ class ObservationTable:
 
     @staticmethod
     def _one_per_report(copies: DataFrame) -> DataFrame:
-        reports = copies.groupBy("icao_id", "obs_timestamp", "obs_day").agg(
+        reports = copies.groupBy("icao_id", "obs_timestamp", PART).agg(
             F.min("first_fetched_at").alias("first_fetched_at"),
             F.max(F.struct("last_fetched_at", *_OBSERVED)).alias("newest"),
         )

@@ -61,14 +61,24 @@ def attach(lake: Lakehouse) -> None:
     release = LiveFolder(spark, table_root).current_path()
     if release is None:
         return
-    location = table_root.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", {"name": lake.database})
-    description = f"Published in {release}"
+    location = _quoted(table_root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {location}", {"name": lake.database})
 
     def register(mart: str) -> None:
-        table = lake.table_name(mart)
-        if not spark.catalog.tableExists(table) or spark.catalog.getTable(table).description != description:
+        table, folder = lake.table_name(mart), f"{release}/{mart}"
+        schema = spark.read.parquet(folder).schema
+        # A table that keeps its schema is only pointed at its new files, so that readers never find it missing.
+        if spark.catalog.tableExists(table) and spark.table(table).schema == schema:
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_quoted(folder)}", {"name": table})
+            spark.catalog.refreshTable(table)
+        else:
             spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
-            spark.catalog.createTable(table, f"{release}/{mart}", "parquet", description=description)
+            spark.catalog.createTable(table, folder, "parquet", schema)
 
     side_by_side(spark, register, MARTS)
+
+
+def _quoted(text: str) -> str:
+    """A string literal, for the places where Spark SQL takes no parameter."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # File systems on which a folder is renamed in one step. Object stores copy it file by file.
@@ -45,6 +46,19 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def data_names(self) -> list[str]:
+        """The `names` that Spark's readers don't skip as hidden."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def is_folder(self) -> bool:
+        return self._file_system.isDirectory(self._hadoop_path)
+
+    def state(self) -> str:
+        """A short text that changes when the file does, or any file below the folder comes, goes or is resized."""
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        modified = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+        return f"{summary.getFileCount()}-{summary.getLength()}-{modified}"
+
     def size_bytes(self) -> int:
         """The size of the file, or of all files below the folder; 0 if it doesn't exist."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
@@ -56,12 +70,18 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        self.write_bytes(text.encode(), overwrite)
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create the file. It is an error if it exists."""
-        stream = self._file_system.create(self._hadoop_path, False)
+    def publish_text(self, text: str) -> None:
+        """Make the file appear with its whole content at once, unless another job has done so."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        draft.write_text(text)
+        draft.ensure_moved_to(self)
+
+    def write_bytes(self, content: bytes, overwrite: bool = False) -> None:
+        """Create the file. Without `overwrite`, it is an error if it exists."""
+        stream = self._file_system.create(self._hadoop_path, overwrite)
         try:
             stream.write(bytearray(content))
         finally:
@@ -79,6 +99,14 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def ensure_moved_to(self, target: "Location") -> None:
+        """Like `move_to`, for a step that an earlier run, or another job at this moment, may have taken."""
+        try:
+            self.move_to(target)
+        except (OSError, Py4JJavaError):
+            if self.exists() and not target.exists():
+                raise
+
     @contextmanager
     def staging_folder(self) -> Iterator["Location"]:
         """A new subfolder that is removed when the block succeeds. After an error it stays, for recovery."""

@@ -5,16 +5,9 @@ the layout in their footers, each group is scanned natively, and the scans are w
 Filters and column pruning still reach every scan.
 """
 
-import hashlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -33,11 +26,10 @@ from pyspark.sql.types import (
 
 from skyledger.functions.casts import decimal_number, integer_number
 from skyledger.runtime.concurrency import side_by_side
-from skyledger.runtime.files import literal_path
+from skyledger.runtime.files import Location, literal_path
 from skyledger.runtime.frames import no_rows
+from skyledger.sources.layouts import Layout, known_layouts, strict_reader
 
-# Up to this many footers are read where the plan is built; for more, a Spark job reads them in such portions.
-_FOOTERS_PER_TASK = 256
 _NESTED = (ArrayType, MapType, StructType)
 
 
@@ -49,16 +41,20 @@ def read_drifting(
     The `declared` columns come first and keep their declared types; any other takes the widest type that it has in a
     file. With `base_path`, folder names of the form `name=value` below it become columns.
     """
-    declared = declared or StructType()
-    groups = _files_by_layout(spark, paths) if paths else {}
+    return read_layouts(spark, [layout for path in paths for layout in known_layouts(spark, path)], base_path, declared)
+
+
+def read_layouts(
+    spark: SparkSession, layouts: Iterable[Layout], base_path: str | None = None, declared: StructType | None = None
+) -> DataFrame:
+    """`read_drifting` for files whose layouts are known. No footer is read before the scan."""
+    declared, groups = declared or StructType(), _sharing_scans(layouts)
     if not groups:
         return no_rows(spark, declared)
+    options = {"basePath": base_path} if base_path and Location(spark, base_path).is_folder() else {}
 
-    def scan(layout: str | None) -> DataFrame:
-        reader = spark.read.option("mergeSchema", layout is None)
-        # Listing a folder costs less than looking up each of its files.
-        files = paths if len(groups) == 1 else groups[layout]
-        return (reader.option("basePath", base_path) if base_path else reader).parquet(*files)
+    def scan(layout: Layout) -> DataFrame:
+        return strict_reader(spark).options(**options).schema(layout.schema).parquet(*map(literal_path, layout.paths))
 
     scans = list(side_by_side(spark, scan, groups).values())
     found = reduce(wider_type, [rows.schema for rows in scans])
@@ -91,6 +87,8 @@ def wider_type(left: DataType, right: DataType) -> DataType:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in the given layout. Missing columns, and values that don't fit their new type, are null."""
     present = rows.schema
+    if present == schema:
+        return rows
     if all(field in present.fields for field in schema):
         return rows.to(schema)
     return rows.select(*_fields(rows, present, schema))
@@ -135,34 +133,16 @@ def _with_text_leaves(data_type: DataType) -> DataType:
     return data_type if isinstance(data_type, MapType) else StringType()
 
 
-def _files_by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[str | None, list[str]]:
-    """The data files under `paths` by a digest of their schema.
-
-    Files that Arrow can't open, as on a file system only Hadoop knows, come under None and are left to Spark.
-    """
-
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def layout(uri: str) -> str | None:
-            try:
-                system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-                columns = sorted((field.name, str(field.type)) for field in pq.read_schema(path, filesystem=system))
-            except (OSError, pa.ArrowException):
-                return None
-            return hashlib.sha256(repr(columns).encode()).hexdigest()
-
-        with ThreadPoolExecutor() as pool:
-            for batch in batches:
-                yield batch.append_column("layout", pa.array(pool.map(layout, batch["file"].to_pylist()), pa.string()))
-
-    names = sorted(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).inputFiles())
-    files = pa.table({"file": pa.array(names, pa.string())})
-    if len(names) <= _FOOTERS_PER_TASK:
-        found = read_footers(files.to_batches())
-    else:
-        spread = spark.createDataFrame(files).repartition(-(-len(names) // _FOOTERS_PER_TASK))
-        found = spread.mapInArrow(read_footers, "file string, layout string").toArrow().sort_by("file").to_batches()
-    groups = defaultdict(list)
-    for entry in (entry for batch in found for entry in batch.to_pylist()):
-        groups[entry["layout"]].append(literal_path(unquote(entry["file"])))
-    return dict(groups)
+def _sharing_scans(layouts: Iterable[Layout]) -> list[Layout]:
+    """The layouts, with those united that agree on the type of every column they have in common."""
+    groups: list[tuple[dict[str, StructField], list[str]]] = []
+    for layout in layouts:
+        own = {field.name.lower(): field for field in layout.schema}
+        for fields, paths in groups:
+            if all(fields[name].dataType == own[name].dataType for name in fields.keys() & own.keys()):
+                fields.update(own | fields)
+                paths.extend(layout.paths)
+                break
+        else:
+            groups.append((own, list(layout.paths)))
+    return [Layout(StructType(list(fields.values())), tuple(paths)) for fields, paths in groups]

@@ -3,20 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyledger.runtime.files import Location, literal_path
+from skyledger.runtime.files import Location
+from skyledger.sources.drift import conform, read_drifting
 from skyledger.sources.feeds import AIRFIELD_SCHEMA, PAYLOAD_SCHEMA, Feed
-
-
-def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at `path` as a stream. Files count however old they are, so that none is missed."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+from skyledger.sources.streams import FileStream
 
 
 class Tables:
-    """Reads the tables with declared schemas, which spares Spark a pass over the file footers."""
+    """Reads the tables in their declared layouts, whatever layouts their files have."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -40,17 +34,17 @@ class Tables:
         """The box around each airfield of the route network."""
         return self._read("airfield_boxes", AIRFIELD_SCHEMA)
 
-    def raw_stream(self, feed: Feed) -> DataFrame:
-        return self._stream(feed.raw_table, feed.raw_schema)
+    def raw_stream(self, feed: Feed) -> FileStream:
+        return FileStream(self.spark, self._existing(feed.raw_table), feed.raw_schema)
 
-    def payload_stream(self, feed: Feed) -> DataFrame:
-        return self._stream(feed.payload_table, PAYLOAD_SCHEMA)
+    def payload_stream(self, feed: Feed) -> FileStream:
+        return FileStream(self.spark, self._existing(feed.payload_table), PAYLOAD_SCHEMA)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        path = self._existing(name)
+        return conform(read_drifting(self.spark, [path], path, schema), schema)
 
-    def _stream(self, name: str, schema: StructType) -> DataFrame:
+    def _existing(self, name: str) -> str:
         if not self.has(name):
             raise FileNotFoundError(self.path(name))
-        # A stream's path must be a folder or a pattern; a pattern with one choice also fits a single file.
-        return read_stream(self.spark, f"{literal_path(self.folder)}/{{{name}.parquet}}", schema)
+        return self.path(name)

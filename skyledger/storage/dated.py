@@ -1,23 +1,27 @@
 """Parquet tables with one subfolder per day, changed a few days at a time.
 
-The folders stay plain Parquet that any engine can read. A table takes one writer at a time.
+The folders stay plain Parquet that any engine can read. One job may append while another exchanges files; whole days
+are rewritten by one writer alone.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import date
-from typing import Self
+from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.runtime.checkpoints import measure
 from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.files import Location
 from skyledger.runtime.frames import no_rows
+from skyledger.sources.layouts import strict_reader
+from skyledger.storage.folders import IncompleteFolder
+
+Result = TypeVar("Result")
 
 
 class DatedTable:
@@ -48,8 +52,27 @@ class DatedTable:
     def read(self, schema: StructType | str, days: Iterable[date] | None = None) -> DataFrame:
         """The stored rows of the given days, or of all. Other days' folders aren't even listed."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        wanted = self.days() if days is None else self._stored(days)
-        return self._scan(schema, wanted) if wanted else no_rows(self.spark, schema)
+        return self.between_changes(lambda: self._scan(schema, self.days() if days is None else self._stored(days)))
+
+    def between_changes(self, look: Callable[[], Result], as_writer: bool = False) -> Result:
+        """The result of a `look` at the files during which no change was under way. It is repeated if one was.
+
+        A writer completes an unfinished change; to a reader it is an error.
+        """
+        while True:
+            if as_writer:
+                self.recover()
+            before = pending, _ = self._changes()
+            if pending and not as_writer:
+                raise IncompleteFolder(f"{self.path} is being rewritten; wait for that job or run it again")
+            try:
+                result = look()
+            except Exception:
+                if not pending and self._changes() == before:
+                    raise
+            else:
+                if not pending and self._changes() == before:
+                    return result
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows. A task writes one file per day, so rows that share a task and a day appear together."""
@@ -71,52 +94,22 @@ class DatedTable:
         self.recover()
         if not self._exists():
             return rows
-        columns = [*key, self.day_column]
-        stored = self.read(rows.select(*columns).schema, self.days_of(rows))
-        seen = measure(stored.distinct()).join_side()
+        columns, days = [*key, self.day_column], self._stored(self.days_of(rows))
+        schema = rows.select(*columns).schema
+        seen = self.between_changes(lambda: measure(self._scan(schema, days).distinct()), as_writer=True).join_side()
         return rows.join(seen, [rows[name].eqNullSafe(seen[name]) for name in columns], "left_anti")
 
-    def overwrite(self, rows: DataFrame, part_column: str | None = None) -> None:
-        """Replace the days that occur in `rows`. For rows that can be computed again if the job stops midway.
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the days that occur in `rows`. For rows that can be computed again if the job stops midway."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.day_column).parquet(self.path)
 
-        With `part_column`, a day has a subfolder per value of that column, and only those that occur are replaced.
-        """
-        folders = [self.day_column, part_column] if part_column else [self.day_column]
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(folders).parquet(self.path)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        change_id: str | None = None,
-        mark_stored: str | None = None,
-    ) -> list[date]:
-        """Fold `changes` into the days they belong to, and return those days.
-
-        `combine` gets the changes together with the stored rows of these days, and returns the days' new rows. If it
-        needs to tell the two apart, `mark_stored` names a column to add that is true for the stored ones.
-        """
-        self.recover()
-        days = []
-        if self._exists():
-            measured = measure(changes, days=F.collect_set(self.day_column))
-            changes, days = measured.rows, measured.metrics["days"]
-        stored = self.read(changes.schema, days)
-        if mark_stored:
-            stored, changes = stored.withColumn(mark_stored, F.lit(True)), changes.withColumn(mark_stored, F.lit(False))
-        return self.rewrite(combine(stored.unionByName(changes)), days, change_id)
-
-    def rewrite(self, rows: DataFrame, days: Iterable[date], change_id: str | None = None) -> list[date]:
-        """Replace `days`, and any other day in `rows`, with rows that may derive from the table itself.
-
-        A `change_id` that was applied before is skipped. Returns the days that the change covers.
-        """
+    def rewrite(self, rows: DataFrame, days: Iterable[date], change_id: str | None = None) -> None:
+        """Replace `days`, and any other day in `rows`. A `change_id` that was applied before is skipped."""
         change_id = change_id or uuid.uuid4().hex
         if not self.has_applied(change_id):
             with self.rewriting(days, rows.schema, change_id) as staged:
                 staged.append(self.gathered(rows))
-        note = json.loads(self._note("_applied", change_id).read_text())
-        return sorted(map(date.fromisoformat, note["filled"] + note["emptied"]))
 
     @contextmanager
     def rewriting(self, days: Iterable[date], schema: StructType, change_id: str | None = None) -> Iterator[Self]:
@@ -130,32 +123,45 @@ class DatedTable:
             staged = DatedTable(self.spark, folder.path, self.day_column)
             yield staged
             filled = set(staged.days())
-            note = {
-                "staged": folder.name,
-                "schema": schema.jsonValue(),
-                "filled": sorted(filled),
-                "emptied": self._stored(set(days) - filled),
-            }
-            draft = folder / "_note"
-            draft.write_text(json.dumps(note, default=date.isoformat))
-            draft.move_to(self._note("_pending", change_id or folder.name))
-            self.recover()
+            note = {"schema": schema.jsonValue(), "emptied": list(map(str, self._stored(set(days) - filled)))}
+            self._commit(folder, note, change_id or folder.name)
+
+    @contextmanager
+    def exchanging(
+        self, files: Mapping[date, Sequence[str]], guard: AbstractContextManager = nullcontext()
+    ) -> Iterator[Self]:
+        """An empty table to fill. If the block succeeds, its files take the place of the named ones, and of no others.
+
+        The named files are kept under `_replaced`. The change is committed like a rewrite, while `guard` is held.
+        """
+        with Location(self.spark, f"{self.path}/_staging").staging_folder() as folder:
+            yield DatedTable(self.spark, folder.path, self.day_column)
+            with guard:
+                self._commit(folder, {"replaced": {str(day): list(names) for day, names in files.items()}}, folder.name)
 
     def recover(self) -> None:
-        """Complete a committed rewrite. Every writer does this first."""
+        """Complete a committed change. Every writer does this first."""
         for change_id in self._pending():
-            note = self._note("_pending", change_id)
-            self._apply(json.loads(note.read_text()))
-            note.move_to(self._note("_applied", change_id))
+            note, done = self._note("_pending", change_id), self._note("_applied", change_id)
+            try:
+                change = json.loads(note.read_text())
+                (self._exchange if "replaced" in change else self._apply)(change)
+            except Exception:
+                # Two jobs may complete an exchange of files together, and one of them be done first.
+                if not done.exists():
+                    raise
+            note.ensure_moved_to(done)
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the change is in the table, once any committed one has been completed."""
         self.recover()
         return self._note("_applied", change_id).exists()
 
-    def has_unfinished_rewrite(self) -> bool:
-        """Whether some days may be missing or outdated right now."""
-        return bool(self._pending())
+    def _commit(self, staged: Location, note: dict, change_id: str) -> None:
+        draft = staged / "_note"
+        draft.write_text(json.dumps({"staged": staged.name, **note}))
+        draft.move_to(self._note("_pending", change_id))
+        self.recover()
 
     def _exists(self) -> bool:
         return Location(self.spark, self.path).exists()
@@ -165,7 +171,12 @@ class DatedTable:
         return [day for day in sorted(set(days)) if Location(self.spark, self.day_path(day)).exists()]
 
     def _pending(self) -> list[str]:
-        return Location(self.spark, f"{self.path}/_pending").names()
+        names = Location(self.spark, f"{self.path}/_pending").data_names()
+        return [name for name in names if not self._note("_applied", name).exists()]
+
+    def _changes(self) -> tuple[list[str], list[str]]:
+        """The ids of the unfinished changes and of the finished ones."""
+        return self._pending(), Location(self.spark, f"{self.path}/_applied").data_names()
 
     def _note(self, state: str, change_id: str) -> Location:
         return Location(self.spark, f"{self.path}/{state}/{change_id}")
@@ -186,6 +197,20 @@ class DatedTable:
         for day in map(date.fromisoformat, note["emptied"]):
             no_rows(self.spark, schema).drop(self.day_column).write.mode("overwrite").parquet(self.day_path(day))
 
+    def _exchange(self, note: dict) -> None:
+        """Bring staged files in and set the replaced ones aside. Safe to repeat, and for several jobs to do at once."""
+        staged = DatedTable(self.spark, f"{self.path}/_staging/{note['staged']}", self.day_column)
+        aside = DatedTable(self.spark, f"{self.path}/_replaced/{uuid.uuid4().hex}", self.day_column)
+        for day, names in note["replaced"].items():
+            new, current, old = (
+                Location(self.spark, table.day_path(date.fromisoformat(day))) for table in (staged, self, aside)
+            )
+            for name in new.data_names():
+                (new / name).ensure_moved_to(current / name)
+            side_by_side(self.spark, lambda name: (current / name).ensure_moved_to(old / name), names)
+
     def _scan(self, schema: StructType, days: Sequence[date]) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        if not days:
+            return no_rows(self.spark, schema)
+        reader = strict_reader(self.spark).schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self.day_path, days)).select(*schema.names)

@@ -1,15 +1,18 @@
 """The raw layer: `<root>/<feed>/date=YYYY-MM-DD/*.parquet`, on any file system that Spark can reach."""
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.casts import fetch_date
-from skyledger.sources.drift import conform, read_drifting
+from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.files import Location
+from skyledger.sources.drift import conform, read_layouts
 from skyledger.sources.feeds import Feed
+from skyledger.sources.layouts import Layout, recorded_layouts
 from skyledger.storage.dated import DatedTable
-from skyledger.storage.folders import IncompleteFolder
 
 # Rows landed from a saved response carry its id. The rows themselves thus record what has been landed.
 PAYLOAD_ID = "_payload_id"
@@ -26,12 +29,21 @@ class RawStore:
         return DatedTable(self.spark, f"{self.root}/{feed.name}", "date")
 
     def read(self, feed: Feed, first: date = date.min, last: date = date.max) -> DataFrame:
-        """The feed's rows from `first` to `last`, in its current layout whatever layouts the files have."""
+        """The feed's rows from `first` to `last`, in its current layout whatever layouts the files have.
+
+        A day's layouts are noted under `_layouts` when it is first read, so only days that have changed are inspected.
+        """
         table = self.table(feed)
-        if table.has_unfinished_rewrite():
-            raise IncompleteFolder(f"{table.path} is being compacted; wait for the compaction or run it again")
-        folders = [table.day_path(day) for day in table.days() if first <= day <= last]
-        return conform(read_drifting(self.spark, folders, table.path, feed.raw_schema), feed.raw_schema)
+
+        def layouts_of(day: date) -> list[Layout]:
+            notes = Location(self.spark, f"{table.path}/_layouts/{day}")
+            return recorded_layouts(Location(self.spark, table.day_path(day)), notes)
+
+        def listed() -> DataFrame:
+            by_day = side_by_side(self.spark, layouts_of, [day for day in table.days() if first <= day <= last])
+            return read_layouts(self.spark, chain.from_iterable(by_day.values()), table.path, feed.raw_schema)
+
+        return conform(table.between_changes(listed), feed.raw_schema)
 
     def import_rows(self, feed: Feed, rows: DataFrame) -> None:
         """Start the feed from earlier raw rows. Repeating it changes nothing.

@@ -1,6 +1,5 @@
 """Structured Streaming jobs.
 
-The feeds deliver rows hours late and the tables must not miss any, so a watermark can't bound their state. Whatever
-grows with time is therefore kept in dated Parquet tables, of which a batch reads and rewrites only the days that it
-touches. Spark's state store serves where the state is bounded: one row per aircraft, or a monitor's open windows.
+The feeds deliver rows hours late and the tables must not miss any, so a watermark can't bound their state. It is kept
+in partitioned Parquet tables instead, of which a batch reads and rewrites only the hours or days that it touches.
 """

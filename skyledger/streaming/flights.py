@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.aviation import is_cancelled
+from skyledger.functions.casts import wall_clock
 from skyledger.jobs.incremental import RunningFlightTotals
-from skyledger.jobs.merges import DEPARTURE_DAY, departure_day
+from skyledger.jobs.merges import flight_part
 from skyledger.plans import staging
 from skyledger.plans.staging import FLIGHT_KEY
 from skyledger.runtime.frames import no_rows
 from skyledger.sources.feeds import FLIGHTS
 from skyledger.storage.dated import DatedTable
 from skyledger.storage.folders import LiveFolder
+from skyledger.storage.partitioned import PART, PartitionedTable
 from skyledger.streaming.job import StreamingJob
 
 SERIOUS_DELAY_MINUTES = 60
 
+DEPARTURE_DAY = "departure_day"
+
 
 class LatestFlights(StreamingJob):
     """The latest version of every flight: the one fetched last, whenever it arrives.
@@ -27,14 +31,13 @@ class LatestFlights(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._table = DatedTable(spark, f"{self.root}/flights", DEPARTURE_DAY)
+        self._table = PartitionedTable(spark, f"{self.root}/flights")
 
     def prepare(self, raw_flights: DataFrame) -> DataFrame:
         return staging.flight_listings(raw_flights)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = staging.newest_listings(batch).withColumn(DEPARTURE_DAY, departure_day())
-        self._table.merge(changes, staging.newest_listings)
+        self._table.merge(batch.withColumn(PART, flight_part()), staging.newest_listings)
 
     def read(self) -> DataFrame:
         schema = self.prepare(no_rows(self.spark, FLIGHTS.raw_schema)).schema
@@ -55,7 +58,7 @@ class DelayBoard(StreamingJob):
         return staging.flight_listings(raw_flights)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.absorb(batch, batch_id)
+        self._totals.absorb(batch)
         self._board.replace(self._from_totals())
 
     def read(self) -> DataFrame:
@@ -92,7 +95,8 @@ class DisruptionAlerts(StreamingJob):
         )
         flights = staging.typed_flights(staging.flight_listings(raw_flights), "dep_time_utc")
         raised = flights.select(*FLIGHT_KEY, F.explode(kinds).alias("kind"), "arr_iata", "fetched_at")
-        return raised.dropna(subset="kind").withColumn(DEPARTURE_DAY, departure_day())
+        day = F.coalesce(wall_clock("dep_time_utc").cast("date"), F.date_from_unix_date(F.lit(0)))
+        return raised.dropna(subset="kind").withColumn(DEPARTURE_DAY, day)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         by_alert = self._log.unseen(batch, self._KEY).groupBy(*self._KEY, DEPARTURE_DAY)

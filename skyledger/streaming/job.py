@@ -1,13 +1,16 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.runtime.checkpoints import shared_folder
 from skyledger.sources.feeds import Feed
+from skyledger.sources.streams import FileStream
 
 
 class StreamingJob(ABC):
@@ -19,7 +22,6 @@ class StreamingJob(ABC):
 
     # The feeds whose raw rows `prepare` takes, in that order.
     feeds: tuple[Feed, ...] = ()
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -27,7 +29,7 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the plan. Filters and projections made here reach the scan."""
+        """The row-by-row part of the plan. Filters and projections made here reach the scan."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -37,14 +39,29 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The stored result."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at the interval `every`, such as '1 minute'. Without one, work off what is there and stop."""
+    def start(self, *streams: FileStream | DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run a batch at the interval `every`, such as '1 minute'. Without one, work off what is there and stop.
+
+        The inputs are either all file streams, or all streaming DataFrames of raw rows from any other source.
+        """
         shared_folder(self.spark)
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        if isinstance(streams[0], FileStream):
+            writer = self._over_files(*streams)
+        else:
+            writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return timed.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
-    def drain(self, *streams: DataFrame) -> Self:
+    def drain(self, *streams: FileStream | DataFrame) -> Self:
         """Process everything that has arrived since the last run."""
         self.start(*streams).awaitTermination()
         return self
+
+    def _over_files(self, *streams: FileStream) -> DataStreamWriter:
+        def read_and_apply(arrived: DataFrame, batch_id: int) -> None:
+            files = arrived.collect()
+            rows = [stream.read([path for path, of in files if of == number]) for number, stream in enumerate(streams)]
+            self.apply(self.prepare(*rows), batch_id)
+
+        arrivals = [stream.arrivals().withColumn("stream", F.lit(number)) for number, stream in enumerate(streams)]
+        return reduce(DataFrame.union, arrivals).writeStream.foreachBatch(read_and_apply)

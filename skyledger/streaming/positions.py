@@ -1,56 +1,65 @@
 """Jobs over the stream of raw aircraft positions."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import is_true
 from skyledger.functions.measures import sums
-from skyledger.functions.times import DAY, period_number, to_epoch
+from skyledger.functions.times import HOUR, period_number, periods_between, to_epoch
+from skyledger.operators.latest import greatest_per_key
 from skyledger.plans import congestion, staging
 from skyledger.plans.congestion import AIRPORT_HOUR
 from skyledger.runtime.checkpoints import measure
 from skyledger.runtime.frames import no_rows
 from skyledger.sources.feeds import POSITIONS
-from skyledger.storage.dated import DatedTable
-from skyledger.storage.folders import LiveFolder
+from skyledger.storage.partitioned import PART, PartitionedTable
 from skyledger.streaming.job import StreamingJob
 
 VISIT_GAP_SECONDS = 600
-# Up to this gap, what a period of positions can touch lies on two dates at most.
-MAX_VISIT_GAP_SECONDS = DAY // 3
+
+
+def _hour_part(timestamp: str) -> Column:
+    """The partition of a time: the number of its hour since 1970."""
+    return period_number(to_epoch(timestamp), HOUR).cast("string")
 
 
 class AircraftState(StreamingJob):
     """The last known position of every aircraft. A stale position never replaces a newer one.
 
-    Addresses have 24 bits, which bounds Spark's state. Every poll moves all aircraft that are under way, so an update
-    would touch every file anyway, and the table is simply written anew from the state after each batch.
+    Addresses have 24 bits, which bounds the table. Every poll moves all aircraft that are under way, so an update would
+    touch every file anyway, and the table has a single partition.
     """
 
     feeds = (POSITIONS,)
-    output_mode = "complete"
+
+    _PLACE = ("latitude", "longitude", "baro_altitude", "on_ground")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._aircraft = LiveFolder(spark, f"{self.root}/aircraft")
+        self._aircraft = PartitionedTable(spark, f"{self.root}/aircraft")
 
     def prepare(self, raw_positions: DataFrame) -> DataFrame:
-        place = ("latitude", "longitude", "baro_altitude", "on_ground")
+        """Each located position as the state of an aircraft that was seen once."""
         located = staging.positions(raw_positions).dropna(subset=["position_timestamp", "latitude", "longitude"])
-        newest = F.max(F.struct("position_timestamp", "fetched_at", *place, "callsign"))
-        return located.groupBy("icao24").agg(
-            *[newest[name].alias(name) for name in ("callsign", "position_timestamp", *place)],
-            F.min("position_timestamp").alias("first_seen"),
-            F.count("*").alias("reports"),
-        )
+        seen = {"first_seen": F.col("position_timestamp"), "reports": F.lit(1).cast("bigint"), PART: F.lit("all")}
+        return located.select("icao24", "callsign", "position_timestamp", *self._PLACE, "fetched_at").withColumns(seen)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._aircraft.replace(batch)
+        self._aircraft.merge(self._per_aircraft(batch), self._per_aircraft, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
-        return self._aircraft.read(self.prepare(no_rows(self.spark, POSITIONS.raw_schema)).schema)
+        states = self.prepare(no_rows(self.spark, POSITIONS.raw_schema))
+        return self._aircraft.read(states.drop(PART, "fetched_at").schema)
+
+    def _per_aircraft(self, states: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("position_timestamp", "fetched_at", *self._PLACE, "callsign"))
+        return states.groupBy("icao24", PART).agg(
+            *[newest[name].alias(name) for name in ("callsign", "position_timestamp", *self._PLACE, "fetched_at")],
+            F.min("first_seen").alias("first_seen"),
+            *sums("reports"),
+        )
 
 
 class HourlyCongestion(StreamingJob):
@@ -58,7 +67,6 @@ class HourlyCongestion(StreamingJob):
 
     feeds = (POSITIONS,)
 
-    _KEYS = (*AIRPORT_HOUR, "day")
     _SCHEMA = """
         airport_iata string, hour_window timestamp_ntz, aircraft_count bigint, aircraft_on_ground bigint,
         aircraft_airborne bigint, possible_holding bigint, avg_airborne_altitude_ft double,
@@ -67,17 +75,20 @@ class HourlyCongestion(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._aircraft = DatedTable(spark, f"{self.root}/aircraft_hours", "day")
-        self._hours = DatedTable(spark, f"{self.root}/hours", "day")
+        self._aircraft = PartitionedTable(spark, f"{self.root}/aircraft_hours")
+        self._hours = PartitionedTable(spark, f"{self.root}/hours")
 
     def prepare(self, raw_positions: DataFrame) -> DataFrame:
-        located = congestion.timed_airport_positions(staging.positions(raw_positions))
-        return congestion.sightings(located.withColumn("day", F.col("hour_window").cast("date")), self._KEYS)
+        return congestion.sightings(congestion.timed_airport_positions(staging.positions(raw_positions)), AIRPORT_HOUR)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Aircraft are kept by hour. The figures, of which a day has 24 for each airport, are kept by day."""
+        changes = congestion.per_aircraft(batch).withColumn(PART, _hour_part("hour_window"))
         # The sums would double if a batch were merged twice; its id makes the table skip a replay.
-        days = self._aircraft.merge(batch, congestion.per_aircraft, change_id=f"batch-{batch_id}")
-        self._hours.overwrite(congestion.traffic_figures(self._aircraft.read(batch.schema, days), self._KEYS))
+        hours = self._aircraft.merge(changes, congestion.per_aircraft, f"batch-{batch_id}")
+        figures = congestion.traffic_figures(self._aircraft.read(changes.schema, hours), AIRPORT_HOUR)
+        stamps = {PART: F.col("hour_window").cast("date").cast("string"), "batch": F.lit(batch_id).cast("bigint")}
+        self._hours.merge(figures.withColumns(stamps), lambda rows: greatest_per_key(rows, AIRPORT_HOUR, ["batch"]))
 
     def read(self) -> DataFrame:
         return self._hours.read(self._SCHEMA)
@@ -86,7 +97,8 @@ class HourlyCongestion(StreamingJob):
 class AirportVisits(StreamingJob):
     """How long each aircraft stays in an airport's area. A late position can extend a visit or unite two.
 
-    Visits are stored under the day they end on. A batch rewrites only the days with a visit that it could touch.
+    Visits are stored under the hour they end in, and a batch rewrites only the hours with a visit that it could touch.
+    Open visits thus lie in the latest hours, and closed ones are left alone unless a late position reaches them.
     """
 
     feeds = (POSITIONS,)
@@ -99,10 +111,10 @@ class AirportVisits(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = VISIT_GAP_SECONDS):
         super().__init__(spark, root)
-        if not 0 < gap_seconds <= MAX_VISIT_GAP_SECONDS:
-            raise ValueError(f"the gap must be between 1 and {MAX_VISIT_GAP_SECONDS} seconds")
+        if gap_seconds < 1:
+            raise ValueError("the gap must be at least one second")
         self._gap_seconds = gap_seconds
-        self._visits = DatedTable(spark, f"{self.root}/visits", "end_day")
+        self._visits = PartitionedTable(spark, f"{self.root}/visits")
 
     def prepare(self, raw_positions: DataFrame) -> DataFrame:
         """Each position as a visit of one moment."""
@@ -119,16 +131,14 @@ class AirportVisits(StreamingJob):
         # Positions in one period of the gap's length always share a visit. Summing them up first leaves an address
         # one row per period, however many positions it sent.
         period = period_number(to_epoch("visit_start"), self._gap_seconds)
-        arrived = measure(
-            self._summed_by(batch, period),
-            reach_back=F.collect_set((F.col("visit_start") - self._gap()).cast("date")),
-            reach_ahead=F.collect_set((F.col("visit_end") + self._gap()).cast("date")),
-        )
+        earliest, latest = F.col("visit_start") - self._gap(), F.col("visit_end") + self._gap()
+        reach = F.collect_set(periods_between(to_epoch(earliest), to_epoch(latest), HOUR))
+        arrived = measure(self._summed_by(batch, period), hours=F.array_distinct(F.flatten(reach)))
         if not arrived.count:
             return
-        days = self._days_with_visits_on({*arrived.metrics["reach_back"], *arrived.metrics["reach_ahead"]})
-        visits = self._united(self._visits.read(self._SCHEMA, days).unionByName(arrived.rows))
-        self._visits.rewrite(visits.withColumn("end_day", F.col("visit_end").cast("date")), days, f"batch-{batch_id}")
+        parts = self._parts_with_visits_in(set(arrived.metrics["hours"]))
+        visits = self._united(self._visits.read(self._SCHEMA, parts).unionByName(arrived.rows))
+        self._visits.replace(visits.withColumn(PART, _hour_part("visit_end")), parts, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
         return self._visits.read(self._SCHEMA)
@@ -136,16 +146,17 @@ class AirportVisits(StreamingJob):
     def _gap(self) -> timedelta:
         return timedelta(seconds=self._gap_seconds)
 
-    def _days_with_visits_on(self, dates: set[date]) -> list[date]:
-        """The stored days that hold a visit which was under way on one of the dates."""
-        self._visits.recover()
-        candidates = [day for day in self._visits.days() if day >= min(dates)]
-        if set(candidates) <= dates:
-            return candidates
-        visits = self._visits.read("visit_start timestamp_ntz, end_day date", candidates)
-        start_day, end_day = F.col("visit_start").cast("date"), F.col("end_day")
-        under_way = F.exists(F.lit(sorted(dates)), lambda day: day.between(start_day, end_day))
-        return self._visits.days_of(visits.where(under_way))
+    def _parts_with_visits_in(self, hours: set[int]) -> list[str]:
+        """The stored partitions of these hours, and the later ones with a visit that was under way in one of them."""
+        stored = set(map(int, self._visits.parts()))
+        later = [str(hour) for hour in stored - hours if hour > min(hours)]
+        parts = [str(hour) for hour in stored & hours]
+        if not later:
+            return parts
+        first, last = _hour_part("visit_start").cast("bigint"), F.col(PART).cast("bigint")
+        under_way = F.exists(F.lit(sorted(hours)), lambda hour: hour.between(first, last))
+        reached = self._visits.read(f"visit_start timestamp_ntz, {PART} string", later).where(under_way)
+        return parts + [part for (part,) in reached.select(PART).distinct().collect()]
 
     def _united(self, visits: DataFrame) -> DataFrame:
         """Unite each aircraft's visits that overlap or lie within the gap of each other."""

@@ -3,48 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import all_present
-from skyledger.functions.times import epoch_date, from_epoch
-from skyledger.operators.latest import greatest_per_key
+from skyledger.functions.casts import fetch_time
+from skyledger.functions.columns import all_present, is_true
+from skyledger.functions.measures import sums
+from skyledger.functions.times import MINUTE, epoch_date, floor_to, from_epoch, to_epoch
 from skyledger.sources.feeds import POSITIONS
-from skyledger.storage.dated import DatedTable
+from skyledger.storage.partitioned import PART, PartitionedTable
 from skyledger.streaming.job import StreamingJob
 
+WINDOW_SECONDS = 10 * MINUTE
+
 
 class FeedVolume(StreamingJob):
     """The rows fetched in every ten minutes, those with a place and time, and those older than one polling period.
 
-    A drop shows lost receivers long before a whole run goes missing. The counts live in Spark's state store, under a
-    watermark: a window closes once a fetch has been seen that is `lateness` past its end. Rows for a closed window are
-    left out, and Spark's progress reports them as `numRowsDroppedByWatermark`.
+    A drop shows lost receivers long before a whole run goes missing. Each batch's counts are added to the stored ones
+    once, so a row counts however late it comes.
     """
 
     feeds = (POSITIONS,)
-    output_mode = "update"
 
+    _COUNTS = ("reports", "located_reports", "stale_reports")
     _SCHEMA = "window_start timestamp_ntz, reports bigint, located_reports bigint, stale_reports bigint"
 
-    def __init__(self, spark: SparkSession, root: str, lateness: str = "30 days"):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._lateness = lateness
-        self._windows = DatedTable(spark, f"{self.root}/windows", "day")
+        self._windows = PartitionedTable(spark, f"{self.root}/windows")
 
     def prepare(self, raw_positions: DataFrame) -> DataFrame:
-        # A watermark needs a timestamp with a zone. The text carries its offset, so the session's zone plays no part.
-        timed = raw_positions.withColumn("fetched", F.to_timestamp_ltz("_fetched_at"))
-        age = F.unix_seconds("fetched") - F.col("time_position")
-        by_window = timed.withWatermark("fetched", self._lateness).groupBy(F.window("fetched", "10 minutes"))
-        counted = by_window.agg(
-            F.count("*").alias("reports"),
-            F.count_if(all_present("time_position", "latitude", "longitude")).alias("located_reports"),
-            F.count_if(age > POSITIONS.poll_seconds).alias("stale_reports"),
+        fetched = to_epoch(fetch_time("_fetched_at"))
+        is_stale = is_true(fetched - F.col("time_position") > POSITIONS.poll_seconds)
+        counted = F.lit(True), all_present("time_position", "latitude", "longitude"), is_stale
+        return raw_positions.select(
+            epoch_date(fetched).cast("string").alias(PART),
+            from_epoch(floor_to(fetched, WINDOW_SECONDS)).alias("window_start"),
+            *[counts.cast("bigint").alias(name) for name, counts in zip(self._COUNTS, counted)],
         )
-        start = F.unix_seconds("window.start")
-        return counted.withColumns({"window_start": from_epoch(start), "day": epoch_date(start)}).drop("window")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A window's count only grows, so its greatest row is its newest, also when a batch is replayed.
-        self._windows.merge(batch, lambda rows: greatest_per_key(rows, ["window_start"], ["reports"]))
+        def added_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(PART, "window_start").agg(*sums(*self._COUNTS))
+
+        self._windows.merge(batch, added_up, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
         return self._windows.read(self._SCHEMA)

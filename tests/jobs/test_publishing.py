@@ -9,7 +9,7 @@ from skyledger.jobs.quarantine import quarantine_and_publish
 from skyledger.plans.marts import AIRPORT_CONGESTION, AIRPORT_DELAYS, FLIGHT_DETAILS, MARTS, WEATHER_IMPACT
 from skyledger.runtime.files import Location
 from skyledger.sources.feeds import FLIGHTS, PAYLOAD_SCHEMA, POSITIONS, WEATHER
-from skyledger.storage.folders import IncompleteFolder, replace_folder
+from skyledger.storage.folders import IncompleteFolder, LiveFolder, replace_folder
 from tests.support.faults import stopped_at
 from tests.support.rows import flight, frame, payload, position, raw, report, response, values
 
@@ -27,8 +27,9 @@ def schedules(spark, *listings):
 
 
 def write_stand_in_marts(lake, rows, marts=MARTS) -> None:
-    for mart in marts:
-        replace_folder(rows, build.mart_path(lake.mart_root, mart))
+    with LiveFolder(lake.spark, lake.mart_root).next_version() as version:
+        for mart in marts:
+            replace_folder(rows, build.mart_path(version, mart))
 
 
 def published(lake, mart):
@@ -63,10 +64,27 @@ def test_publishing_again_replaces_the_tables_whatever_their_schema(spark, lake)
         assert published(lake, AIRPORT_DELAYS).columns == rows.columns
 
 
+def test_a_table_that_keeps_its_schema_is_never_dropped(spark, lake):
+    write_stand_in_marts(lake, spark.range(3))
+    publish.publish_marts(lake)
+    spark.sql(f"COMMENT ON TABLE {lake.table_name(AIRPORT_DELAYS)} IS 'still here'")
+    write_stand_in_marts(lake, spark.range(5))
+    assert set(publish.publish_marts(lake).values()) == {(5, 5)}
+    assert spark.catalog.getTable(lake.table_name(AIRPORT_DELAYS)).description == "still here"
+
+
+def test_a_stopped_build_leaves_readers_the_marts_before(spark, filled):
+    write_stand_in_marts(filled, spark.range(3))
+    with stopped_at(build, "replace_folder", call=3):
+        build.write_marts(build.stage(filled.raw), filled.mart_root)
+    assert {rows.count() for rows in build.read_marts(spark, filled.mart_root).values()} == {3}
+
+
 def test_a_lakehouse_may_lie_at_a_relative_path_with_awkward_characters(spark, lake):
     nearby = Lakehouse(spark, os.path.relpath(f"{lake.root}/O'Hare team"), lake.database)
-    write_stand_in_marts(nearby, spark.range(3))
-    assert set(publish.publish_marts(nearby).values()) == {(3, 3)}
+    for count in (3, 5):
+        write_stand_in_marts(nearby, spark.range(count))
+        assert set(publish.publish_marts(nearby).values()) == {(count, count)}
 
 
 def test_a_stopped_publish_changes_no_table(spark, lake):

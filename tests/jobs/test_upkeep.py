@@ -1,5 +1,7 @@
 """Compaction, backfill, merges and the incremental mart."""
 
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from skyledger.jobs.compaction import compact
 from skyledger.jobs.incremental import IncrementalAirportDelays
 from skyledger.jobs.merges import FlightTable, ObservationTable
 from skyledger.plans import marts, staging
+from skyledger.runtime.files import Location
 from skyledger.sources.feeds import FLIGHTS, POSITIONS, WEATHER
 from skyledger.storage.dated import DatedTable
 from skyledger.storage.folders import IncompleteFolder, LiveFolder, RowCountMismatch
@@ -51,26 +54,32 @@ def test_no_task_compacts_more_than_one_day(lake, polled):
     assert len(writers) == 2
 
 
-def test_compaction_gives_way_to_rows_that_land_meanwhile(lake, polled, monkeypatch):
-    before, write_merged_files = polled.read(POSITIONS).count(), DatedTable.overwrite
-
-    def with_a_landing_in_between(table, rows):
-        write_merged_files(table, rows)
+def test_rows_that_land_after_the_last_check_of_a_compaction_survive(lake, polled):
+    @contextmanager
+    def with_a_landing_just_before():
         append(lake, POSITIONS, position("late"))
+        yield
+
+    before = values(polled.read(POSITIONS), "icao24")
+    assert (DAY, 4, 2) in values(compact(polled, POSITIONS, exchange_guard=with_a_landing_just_before()))
+    assert Counter(values(polled.read(POSITIONS), "icao24")) == Counter([*before, ("late",)])
+
 
-    monkeypatch.setattr(DatedTable, "overwrite", with_a_landing_in_between)
+def test_a_compaction_that_would_lose_rows_changes_nothing(polled, monkeypatch):
+    before, write_merged_files = set(polled.read(POSITIONS).inputFiles()), DatedTable.overwrite
+    monkeypatch.setattr(DatedTable, "overwrite", lambda table, rows: write_merged_files(table, rows.limit(3)))
     with pytest.raises(RowCountMismatch):
         compact(polled, POSITIONS)
-    assert polled.read(POSITIONS).count() == before + 1
+    assert set(polled.read(POSITIONS).inputFiles()) == before
 
 
 def test_a_stopped_compaction_never_shows_readers_a_partial_day(polled):
     before = polled.read(POSITIONS).toArrow()
-    # The first write stages the merged files, and the second replaces the old ones after the commit.
-    with stopped_at(DatedTable, "overwrite", call=1):
+    with stopped_at(DatedTable, "overwrite", after=True):
         compact(polled, POSITIONS)
     assert_same_rows(polled.read(POSITIONS), before)
-    with stopped_at(DatedTable, "overwrite", call=2):
+    # The first move commits, the second brings the merged file in, and the next ones set the old files aside.
+    with stopped_at(Location, "move_to", call=4):
         compact(polled, POSITIONS)
     with pytest.raises(IncompleteFolder):
         polled.read(POSITIONS)
@@ -94,7 +103,7 @@ def test_only_a_strictly_later_fetch_replaces_a_stored_flight(spark, lake):
     changes = [flight("later", fetched=61), flight("same", fetched=60, arr_delayed=9.0), flight("older"), flight("new")]
     flights = FlightTable(spark, lake.path("flights"))
     flights.merge(raw(spark, FLIGHTS, stored), "first")
-    with stopped_at(DatedTable, "overwrite"):
+    with stopped_at(Location, "move_to"):
         flights.merge(raw(spark, FLIGHTS, changes), "second")
     assert flights.read().count() == len(stored)
     flights.merge(raw(spark, FLIGHTS, changes), "second")

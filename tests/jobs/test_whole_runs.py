@@ -12,6 +12,7 @@ from skyledger.plans.marts import FLIGHT_DETAILS, WEATHER_IMPACT
 from skyledger.queries import sql, warehouse
 from skyledger.runtime.sizing import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT, ROWS_PER_TASK_SETTING
 from skyledger.sources.tables import Tables
+from skyledger.storage.folders import LiveFolder
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
@@ -39,7 +40,7 @@ def test_the_files_of_the_row_level_marts_follow_each_other_in_order(spark, lake
     build.write_marts(build.stage(Tables(spark, awkward)), lake.mart_root)
     then_by = {FLIGHT_DETAILS: ("arr_scheduled", "ascending"), WEATHER_IMPACT: ("weather_severity_rank", "descending")}
     for mart, second_key in then_by.items():
-        files = sorted(Path(build.mart_path(lake.mart_root, mart)).glob("part-*"))
+        files = sorted(Path(build.mart_path(LiveFolder(spark, lake.mart_root).current_path(), mart)).glob("part-*"))
         stored = pa.concat_tables(map(pq.read_table, files))
         assert len(files) > 1 and stored.equals(stored.sort_by([("flight_date", "descending"), second_key]))
         assert_same_rows(stored, run_sql(sql.statement(mart), awkward))

@@ -1,13 +1,18 @@
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from skyledger.queries import feeds, warehouse
+from skyledger.sources import layouts
 from skyledger.sources.drift import read_drifting
 from skyledger.sources.feeds import WEATHER
+from tests.support.compare import assert_same_rows
 from tests.support.plans import scan_details
-from tests.support.rows import DAY, day, values
+from tests.support.rows import DAY, day, run, values
 
 
 def write(path: Path, **columns) -> None:
@@ -62,3 +67,39 @@ def test_the_raw_store_reads_files_whose_types_were_inferred_run_by_run(lake):
         ("KORD", 1709208000, "VRB", "-SN", [], day(1)),
     ]
     assert all("second" in file for file in lake.raw.read(WEATHER, first=day(1)).inputFiles())
+
+
+def test_layouts_are_found_on_a_file_system_that_only_hadoop_knows(spark, configure, data_dir):
+    configure("fs.viewfs.mounttable.drift.link./tables", Path(data_dir).resolve().as_uri())
+    assert_same_rows(feeds.drift_union(spark, "viewfs://drift/tables"), feeds.drift_union(spark, data_dir))
+
+
+def test_a_flat_table_may_mix_layouts_and_gain_one_later(spark, data_dir, tmp_path):
+    folder = tmp_path / "raw_flights.parquet"
+    write(folder / "first.parquet", flight_iata=["MADE UP"], flight_number=[0.5], _fetched_at=[run()])
+    assert values(warehouse.stg_flights(spark, str(tmp_path)), "flight_number") == [("0.5",)]
+    for name in ("raw_flights", "raw_flights_early"):
+        shutil.copy(f"{data_dir}/{name}.parquet", folder)
+    flights = feeds.drift_union(spark, data_dir).select("flight_iata", "dep_time_utc").dropna(subset="flight_iata")
+    assert warehouse.stg_flights(spark, str(tmp_path)).count() == flights.distinct().count() + 1
+
+
+def test_only_days_that_have_changed_are_inspected_again(lake, monkeypatch):
+    table, inspected, find_layouts = lake.raw.table(WEATHER), [], layouts.find_layouts
+    for number, (date, direction) in enumerate([(DAY, 270), (DAY, "VRB"), (day(1), 90)]):
+        write(Path(table.day_path(date)) / f"{number}.parquet", wdir=[direction])
+    lake.raw.read(WEATHER)
+    monkeypatch.setattr(layouts, "find_layouts", lambda *given: inspected.extend(given[1]) or find_layouts(*given))
+    assert lake.raw.read(WEATHER).count() == 3 and inspected == []
+    write(Path(table.day_path(day(1))) / "late.parquet", wdir=[10])
+    assert values(lake.raw.read(WEATHER), "wdir") == [("10",), ("270",), ("90",), ("VRB",)]
+    assert inspected == [table.day_path(day(1))]
+
+
+def test_an_unreadable_file_is_an_error_even_if_the_session_would_skip_it(spark, configure, tmp_path):
+    configure("spark.sql.files.ignoreCorruptFiles", "true")
+    write(tmp_path / "good.parquet", value=[1])
+    # This file is broken on purpose.
+    (tmp_path / "broken.parquet").write_text("no Parquet at all")
+    with pytest.raises(Exception, match="broken.parquet"):
+        read_drifting(spark, [str(tmp_path)])

@@ -1,10 +1,10 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.runtime.files import Location
 from skyledger.storage.dated import DatedTable
+from skyledger.storage.folders import IncompleteFolder
 from tests.support.faults import stopped_at
 from tests.support.rows import day, table, values
 
@@ -21,29 +21,27 @@ def totals(spark, tmp_path) -> DatedTable:
     return stored
 
 
-def add_changes(totals: DatedTable):
-    def add_up(rows):
-        return rows.groupBy("key", "day").agg(F.sum("total").alias("total"))
+def add_changes(totals: DatedTable) -> None:
+    totals.rewrite(table(totals.spark, SCHEMA, MERGED[1:]), [day(1)], change_id="first")
 
-    return totals.merge(table(totals.spark, SCHEMA, CHANGES), add_up, change_id="first")
 
-
-def test_a_merge_rewrites_only_the_days_that_it_touches(totals):
+def test_a_rewrite_replaces_only_the_days_that_it_touches(totals):
     untouched = set(Path(totals.day_path(day(0))).iterdir())
-    assert add_changes(totals) == [day(1), day(2)]
+    add_changes(totals)
     assert values(totals.read(SCHEMA)) == MERGED
     assert set(Path(totals.day_path(day(0))).iterdir()) == untouched
     assert values(totals.spark.read.parquet(totals.path)) == MERGED
 
 
-def test_a_merge_copies_new_days_where_folders_cannot_be_renamed_in_one_step(totals, monkeypatch):
+def test_a_rewrite_copies_new_days_where_folders_cannot_be_renamed_in_one_step(totals, monkeypatch):
     monkeypatch.setattr(Location, "renames_atomically", lambda location: False)
     add_changes(totals)
     assert values(totals.read(SCHEMA)) == MERGED
 
 
 def test_a_change_id_is_applied_once(totals):
-    assert add_changes(totals) == add_changes(totals)
+    add_changes(totals)
+    totals.rewrite(table(totals.spark, SCHEMA, CHANGES), [day(1)], change_id="first")
     assert values(totals.read(SCHEMA)) == MERGED
 
 
@@ -52,13 +50,31 @@ def test_a_change_id_is_applied_once(totals):
     [(Location, "write_text", False), (Location, "move_to", True), (DatedTable, "overwrite", True)],
     ids=["before the commit", "after the commit", "after the days are replaced"],
 )
-def test_a_stopped_merge_is_completed_by_a_retry(totals, owner, step, after):
+def test_a_stopped_rewrite_is_completed_by_a_retry(totals, owner, step, after):
     with stopped_at(owner, step, after=after):
         add_changes(totals)
     add_changes(totals)
     assert values(totals.read(SCHEMA)) == MERGED
 
 
+def test_a_reader_refuses_a_half_applied_rewrite(totals):
+    with stopped_at(DatedTable, "overwrite"):
+        add_changes(totals)
+    with pytest.raises(IncompleteFolder):
+        totals.read(SCHEMA)
+
+
+def test_a_look_at_the_files_is_repeated_if_they_changed_meanwhile(totals):
+    looks = []
+
+    def look() -> list:
+        looks.append(totals.days())
+        add_changes(totals)
+        return looks[-1]
+
+    assert totals.between_changes(look) == [day(0), day(1), day(2)] and len(looks) == 2
+
+
 def test_a_failed_check_leaves_the_table_untouched(totals):
     changes = table(totals.spark, SCHEMA, CHANGES)
     with pytest.raises(ValueError, match="2 rows"), totals.rewriting([day(0), day(1)], changes.schema) as staged:

@@ -5,12 +5,15 @@ from collections.abc import Mapping
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from skyledger.queries import sql, streams
 from skyledger.sources.feeds import FEEDS, FLIGHTS, PAYLOAD_SCHEMA, POSITIONS, WEATHER
-from skyledger.sources.tables import Tables, read_stream
+from skyledger.sources.streams import FileStream
+from skyledger.sources.tables import Tables
+from skyledger.storage.partitioned import PartitionedTable
 from skyledger.streaming.flights import DelayBoard, DisruptionAlerts, LatestFlights
 from skyledger.streaming.holding_weather import HoldingInWeather
 from skyledger.streaming.job import StreamingJob
@@ -20,7 +23,7 @@ from skyledger.streaming.volume import FeedVolume
 from tests.support.awkward import raw_rows
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.faults import stopped_at
-from tests.support.rows import at, day, flight, payload, position, report, response, values, write_file
+from tests.support.rows import at, epoch, flight, payload, position, report, response, values, write_file
 
 STATEMENTS = {
     LatestFlights: "stream_latest_flights",
@@ -37,7 +40,7 @@ def feed_in_batches(job: StreamingJob, inputs: Mapping[Path, tuple[StructType, l
     """Deliver each folder's batches in turn. The second is stopped once its work is done, so that Spark replays it."""
 
     def drain() -> None:
-        job.drain(*[read_stream(job.spark, str(folder), schema) for folder, (schema, _) in inputs.items()])
+        job.drain(*[FileStream(job.spark, str(folder), schema) for folder, (schema, _) in inputs.items()])
 
     for number in range(max(len(batches) for _, batches in inputs.values())):
         for folder, (schema, batches) in inputs.items():
@@ -105,16 +108,16 @@ def test_a_late_position_unites_two_visits_across_midnight(spark, tmp_path):
     ]
 
 
-def test_a_very_late_position_finds_its_long_visit_and_leaves_other_days_alone(spark, tmp_path):
+def test_a_very_late_position_finds_its_long_visit_and_leaves_other_hours_alone(spark, tmp_path):
     days = 86_400
     parked = [position("parked", second) for second in range(0, 3 * days, 600)]
     job, folder = AirportVisits(spark, str(tmp_path / "job")), tmp_path / "in"
     feed_in_batches(job, {folder: (POSITIONS.raw_schema, [[*parked, position("other", 9 * days)]])})
-    unrelated = tmp_path / "job" / "visits" / f"end_day={day(9)}"
-    files = set(unrelated.iterdir())
+    unrelated = tmp_path / "job" / "visits" / f"part={epoch(seconds=9 * days) // 3600}"
+    files = set(unrelated.rglob("*.parquet"))
     feed_in_batches(job, {folder: (POSITIONS.raw_schema, [[position("parked", 300)]])})
     assert values(job.read(), "icao24", "reports") == [("other", 1), ("parked", len(parked) + 1)]
-    assert set(unrelated.iterdir()) == files
+    assert files and set(unrelated.rglob("*.parquet")) == files
 
 
 def test_each_response_lands_once_even_if_it_is_delivered_again(lake, tmp_path):
@@ -125,3 +128,56 @@ def test_each_response_lands_once_even_if_it_is_delivered_again(lake, tmp_path):
     feed_in_batches(job, {tmp_path / "in": (PAYLOAD_SCHEMA, batches)})
     assert values(job.read(), "date") == [(at(-3000).date(),), (at(0).date(),), (at(0).date(),)]
     assert (job.landed.rows, job.landed.unusable) == (3, 1)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_feed_volume_counts_rows_that_are_forty_days_late(spark, tmp_path, order):
+    ahead = 40 * 24 * 60
+    batches = [[position(second=60 * ahead)], [position(fetched=1), *[position(fetched=9.99, latitude=None)] * 4]]
+    job = FeedVolume(spark, str(tmp_path / "job"))
+    feed_in_batches(job, {tmp_path / "in": (POSITIONS.raw_schema, batches[::order])})
+    assert values(job.read()) == [(at(0), 5, 1, 4), (at(ahead), 1, 1, 0)]
+
+
+def test_a_stream_reads_files_that_disagree_on_types(spark, tmp_path):
+    drifted = StructType.fromDDL("icao24 string, time_position double, latitude double, longitude double")
+    write_file(tmp_path / "in", POSITIONS.raw_schema, [position("usual")])
+    write_file(tmp_path / "in", drifted, [position("double"), position("untimed", time_position=None)])
+    files = FileStream(spark, str(tmp_path / "in"), POSITIONS.raw_schema)
+    job = HourlyCongestion(spark, str(tmp_path / "job")).drain(files)
+    assert values(job.read(), "hour_window", "aircraft_count") == [(at(0), 2)]
+
+
+def test_a_job_takes_a_stream_from_any_other_source(spark, tmp_path):
+    write_file(tmp_path / "in", POSITIONS.raw_schema, [position()] * 2)
+    rows = spark.readStream.schema(POSITIONS.raw_schema).parquet(str(tmp_path / "in"))
+    assert values(AircraftState(spark, str(tmp_path / "job")).drain(rows).read(), "reports") == [(2,)]
+
+
+@pytest.mark.parametrize("kind", [HourlyCongestion, AirportVisits, DelayBoard])
+def test_the_work_of_a_batch_does_not_grow_with_the_batches_before_it(spark, tmp_path, monkeypatch, kind):
+    job, (feed,) = kind(spark, str(tmp_path / "job")), kind.feeds
+    for number in range(6):
+        flights = [flight("daily", 1440 * number), flight("undated", dep_time_utc="TBD", fetched=number)]
+        fixes = [position(f"{address}", 3600 * number + 1800) for address in range(3)]
+        write_file(tmp_path / "in", feed.raw_schema, flights if feed is FLIGHTS else fixes, written=number)
+    read, apply, files_read, costs = PartitionedTable.read, job.apply, [], []
+
+    def counted_read(*arguments):
+        rows = read(*arguments)
+        files_read.extend(file for file in rows.inputFiles() if "flight_totals" not in file)
+        return rows
+
+    def counted_apply(*arguments):
+        before = set(Path(job.root).glob("*/part=*/*/*.parquet"))
+        files_read.clear()
+        apply(*arguments)
+        written = set(Path(job.root).glob("*/part=*/*/*.parquet")) - before
+        rows_written = sum(pq.read_metadata(file).num_rows for file in written if "hours" not in file.parts)
+        costs.append((len(files_read), rows_written))
+
+    # The results themselves, a row per airport and hour or day, do grow, and aren't counted.
+    monkeypatch.setattr(PartitionedTable, "read", counted_read)
+    monkeypatch.setattr(job, "apply", counted_apply)
+    job.drain(FileStream(spark, str(tmp_path / "in"), feed.raw_schema, files_per_batch=1))
+    assert len(costs) == 6 and len(set(costs[1:])) == 1

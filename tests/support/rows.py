@@ -1,6 +1,7 @@
 """Raw rows with ordinary values, so that a test only has to state what it is about. All of them are made up."""
 
 import json
+import os
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -125,10 +126,13 @@ def staged_positions(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return staging.positions(raw(spark, POSITIONS, rows))
 
 
-def write_file(folder: Path, schema: StructType, rows: Iterable[dict]) -> None:
-    """Add one Parquet file to the folder."""
+def write_file(folder: Path, schema: StructType, rows: Iterable[dict], written: float | None = None) -> None:
+    """Add one Parquet file to the folder, now or as if `written` minutes from noon."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(schema, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    file = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(_arrow(schema, rows), file)
+    if written is not None:
+        os.utime(file, (epoch(written), epoch(written)))
 
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
