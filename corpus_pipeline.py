@@ -8,9 +8,9 @@ the columns that they were given, with unchanged values, whatever those are call
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.llm import mixing, quality, queries, simhash, toxicity
+from skyledger.llm.support.columns import packed
 from skyledger.runtime.checkpoints import new_folder
 
 
@@ -31,9 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat rows of small ones. A null source is one more; a source without words goes."""
-    mixed = mixing.mix_sources(
-        docs.select(F.struct("*").alias("row")), mixing.word_count("row.text"), queries.MIXTURE, "row.source", "row.doc_id"
-    )
+    mixed = mixing.mix_sources(packed(docs), mixing.word_count("row.text"), queries.MIXTURE, "row.source", "row.doc_id")
     return mixed.select("row.*")
 
 

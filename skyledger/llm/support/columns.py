@@ -23,6 +23,11 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return next(name for name in (f"_{stem}_{number}" for number in count()) if name not in taken)
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Each row as the one struct `row`. Nothing that is added clashes with it, and `row.*` gives it back unchanged."""
+    return rows.select(F.struct("*").alias("row"))
+
+
 def text_or_empty(text: ColumnOrName) -> Column:
     """The text, with null as the empty text and bytes that aren't UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(as_column(text).cast("string")), F.lit(""))
@@ -31,9 +36,9 @@ def text_or_empty(text: ColumnOrName) -> Column:
 def attach(rows: DataFrame, key: ColumnOrName, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """The rows with the other columns of the `table` rows whose `on` equals their `key`. Null equals null."""
     names = [name for name in table.columns if name != on]
-    match, packed = unused_name(rows, "match"), unused_name(rows, "packed")
-    side = table.select(F.col(on).alias(match), F.struct(*names).alias(packed))
-    return _unpack(rows.join(side, as_column(key).eqNullSafe(F.col(match)), how).drop(match), packed, names)
+    match, result = unused_name(rows, "match"), unused_name(rows, "result")
+    side = table.select(F.col(on).alias(match), F.struct(*names).alias(result))
+    return _spread(rows.join(side, as_column(key).eqNullSafe(F.col(match)), how).drop(match), result, names)
 
 
 def map_column(
@@ -53,8 +58,8 @@ def map_column(
             yield _record_batch(arrays, fields).to_struct_array()
 
     # Without the explode, Catalyst would copy the call into any later filter on a result and run it twice.
-    packed = unused_name(rows, "packed")
-    return _unpack(rows.withColumn(packed, F.explode(F.array(computed(source)))), packed, layout.names)
+    result = unused_name(rows, "result")
+    return _spread(rows.withColumn(result, F.explode(F.array(computed(source)))), result, layout.names)
 
 
 def map_texts(rows: DataFrame, text: ColumnOrName, schema: str, compute: Callable[[Texts], Arrays]) -> DataFrame:
@@ -80,5 +85,5 @@ def _record_batch(arrays: Arrays, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([arrays[name] for name in fields.names], schema=fields)
 
 
-def _unpack(rows: DataFrame, packed: str, names: list[str]) -> DataFrame:
-    return rows.withColumns({name: F.col(packed)[name] for name in names}).drop(packed)
+def _spread(rows: DataFrame, result: str, names: list[str]) -> DataFrame:
+    return rows.withColumns({name: F.col(result)[name] for name in names}).drop(result)

@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     pointers = measure(map_batches(links, _STARS, lambda batches: map(_stars, batches)))
     while True:
         # Every link was just contracted with those around it, so a node has few of them towards smaller nodes.
-        by_node = pointers.rows.select("node", "root").repartition(task_count(links.sparkSession, pointers.count), "node")
+        tasks = task_count(links.sparkSession, pointers.count)
+        by_node = pointers.rows.select("node", "root").repartition(tasks, "node")
         stars = store(map_batches(by_node, _STARS, _stars_of_task), "stars")
         roots = stars.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("rival"))
         lowest = measure(roots, forks=F.count_if(F.col("root") != F.col("rival")))

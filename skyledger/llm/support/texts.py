@@ -42,7 +42,12 @@ _KIND_OF_CATEGORY = {
     "C": Kind.OTHER,
 }
 # Characters whose use in prose differs from their category's.
-_KIND_OF_CHARACTERS = {"\t\n\v\f\r": Kind.SPACE, "!?¡¿": Kind.EMPHASIS, "#%&*@\\_{}": Kind.SYMBOL, "�": Kind.OTHER}
+_KIND_OF_CHARACTERS = {
+    "\t\n\v\f\r": Kind.SPACE,
+    "!?¡¿": Kind.EMPHASIS,
+    "#%&*@\\_{}": Kind.SYMBOL,
+    "\ufffd": Kind.OTHER,
+}
 
 
 @dataclass(frozen=True)

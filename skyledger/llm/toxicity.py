@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.lexicon import SEED_TERMS, Lexicon, learn_lexicon, plain_words
-from skyledger.llm.support.columns import Arrays, map_texts, text_or_empty
+from skyledger.llm.support.columns import Arrays, map_texts, packed, text_or_empty
 from skyledger.llm.support.texts import Texts, numbered, offsets_of
 
 _SCORES = "score double, abuse double, abuse_density double, n_terms bigint, n_misspelled bigint, n_quoted bigint"
@@ -83,7 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows that score below the threshold, with their columns unchanged."""
-    scored = score_toxicity(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), model)
+    scored = score_toxicity(packed(docs), model, f"row.{text}")
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
@@ -136,7 +136,8 @@ def _fit_curve(cells: np.ndarray) -> tuple[float, float, float]:
 
     def loss(curve: np.ndarray) -> float:
         odds = inputs @ curve
-        return documents @ np.logaddexp(0, odds) - toxic @ odds + _PRIOR_STRENGTH * np.sum((curve - _PRIOR_CURVE) ** 2) / 2
+        penalty = _PRIOR_STRENGTH * np.sum((curve - _PRIOR_CURVE) ** 2) / 2
+        return documents @ np.logaddexp(0, odds) - toxic @ odds + penalty
 
     curve, step = np.array(_PRIOR_CURVE), np.ones(3)
     while np.abs(step).max() > _CURVE_TOLERANCE:
