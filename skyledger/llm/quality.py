@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.support.columns import Arrays, map_batches, map_texts, text_or_empty
+from skyledger.llm.support.columns import Arrays, map_batches, map_texts, packed, text_or_empty
 from skyledger.llm.support.texts import Kind, Texts, Words, numbered, slices, tally
 from skyledger.runtime.checkpoints import materialize
 
@@ -68,19 +68,19 @@ def fit_references(
     text: str = "text",
     lang: str = "lang",
     common_words: int = 16,
+    min_words: int = Limits.min_word_sample,
     min_documents: int = 5,
     max_languages: int = 512,
 ) -> list[Reference]:
-    """The reference of each language, learned from all its documents that hold a letter, repeated rows included.
+    """The reference of each language, learned from all its documents of `min_words` or more, repeated rows included.
 
     A language needs `min_documents` such documents, and the `max_languages` largest are taken. Documents with a null
     `lang` make a reference only if no language does. Equally common words rank in alphabetical order.
     """
     inputs = docs.select(F.col(lang).cast("string").alias("lang"), text_or_empty(text).alias("text"))
     keys = ["lang", "part", "item"]
-    partial_sums = map_batches(
-        inputs, "lang string, part int, item string, total bigint", lambda batches: tally(_root_sums(batches), keys)
-    )
+    schema = "lang string, part int, item string, total bigint"
+    partial_sums = map_batches(inputs, schema, lambda batches: tally(_root_sums(batches, max(min_words, 1)), keys))
     place = F.row_number().over(Window.partitionBy("lang", "part").orderBy(F.desc("total"), "item"))
     sums = partial_sums.groupBy(*keys).agg(F.sum("total").alias("total")).withColumn("place", place)
     leading = materialize(sums.where(F.col("place") <= max(common_words, len(Kind))))
@@ -113,7 +113,7 @@ def keep_prose(
     docs: DataFrame, references: Sequence[Reference], text: str = "text", limits: Limits = Limits()
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with their columns unchanged."""
-    judged = judge_quality(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), references, "text", limits)
+    judged = judge_quality(packed(docs), references, f"row.{text}", limits)
     return judged.where("kept").select("row.*")
 
 
@@ -134,12 +134,12 @@ def _letter_words(texts: Texts) -> tuple[Words, np.ndarray, pa.Array]:
     return words, folded[numbers], vocabulary
 
 
-def _root_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _root_sums(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Table]:
     """Per language and slice: the number of documents, and the summed roots of their class and word shares."""
     for batch in batches:
         for rows, texts in slices(batch["text"]):
             lang_of, langs = numbered(batch["lang"][rows])
-            for part, items, owner, item, share in _shares(texts):
+            for part, items, owner, item, share in _shares(texts, min_words):
                 cell_of, cells = numbered(lang_of[owner] * len(items) + item)
                 totals = np.bincount(cell_of, np.rint(np.sqrt(share) * _ONE)).astype(np.int64)
                 lang, item = np.divmod(cells.to_numpy(), max(len(items), 1))
@@ -147,10 +147,11 @@ def _root_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
                 yield pa.table({"lang": langs.take(lang), "part": parts, "item": items.take(item), "total": totals})
 
 
-def _shares(texts: Texts) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+def _shares(texts: Texts, min_words: int) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
     """For each part of a reference: its items, and the text, item number and share of every item in a text."""
     words, numbers, vocabulary = _letter_words(texts)
-    worded = np.flatnonzero(words.per_text)
+    is_long_enough = words.per_text >= min_words
+    worded = np.flatnonzero(is_long_enough)
     yield _DOCUMENTS, pa.array([""], pa.large_string()), worded, np.zeros_like(worded), np.ones(len(worded))
 
     counts = texts.kind_counts()[worded]
@@ -158,8 +159,8 @@ def _shares(texts: Texts) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarra
     kinds = pa.array([str(kind.value) for kind in Kind], pa.large_string())
     yield _CLASS, kinds, worded[row], kind, counts[row, kind] / counts.sum(axis=1)[row]
 
-    is_short = (pc.utf8_length(vocabulary).to_numpy() <= _COMMON_WORD_LETTERS)[numbers]
-    cells, counts = np.unique(numbers[is_short] * len(texts) + words.owner[is_short], return_counts=True)
+    counted = (pc.utf8_length(vocabulary).to_numpy() <= _COMMON_WORD_LETTERS)[numbers] & is_long_enough[words.owner]
+    cells, counts = np.unique(numbers[counted] * len(texts) + words.owner[counted], return_counts=True)
     word, owner = np.divmod(cells, len(texts))
     yield _WORD, vocabulary, owner, word, counts / words.per_text[owner]
 
