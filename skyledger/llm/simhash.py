@@ -10,6 +10,7 @@ fingerprints are linked exactly, in linear work, through the points halfway betw
 """
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise
@@ -18,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.support.columns import Arrays, map_texts
+from skyledger.llm.support.columns import Arrays, map_texts, packed
 from skyledger.llm.support.components import connected_components
 from skyledger.llm.support.texts import Texts
 from skyledger.runtime.checkpoints import materialize, measure
@@ -82,44 +83,41 @@ def drop_near_duplicates(
     tallies = by_id.agg(F.count("*").alias("rows"), F.bool_or(wins).alias("wins"))
     # Most ids name one row that stays. Only the others are looked up, so that the texts seldom have to move.
     doubtful = measure(tallies.where((F.col("rows") > 1) | ~F.col("wins")), shared=F.count_if("wins"))
-    packed = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    keyed = packed.withColumn("key", F.struct("doc_id"))
+    keyed = packed(docs).withColumn("doc_id", F.col(f"row.{doc_id}")).withColumn("key", F.struct("doc_id"))
     kept = keyed.join(doubtful.join_side(), "key", "anti").select("row")
     if doubtful.metrics["shared"]:
         shared = keyed.join(doubtful.join_side().where("wins"), "key", "semi")
-        winning = with_fingerprint(shared, "text", method.shingle_words).join(winners, wins, "semi")
+        winning = with_fingerprint(shared, f"row.{text}", method.shingle_words).join(winners, wins, "semi")
         kept = kept.union(winning.dropDuplicates(["fingerprint"]).select("row"))
     return kept.select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Pairs `fingerprint`, `other` within the distance, enough to connect all such pairs of these distinct values."""
-    segments = _segment_masks(method.max_distance)
-    exact = [(number, segment) for number, (segment, _) in enumerate(segments)]
-    variants = [(number, mask) for number, (_, masks) in enumerate(segments) for mask in masks]
-    value = F.col("fingerprint").bitwiseAND(F.col("mask"))
-
-    def signatures(rows: DataFrame, masks: list[tuple[int, int]]) -> DataFrame:
-        listed = ", ".join(f"named_struct('segment', {number}, 'mask', {_bigint(mask)})" for number, mask in masks)
-        return rows.select("*", F.inline(F.expr(f"array({listed})"))).withColumn("value", value)
+    segments = _segments(method.max_distance)
+    variants = [(segment, wildcard) for segment, wildcards in segments.items() for wildcard in wildcards]
+    masks, signature = [segment ^ wildcard for segment, wildcard in variants], ["variant", "value"]
 
     # A signature stands for at most two segment values, so it is rare unless it is a variant of a crowded one.
-    sizes = signatures(fingerprints, exact).groupBy("segment", "value").count()
-    heavy = sizes.where(F.col("count") > method.crowd_size).select("segment", "value").toDF("heavy", "fingerprint")
-    crowded = measure(signatures(heavy, variants).where("segment = heavy").select("mask", "value"))
-    indexed = signatures(fingerprints, variants).drop("segment")
-    rare = indexed.join(crowded.join_side(), ["mask", "value"], "anti") if crowded.count else indexed
+    sizes = _signatures(fingerprints, list(segments)).groupBy(*signature).count()
+    heavy = sizes.where(F.col("count") > method.crowd_size).select(_of_variant(segments), "value")
+    around_heavy = _signatures(heavy.toDF("segment", "fingerprint"), masks)
+    in_own_segment = F.col("segment") == _of_variant(segment for segment, _ in variants)
+    crowded = measure(around_heavy.where(in_own_segment).select(signature))
+    indexed = _signatures(fingerprints, masks)
+    rare = indexed.join(crowded.join_side(), signature, "anti") if crowded.count else indexed
 
     difference = F.col("fingerprint").bitwiseXOR(F.col("other"))
-    # Equal segments share all their signatures; the first of them is enough.
-    wildcard = F.create_map(*[F.expr(_bigint(x)) for whole, masks in segments for m in masks[1:] for x in (m, whole ^ m)])
-    is_first_meeting = F.coalesce(difference.bitwiseAND(wildcard[F.col("mask")]) != 0, F.lit(True))
+    # Equal segments share all their signatures. Past the first, a pair counts only where it differs in the wildcard.
+    must_differ = _of_variant(wildcard * (wildcard != segments[segment][0]) for segment, wildcard in variants)
+    is_first_meeting = difference.bitwiseAND(must_differ) == must_differ
     verified = (F.col("fingerprint") < F.col("other")) & (F.bit_count(difference) <= method.max_distance)
-    candidates = rare.hint("merge").join(rare.withColumnRenamed("fingerprint", "other"), ["mask", "value"])
-    links = candidates.where(verified & is_first_meeting).select("fingerprint", "other")
+    candidates = rare.alias("one").hint("merge").join(rare.alias("two"), signature)
+    pairs = candidates.select("variant", "one.fingerprint", F.col("two.fingerprint").alias("other"))
+    links = pairs.where(verified & is_first_meeting).drop("variant")
     if not crowded.count:
         return links
-    crowd = indexed.join(crowded.join_side(), ["mask", "value"], "semi").select("fingerprint").distinct()
+    crowd = indexed.join(crowded.join_side(), signature, "semi").select("fingerprint").distinct()
     return links.union(_midpoint_links(crowd, method.max_distance))
 
 
@@ -150,17 +148,25 @@ def _leaders(prints: DataFrame, method: SimHash) -> DataFrame:
     return materialize(members.join(best, "root").select("fingerprint", "leader"))
 
 
-def _segment_masks(max_distance: int) -> list[tuple[int, list[int]]]:
-    """Each segment's bits, and the bits that each of its signatures keeps."""
-    count = max_distance // 2 + 1
-    segments = []
+def _segments(max_distance: int) -> dict[int, list[int]]:
+    """The bits of each segment, and the wildcard bit of each of its variants; 0 for a segment that needs none."""
+    count, segments = max_distance // 2 + 1, {}
     for low, high in pairwise(_BITS * number // count for number in range(count + 1)):
-        whole = (1 << high) - (1 << low)
         needs_wildcard = high < _BITS or max_distance % 2 == 1
-        segments.append((whole, [whole ^ (1 << bit) for bit in range(low, high)] if needs_wildcard else [whole]))
+        segments[(1 << high) - (1 << low)] = [1 << bit for bit in range(low, high)] if needs_wildcard else [0]
     return segments
 
 
+def _signatures(rows: DataFrame, masks: list[int]) -> DataFrame:
+    """Each row once per mask, with the mask's number as `variant` and the bits that it keeps as `value`."""
+    masked = rows.select("*", F.posexplode(_bigints(masks)).alias("variant", "mask"))
+    return masked.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask"))).drop("mask")
+
+
+def _of_variant(masks: Iterable[int]) -> Column:
+    return _bigints(masks)[F.col("variant")]
+
+
 def _midpoint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Two values are within the distance exactly if some point lies within half of it from each.
 
@@ -179,9 +185,9 @@ def _midpoint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 def _flips(radius: int) -> Column:
     """All masks of at most `radius` bits."""
     chosen = (bits for size in range(radius + 1) for bits in combinations(range(_BITS), size))
-    return F.expr(f"array({', '.join(_bigint(sum(1 << bit for bit in bits)) for bits in chosen)})")
+    return _bigints(sum(1 << bit for bit in bits) for bits in chosen)
 
 
-def _bigint(bits: int) -> str:
-    """The SQL literal that has these 64 bits."""
-    return f"{bits - (bits >> (_BITS - 1) << _BITS)}L"
+def _bigints(masks: Iterable[int]) -> Column:
+    """An array of the signed numbers that have these 64 bits."""
+    return F.expr(f"array({', '.join(f'{int.from_bytes(mask.to_bytes(8), signed=True)}L' for mask in masks)})")
