@@ -71,7 +71,7 @@ _LONG_WORD_BYTES = 128
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tables `token`, `content` and `pair`, `rank`. A pair is two tokens in one number; a rank is the merged token."""
+    """Each `token` with its `content`, and each `pair` of tokens, as one number, with the `rank` that it merges to."""
 
     tokens: pa.Table
     merges: pa.Table

@@ -24,7 +24,9 @@ from skyledger.llm.support.components import connected_components, unite
 from skyledger.runtime.checkpoints import materialize, measure
 from skyledger.runtime.shipping import ship_package
 
-_INDEX = "family bigint, shard int, shards int, node bigint, copies bigint, vector array<double>, edges array<array<int>>"
+_INDEX = """
+    family bigint, shard int, shards int, node bigint, copies bigint, vector array<double>, edges array<array<int>>
+"""
 _FINDINGS = "node bigint, root bigint, n_links bigint, beam int, audited_recall double"
 
 

@@ -67,7 +67,8 @@ class Graph:
             query, node = np.divmod(cells, len(self.vectors))
             degrees = bounds[node + 1] - bounds[node]
             for chunk in spans(degrees + queries.shape[1], _GATHER):
-                near = chunk.start + np.flatnonzero(dots(queries[query[chunk]], self.vectors[node[chunk]]) >= similarity)
+                is_near = dots(queries[query[chunk]], self.vectors[node[chunk]]) >= similarity
+                near = chunk.start + np.flatnonzero(is_near)
                 yield query[near], node[near]
                 source = owners(degrees[near])
                 edge = (bounds[node[near]] - offsets_of(degrees[near])[:-1])[source] + np.arange(len(source))

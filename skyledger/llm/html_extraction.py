@@ -101,7 +101,8 @@ def _hashes(htmls: Texts) -> Arrays:
         contents.append(xxh3_64_digest(_main_text(page, (), ())[0].encode()))
         subtrees.append({subtree.digest: subtree.place for subtree in page.subtrees})
     places = numbers(place for own in subtrees for place in own.values())
-    pairs = pa.StructArray.from_arrays([places, numbers(digest for own in subtrees for digest in own)], ["place", "digest"])
+    digests = numbers(digest for own in subtrees for digest in own)
+    pairs = pa.StructArray.from_arrays([places, digests], ["place", "digest"])
     offsets = pa.array(offsets_of(list(map(len, subtrees))), pa.int32())
     return {"content": numbers(contents), "subtrees": pa.ListArray.from_arrays(offsets, pairs)}
 

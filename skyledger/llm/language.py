@@ -193,4 +193,5 @@ def _predict(texts: Texts, model: LanguageModel) -> Arrays:
     chances = softmax(model.logits(_count_grams(texts)) / model.temperature)
     has_letter = pc.match_substring_regex(texts.strings, r"\p{L}").to_numpy(zero_copy_only=False)
     best = np.where(has_letter, chances.argmax(axis=1), len(model.languages))
-    return {"lang_pred": pa.array([*model.languages, UNDETERMINED]).take(best), "score": chances.max(axis=1) * has_letter}
+    names = pa.array([*model.languages, UNDETERMINED])
+    return {"lang_pred": names.take(best), "score": chances.max(axis=1) * has_letter}

@@ -53,7 +53,8 @@ class LexiconAutomaton:
 
     def match(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """For each word, its term or `NO_TERM`, and the edits. The fewest edits win, then the earliest term."""
-        symbols, starts, lengths = self._symbols.take(words.code_points), words.char_offsets, np.diff(words.char_offsets)
+        symbols = self._symbols.take(words.code_points)
+        starts, lengths = words.char_offsets, np.diff(words.char_offsets)
         states = np.zeros(len(words), np.int32)
         active, depth = np.flatnonzero(lengths), 0
         while len(active):
@@ -76,7 +77,7 @@ class LexiconAutomaton:
         (self._stem_at if spelling.is_stem else self._word_at).setdefault(node, term)
 
     def _build(self, state: int, symbol: int) -> None:
-        """A character is an insertion, or follows an edge of the trie: for free if it is that edge's, else as an edit."""
+        """A character is an insertion, or follows an edge of the trie, which is an edit unless it is that edge's."""
         positions, stem = self._states[state]
         moves = [(node, edits + 1) for node, edits in positions]
         for node, edits in positions:

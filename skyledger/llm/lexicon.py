@@ -82,7 +82,8 @@ def learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int, max
         F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), F.count_if(toxic > 0).alias("forms")
     )
     word_prior = F.when(word.isin(seed_words), _SEED_PRIOR).otherwise(_WORD_PRIOR)
-    candidates = vocabulary.rows.select(word, toxic, clean, F.lit(False).alias("is_stem"), word_prior.alias("prior")).union(
+    words = vocabulary.rows.select(word, toxic, clean, F.lit(False).alias("is_stem"), word_prior.alias("prior"))
+    candidates = words.union(
         stems.where(F.col("forms") > 2).select(word, toxic, clean, F.lit(True), F.lit(_STEM_PRIOR))
     )
     believed = candidates.withColumn("belief", _belief(base_rate)).where(F.col("belief") >= _MIN_BELIEF)
@@ -112,7 +113,8 @@ def _document_counts(examples: DataFrame, seed_words: list[str]) -> DataFrame:
     counts = map_batches(
         counted, "word string, toxic bigint, clean bigint", lambda batches: tally(_word_counts(batches), ["word"])
     )
-    unseen = examples.sparkSession.range(1).select(F.explode(F.lit(seed_words).cast("array<string>")), F.lit(0), F.lit(0))
+    seeds = F.explode(F.lit(seed_words).cast("array<string>"))
+    unseen = examples.sparkSession.range(1, numPartitions=1).select(seeds, F.lit(0), F.lit(0))
     return counts.union(unseen).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 

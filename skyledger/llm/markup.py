@@ -16,7 +16,8 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Comments, declarations, elements whose content is no markup and no text of the page, and all other tags.
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?"
-    rf"|(script|style|title|textarea|noscript|iframe)(?![^\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1(?![^\s/>])[^>]*+>?|\Z))"
+    rf"|(script|style|title|textarea|noscript|iframe)(?![^\s/>]){_ATTRIBUTES}"
+    r"(?:(?<=/)>|.*?(?:</\1(?![^\s/>])[^>]*+>?|\Z))"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
@@ -32,11 +33,14 @@ _BLOCK = frozenset(
     tfoot th thead tr ul""".split()
 )
 # The open elements that a start tag ends, besides a paragraph, which any block ends.
-_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_TERMS, _CELLS = ("dd", "dt"), ("td", "th")
+_ENDS = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 # Tags, ARIA roles and words of classes and ids by which pages mark what isn't their content.
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar
@@ -89,7 +93,7 @@ class Page:
         self._pieces: list[str] = []
         self._link_chars = self._muting = 0
 
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closes:

@@ -134,13 +134,14 @@ def _bisect(shares: DataFrame, target_entropy: float, max_boost: float) -> tuple
 def _schedule(placed: DataFrame, recipe: Recipe) -> DataFrame:
     """A row for each reading of a block, with `last_draw`, the hash up to which its documents are taken."""
     size, budget, start = F.col("size"), F.col("budget"), F.col("start")
-    blocks = placed.where(budget > 0).groupBy("source", "block", "tokens", "weight", "budget").agg(F.sum(size).alias("size"))
+    by_block = placed.where(budget > 0).groupBy("source", "block", "tokens", "weight", "budget")
+    blocks = by_block.agg(F.sum(size).alias("size"))
     epochs = F.sequence(F.lit(0), F.expr("CAST((budget - 1) DIV tokens AS int)"))
     permutation = F.struct(F.lit(recipe.seed), "source", "epoch", "block")
     ordered = with_offset(blocks.withColumn("epoch", F.explode(epochs)), "size", permutation, ["source", "epoch"])
     is_whole = start + size <= budget
     readings = materialize(
-        ordered.withColumn("start", F.col("epoch") * F.col("tokens") + F.col("offset")).where(is_whole | (start < budget))
+        ordered.withColumn("start", F.expr("epoch * tokens + offset")).where(is_whole | (start < budget))
     )
 
     cut = readings.where(~is_whole).select("source", "block", "epoch", (budget - start).alias("left"))

@@ -127,7 +127,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`doc_id`, the digests of `token_digests` and the `ids`. The rank file is in the local TOKENIZER_DIR by default."""
+    """The columns of `token_digests` and the `ids`. By default the rank file is in the local TOKENIZER_DIR."""
     folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
     vocabulary = bpe.Vocabulary.read(docs.sparkSession, f"{folder}/{RANK_FILE}")
     return bpe.round_trip(docs.select("doc_id", "text"), vocabulary).select(

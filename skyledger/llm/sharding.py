@@ -47,13 +47,14 @@ def assign_shards(
     """Every row with its `shard`, from 0, and its `slot` there, from 0 without gaps. `links` has two columns of ids.
 
     Each shard's total `size` is within the slack of the mean, give or take one document. A group of linked documents
-    that doesn't fit into a shard is split. Ties are settled by hashes of the ids, so the result is repeatable.
+    stays split if the shard that it gathers in fills up. Ties are settled by hashes of the ids, so the result is
+    repeatable.
 
     A null or negative size counts as 0. Rows with the same id, null included, go to one shard and get a slot each.
     Links that repeat count once; those to a null or unknown id or to the document itself don't count. An empty table
     gives an empty one.
     """
-    weighed = docs.select(F.col(doc_id).alias("node"), F.greatest(as_column(size).cast("bigint"), F.lit(0)).alias("size"))
+    weighed = docs.select(doc_id, F.greatest(as_column(size).cast("bigint"), F.lit(0))).toDF("node", "size")
     edges = materialize(_both_ways(links))
     ends = edges.select("node", F.lit(True).alias("linked")).distinct()
     nodes = measure(
@@ -112,7 +113,8 @@ def _propagate(placed: DataFrame, edges: DataFrame, total: int, balance: Balance
         if not requests.count:
             break
         unopposed = materialize(_unopposed(requests.rows, edges))
-        moves = measure(_within_quota(_within_quota(unopposed, "shard", spare), "target", room).select("node", "target"))
+        granted = _within_quota(_within_quota(unopposed, "shard", spare), "target", room)
+        moves = measure(granted.select("node", "target"))
         moved = placed.join(moves.join_side(), "node", "left")
         placed = store(moved.select("node", "size", "rows", F.coalesce("target", "shard").alias("shard")), "shards")
         loads = _sizes(placed, "shard", balance.shards)
@@ -153,7 +155,8 @@ def _requests(placed: DataFrame, edges: DataFrame, room: list[float], spare: lis
 def _unopposed(requests: DataFrame, edges: DataFrame) -> DataFrame:
     """The requests that rank before those of all their node's neighbours. Two neighbours could else swap for ever."""
     claims = requests.select("node", F.struct("rank", F.xxhash64("node"), "node").alias("claim"))
-    rivals = edges.join(claims.toDF("neighbour", "rival"), "neighbour").groupBy("node").agg(F.min("rival").alias("rival"))
+    around = edges.join(claims.toDF("neighbour", "rival"), "neighbour")
+    rivals = around.groupBy("node").agg(F.min("rival").alias("rival"))
     outranked = claims.join(rivals, "node").where(F.col("rival") < F.col("claim"))
     return requests.join(outranked, "node", "anti")
 

@@ -31,7 +31,8 @@ _ALLOWED_SUBJECTS = (
     "about", "archive", "art", "blog", "books", "city", "code", "college", "cooking", "courses", "daily", "data",
     "docs", "education", "energy", "forum", "garden", "guide", "health", "help", "history", "home", "journal", "law",
     "learn", "library", "magazine", "manual", "maps", "museum", "music", "nature", "news", "open", "papers", "photos",
-    "press", "recipes", "research", "review", "school", "science", "sport", "stories", "tech", "travel", "weather", "wiki",
+    "press", "recipes", "research", "review", "school", "science", "sport", "stories", "tech", "travel", "weather",
+    "wiki",
 )
 _URL_SHAPES = (
     "https://%s.test",
