@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.support.columns import Arrays, map_column, text_or_empty
-from skyledger.llm.support.texts import Texts, numbered, offsets_of, owners, slices, spans, string_array
+from skyledger.llm.support.texts import Texts, offsets_of, owners, release_memory, slices, spans, string_array
 from skyledger.runtime.files import Location
 
 # The words of a text, as the public 50k byte-level vocabularies define them.
@@ -63,8 +63,8 @@ GROUP BY sequence
 """
 
 # Text whose distinct words are encoded together, and token rows in one query or one batch of results.
-_TEXT_BYTES = 2**25
-_TOKEN_ROWS = 2**19
+_TEXT_BYTES = 20 * 2**20
+_TOKEN_ROWS = 2**18
 # The query takes a step per merge and rewrites the word in each. Longer words are contracted with a heap instead.
 _LONG_WORD_BYTES = 128
 
@@ -145,11 +145,8 @@ class _Coder:
     def encode(self, strings: pa.Array) -> Iterator[pa.Array]:
         """The ids of each text, a few texts at a time."""
         for _, texts in slices(strings, _TEXT_BYTES):
-            phrases, bounds = _phrases(texts)
-            phrase_ids = self._encode_phrases(phrases.dictionary)
-            for rows in spans(np.diff(texts.offsets), 2 * _TOKEN_ROWS):
-                edges = bounds[rows.start : rows.stop + 1]
-                yield _joined(phrase_ids.take(phrases.indices[edges[0] : edges[-1]]), edges - edges[0])
+            yield from self._encode_together(texts)
+            release_memory()
 
     def decode(self, lists: pa.Array) -> pa.Array:
         lengths, tokens = pc.list_value_length(lists).to_numpy(), lists.flatten()
@@ -159,14 +156,23 @@ class _Coder:
         contents = dict(zip(complete["sequence"].to_pylist(), complete["content"].to_pylist()))
         return pa.array([contents.get(row) if length else b"" for row, length in enumerate(lengths)], pa.binary())
 
+    def _encode_together(self, texts: Texts) -> Iterator[pa.Array]:
+        numbers, phrases, bounds = _phrases(texts)
+        release_memory()
+        phrase_ids = self._encode_phrases(phrases)
+        for rows in spans(np.diff(texts.offsets), 2 * _TOKEN_ROWS):
+            edges = bounds[rows.start : rows.stop + 1]
+            yield _joined(phrase_ids.take(numbers[edges[0] : edges[-1]].combine_chunks()), edges - edges[0])
+
     def _encode_phrases(self, phrases: pa.Array) -> pa.Array:
-        words, counts = [pa.array([], pa.large_string())], []
+        words, counts = [], []
         for _, some in slices(phrases):
             split = list(map(self._split, some.strings.to_numpy(zero_copy_only=False)))
-            words.append(pa.array(list(chain.from_iterable(split)), pa.large_string()))
+            words.append(pa.array(list(chain.from_iterable(split)), pa.string()))
             counts.extend(map(len, split))
-        numbers, distinct = numbered(pa.concat_arrays(words))
-        return _joined(self._encode_words(distinct).take(numbers), offsets_of(counts))
+        numbers, words = _numbered(words)
+        release_memory()
+        return _joined(self._encode_words(words).take(numbers.combine_chunks()), offsets_of(counts))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. A word that is a token as a whole isn't merged up from its bytes."""
@@ -241,17 +247,27 @@ def _with_coder(
     return map_column(docs, source, schema, in_task)
 
 
-def _phrases(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut before each space that follows a visible ASCII character, and each text's range of those phrases.
+def _phrases(texts: Texts) -> tuple[pa.ChunkedArray, pa.Array, np.ndarray]:
+    """The texts cut before each space that follows a visible ASCII character, `_numbered`, and each text's range.
 
     No word of the split pattern spans such a cut or looks across it, so the pattern need only see distinct phrases.
     """
-    is_cut = np.zeros(len(texts.data) + 1, bool)
-    is_cut[1:-1] = texts.data[1:] == 0x20
-    is_cut[1:-1] &= texts.data[:-1].view(np.int8) > 0x20
-    is_cut[texts.offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return string_array(texts.data, cuts).dictionary_encode(), np.searchsorted(cuts, texts.offsets)
+    phrases, counts = [], []
+    for _, some in slices(texts.strings):
+        is_cut = np.zeros(len(some.data) + 1, bool)
+        is_cut[1:-1] = (some.data[1:] == 0x20) & (some.data[:-1].view(np.int8) > 0x20)
+        is_cut[some.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        phrases.append(string_array(some.data, cuts).cast(pa.string()))
+        counts.append(np.diff(np.searchsorted(cuts, some.offsets)))
+    return *_numbered(phrases), offsets_of(np.concatenate(counts))
+
+
+def _numbered(parts: list[pa.Array]) -> tuple[pa.ChunkedArray, pa.Array]:
+    """For each string of the parts, its number among the distinct ones, and those."""
+    chunks = pa.chunked_array(parts, pa.string()).dictionary_encode().chunks
+    distinct = chunks[-1].dictionary if chunks else pa.array([], pa.string())
+    return pa.chunked_array([chunk.indices for chunk in chunks], pa.int32()), distinct
 
 
 def _lists(values: pa.Array, offsets: np.ndarray) -> pa.Array:

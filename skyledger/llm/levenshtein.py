@@ -16,8 +16,8 @@ from skyledger.llm.support.texts import Texts
 NO_TERM = -1
 _UNBUILT = -1
 
-# Pairs of a trie node and edits, and the stem that the word has begun with, if any.
-_State = tuple[frozenset[tuple[int, int]], int]
+# Sorted pairs of a trie node and edits, packed into bytes, and the stem that the word has begun with, if any.
+_State = tuple[bytes, int]
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,8 @@ class LexiconAutomaton:
 
     def _build(self, state: int, symbol: int) -> None:
         """A character is an insertion, or follows an edge of the trie, which is an edit unless it is that edge's."""
-        positions, stem = self._states[state]
+        packed, stem = self._states[state]
+        positions = np.frombuffer(packed, np.int32).reshape(-1, 2).tolist()
         moves = [(node, edits + 1) for node, edits in positions]
         for node, edits in positions:
             if edits < self._budgets[node]:
@@ -90,7 +91,7 @@ class LexiconAutomaton:
         target = self._number(self._with_deletions(moves), stem)
         self._transitions[state, symbol] = target
 
-    def _with_deletions(self, moves: list[tuple[int, int]]) -> frozenset[tuple[int, int]]:
+    def _with_deletions(self, moves: list[tuple[int, int]]) -> list[tuple[int, int]]:
         fewest: dict[int, int] = {}
         while moves:
             node, edits = moves.pop()
@@ -98,12 +99,13 @@ class LexiconAutomaton:
                 fewest[node] = edits
                 if edits < self._budgets[node]:
                     moves.extend((child, edits + 1) for child in self._children[node].values())
-        return frozenset(fewest.items())
+        return sorted(fewest.items())
 
-    def _number(self, positions: frozenset[tuple[int, int]], stem: int) -> int:
-        number = self._numbers.setdefault((positions, stem), len(self._states))
+    def _number(self, positions: list[tuple[int, int]], stem: int) -> int:
+        state = np.array(positions, np.int32).tobytes(), stem
+        number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
-            self._states.append((positions, stem))
+            self._states.append(state)
             if number == len(self._transitions):
                 self._transitions = np.vstack([self._transitions, np.full_like(self._transitions, _UNBUILT)])
                 self._outcomes = np.vstack([self._outcomes, np.zeros_like(self._outcomes)])

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.functions.columns import ColumnOrName, as_column
-from skyledger.llm.support.texts import Texts, slices
+from skyledger.llm.support.texts import Texts, release_memory, slices
 from skyledger.runtime.shipping import ship_package
 
 Arrays = Mapping[str, pa.Array | np.ndarray | list]
@@ -54,8 +54,7 @@ def map_column(
 
     @F.arrow_udf(layout)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for arrays in compute(batches):
-            yield _record_batch(arrays, fields).to_struct_array()
+        return (batch.to_struct_array() for batch in _record_batches(compute(batches), fields))
 
     # Without the explode, Catalyst would copy the call into any later filter on a result and run it twice.
     result = unused_name(rows, "result")
@@ -78,11 +77,13 @@ def map_batches(
     ship_package(rows.sparkSession)
     layout = StructType.fromDDL(schema)
     fields = to_arrow_schema(layout)
-    return rows.mapInArrow(lambda batches: (_record_batch(arrays, fields) for arrays in compute(batches)), layout)
+    return rows.mapInArrow(lambda batches: _record_batches(compute(batches), fields), layout)
 
 
-def _record_batch(arrays: Arrays, fields: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([arrays[name] for name in fields.names], schema=fields)
+def _record_batches(results: Iterable[Arrays], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for arrays in results:
+        yield pa.RecordBatch.from_arrays([arrays[name] for name in fields.names], schema=fields)
+    release_memory()
 
 
 def _spread(rows: DataFrame, result: str, names: list[str]) -> DataFrame:

@@ -199,6 +199,11 @@ def tally(parts: Iterable[pa.Table], keys: list[str]) -> Iterator[dict[str, pa.A
         yield from emitted(summed(held))
 
 
+def release_memory() -> None:
+    """Hand freed Arrow memory back. A worker outlives its task, and would otherwise keep its largest working set."""
+    pa.default_memory_pool().release_unused()
+
+
 @cache
 def _kind_table() -> np.ndarray:
     kind_of = cache(lambda category: _KIND_OF_CATEGORY.get(category, _KIND_OF_CATEGORY[category[0]]))
