@@ -25,7 +25,8 @@ from skyledger.runtime.checkpoints import materialize, measure
 from skyledger.runtime.shipping import ship_package
 
 _INDEX = """
-    family bigint, shard int, shards int, node bigint, copies bigint, vector array<double>, edges array<array<int>>
+    family bigint, shard int, shards int, node bigint, draw bigint, copies bigint, vector array<double>,
+    edges array<array<int>>
 """
 _FINDINGS = "node bigint, root bigint, n_links bigint, beam int, audited_recall double"
 
@@ -73,23 +74,25 @@ def near_duplicate_vectors(
     vector, group = F.col(embedding).cast("array<double>"), F.col(label) if label else F.lit(0)
     is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     is_usable = group.isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
-    # Copies share a node. Among n distinct vectors, any two share one by accident with a chance of n² / 2⁶⁵.
-    family = F.xxhash64(group, F.size(vector))
-    node = F.when(is_usable, F.xxhash64(family, vector))
-    rows = embeddings.select(vec_id, node, family, vector).toDF("vec_id", "node", "family", "vector")
-    by_vector = rows.where(F.col("node").isNotNull()).groupBy("family", "node", "vector")
-    distinct = materialize(by_vector.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
+    # A row finds its distinct vector again by 128 bits, so that the vectors don't have to travel a second time.
+    digest = F.when(is_usable, F.array(*[F.xxhash64(F.lit(seed), group, vector) for seed in range(2)]))
+    rows = embeddings.select(vec_id, digest, F.struct(group, F.size(vector)), vector)
+    rows = rows.toDF("vec_id", "digest", "kind", "vector")
+    by_vector = rows.where(F.col("digest").isNotNull()).groupBy("kind", "digest", "vector")
+    stored = materialize(by_vector.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
+    # Taken from stored rows, the numbers are the same in every job and after a retry.
+    distinct = stored.withColumn("node", F.monotonically_increasing_id())
 
     findings = materialize(_query_every_shard(materialize(_index(distinct, search)), search))
     totals = findings.groupBy("node").agg(
         F.sum("n_links").alias("n_links"), F.max("beam").alias("beam"), F.min("audited_recall").alias("audited_recall")
     )
     roots = connected_components(findings.select("node", "root").where(F.col("node") != F.col("root")))
-    members = distinct.select("node", "first_id", "copies").join(totals, "node").join(roots, "node", "left")
+    members = distinct.select("node", "digest", "first_id", "copies").join(totals, "node").join(roots, "node", "left")
     members = materialize(members.withColumn("root", F.coalesce("root", "node")))
     smallest = materialize(members.groupBy("root").agg(F.min("first_id").alias("smallest")))
     component = F.coalesce("smallest", "vec_id")
-    return rows.join(members.join(smallest, "root"), "node", "left").select(
+    return rows.join(members.join(smallest, "root"), "digest", "left").select(
         "vec_id",
         or_zero(F.col("n_links") + F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),
@@ -103,15 +106,17 @@ def _index(distinct: DataFrame, search: Search) -> DataFrame:
     """Each distinct vector with its shard and its `edges` on every level of that shard's graph."""
 
     def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("node")
+        shard = shard.sort_by("draw")
         layers = Graph.build(_unit_vectors(shard), search.degree, search.build_beam).layers
         edges = [[layer[node] for layer in layers if node < len(layer)] for node in range(len(shard))]
         return shard.append_column("edges", pa.array(edges, pa.list_(pa.list_(pa.int32()))))
 
     shards = F.ceil(F.count("*") / search.shard_size).cast("int")
-    sharded = distinct.join(measure(distinct.groupBy("family").agg(shards.alias("shards"))).join_side(), "family")
-    columns = "family", F.pmod("node", "shards").cast("int").alias("shard"), "shards", "node", "copies", "vector"
-    return sharded.select(*columns).groupBy("family", "shard").applyInArrow(build, _INDEX)
+    families = measure(distinct.groupBy("kind").agg(F.min("node").alias("family"), shards.alias("shards")))
+    shard, draw = F.pmod(F.col("digest")[0], "shards").cast("int").alias("shard"), F.col("digest")[1].alias("draw")
+    known = distinct.join(families.join_side(), "kind")
+    sharded = known.select("family", shard, "shards", "node", draw, "copies", "vector")
+    return sharded.groupBy("family", "shard").applyInArrow(build, _INDEX)
 
 
 def _query_every_shard(index: DataFrame, search: Search) -> DataFrame:
@@ -128,7 +133,7 @@ class _Shard:
     """A stored shard, ready to be searched."""
 
     def __init__(self, rows: pa.Table):
-        rows = rows.sort_by("node")
+        rows = rows.sort_by("draw")
         self.nodes, self.copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         self.vectors = _unit_vectors(rows)
         edges = rows["edges"].combine_chunks()
