@@ -4,6 +4,7 @@ Judging is one projection of built-in expressions, with the model's fixed number
 nothing and reads no column but the URL.
 """
 
+import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Literal
@@ -141,7 +142,8 @@ def _buckets(host: Column, path: Column) -> Column:
         grams = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
         return F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(part), gram), F.lit(_BUCKETS)))
 
-    # All separators become one, so that a word gives the same n-grams wherever it stands.
-    parts = {"host": host, "path": F.lower(path)}
-    marked = {part: F.concat(F.lit("."), F.translate(text, "-_/", "..."), F.lit(".")) for part, text in parts.items()}
+    # Case is folded and all separators become one, so that a word gives the same n-grams wherever it stands.
+    written, read = f"{string.ascii_uppercase}-_/", f"{string.ascii_lowercase}..."
+    parts = {"host": host, "path": path}
+    marked = {part: F.concat(F.lit("."), F.translate(text, written, read), F.lit(".")) for part, text in parts.items()}
     return F.array_distinct(F.concat(*[hashed(*item, length) for item in marked.items() for length in _GRAM_LENGTHS]))
