@@ -7,6 +7,7 @@ anything on a host with a page or two, so what the markup itself declares to be
 Only hashes are shuffled to learn the templates, and they are summed before they meet by host.
 """
 
+from bisect import bisect_left
 from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, compress
@@ -141,10 +142,11 @@ def _main_text(page: Page, template: Container[bytes], article_template: Contain
         return [subtree for subtree in page.subtrees if subtree.role is role]
 
     # Some sites wrap the whole page in a form, or in an element named after the sidebar that it makes room for.
-    anchor = next((each for each in page.subtrees if each.role is Role.MAIN or each.tag == "h1"), None)
+    anchors = [subtree.start for subtree in page.subtrees if subtree.role is Role.MAIN or subtree.tag == "h1"]
 
     def wraps_page(subtree: Subtree) -> bool:
-        return anchor is not None and subtree.start <= anchor.start < subtree.stop and 2 * size(subtree) > sizes[-1]
+        holds_anchor = bisect_left(anchors, subtree.start) < bisect_left(anchors, subtree.stop)
+        return holds_anchor and 2 * size(subtree) > sizes[-1]
 
     furniture = blocks_of(subtree for subtree in marked(Role.FURNITURE) if not wraps_page(subtree))
     recurring = blocks_of(subtree for subtree in page.subtrees if subtree.digest in template)
