@@ -7,11 +7,14 @@ Every stage takes nulls in any column, texts of any length, repeated rows and an
 the columns that they were given, with unchanged values, whatever those are called.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import mixing, quality, queries, simhash, toxicity
 from skyledger.llm.support.columns import packed
-from skyledger.runtime.checkpoints import new_folder
+from skyledger.runtime.checkpoints import store
+from skyledger.runtime.session import build_session
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +54,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokenized mixture of the folder's `documents`."""
-    docs, folder = queries.read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    docs = queries.read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

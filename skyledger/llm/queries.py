@@ -23,6 +23,7 @@ from skyledger.llm import (
 )
 from skyledger.llm.url_filter import Rule
 from skyledger.runtime.checkpoints import materialize, measure
+from skyledger.runtime.sizing import use_all_cores
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -42,6 +43,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for work that costs far more than a shuffle. It is dealt out if it is too small to occupy all cores."""
+    return use_all_cores(read_table(spark, data_dir, name))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the site rules or else by the model of the starter labels."""
     model = url_filter.fit_url_model(url_filter.starter_labels(spark))
@@ -51,13 +57,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from the nearest language of the corpus, and whether it is kept."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     return quality.judge_quality(docs.select("doc_id", "text"), quality.fit_references(docs)).drop("text")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), method=NEAR_COPIES)
+    groups = simhash.near_duplicate_groups(read_texts(spark, data_dir, "documents"), method=NEAR_COPIES)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -82,7 +88,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with SHA-256 digests of its ids and of the bytes that they decode to."""
-    return tokenized(read_table(spark, data_dir, "documents")).drop("ids")
+    return tokenized(read_texts(spark, data_dir, "documents")).drop("ids")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +105,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the third of them that is `held_out`."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _is_held_out(3, 1))
+    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text", "lang", _is_held_out(3, 1))
     model = language.fit_language_model(docs.where(~F.col("held_out")))
     return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text, without its site's template."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = read_texts(spark, data_dir, "pages")
     extracted = html_extraction.extract_main_text(pages, html_extraction.learn_templates(pages))
     length = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", length, "template_blocks")
@@ -114,7 +120,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that never saw the labels of the fifth of them that is `held_out`."""
-    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    scored = toxicity.score_toxicity(read_texts(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _is_held_out(5, 0), "score", predicted, "n_terms", "n_misspelled", "n_quoted")
 
@@ -122,7 +128,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model of the folder's labelled documents, without the held-out fifth."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out(5, 0)).select("doc_id", "toxic").distinct()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text")
     return toxicity.fit_toxicity_model(docs.join(measure(labels).join_side(), "doc_id"))
 
 
