@@ -19,11 +19,13 @@ from skyledger.runtime.checkpoints import materialize
 
 MAX_GAP_SECONDS = 300
 
-# An aircraft has given up an approach if it climbs this far above its lowest point, or has held for this long. Where
-# it comes down within so many hours then tells a go-around from a diversion.
+# An aircraft has given up an approach if it sank and then climbs this far above its lowest point, or has held for this
+# long. Where it comes down within so many hours then tells a go-around from a diversion.
 CLIMB_AWAY_METRES = 150
 HOLDING_FIXES = 4
 FOLLOW_UP_HOURS = 3
+# A hold serves any airport within this distance, so landing at a neighbour from it is no diversion.
+HOLD_REACH_KM = 60
 
 # An approach is off the usual paths if its score is this many standard deviations above its airport's mean.
 UNUSUAL_DEVIATIONS = 2.0
@@ -58,7 +60,7 @@ def airport_tracks(positions: DataFrame) -> DataFrame:
 def approaches(fixes: DataFrame) -> DataFrame:
     """One row per inbound track, however short, with the `states` it passed through, which the grid keeps few.
 
-    A track is inbound if it reaches final approach, or is low and not climbing before it is ever seen to climb.
+    A track is inbound if it reaches final approach, or is low and sinking or level before it is ever seen to climb.
     """
     second, altitude, rate = F.col("second"), F.col("baro_altitude"), F.col("vertical_rate")
     airborne = ~F.col("on_ground")
@@ -78,19 +80,22 @@ def approaches(fixes: DataFrame) -> DataFrame:
         F.bool_or("on_ground").alias("landed"),
         F.min(F.when(airborne, altitude)).alias("lowest_altitude"),
         F.max_by(altitude, F.when(altitude.isNotNull(), second)).alias("last_altitude"),
-        F.min(F.when(is_low & ~climbing, second)).alias("low_at"),
+        F.min(F.when(is_low & (rate < LEVEL_FLIGHT_RATE_MS), second)).alias("low_at"),
+        F.min(F.when(airborne & (rate <= -LEVEL_FLIGHT_RATE_MS), second)).alias("first_sink_at"),
         F.min(F.when(is_on_final_approach(), second)).alias("on_final_at"),
         F.max(F.when(is_on_final_approach(), second)).alias("last_on_final_at"),
         F.min(F.when(climbing, second)).alias("first_climb_at"),
         F.max(F.when(climbing, second)).alias("last_climb_at"),
         F.collect_set(F.when(is_low & F.col("true_track").isNotNull(), F.struct(*named(state)))).alias("states"),
     )
-    came_in_low = F.col("low_at") <= F.coalesce("first_climb_at", "low_at")
+    never_climbed = F.col("first_climb_at").isNull() & (F.col("lowest_altitude") < HOLDING_CEILING_M)
+    came_in_low = never_climbed | (F.col("low_at") < F.col("first_climb_at"))
     return tracks.where(F.col("on_final_at").isNotNull() | came_in_low)
 
 
 def next_descents(tracks: DataFrame, positions: DataFrame) -> DataFrame:
-    """For the tracks whose aircraft is later seen on final approach or on the ground: whether it `came_back` for that.
+    """For the tracks whose aircraft is later seen on final approach or on the ground: whether it `came_back` for that,
+    and how many `km_on` from the track's end.
 
     Those fixes are cut to one per aircraft and minute, so a track meets a few hundred of them at most.
     """
@@ -109,11 +114,11 @@ def next_descents(tracks: DataFrame, positions: DataFrame) -> DataFrame:
         .join(descents, [*aircraft, "hour"])
         .where(later.between(1, reach) & ~is_jump(distance_km(F.col("last_place"), down), later))
         .groupBy(*_TRACK)
-        .agg(F.min(down).alias("down"))
-        .select(*_TRACK, "down.*")
+        .agg(F.min(down).alias("down"), F.first("last_place").alias("last_place"))
+        .select(*_TRACK, "down.*", distance_km(F.col("last_place"), down).alias("km_on"))
     )
     at_home = [F.when(F.col("airport_iata") == airport.iata, inside(airport.box)) for airport in MONITORED_AIRPORTS]
-    return first.select(*_TRACK, F.coalesce(*at_home).alias("came_back"))
+    return first.select(*_TRACK, F.coalesce(*at_home).alias("came_back"), "km_on")
 
 
 def unusual_tracks(positions: DataFrame, deviations: float = UNUSUAL_DEVIATIONS) -> DataFrame:
@@ -139,12 +144,13 @@ def unusual_tracks(positions: DataFrame, deviations: float = UNUSUAL_DEVIATIONS)
     score = or_zero(F.when(F.col("spread") > 1e-9, (F.col("rarity") - F.col("mean")) / F.col("spread")))
     landed, came_back = F.col("landed"), F.col("came_back")
     left_final = is_true(F.col("last_climb_at") > F.col("on_final_at"))
-    climbed_away = left_final | is_true(F.col("last_altitude") >= F.col("lowest_altitude") + CLIMB_AWAY_METRES)
+    rose = F.col("last_altitude") >= F.col("lowest_altitude") + CLIMB_AWAY_METRES
+    climbed_away = left_final | is_true(rose & (F.col("first_sink_at") < F.col("last_climb_at")))
     on_final_again = is_true(F.col("last_on_final_at") > F.col("last_climb_at"))
     held_only = (F.col("holding_fixes") >= HOLDING_FIXES) & F.col("on_final_at").isNull()
     gave_up = ~landed & ~on_final_again & (climbed_away | held_only)
     finding = (
-        F.when(~came_back, "diversion")
+        F.when(~came_back & (climbed_away | (F.col("km_on") > HOLD_REACH_KM)), "diversion")
         .when(left_final & (landed | on_final_again | came_back), "go_around")
         .when(gave_up & climbed_away & came_back.isNull(), "broken_off")
         .when(score > deviations, "off_path")

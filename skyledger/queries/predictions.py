@@ -32,7 +32,7 @@ def flight_phase_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every approach to a monitored airport, scored against that airport's usual paths."""
+    """Every inbound track at a monitored airport, scored against its usual paths, with go-arounds and diversions."""
     return approaches.unusual_tracks(inputs.positions(spark, data_dir))
 
 

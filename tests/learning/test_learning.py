@@ -128,9 +128,12 @@ def test_where_an_aircraft_comes_down_next_tells_a_diversion_from_a_go_around(sp
     hold = [Leg(2, vertical_rate=-5), Leg(8, 90)]
     elsewhere = [Leg(4, vertical_rate=8), Leg(20), Leg(14, vertical_rate=-5)]
     circuit = [Leg(8, vertical_rate=-5), Leg(2, 90, vertical_rate=5), Leg(8, 45), Leg(3, vertical_rate=-5)]
+    departure = fly("takeoff", elsewhere, 0, 80)
     rows = {
         "diverted": fly("diverted", hold + elsewhere, 2600, 80),
         "gap": [row for minute, row in enumerate(fly("gap", circuit, 2600, 80)) if not 10 <= minute < 18],
+        "neighbour": fly("neighbour", [*hold, Leg(7, vertical_rate=-5)], 2600, 80, start=(40.7, -74.0), heading=270.0),
+        "takeoff": [departure[0] | {"vertical_rate": None}, *departure[1:]],
         "short": fly("short", hold, 2600, 80)[:1],
     }
     found = unusual_tracks(staged_positions(spark, [row for track in rows.values() for row in track]), deviations=9)
@@ -138,5 +141,7 @@ def test_where_an_aircraft_comes_down_next_tells_a_diversion_from_a_go_around(sp
         ("diverted", "diversion", 2000),
         ("gap", "go_around", 200),
         ("gap", "usual", 200),
+        ("neighbour", "usual", 200),
+        ("neighbour", "usual", 2000),
         ("short", "usual", 2300),
     ]
