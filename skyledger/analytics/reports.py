@@ -44,7 +44,8 @@ def decode_reports(weather: DataFrame) -> DataFrame:
     identity = ("icao_id", "obs_timestamp", "fetched_at")
     body, remarks, groups = F.col("body"), F.col("remarks"), F.col("groups")
     decoded = (
-        weather.select(*identity, F.struct(*named(delivered)).alias("feed"), *named(metar.sections("raw_observation")))
+        weather.withColumn("report", metar.tidied("raw_observation"))
+        .select(*identity, F.struct(*named(delivered)).alias("feed"), *named(metar.sections("report")))
         .withColumn("groups", metar.single_groups(body, remarks))
         .withColumns({**metar.body_fields(body, groups), **metar.remark_fields(remarks, groups)})
         .drop("body", "groups")

@@ -4,6 +4,8 @@ A report is a list of space-separated groups. The body ends where a trend foreca
 those may look like body groups and must not be read as such.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ _WEATHER = rf"([+-]|VC)?(?=[A-Z]{{2}})({_DESCRIPTORS})?((?:{_PHENOMENA})*+)"
 _SKY = r"(FEW|SCT|BKN|OVC|VV)(\d{3}|///)(CB|TCU)?"
 _TEMPERATURES = r"(M?\d\d)/(M?\d\d)?"
 _PRESSURE = r"([AQ])(\d{4})"
+_SLASHED_OUT = r"[AQ]?/{2,}(?:KT|MPS|SM)?"
 _BODY_GROUPS = (
     _TIME,
     _MODIFIERS,
@@ -44,6 +47,7 @@ _BODY_GROUPS = (
     _SKY,
     _TEMPERATURES,
     _PRESSURE,
+    _SLASHED_OUT,
 )
 
 # The groups of the remarks.
@@ -82,6 +86,11 @@ def flight_category(ceiling: ColumnOrName, visibility: ColumnOrName) -> Column:
     )
 
 
+def tidied(report: ColumnOrName) -> Column:
+    """The report in capitals and with single spaces, as the code form has it."""
+    return F.regexp_replace(F.translate(report, string.ascii_lowercase, string.ascii_uppercase), r"\s\s+", " ")
+
+
 def sections(report: ColumnOrName) -> dict[str, Column]:
     """The report's `station`, whether it `is_corrected`, and the texts of its `body`, `trend` and `remarks`."""
     coded = F.regexp_replace(report, rf"(?s){_whole('RMK')}.*", "")
@@ -133,6 +142,7 @@ def body_fields(body: Column, groups: Column) -> dict[str, Column]:
         "altimeter_hpa": F.when(groups["pressure"].startswith("Q"), pressure).otherwise(
             F.round(pressure * (_HPA_PER_INCH_OF_MERCURY / 100), 1)
         ),
+        "has_failed_sensor": _has(body, _SLASHED_OUT),
         "unread_groups": F.regexp_extract_all(unread, F.lit(r"\S+"), 0),
     }
 

@@ -74,3 +74,18 @@ def test_the_text_fills_in_only_what_the_feed_left_out(spark):
 
 def test_a_report_without_text_keeps_its_row(spark):
     assert_decoded(spark, None, feed={"temp": 5.3}, temp_c=5.3, flight_category=None, repaired_fields=[])
+
+
+def test_a_report_in_lower_case_with_double_spaces_and_failed_sensors(spark):
+    assert_decoded(
+        spark,
+        "metar  katl  281153z  /////kt  1  1/2sm  ovc004  a////  rmk  pk  wnd  28045/35",
+        station="KATL",
+        wind_speed_knots=None,
+        visibility_miles=1.5,
+        ceiling_ft=400,
+        altimeter_hpa=None,
+        peak_wind_knots=45,
+        has_failed_sensor=True,
+        unread_groups=[],
+    )
