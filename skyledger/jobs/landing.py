@@ -61,13 +61,14 @@ def land(store: RawStore, feed: Feed, payloads: DataFrame) -> Landed:
 
 def _once_each(payloads: DataFrame) -> DataFrame:
     """The first delivery of each payload. Ids seldom repeat, so only the bodies of those that do are shuffled."""
-    repeated = measure(payloads.groupBy("payload_id").count().where(F.col("count") > 1).select("payload_id"))
-    if not repeated.count:
+    repeated = payloads.groupBy("payload_id").count().where(F.col("count") > 1).select("payload_id")
+    if repeated.isEmpty():
         return use_all_cores(payloads)
-    copies = payloads.join(repeated.join_side(), "payload_id", "semi")
+    repeated = measure(repeated).join_side()
+    copies = payloads.join(repeated, "payload_id", "semi")
     order = [F.asc_nulls_last(name) for name in ("fetched_at", "http_status", "body")]
     firsts = top_per_key(copies, ["payload_id"], order, 1, "_delivery").drop("_delivery")
-    return use_all_cores(payloads).join(repeated.join_side(), "payload_id", "anti").unionByName(firsts)
+    return use_all_cores(payloads).join(repeated, "payload_id", "anti").unionByName(firsts)
 
 
 def land_feeds(store: RawStore, payloads: Mapping[Feed, DataFrame]) -> dict[Feed, Landed]:

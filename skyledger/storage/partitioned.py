@@ -17,7 +17,7 @@ PART = "part"
 
 
 class PartitionedTable:
-    """The folders `<path>/part=NAME/slot=0` and `slot=1`, and an index of the slot that is current in each partition.
+    """The folders `<path>/slot=NAME.0` and `slot=NAME.1` for each partition, and an index of which are current.
 
     A change writes to the idle slots and then switches the index, so a reader sees all of it or none, and a stop at
     any point leaves the table as it was. The table takes one writer at a time.
@@ -38,8 +38,8 @@ class PartitionedTable:
         wanted = sorted(slots if parts is None else slots.keys() & set(parts))
         if not wanted:
             return no_rows(self.spark, schema)
-        folders = [literal_path(f"{self.path}/{PART}={part}/slot={slots[part]}") for part in wanted]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        folders = [literal_path(f"{self.path}/slot={part}.{slots[part]}") for part in wanted]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def merge(
         self,
@@ -73,8 +73,8 @@ class PartitionedTable:
         in_first_slot = " ".join(part for part, slot in index["slots"].items() if slot == 0)
         idle_slot = F.array_contains(F.split(F.lit(in_first_slot), " "), F.col(PART)).cast("int")
         written = Observation()
-        slotted = rows.hint("rebalance", PART).withColumn("slot", idle_slot)
-        writer = slotted.observe(written, F.collect_set(PART).alias("parts")).write.partitionBy(PART, "slot")
+        slotted = rows.hint("rebalance", PART).withColumn("slot", F.concat_ws(".", PART, idle_slot))
+        writer = slotted.observe(written, F.collect_set(PART).alias("parts")).write.partitionBy("slot")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
         filled = {part: int(index["slots"].get(part) == 0) for part in written.get["parts"]}

@@ -113,11 +113,11 @@ def test_a_very_late_position_finds_its_long_visit_and_leaves_other_hours_alone(
     parked = [position("parked", second) for second in range(0, 3 * days, 600)]
     job, folder = AirportVisits(spark, str(tmp_path / "job")), tmp_path / "in"
     feed_in_batches(job, {folder: (POSITIONS.raw_schema, [[*parked, position("other", 9 * days)]])})
-    unrelated = tmp_path / "job" / "visits" / f"part={epoch(seconds=9 * days) // 3600}"
-    files = set(unrelated.rglob("*.parquet"))
+    unrelated = f"job/visits/slot={epoch(seconds=9 * days) // 3600}.*/*.parquet"
+    files = set(tmp_path.glob(unrelated))
     feed_in_batches(job, {folder: (POSITIONS.raw_schema, [[position("parked", 300)]])})
     assert values(job.read(), "icao24", "reports") == [("other", 1), ("parked", len(parked) + 1)]
-    assert files and set(unrelated.rglob("*.parquet")) == files
+    assert files and set(tmp_path.glob(unrelated)) == files
 
 
 def test_each_response_lands_once_even_if_it_is_delivered_again(lake, tmp_path):
@@ -169,10 +169,10 @@ def test_the_work_of_a_batch_does_not_grow_with_the_batches_before_it(spark, tmp
         return rows
 
     def counted_apply(*arguments):
-        before = set(Path(job.root).glob("*/part=*/*/*.parquet"))
+        before = set(Path(job.root).glob("*/slot=*/*.parquet"))
         files_read.clear()
         apply(*arguments)
-        written = set(Path(job.root).glob("*/part=*/*/*.parquet")) - before
+        written = set(Path(job.root).glob("*/slot=*/*.parquet")) - before
         rows_written = sum(pq.read_metadata(file).num_rows for file in written if "hours" not in file.parts)
         costs.append((len(files_read), rows_written))
 
