@@ -3,6 +3,7 @@
 What is kept there outlives any executor, so a job never has to start over because one was lost.
 """
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -29,10 +30,17 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skyledger-"))
+            context.setCheckpointDir(configured or _local_scratch_folder())
     return configured or context.getCheckpointDir()
 
 
+def _local_scratch_folder() -> str:
+    """A new temporary folder, which is removed when this process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="skyledger-", ignore_cleanup_errors=True, delete=False)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

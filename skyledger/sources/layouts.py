@@ -5,6 +5,7 @@ apart, so the names of its files stay in the JVM unless they disagree.
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.files import Location, literal_path
 
+log = logging.getLogger(__name__)
+
 # A set of paths that disagree is cut into this many, of which those that still disagree are cut again.
 _PIECES = 16
 
@@ -71,7 +74,11 @@ def recorded_layouts(folder: Location, notes: Location) -> list[Layout]:
     layouts = find_layouts(folder.spark, [folder.path])
     if folder.state() == state:
         found = [(each.schema.jsonValue(), [path.removeprefix(folder.path) for path in each.paths]) for each in layouts]
-        note.publish_text(json.dumps(found))
+        try:
+            note.publish_text(json.dumps(found))
+        except Py4JJavaError as error:
+            # A reader needn't be allowed to write. Without the note, the next one merely inspects the folder again.
+            log.warning("can't note the layouts of %s: %s", folder.path, error.java_exception)
     return layouts
 
 
