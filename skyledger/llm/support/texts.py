@@ -20,6 +20,10 @@ _ROW_BYTES = 256
 _TALLY_ROWS = 2**20
 # The seed of Spark's own xxhash64.
 _HASH_SEED = 42
+# An odd multiplier near 2⁶⁴ divided by the golden ratio, which spreads its input over the high bits.
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+# A min-hash looks at this many blocks of eight bytes from the start of each word.
+_WINDOW_BLOCKS = 3
 
 
 class Kind(IntEnum):
@@ -135,6 +139,19 @@ class Texts:
         hashes = map(xxhash.xxh64_intdigest, map(spaced.__getitem__, spans), repeat(_HASH_SEED))
         return np.fromiter(hashes, np.uint64, len(first)), words.owner[first]
 
+    def min_hashes(self, words: Words, seed: int = 0) -> np.ndarray:
+        """For each text, the least hash of the stretches that begin at its words. Most of its near copies share it."""
+        padded = np.concatenate([self.data, np.zeros(8 * _WINDOW_BLOCKS, np.uint8)])
+        blocks = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+        hashes, room = np.full(len(words.starts), seed, np.uint64), self.offsets[words.owner + 1] - words.starts
+        for start in range(0, 8 * _WINDOW_BLOCKS, 8):
+            # Bytes past the end of a text are shifted out, so that its neighbour plays no part.
+            beyond = np.clip(8 * (start + 8 - room), 0, 64).astype(np.uint64)
+            hashes = ((hashes ^ (hashes >> 32)) * _MIX + (blocks[words.starts + start] << beyond)) * _MIX
+        least = np.full(len(self), np.iinfo(np.int64).max)
+        np.minimum.at(least, words.owner, (hashes ^ (hashes >> 32)).view(np.int64))
+        return least
+
     @cached_property
     def _continuation_bytes(self) -> np.ndarray:
         return np.flatnonzero(self.data & 0xC0 == 0x80)

@@ -30,6 +30,17 @@ def prose(seed: int, words: int = 200, lang: str = "en") -> str:
     return " ".join(f"{sentence[0].upper()}{sentence[1:]}." for sentence in sentences)
 
 
+def near_copies(text: str, count: int) -> list[str]:
+    """Copies in each of which two words are replaced by numbers."""
+    chance, copies = random.Random(count), []
+    for _ in range(count):
+        words = text.split()
+        for place in chance.sample(range(len(words)), 2):
+            words[place] = str(chance.randrange(10**6))
+        copies.append(" ".join(words))
+    return copies
+
+
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict[object, Row]:
     return {row[key]: row for row in rows.collect()}
 

@@ -23,6 +23,18 @@ def test_words_never_run_from_one_text_into_the_next(odd_texts):
     assert [word for words in found for word in words.strings.to_pylist()] == expected
 
 
+def test_min_hashes_unite_near_copies_and_ignore_the_neighbours_in_a_batch(odd_texts):
+    def min_hashes(strings: list[str]) -> list[int]:
+        batch = texts.Texts(pa.array(strings))
+        return batch.min_hashes(batch.words()).tolist()
+
+    strings = [text or "" for text in odd_texts]
+    assert min_hashes(strings) == [min_hashes([text])[0] for text in strings]
+    assert Counter(min_hashes(plain.near_copies(plain.prose(1), 100))).most_common(1)[0][1] > 80
+    different = min_hashes([plain.prose(seed) for seed in range(400)])
+    assert len(set(different)) == 400 and min(Counter(value % 16 for value in different).values()) > 10
+
+
 def test_a_tally_that_overflows_loses_no_count(monkeypatch):
     monkeypatch.setattr(texts, "_TALLY_ROWS", 16)
     keys = [random.Random(part).choices(range(12), k=7) for part in range(40)]
