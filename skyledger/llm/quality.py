@@ -2,8 +2,9 @@
 
 A language's reference is two histograms: of character classes, and of its common short words beside all other words.
 Both are Hellinger means over all its documents (the squared mean of the roots of their shares), which junk can't pull
-far, so the references need no clean sample. A document is held against its nearest reference by Jensen-Shannon
-distance. Learning shuffles only each task's sums, and judging shuffles nothing.
+far, so the references need no clean sample. Nor can copies: documents are dealt into a few lots by their min-hash, and
+each lot weighs the same. A document is held against its nearest reference by Jensen-Shannon distance. Learning
+shuffles only each task's sums, and judging shuffles nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,7 +29,8 @@ _VERDICT = """
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
 # Function words are short. Longer words always fall into the bin of other words.
-_COMMON_WORD_LETTERS = 6
+_COMMON_WORD_LETTERS = 5
+_LOTS = 16
 # Roots are summed as integers of this unit, so that the sums don't depend on their order.
 _ONE = 2**20
 # What a row of sums is about. The items of a class row are numbers of `Kind`.
@@ -69,24 +71,31 @@ def fit_references(
     lang: str = "lang",
     common_words: int = 16,
     min_words: int = Limits.min_word_sample,
-    min_documents: int = 5,
+    min_lots: int = 4,
     max_languages: int = 512,
 ) -> list[Reference]:
     """The reference of each language, learned from all its documents of `min_words` or more, repeated rows included.
 
-    A language needs `min_documents` such documents, and the `max_languages` largest are taken. Documents with a null
-    `lang` make a reference only if no language does. Equally common words rank in alphabetical order.
+    A language needs such documents in `min_lots` lots, which takes about five different ones, and the `max_languages`
+    largest are taken. Documents with a null `lang` make a reference only if no language does. Equally common words
+    rank in alphabetical order.
     """
     inputs = docs.select(F.col(lang).cast("string").alias("lang"), text_or_empty(text).alias("text"))
-    keys = ["lang", "part", "item"]
-    schema = "lang string, part int, item string, total bigint"
+    keys = ["lang", "lot", "part", "item"]
+    schema = "lang string, lot bigint, part int, item string, total bigint"
     partial_sums = map_batches(inputs, schema, lambda batches: tally(_root_sums(batches, max(min_words, 1)), keys))
+    sums = materialize(partial_sums.groupBy(*keys).agg(F.sum("total").alias("total")))
+    # As a struct, the language also matches where it is null.
+    sums = sums.withColumn("language", F.struct("lang"))
+
+    lots = sums.where(F.col("part") == _DOCUMENTS).select("language", "lot", (F.col("total") / _ONE).alias("documents"))
+    sizes = lots.groupBy("language").agg(F.count("*").alias("lots"), F.sum("documents").alias("size"))
+    largest = sizes.where(F.col("lots") >= min_lots).orderBy(F.desc("size"), "language").limit(max_languages)
+    # At most `max_languages` times `_LOTS` rows are broadcast.
+    means = sums.join(F.broadcast(lots.join(largest, "language", "semi")), ["language", "lot"])
+    totals = means.groupBy("lang", "part", "item").agg(F.sum(F.floor(F.expr("total / documents"))).alias("total"))
     place = F.row_number().over(Window.partitionBy("lang", "part").orderBy(F.desc("total"), "item"))
-    sums = partial_sums.groupBy(*keys).agg(F.sum("total").alias("total")).withColumn("place", place)
-    leading = materialize(sums.where(F.col("place") <= max(common_words, len(Kind))))
-    sizes = leading.where((F.col("part") == _DOCUMENTS) & (F.col("total") >= min_documents * _ONE))
-    largest = sizes.orderBy(F.desc("total"), "lang").limit(max_languages).select(F.col("lang").alias("chosen"))
-    rows = leading.join(F.broadcast(largest), F.col("lang").eqNullSafe(F.col("chosen")), "semi").collect()
+    rows = totals.withColumn("place", place).where(F.col("place") <= max(common_words, len(Kind))).collect()
     rows.sort(key=lambda row: (row.lang is None, row.lang, row.place))
     references = [_reference(name, list(own), common_words) for name, own in groupby(rows, lambda row: row.lang)]
     return [reference for reference in references if reference.lang is not None] or references
@@ -126,30 +135,43 @@ def jensen_shannon_distance(shares: np.ndarray, reference: np.ndarray) -> np.nda
     return np.sqrt(np.clip(entropy((shares + reference) / 2) - (entropy(shares) + entropy(reference)) / 2, 0, 1))
 
 
-def _letter_words(texts: Texts) -> tuple[Words, np.ndarray, pa.Array]:
-    """The runs of letters, the number of each in a vocabulary, and that vocabulary in lower case."""
-    words = texts.words(texts.per_byte(texts.kinds <= Kind.MARK))
+def _letter_words(texts: Texts) -> Words:
+    return texts.words(texts.per_byte(texts.kinds <= Kind.MARK))
+
+
+def _in_lower_case(words: Words) -> tuple[np.ndarray, pa.Array]:
+    """The number of each word in a lower-case vocabulary, and that vocabulary."""
     numbers, as_written = numbered(words.strings)
     folded, vocabulary = numbered(pc.utf8_lower(as_written))
-    return words, folded[numbers], vocabulary
+    return folded[numbers], vocabulary
 
 
 def _root_sums(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Table]:
-    """Per language and slice: the number of documents, and the summed roots of their class and word shares."""
+    """Per language, lot and slice: the number of documents, and the summed roots of their class and word shares."""
     for batch in batches:
         for rows, texts in slices(batch["text"]):
             lang_of, langs = numbered(batch["lang"][rows])
-            for part, items, owner, item, share in _shares(texts, min_words):
-                cell_of, cells = numbered(lang_of[owner] * len(items) + item)
-                totals = np.bincount(cell_of, np.rint(np.sqrt(share) * _ONE)).astype(np.int64)
-                lang, item = np.divmod(cells.to_numpy(), max(len(items), 1))
-                parts = np.full(len(cells), part, np.int32)
-                yield pa.table({"lang": langs.take(lang), "part": parts, "item": items.take(item), "total": totals})
-
-
-def _shares(texts: Texts, min_words: int) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+            words = _letter_words(texts)
+            group_of = lang_of * _LOTS + texts.min_hashes(words) % _LOTS
+            for part, items, owner, item, share in _shares(texts, words, min_words):
+                cell_of, cells = numbered(group_of[owner] * len(items) + item)
+                group, item = np.divmod(cells.to_numpy(), max(len(items), 1))
+                yield pa.table(
+                    {
+                        "lang": langs.take(group // _LOTS),
+                        "lot": group % _LOTS,
+                        "part": np.full(len(cells), part, np.int32),
+                        "item": items.take(item),
+                        "total": np.bincount(cell_of, np.rint(np.sqrt(share) * _ONE)).astype(np.int64),
+                    }
+                )
+
+
+def _shares(
+    texts: Texts, words: Words, min_words: int
+) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
     """For each part of a reference: its items, and the text, item number and share of every item in a text."""
-    words, numbers, vocabulary = _letter_words(texts)
+    numbers, vocabulary = _in_lower_case(words)
     is_long_enough = words.per_text >= min_words
     worded = np.flatnonzero(is_long_enough)
     yield _DOCUMENTS, pa.array([""], pa.large_string()), worded, np.zeros_like(worded), np.ones(len(worded))
@@ -166,11 +188,11 @@ def _shares(texts: Texts, min_words: int) -> Iterator[tuple[int, pa.Array, np.nd
 
 
 def _reference(lang: str | None, sums: list[Row], common_words: int) -> Reference:
-    documents = next(row.total for row in sums if row.part == _DOCUMENTS)
-    by_kind = {int(row.item): (row.total / documents) ** 2 for row in sums if row.part == _CLASS}
+    whole = next(row.total for row in sums if row.part == _DOCUMENTS)
+    by_kind = {int(row.item): (row.total / whole) ** 2 for row in sums if row.part == _CLASS}
     classes = np.array([by_kind.get(kind, 0) for kind in Kind])
     common = [row for row in sums if row.part == _WORD][:common_words]
-    shares = [(row.total / documents) ** 2 for row in common]
+    shares = [(row.total / whole) ** 2 for row in common]
     word_shares = np.array([*shares, max(0, 1 - sum(shares))])
     return Reference(lang, classes / classes.sum(), [row.item for row in common], word_shares)
 
@@ -211,7 +233,8 @@ def _judge(texts: Texts, references: Sequence[Reference], limits: Limits) -> Arr
 
 def _word_histograms(texts: Texts, references: Sequence[Reference]) -> Iterator[np.ndarray]:
     """For each reference, every text's counts of its common words and of all other words."""
-    words, numbers, vocabulary = _letter_words(texts)
+    words = _letter_words(texts)
+    numbers, vocabulary = _in_lower_case(words)
     known = {word: at for at, word in enumerate(sorted({word for each in references for word in each.words}))}
     places = pc.index_in(vocabulary, pa.array(list(known), pa.large_string())).fill_null(len(known)).to_numpy()
     width = len(known) + 1

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from skyledger.llm.quality import Limits, fit_references, jensen_shannon_distance, judge_quality, keep_prose
-from tests.llm.plain import LANGUAGES, base_counts, by_id, prose
+from tests.llm.plain import LANGUAGES, base_counts, by_id, near_copies, prose
 
 DOCS = "doc_id bigint, text string, lang string"
 # Made-up junk, none of which is short or repetitive.
@@ -69,6 +69,13 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, references):
     assert all(row.reference_lang == row.kind for row in judged if row.kept)
 
 
+def test_junk_that_is_most_of_a_language_by_being_copied_does_not_become_its_reference(spark, corpus):
+    copies = spark.createDataFrame([(1, text, "fr") for text in near_copies(JUNK["keywords"], 150)], DOCS)
+    french = corpus.union(copies).where("lang = 'fr'")
+    judged = judge_quality(french, fit_references(corpus.union(copies)))
+    assert set(judged.select("doc_id", "kept").collect()) == {(0, True), (1, False)}
+
+
 def test_a_histogram_of_too_few_items_is_not_tested(spark, references):
     docs = spark.createDataFrame([("WOW!! 42",), (JUNK["shouting"],)], "text string")
     assert [row.kept for row in judge_quality(docs, references, limits=Limits(min_words=1)).collect()] == [True, False]
