@@ -36,7 +36,7 @@ _ABUSIVE_PRECISION = 0.9
 _MIN_BELIEF = 0.6
 # How much of a term's weight a misspelling has, if no harmless word resembles the term.
 _MISSPELLING_WEIGHT = 0.9
-_FAMILY_SHINGLE_WORDS = 5
+_MIN_HASHES = ("first", "second", "third", "fourth")
 
 
 @dataclass(frozen=True)
@@ -105,11 +105,13 @@ def _document_counts(examples: DataFrame, seed_words: list[str]) -> DataFrame:
     """Each `word`, seeds included, with the number of `toxic` and of `clean` documents that have it.
 
     Toxic near copies count once, or all rare words of a much copied document would look abusive. They are told by
-    their smallest shingle hash.
+    any of several min-hashes, since a tenth of them may differ in a single one.
     """
-    families = map_texts(examples.where("toxic"), "text", "family bigint", _families)
-    originals = families.groupBy("family").agg(F.min("text").alias("text")).select("text", F.lit(True).alias("toxic"))
-    counted = originals.unionByName(examples.where(~F.col("toxic")))
+    hashed = ", ".join(f"{name} bigint" for name in _MIN_HASHES)
+    originals = map_texts(examples.where("toxic"), "text", hashed, _min_hashes)
+    for name in _MIN_HASHES:
+        originals = originals.groupBy(name).agg(F.min(F.struct("text", *_MIN_HASHES)).alias("one")).select("one.*")
+    counted = originals.select("text", F.lit(True).alias("toxic")).unionByName(examples.where(~F.col("toxic")))
     counts = map_batches(
         counted, "word string, toxic bigint, clean bigint", lambda batches: tally(_word_counts(batches), ["word"])
     )
@@ -118,11 +120,9 @@ def _document_counts(examples: DataFrame, seed_words: list[str]) -> DataFrame:
     return counts.union(unseen).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _families(texts: Texts) -> Arrays:
-    hashes, owner = texts.shingle_hashes(_FAMILY_SHINGLE_WORDS)
-    smallest = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, owner, hashes.view(np.int64))
-    return {"family": smallest}
+def _min_hashes(texts: Texts) -> Arrays:
+    words = texts.words()
+    return {name: texts.min_hashes(words, seed) for seed, name in enumerate(_MIN_HASHES)}
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -8,7 +8,7 @@ import pytest
 from skyledger.llm.levenshtein import NO_TERM, LexiconAutomaton, Spelling
 from skyledger.llm.support.texts import Texts
 from skyledger.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from tests.llm.plain import by_id, edit_distance, prose
+from tests.llm.plain import by_id, edit_distance, near_copies, prose
 
 LABELLED = "text string, toxic int"
 SLURS = ["grobnik", "snarfblatter", "zumpfo", "zumpfa", "zumpfus", "zumpfig"]
@@ -30,7 +30,7 @@ def scores(spark, model, texts: list[str | None]) -> list:
 @pytest.fixture(scope="module")
 def model(spark):
     toxic = [(abusive(seed, random.Random(seed).sample(SLURS, 3)), 1) for seed in range(40)]
-    much_copied = [(f"{toxic[0][0]} quasar {number}", 1) for number in range(60)]
+    much_copied = [(text, 1) for text in near_copies(f"{toxic[0][0]} quasar", 600)]
     clean = [(abusive(seed, ["grobnok"] * (seed % 50 == 0)), 0) for seed in range(100, 400)]
     return fit_toxicity_model(spark.createDataFrame([*toxic, *much_copied, *clean, (None, 0), ("x", None)], LABELLED))
 
