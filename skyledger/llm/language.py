@@ -56,8 +56,11 @@ class _Counts:
         return owners(np.diff(self.offsets))
 
     def tf_idf(self, idf: np.ndarray) -> np.ndarray:
-        """Damped counts times inverse document frequency, scaled to length 1 for each text."""
-        values = (1 + np.log(self.counts, dtype=np.float32)) * idf.take(self.features)
+        """The roots of the counts times inverse document frequency, scaled to length 1 for each text.
+
+        Unlike logarithms, roots keep a foreign passage from gaining weight as the text around it grows.
+        """
+        values = np.sqrt(self.counts, dtype=np.float32) * idf.take(self.features)
         return values / np.sqrt(np.bincount(self.owner, values**2)).astype(np.float32)[self.owner]
 
 

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,11 @@ def test_odd_texts_are_read_whole(spark, model, odd_texts):
     assert [found[number].lang_pred for number in (12, 13)] == ["en", "de"]
 
 
+def test_a_foreign_passage_does_not_outweigh_a_long_text(spark, model):
+    rows = [(f"{prose(1, 2000, other)} {prose(2, 20_000, own)}", own) for own, other in permutations(LANGUAGES, 2)]
+    assert identify_language(spark.createDataFrame(rows, DOCS), model).where("lang_pred != lang").count() == 0
+
+
 def test_no_language_one_language_and_too_many(spark, labelled, model):
     empty, docs = spark.createDataFrame([], DOCS), spark.createDataFrame([("word", "en")], DOCS)
     assert identify_language(empty, model).count() == 0
