@@ -66,7 +66,7 @@ GROUP BY sequence
 _TEXT_BYTES = 20 * 2**20
 _TOKEN_ROWS = 2**18
 # The query takes a step per merge and rewrites the word in each. Longer words are contracted with a heap instead.
-_LONG_WORD_BYTES = 128
+_LONG_WORD_BYTES = 1024
 
 
 @dataclass(frozen=True)

@@ -20,8 +20,8 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, vocabulary, tokenizer,
     characters = " \n\t\r\x0b\x1c\x85  ​'sdt.,!1²éß漢́\U0001f600"
     bits = [*characters, "  ", "'re", "'LL", "the", "<|endoftext|>"]
     noise = ["".join(chance.choices(bits, k=chance.randint(1, 60))) for _ in range(1500)]
-    runs = [unit * count for unit in ("a", " ", "ab", "é", "=", "0") for count in (2, 3, 7, 63, 64, 65, 128, 129, 500)]
-    scrambled = ["".join(chance.choices("etaoinshr", k=length)) for length in (127, 128, 129, 5000)]
+    runs = [unit * count for unit in ("a", " ", "ab", "é", "=", "0") for count in (2, 3, 7, 63, 64, 65, 512, 513, 1025)]
+    scrambled = ["".join(chance.choices("etaoinshr", k=length)) for length in (128, 1024, 1025, 5000)]
     texts = [*odd_texts, *noise, *runs, *scrambled]
     docs = spark.createDataFrame([(*item, "old") for item in enumerate(texts)], "doc_id int, text string, ids string")
     found = by_id(bpe.round_trip(docs.coalesce(2), vocabulary))
