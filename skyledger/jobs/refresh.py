@@ -32,8 +32,10 @@ def refresh_store(lake: Lakehouse) -> DataFrame:
         return {**staged.staged(), FLIGHTS_WITH_WEATHER: pairs, **build.write_marts(staged, lake.mart_root)}
 
     def live_table() -> dict[str, DataFrame]:
-        files = FileStream(lake.spark, lake.raw.table(POSITIONS).path, POSITIONS.raw_schema)
-        return {"stream_congestion": HourlyCongestion(lake.spark, lake.path("streams/congestion")).drain(files).read()}
+        positions, job = lake.raw.table(POSITIONS), HourlyCongestion(lake.spark, lake.path("streams/congestion"))
+        if positions.days():
+            job.drain(FileStream(lake.spark, positions.path, POSITIONS.raw_schema))
+        return {"stream_congestion": job.read()}
 
     refreshed = side_by_side(lake.spark, lambda step: step(), [models, live_table]).values()
     return reduce(DataFrame.union, [_freshness(*item) for datasets in refreshed for item in datasets.items()])

@@ -30,8 +30,11 @@ class FileStream:
 
     def arrivals(self) -> DataFrame:
         """A stream of each new file's `path`. Files count however old they are, so that none is missed."""
+        location = Location(self.spark, self.path)
+        if not location.exists():
+            raise FileNotFoundError(self.path)
         # A stream's path must be a folder or a pattern; a pattern with one choice also fits a single file.
-        parent, _, name = literal_path(Location(self.spark, self.path).absolute()).rpartition("/")
+        parent, _, name = literal_path(location.absolute()).replace(",", "\\,").rpartition("/")
         options = {"maxFileAge": "36500d", "maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
         return self.spark.readStream.load(f"{parent}/{{{name}}}", "binaryFile", _FILE_SCHEMA, **options).select("path")
 

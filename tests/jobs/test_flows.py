@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.jobs import build, flows
+from skyledger.jobs.compaction import compact
+from skyledger.jobs.landing import land
 from skyledger.plans.marts import AIRPORT_CONGESTION, AIRPORT_DELAYS, FLIGHT_DETAILS, WEATHER_IMPACT
+from skyledger.runtime.concurrency import side_by_side
 from skyledger.sources.feeds import FLIGHTS, PAYLOAD_SCHEMA, POSITIONS, WEATHER
 from tests.support.rows import DAY, flight, frame, payload, position, raw, report, response, values
 
@@ -51,3 +54,27 @@ def test_a_failing_flow_stops_no_other_and_a_rerun_completes_it(lake, batches):
         flows.run_together(lake, batches | {FLIGHTS: [batches[FLIGHTS][0], unreadable]})
     assert {("flights", DAY, 1), (FLIGHT_DETAILS, DAY, 2), *EXPECTED[-2:]} <= set(values(flows.rows_per_date(lake)))
     assert values(flows.run_together(lake, batches)) == EXPECTED
+
+
+def test_redelivered_payloads_land_once_under_ceaseless_compaction(spark, lake):
+    saved = [payload(number, response(POSITIONS, [position(second=number)])) for number in range(8)]
+    landed = threading.Event()
+
+    def keep_landing() -> None:
+        try:
+            for count in range(1, len(saved) + 1):
+                land(lake.raw, POSITIONS, frame(spark, PAYLOAD_SCHEMA, saved[:count]))
+        finally:
+            landed.set()
+
+    def keep_compacting() -> None:
+        while not landed.is_set():
+            compact(lake.raw, POSITIONS)
+
+    def keep_helping() -> None:
+        while not landed.wait(0.005):
+            lake.raw.table(POSITIONS).recover()
+
+    side_by_side(spark, lambda flow: flow(), [keep_landing, keep_compacting, keep_helping])
+    rows = lake.raw.read(POSITIONS)
+    assert rows.count() == rows.distinct().count() == len(saved) > len(rows.inputFiles())

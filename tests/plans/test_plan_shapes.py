@@ -3,6 +3,8 @@
 import pytest
 
 from skyledger.queries.catalog import QUERIES
+from skyledger.runtime.sizing import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
+from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_of, scan_details
 
 
@@ -49,6 +51,21 @@ def test_the_delay_mart_aggregates_both_sides_before_it_joins(query):
     assert "Aggregate" not in above_join and below_join.count("HashAggregate") == 4
 
 
+@pytest.mark.parametrize(
+    "name, second_key", [("dash_flight_details", "arr_delay_minutes"), ("dash_weather_impact", "weather_severity_rank")]
+)
+def test_pairs_keep_their_order_without_a_shuffle_when_nothing_is_broadcast(query, configure, name, second_key):
+    expected, order = query(name).toArrow(), ["flight_date", second_key]
+    configure(BROADCAST_LIMIT_SETTING, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(ROWS_PER_TASK_SETTING, 10_000)
+    pairs = query(name)
+    found = pairs.toArrow()
+    assert_same_rows(found, expected)
+    assert found.select(order).equals(expected.select(order))
+    assert "Exchange" not in plan_of(pairs).partition("SortMergeJoin")[0]
+
+
 def test_distinct_aircraft_are_counted_without_copying_positions(query):
     assert "Expand" not in plan_of(query("dash_congestion"))
 

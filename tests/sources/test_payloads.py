@@ -151,6 +151,12 @@ def test_schedule_numbers_in_text_columns_keep_their_digits(spark):
     assert found == sorted((number, float(number), number, live, 0) for number in numbers * 2)
 
 
+def test_a_number_keeps_its_digits_at_the_end_of_a_very_long_body(spark):
+    filler = json.dumps({"codes": ['"\\', 1] * 200_000, "note": "\n" * 500_000})
+    body = f'{{"request": {filler}, "response": [{{"delayed": 12.50}}]}}'
+    assert values(records(spark, FLIGHTS, body), "delayed") == [("12.50",)]
+
+
 def test_weather_numbers_in_text_columns_keep_their_digits(spark):
     body = """[{"icaoId": "KATL", "wdir": 270, "visib": 2.50, "clouds": [{"cover": "FEW"}, {"base": 900}]},
                {"icaoId": "KORD", "wdir": "VRB", "visib": "10+", "clouds": []}, {"icaoid": "KJFK"}]"""

@@ -141,9 +141,10 @@ def test_the_feed_volume_counts_rows_that_are_forty_days_late(spark, tmp_path, o
 
 def test_a_stream_reads_files_that_disagree_on_types(spark, tmp_path):
     drifted = StructType.fromDDL("icao24 string, time_position double, latitude double, longitude double")
-    write_file(tmp_path / "in", POSITIONS.raw_schema, [position("usual")])
-    write_file(tmp_path / "in", drifted, [position("double"), position("untimed", time_position=None)])
-    files = FileStream(spark, str(tmp_path / "in"), POSITIONS.raw_schema)
+    folder = tmp_path / "new, unsorted"
+    write_file(folder, POSITIONS.raw_schema, [position("usual")])
+    write_file(folder, drifted, [position("double"), position("untimed", time_position=None)])
+    files = FileStream(spark, str(folder), POSITIONS.raw_schema)
     job = HourlyCongestion(spark, str(tmp_path / "job")).drain(files)
     assert values(job.read(), "hour_window", "aircraft_count") == [(at(0), 2)]
 

@@ -62,7 +62,9 @@ def test_audit_and_merge_report_what_they_found(run, tmp_path, capsys):
         assert action in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", ["inventory", "catch-up", "backfill --first 2024-02-28", "compact positions"])
+@pytest.mark.parametrize(
+    "command", ["inventory", "catch-up", "backfill --first 2024-02-28", "compact positions", "flows", "refresh"]
+)
 def test_upkeep_copes_with_a_new_lakehouse(run, command):
     assert run(*command.split()) == cli.OK
 
