@@ -12,8 +12,11 @@ from skyledger.llm.support.texts import offsets_of, owners, spans
 
 # Searches that walk the graph together.
 BATCH = 256
-# An empty place in a list of neighbours or in a beam.
+# An empty place in a list of nodes.
 _NONE = -1
+# An entry of a beam is one integer, so that a plain sort ranks it: 32 bits of distance, 31 of node, and this flag.
+_OPEN = 1
+_VACANT = 2**63 - 1 - _OPEN
 # The most vector components that are gathered at once.
 _GATHER = 2**21
 
@@ -84,25 +87,25 @@ class Graph:
 
     def _search(self, layer: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int) -> np.ndarray:
         """Best-first search: expand the nearest open node of each beam until none is open."""
-        nodes = np.full((len(queries), beam), _NONE, np.int32)
-        nodes[:, : starts.shape[1]] = starts
-        scores = self._scores(queries, nodes, nodes != _NONE)
-        is_open = nodes != _NONE
+        beams = np.full((len(queries), beam), _VACANT)
+        beams[:, : starts.shape[1]] = np.sort(self._entries(queries, starts, starts != _NONE))
         # The extra last column is where an empty place points.
         seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[np.arange(len(queries))[:, None], nodes] = seen[:, _NONE] = True
-        while len(active := np.flatnonzero(is_open.any(axis=1))):
-            best = np.where(is_open[active], scores[active], -np.inf).argmax(axis=1)
-            is_open[active, best] = False
-            around = layer[nodes[active, best]]
-            is_new = ~seen[active[:, None], around]
-            seen[active[:, None], around] = True
-            pooled = np.hstack([scores[active], self._scores(queries[active], around, is_new)])
-            keep = np.argpartition(pooled, -beam, axis=1)[:, -beam:] + np.arange(len(active))[:, None] * pooled.shape[1]
-            scores[active] = pooled.take(keep)
-            nodes[active] = np.hstack([nodes[active], np.where(is_new, around, _NONE)]).take(keep)
-            is_open[active] = np.hstack([is_open[active], is_new]).take(keep)
-        return nodes
+        seen[np.arange(len(queries))[:, None], starts] = seen[:, _NONE] = True
+        while len(active := np.flatnonzero((is_open := (beams & _OPEN).astype(bool)).any(axis=1))):
+            best = active, is_open.argmax(axis=1)[active]
+            beams[best] -= _OPEN
+            around = layer.take(_nodes_of(beams[best]), axis=0)
+            cells = around + active[:, None] * seen.shape[1]
+            entries = self._entries(queries[active], around, ~seen.take(cells))
+            seen.put(cells, True)
+            beams[active] = np.sort(np.hstack([beams[active], entries]))[:, :beam]
+        return np.where(beams == _VACANT, _NONE, _nodes_of(beams))
+
+    def _entries(self, queries: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The wanted nodes as open entries of a beam. The bits of a float that isn't negative sort as it does."""
+        distances = np.maximum(1 - self._scores(queries, nodes, wanted), 0).view(np.int32).astype(np.int64)
+        return np.where(wanted, distances << 32 | (nodes << 1 | _OPEN), _VACANT)
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Each query's similarity to its row of nodes, and minus infinity where that isn't wanted."""
@@ -174,3 +177,7 @@ class Graph:
 def dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each pair of rows."""
     return np.einsum("ij,ij->i", left, right)
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1
