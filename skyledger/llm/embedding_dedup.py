@@ -1,9 +1,10 @@
 """Near-duplicate vectors, through one hierarchical navigable small-world graph per shard.
 
 Identical vectors collapse into one, and those of a label are hashed into shards of bounded size. Each shard's graph is
-built once and stored. Every vector then queries every shard of its label, in one task for each two shards. Before a
-search, a sample of it is audited against brute force, and the beam doubles until the audit passes. What a search finds
-is verified in double precision.
+built once and stored. Every vector then queries every shard of its label. Shards travel in bands of a few, with one
+task for each two bands, so a vector is copied once per band and not once per shard. Before a search, a sample of it is
+audited against brute force, and the beam doubles until the audit passes. What a search finds is verified in double
+precision.
 
 A task returns each vector's number of links and one link towards its local component, never the pairs, so a large
 group of near copies adds no rows.
@@ -11,6 +12,7 @@ group of near copies adds no rows.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,8 @@ class Search:
 
     A shard has about `shard_size` distinct vectors or fewer; a task needs a byte for each pair of them. `degree` and
     `build_beam` shape the graphs. A search starts at `beam`, and is audited on `audit_queries` of its queries and as
-    many of the shard's own vectors until their mean recall is `min_recall`.
+    many of the shard's own vectors until their mean recall is `min_recall`. The vectors of a band of several shards
+    hold about `band_values` numbers or fewer, which bounds a task's memory and changes no result.
     """
 
     threshold: float = 0.93
@@ -47,6 +50,7 @@ class Search:
     beam: int = 16
     audit_queries: int = 256
     min_recall: float = 0.99
+    band_values: int = 2**22
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.degree < 2 or min(self.shard_size, self.beam, self.audit_queries) < 1:
@@ -121,12 +125,38 @@ def _index(distinct: DataFrame, search: Search) -> DataFrame:
 
 def _query_every_shard(index: DataFrame, search: Search) -> DataFrame:
     def link(rows: pa.Table) -> pa.Table:
-        shards = [_Shard(rows.filter(pc.field("shard") == number)) for number in sorted(set(rows["shard"].to_pylist()))]
-        return _link(shards[0], shards[-1], search)
+        numbers = sorted(pc.unique(rows["shard"]).to_pylist())
+        shards = [_Shard(rows.filter(pc.field("shard") == number)) for number in numbers]
+        bands = {rows["low"][0].as_py(), rows["high"][0].as_py()}
+        pairs = combinations_with_replacement(shards, 2)
+        return _summed([_link(left, right, search) for left, right in pairs if {left.band, right.band} == bands])
 
-    visits = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    meetings = visits.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
-    return meetings.groupBy("family", "low", "high").applyInArrow(link, _FINDINGS)
+    return _meetings(index, search).groupBy("family", "low", "high").applyInArrow(link, _FINDINGS)
+
+
+def _meetings(index: DataFrame, search: Search) -> DataFrame:
+    """Each indexed vector once for every band of its label, under the `low` and `high` of that band and its own.
+
+    Wide bands copy fewer vectors. None is wider than the root of the label's shards, which leaves enough tasks.
+    """
+    fitting = F.floor(search.band_values / search.shard_size / F.size("vector"))
+    width = F.greatest(F.least(fitting, F.floor(F.sqrt("shards"))), F.lit(1))
+    bands = F.ceil(F.col("shards") / width).cast("int")
+    own, others = F.col("shard") % bands, F.sequence(F.lit(0), bands - 1)
+    visits = index.select("*", own.alias("band"), F.explode(others).alias("other"))
+    return visits.withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
+
+
+def _summed(findings: list[pa.Table]) -> pa.Table:
+    """The findings of several searches with one row for each vector. There are none if a band got no vector."""
+    if not findings:
+        return pa.table({})
+    found = pa.concat_tables(findings)
+    totals = found.group_by("node").aggregate([("n_links", "sum"), ("beam", "max"), ("audited_recall", "min")])
+    totals = totals.sort_by("node").rename_columns(["node", "n_links", "beam", "audited_recall"])
+    nodes = totals["node"].to_numpy()
+    ends = (np.searchsorted(nodes, found[name].to_numpy()) for name in ("node", "root"))
+    return totals.add_column(1, "root", pa.array(nodes[unite(np.arange(len(nodes)), *ends)]))
 
 
 class _Shard:
@@ -135,7 +165,7 @@ class _Shard:
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by("draw")
         self.nodes, self.copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        self.vectors = _unit_vectors(rows)
+        self.band, self.vectors = rows["band"][0].as_py(), _unit_vectors(rows)
         edges = rows["edges"].combine_chunks()
         levels = pc.list_value_length(edges).to_numpy()
         on_level = (pc.list_element(edges[: np.sum(levels > level)], level) for level in range(levels[0]))

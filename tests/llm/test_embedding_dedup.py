@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from skyledger.llm.embedding_dedup import Search, near_duplicate_vectors
+from skyledger.llm.embedding_dedup import Search, _meetings, near_duplicate_vectors
 from skyledger.llm.hnsw import Graph
 from tests.llm import plain
 
@@ -39,6 +39,17 @@ def test_links_and_components_equal_brute_force(spark, vectors, shard_size):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_a_shard_that_gets_no_vector_adds_no_links(spark, vectors):
+    found, linked = compared(spark, vectors[900:912], Search(shard_size=1, band_values=0))
+    assert [row.n_links for row in found] == (linked.sum(axis=1) - 1).tolist() == [11] * 12
+
+
+def test_a_vector_is_copied_once_per_band_and_long_vectors_make_narrow_bands(spark):
+    lengths = spark.range(100).selectExpr("int(id) AS shard", "100 AS shards", "explode(array(64, 1024)) AS length")
+    meetings = _meetings(lengths.selectExpr("*", "array_repeat(1D, length) AS vector"), Search())
+    assert dict(meetings.groupBy("length").count().collect()) == {64: 100 * 13, 1024: 100 * 100}
+
+
 def test_the_beam_widens_until_a_poor_graph_passes_its_audit(spark, vectors):
     found, linked = compared(spark, vectors[:900], Search(shard_size=450, degree=3, build_beam=4, beam=1))
     counts, expected = np.array([row.n_links for row in found]), linked.sum(axis=1) - 1
