@@ -18,6 +18,8 @@ SETTINGS = {
     # Jobs and stream batches repeat their plans, and generated code is only fast once the JVM has seen it run.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method. Stages over wide records, such as schedules, run faster in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
