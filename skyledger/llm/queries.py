@@ -21,8 +21,9 @@ from skyledger.llm import (
     toxicity,
     url_filter,
 )
+from skyledger.llm.support.sieve import join_selected
 from skyledger.llm.url_filter import Rule
-from skyledger.runtime.checkpoints import materialize, measure
+from skyledger.runtime.checkpoints import materialize
 from skyledger.runtime.sizing import use_all_cores
 
 URL_RULES = (
@@ -129,7 +130,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     """The model of the folder's labelled documents, without the held-out fifth."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out(5, 0)).select("doc_id", "toxic").distinct()
     docs = read_texts(spark, data_dir, "documents").select("doc_id", "text")
-    return toxicity.fit_toxicity_model(docs.join(measure(labels).join_side(), "doc_id"))
+    return toxicity.fit_toxicity_model(join_selected(docs, labels, "doc_id"))
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

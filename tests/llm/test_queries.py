@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from skyledger.llm import queries
 from skyledger.runtime.concurrency import side_by_side
+from skyledger.runtime.sizing import BROADCAST_LIMIT_SETTING
 from tests.llm import plain
 from tests.llm.plain import by_id
 
@@ -139,6 +140,11 @@ def test_toxicity_scores(results, docs, labels):
     assert outcomes[1, 1] >= 4 * (outcomes[1, 0] + outcomes[0, 1]) and outcomes[1, 1]
 
 
+def test_labels_too_many_to_broadcast_give_the_same_toxicity_scores(spark, data_dir, configure, results):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    assert by_id(queries.toxicity_scores(spark, data_dir)) == results[queries.toxicity_scores]
+
+
 def test_held_out_labels_change_no_prediction(spark, data_dir, tmp_path, results):
     def is_in(folds: int, remainder: int):
         return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
