@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column, or_zero
-from skyledger.llm.support.columns import attach
+from skyledger.llm.support.columns import attach, unused_name
 from skyledger.llm.support.offsets import with_offset
 from skyledger.runtime.checkpoints import materialize, measure, store
 
+# An id on more rows than the first number is crowded, and its rows are dealt into pieces of about the second.
+_MAX_ROWS_OF_ID, _PIECE_ROWS = 64, 16
+
 
 @dataclass(frozen=True)
 class Balance:
@@ -50,9 +53,10 @@ def assign_shards(
     stays split if the shard that it gathers in fills up. Ties are settled by hashes of the ids, so the result is
     repeatable.
 
-    A null or negative size counts as 0. Rows with the same id, null included, go to one shard and get a slot each.
-    Links that repeat count once; those to a null or unknown id or to the document itself don't count. An empty table
-    gives an empty one.
+    A null or negative size counts as 0. Up to 64 rows with the same id, null included, go to one shard and get a slot
+    each. More are dealt into small pieces by their place in the input; each piece counts as a document, and the first
+    has the id's links. Links that repeat count once; those to a null or unknown id or to the document itself don't
+    count. An empty table gives an empty one.
     """
     weighed = docs.select(doc_id, F.greatest(as_column(size).cast("bigint"), F.lit(0))).toDF("node", "size")
     edges = materialize(_both_ways(links))
@@ -63,6 +67,11 @@ def assign_shards(
         linked=or_zero(F.sum(F.when(F.col("linked"), F.col("size")))),
         most_rows=or_zero(F.max("rows")),
     )
+    if nodes.metrics["most_rows"] > _MAX_ROWS_OF_ID:
+        piece = unused_name(docs, "piece")
+        piece_links = edges.select(_piece_id("node", F.lit(0)), _piece_id("neighbour", F.lit(0)))
+        return assign_shards(_in_pieces(docs, doc_id, nodes.rows, piece), piece_links, balance, size, piece).drop(piece)
+
     total, linked_size = nodes.metrics["total"], nodes.metrics["linked"]
     dealt = _pour(nodes.rows.where("linked"), linked_size, [0] * balance.shards)
     settled, loads = _propagate(dealt, edges, total, balance)
@@ -80,6 +89,21 @@ def assign_shards(
     return placed.withColumn("slot", F.col("slot") + F.row_number().over(Window.partitionBy(doc_id).orderBy(size)) - 1)
 
 
+def _in_pieces(docs: DataFrame, doc_id: str, nodes: DataFrame, piece: str) -> DataFrame:
+    """The rows with a finer id in the column `piece`. Only those of crowded ids are stored, which fixes their piece."""
+    crowded = nodes.where(F.col("rows") > _MAX_ROWS_OF_ID)
+    counts = measure(crowded.select("node", F.ceil(F.col("rows") / _PIECE_ROWS).alias(piece)))
+    counted, pieces = attach(docs, doc_id, counts.join_side(), "node", "left"), F.col(piece)
+    # Unlike a hash of the content, row numbers also spread identical rows.
+    number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), pieces)
+    dealt = materialize(counted.where(pieces.isNotNull()).withColumn(piece, _piece_id(doc_id, number)))
+    return counted.where(pieces.isNull()).withColumn(piece, _piece_id(doc_id, F.lit(0))).union(dealt)
+
+
+def _piece_id(doc_id: str, number: Column) -> Column:
+    return F.struct(F.col(doc_id).alias("id"), number.cast("bigint").alias("number"))
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     pairs = links.toDF("node", "neighbour").where(F.col("node") != F.col("neighbour"))
     reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))

@@ -57,6 +57,18 @@ def test_odd_rows_and_links_give_the_same_shards_however_they_are_partitioned(sp
     loads_with_gapless_slots(found)
 
 
+def test_ids_that_hold_a_third_of_all_rows_are_spread_over_even_shards(spark):
+    doc_id = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id END AS doc_id"
+    docs = spark.range(6000).selectExpr(doc_id, "10 AS size", "'mine' AS _piece_0")
+    links = spark.createDataFrame([(2, 5), (8, 7), (None, 11)], "a int, b int")
+    placed = assign_shards(docs, links, Balance(6), "size")
+    rows = placed.collect()
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    assert Counter(row[:3] for row in rows) == Counter(map(tuple, docs.collect()))
+    assert all(abs(load - 10_000) <= 400 for load in loads_with_gapless_slots(rows))
+    assert len({row.shard for row in rows if row.doc_id in (2, 5)}) == 1
+
+
 def test_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string, size bigint")
     assert assign_shards(empty, equal_value_links(empty, "text"), Balance(1), "size").count() == 0
