@@ -79,11 +79,11 @@ def mix_sources(
     its last block is cut. The same `seed` gives the same mixture, however the rows are partitioned.
 
     A null source is a source of its own. Null or negative `tokens` count as 0; such rows go with their block, and a
-    source or a table without any tokens gives no rows. Rows of a source with the same id, null included, are taken or
-    left together. A document is never cut, however long it is.
+    source or a table without any tokens gives no rows. Rows of a source with the same id are taken or left together,
+    as are those with a null id and equally many tokens. A document is never cut, however long it is.
     """
-    origin, draw = F.struct(F.col(source).alias("name")), F.xxhash64(F.lit(recipe.seed), doc_id)
-    size = F.greatest(as_column(tokens).cast("bigint"), F.lit(0))
+    origin, size = F.struct(F.col(source).alias("name")), F.greatest(as_column(tokens).cast("bigint"), F.lit(0))
+    draw = F.xxhash64(F.lit(recipe.seed), doc_id, F.when(F.col(doc_id).isNull(), size.cast("string")))
     sized = materialize(docs.select(origin.alias("source"), draw.alias("draw"), size.alias("size")))
     weights = source_weights(sized.groupBy("source").agg(F.sum("size").alias("tokens")), recipe)
     sources = measure(weights.withColumn("blocks", F.ceil(F.col("tokens") / recipe.block_tokens))).join_side()

@@ -78,3 +78,11 @@ def test_odd_rows_all_stay_when_nothing_needs_to_change(spark, odd_texts):
 
 def test_an_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id int, source string, tokens int"), "tokens").count() == 0
+
+
+def test_a_source_without_ids_is_thinned_to_its_budget(spark):
+    columns = "IF(id < 900, NULL, id) AS doc_id", "IF(id < 900, 'large', 'small') AS source", "100 + id % 900 AS tokens"
+    docs = spark.range(1200).selectExpr(*columns)
+    total = docs.groupBy().sum("tokens").first()[0]
+    mixed = mix_sources(docs, "tokens", Recipe(block_tokens=20_000)).groupBy("source", "weight").sum("tokens").collect()
+    assert len(mixed) == 2 and all(abs(tokens - weight * total) <= 500 for _, weight, tokens in mixed)
