@@ -13,18 +13,22 @@ from skyledger.runtime.sizing import fits_broadcast
 # hundred other rows for ten million keys, and a third of them for fifty million.
 _WORD_NUMBER_BITS = 21
 _BITS_PER_KEY = 3
+# Up to this share of a table, writing the selected rows once costs less than scanning the table again.
+_STORED_SHARE = 0.25
 
 
 def join_selected(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
     """The inner join on `key`, ready to be read several times. Null keys match nothing, and repeated ones multiply.
 
-    A selection of a small measured size is broadcast. For a larger one, only the rows that pass a Bloom filter of its
-    keys are shuffled, and only once, since the result is stored.
+    A selection of a small measured size is broadcast, and if it names few of the rows, those are stored, so that the
+    rest are read only once. For a larger one, only the rows that pass a Bloom filter of its keys are shuffled, and only
+    once, since the result is always stored.
     """
     chosen = measure(selection)
-    if fits_broadcast(rows.sparkSession, chosen.size_bytes):
-        return rows.join(chosen.join_side(), key)
-    return store(sifted(rows, chosen.rows, key).join(chosen.join_side(), key), "selected")
+    if not fits_broadcast(rows.sparkSession, chosen.size_bytes):
+        return store(sifted(rows, chosen.rows, key).join(chosen.join_side(), key), "selected")
+    joined = rows.join(chosen.join_side(), key)
+    return store(joined.hint("rebalance"), "selected") if chosen.count <= _STORED_SHARE * rows.count() else joined
 
 
 def sifted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -20,3 +20,12 @@ def test_the_join_takes_null_repeated_and_unknown_keys_and_an_empty_selection(sp
     found = Counter(map(tuple, join_selected(rows, labels, "id").collect()))
     assert found == {(1, "a", 0): 2, (3, None, 0): 1, (3, None, 1): 1}
     assert join_selected(rows, labels.where("label > 1"), "id").count() == 0
+
+
+@pytest.mark.parametrize(("step", "reads_table"), [(100, False), (2, True)], ids=["sparse", "dense"])
+def test_only_a_dense_selection_goes_back_to_the_table(spark, tmp_path, step, reads_table):
+    spark.range(1000).selectExpr("id", "string(id) AS text").write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    joined = join_selected(table, spark.range(0, 1000, step), "id")
+    assert sorted(joined.collect()) == [(number, str(number)) for number in range(0, 1000, step)]
+    assert bool(set(joined.inputFiles()) & set(table.inputFiles())) == reads_table
