@@ -1,19 +1,21 @@
 """From raw documents to token ids: filter by quality and toxicity, drop near copies, mix the sources, and tokenize.
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of input tables. Its result is written
-to the shared checkpoint folder and read back for the next, so a lost executor costs a few tasks and never a stage.
+to a shared folder and read back for the next, so a lost executor costs a few tasks, and a stopped run one stage.
 
 Every stage takes nulls in any column, texts of any length, repeated rows and an empty table. All but the last return
 the columns that they were given, with unchanged values, whatever those are called.
 """
 
+import uuid
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import mixing, quality, queries, simhash, toxicity
 from skyledger.llm.support.columns import packed
-from skyledger.runtime.checkpoints import store
+from skyledger.runtime.checkpoints import new_folder
+from skyledger.runtime.files import Location, literal_path
 from skyledger.runtime.session import build_session
 
 
@@ -52,11 +54,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokenized mixture of the folder's `documents`."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The tokenized mixture of the folder's `documents`.
+
+    The stages' results are kept under `work_dir`, by default a new folder in `spark.checkpoint.dir`. Given that of an
+    earlier run, the stages that it finished are skipped, unless files of the tables have come, gone or changed size.
+    """
+    tables = (Location(spark, str(sf_dir)) / f"{name}.parquet" for name in ("documents", "labels"))
+    folder = Location(spark, work_dir or new_folder(spark, "corpus")) / "+".join(table.state() for table in tables)
     docs = queries.read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        # Each attempt has its own folder, and counts only once this note names it.
+        finished = folder / name / "finished"
+        if not finished.exists():
+            attempt = folder / name / uuid.uuid4().hex
+            stage(spark, docs, sf_dir).write.parquet(attempt.path)
+            finished.publish_text(attempt.name)
+        docs = spark.read.parquet(literal_path((folder / name / finished.read_text()).path))
     return docs
 
 
@@ -64,8 +78,9 @@ def main() -> None:
     parser = ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
     parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--work-dir", help="a shared folder for the stages' results; name it again to resume a run")
     args = parser.parse_args()
-    run(build_session(), args.tables).write.parquet(args.output)
+    run(build_session(), args.tables, args.work_dir).write.parquet(args.output)
 
 
 if __name__ == "__main__":
