@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import or_zero
-from skyledger.llm.hnsw import BATCH, Graph, dots
+from skyledger.llm.hnsw import BATCH, Graph, similarities
 from skyledger.llm.support.components import connected_components, unite
 from skyledger.runtime.checkpoints import materialize, measure
 from skyledger.runtime.shipping import ship_package
@@ -181,7 +181,7 @@ class _Shard:
             batch = chosen[start : start + BATCH]
             queries = asking.vectors[batch]
             for query, node in self.graph.within(queries, reach, beam, batch if from_itself else None):
-                verified = dots(queries[query], self.vectors[node]) >= threshold
+                verified = similarities(queries, self.vectors, query, node) >= threshold
                 yield start + query[verified], node[verified]
 
     def audited_beam(self, asking: "_Shard", search: Search) -> tuple[int, float]:
@@ -195,7 +195,7 @@ class _Shard:
             sample = np.arange(len(source.nodes))[-search.audit_queries :]
             expected = np.sum(source.vectors[sample] @ self.vectors.T >= search.threshold, axis=1)
             links = self.links(source, sample, search.threshold, beam, from_itself=asking is self)
-            found = sum(np.bincount(query, minlength=len(sample)) for query, _ in links)
+            found = sum((np.bincount(query, minlength=len(sample)) for query, _ in links), np.zeros(len(sample)))
             return np.mean(np.minimum(found[expected > 0] / expected[expected > 0], 1)) if expected.any() else 1.0
 
         beam = search.beam

@@ -19,6 +19,8 @@ _OPEN = 1
 _VACANT = 2**63 - 1 - _OPEN
 # The most vector components that are gathered at once.
 _GATHER = 2**21
+# Gathering the vectors of one pair takes about as long as this many cells of a matrix product.
+_GATHER_COST = 32
 
 
 class Graph:
@@ -61,22 +63,28 @@ class Graph:
             *_, found = self._descend(queries, beam)
         else:
             found = self._search(self.layers[0], queries, starts[:, None], beam)
-        bounds, neighbours = self._undirected
-        seen = np.zeros((len(queries), len(self.vectors)), bool)
-        seen[np.nonzero(found != _NONE)[0], found[found != _NONE]] = True
-        frontier = seen
+        seen = np.zeros((len(self.vectors), len(queries)), bool)
+        seen[found[found != _NONE], np.nonzero(found != _NONE)[0]] = True
+        frontier = seen.copy()
         while len(cells := np.flatnonzero(frontier)):
-            reached = seen.copy()
-            query, node = np.divmod(cells, len(self.vectors))
-            degrees = bounds[node + 1] - bounds[node]
-            for chunk in spans(degrees + queries.shape[1], _GATHER):
-                is_near = dots(queries[query[chunk]], self.vectors[node[chunk]]) >= similarity
-                near = chunk.start + np.flatnonzero(is_near)
-                yield query[near], node[near]
-                source = owners(degrees[near])
-                edge = (bounds[node[near]] - offsets_of(degrees[near])[:-1])[source] + np.arange(len(source))
-                reached[query[near][source], neighbours[edge]] = True
-            frontier, seen = reached & ~seen, reached
+            node, query = np.divmod(cells, len(queries))
+            is_near = similarities(queries, self.vectors, query, node) >= similarity
+            if not is_near.any():
+                return
+            yield query[is_near], node[is_near]
+            frontier.put(cells, is_near)
+            frontier = self._spread(frontier) & ~seen
+            seen |= frontier
+
+    def _spread(self, marks: np.ndarray) -> np.ndarray:
+        """For each node, the queries that have marked a neighbour. Marks travel as bits, all at once along an edge."""
+        source, target = self._undirected
+        bits, spread = np.packbits(marks, axis=1), np.zeros_like(marks)
+        edges = np.flatnonzero(bits.any(axis=1).take(target))
+        nodes, firsts = np.unique(source[edges], return_index=True)
+        united = np.bitwise_or.reduceat(bits.take(target[edges], axis=0), firsts)
+        spread[nodes] = np.unpackbits(united, axis=1, count=marks.shape[1])
+        return spread
 
     def _descend(self, queries: np.ndarray, beam: int) -> Iterator[np.ndarray]:
         """Each query's nearest nodes on every level, from the top down. A level's result starts the next search."""
@@ -166,17 +174,19 @@ class Graph:
 
     @cached_property
     def _undirected(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bottom layer's edges in both directions: each node's range in an array of neighbours, and that array."""
+        """The sources and targets of the bottom layer's edges in both directions, sorted by source."""
         size = len(self.vectors)
         source, place = np.nonzero(self.layers[0] != _NONE)
         target = self.layers[0][source, place].astype(np.int64)
-        source, target = np.divmod(np.union1d(source * size + target, target * size + source), size)
-        return offsets_of(np.bincount(source, minlength=size)), target
+        return np.divmod(np.union1d(source * size + target, target * size + source), size)
 
 
-def dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The dot product of each pair of rows."""
-    return np.einsum("ij,ij->i", left, right)
+def similarities(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The dot products of one or more pairs of a query and a vector, given by their numbers."""
+    if len(query) * _GATHER_COST >= len(queries) * len(vectors):
+        return (vectors @ queries.T).take(node * len(queries) + query)
+    chunks = spans(np.full(len(query), queries.shape[1]), _GATHER)
+    return np.concatenate([np.einsum("ij,ij->i", queries[query[pairs]], vectors[node[pairs]]) for pairs in chunks])
 
 
 def _nodes_of(entries: np.ndarray) -> np.ndarray:

@@ -70,6 +70,14 @@ def test_a_search_finds_near_copies_without_looking_at_most_nodes(monkeypatch):
     assert sum(looked_at) < 200 * 4000 / 3
 
 
+def test_a_narrow_beam_still_finds_a_whole_group_with_each_pair_once(vectors):
+    points = unit(vectors)
+    queries = points[900:937]
+    chunks = Graph.build(points, degree=16, beam=48).within(queries, 0.9, beam=2, starts=np.arange(900, 937))
+    found = sorted([query, node] for chunk in chunks for query, node in zip(*chunk))
+    assert found == np.argwhere(queries @ points.T >= 0.9).tolist() and len(found) > 37 * 500
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [
