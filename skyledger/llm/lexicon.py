@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,8 @@ from skyledger.functions.columns import or_zero
 from skyledger.llm.levenshtein import NO_TERM, LexiconAutomaton, Spelling
 from skyledger.llm.support.columns import Arrays, map_batches, map_texts
 from skyledger.llm.support.texts import Kind, Texts, Words, numbered, slices, tally
-from skyledger.runtime.checkpoints import materialize, measure
+from skyledger.runtime.checkpoints import measure
+from skyledger.runtime.sizing import fits_broadcast
 
 # Common insults in English, German, French and Spanish. They count unless the labels speak against them.
 SEED_TERMS = (
@@ -36,6 +37,8 @@ _ABUSIVE_PRECISION = 0.9
 _MIN_BELIEF = 0.6
 # How much of a term's weight a misspelling has, if no harmless word resembles the term.
 _MISSPELLING_WEIGHT = 0.9
+# Every Python worker holds its own copy of the harmless words, so beyond this measured size they stay a table.
+_SHIPPED_BYTES = 2**23
 _MIN_HASHES = ("first", "second", "third", "fourth")
 
 
@@ -52,10 +55,15 @@ class Lexicon:
         """The places of the words that match a term, their weights and their edits."""
         terms, edits = _automaton(self.spellings).match(Texts(words))
         places = np.flatnonzero(terms != NO_TERM)
-        places = places[~pc.is_in(words.take(places), self.harmless).to_numpy(zero_copy_only=False)]
+        numbers, matched = numbered(words.take(places))
+        places = places[np.array([word not in self._harmless_set for word in matched.to_pylist()], bool)[numbers]]
         terms, edits = terms[places], edits[places]
         return places, np.where(edits > 0, self.misspelled_weights[terms], self.weights[terms]), edits
 
+    @cached_property
+    def _harmless_set(self) -> frozenset[str]:
+        return frozenset(self.harmless.to_pylist())
+
 
 def plain_words(texts: Texts) -> tuple[Texts, Words]:
     """The texts in lower case, and their words with lookalike signs read as letters."""
@@ -67,8 +75,11 @@ def plain_words(texts: Texts) -> tuple[Texts, Words]:
     return lower, lower.translate(_LOOKALIKES).words(inside | (is_between[:-1] & _IS_INNER_SIGN.take(lower.data)))
 
 
-def learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int, max_harmless: int) -> Lexicon:
-    """The words and stems that `text` has far more often where `toxic` is true than chance explains."""
+def learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int) -> tuple[Lexicon, DataFrame | None]:
+    """The words and stems that `text` has far more often where `toxic` is true than chance explains.
+
+    If their harmless lookalikes are too many for the lexicon to hold, all of them come beside it as a table of `word`.
+    """
     seed_words = plain_words(Texts(pa.array(seeds, pa.string())))[1].strings.to_pylist()
     vocabulary = measure(
         _document_counts(examples, seed_words), toxic=or_zero(F.sum("toxic")), clean=or_zero(F.sum("clean"))
@@ -93,12 +104,14 @@ def learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int, max
 
     innocent = vocabulary.rows.where((clean > toxic) & ~word.isin([term.word for term in terms if not term.is_stem]))
     matched = map_texts(innocent, "word", "term int", partial(_nearest_terms, spellings=spellings))
-    lookalikes = materialize(matched.where(F.col("term") != NO_TERM))
-    harmless = lookalikes.orderBy(clean.desc(), word).limit(max_harmless).toArrow()["word"].combine_chunks()
+    lookalikes = measure(matched.where(F.col("term") != NO_TERM).select(word, "term"))
     # The more harmless words lie around a term, the likelier an unknown word there is harmless too.
-    crowding = dict(lookalikes.groupBy("term").count().collect())
+    crowding = dict(lookalikes.rows.groupBy("term").count().collect())
     doubt = np.array([1 + crowding.get(term, 0) for term in range(len(terms))])
-    return Lexicon(spellings, weights, weights * _MISSPELLING_WEIGHT / np.sqrt(doubt), harmless.cast(pa.large_string()))
+    lexicon_with = partial(Lexicon, spellings, weights, weights * _MISSPELLING_WEIGHT / np.sqrt(doubt))
+    if lookalikes.size_bytes <= _SHIPPED_BYTES and fits_broadcast(examples.sparkSession, lookalikes.size_bytes):
+        return lexicon_with(lookalikes.rows.select(word).toArrow()["word"].combine_chunks()), None
+    return lexicon_with(pa.array([], pa.string())), lookalikes.join_side().select(word)
 
 
 def _document_counts(examples: DataFrame, seed_words: list[str]) -> DataFrame:

@@ -2,21 +2,25 @@
 
 Every word runs through a Levenshtein automaton over the lexicon's trie. A match is weighed by the window of words
 around it: it counts less where it is quoted or reported, and more where someone is addressed. A logistic curve over the
-summed weights and their density, fitted to the labels, gives the score. Scoring is one pass without a shuffle.
+summed weights and their density, fitted to the labels, gives the score. Scoring is one pass without a shuffle, unless
+the harmless words that resemble a term are too many to ship: then a first pass joins each text's matches to them.
 """
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.lexicon import SEED_TERMS, Lexicon, learn_lexicon, plain_words
-from skyledger.llm.support.columns import Arrays, map_texts, packed, text_or_empty
-from skyledger.llm.support.texts import Texts, numbered, offsets_of
+from skyledger.llm.support.columns import Arrays, attach, map_column, map_texts, packed, text_or_empty, unused_name
+from skyledger.llm.support.texts import Texts, numbered, offsets_of, slices
+from skyledger.runtime.checkpoints import measure
 
 _SCORES = "score double, abuse double, abuse_density double, n_terms bigint, n_misspelled bigint, n_quoted bigint"
 
@@ -42,8 +46,11 @@ _CURVE_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """`harmless_table` has each harmless `word` if the lexicon can't hold them, and lasts as long as its session."""
+
     lexicon: Lexicon
     curve: tuple[float, float, float] = _PRIOR_CURVE
+    harmless_table: DataFrame | None = None
 
 
 def fit_toxicity_model(
@@ -52,20 +59,20 @@ def fit_toxicity_model(
     toxic: str = "toxic",
     seeds: Sequence[str] = SEED_TERMS,
     max_terms: int = 2000,
-    max_harmless: int = 20_000,
 ) -> ToxicityModel:
     """Learn the lexicon and the curve from all rows whose label, a boolean or 0 and 1, isn't null.
 
-    The model holds the `max_terms` best-attested terms and the `max_harmless` most frequent words that only resemble
-    one. Without labelled rows it knows the seeds alone, and unless both labels occur the curve keeps its default.
+    The model holds the `max_terms` best-attested terms and every harmless word that only resembles one.
+    Without labelled rows it knows the seeds alone, and unless both labels occur the curve keeps its default.
     """
     examples = labelled.select(text_or_empty(text).alias("text"), F.col(toxic).cast("boolean").alias("toxic"))
     examples = examples.where(F.col("toxic").isNotNull())
-    lexicon = learn_lexicon(examples, seeds, max_terms, max_harmless)
+    lexicon, harmless_table = learn_lexicon(examples, seeds, max_terms)
+    model = ToxicityModel(lexicon, harmless_table=harmless_table)
     # Both inputs of the curve are logarithms, so all examples fit into a few thousand cells of a grid.
     inputs = [F.round(F.log1p(name), 1) for name in ("abuse", "abuse_density")]
-    cells = score_toxicity(examples, ToxicityModel(lexicon)).groupBy(*inputs).agg(F.count("*"), F.count_if("toxic"))
-    return ToxicityModel(lexicon, _fit_curve(np.array(sorted(cells.collect())).reshape(-1, 4)))
+    cells = score_toxicity(examples, model).groupBy(*inputs).agg(F.count("*"), F.count_if("toxic"))
+    return replace(model, curve=_fit_curve(np.array(sorted(cells.collect())).reshape(-1, 4)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -78,7 +85,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     equally near to two terms counts for the better attested, repeated rows get the same score, and an empty table
     gives an empty one.
     """
-    return map_texts(docs, text, _SCORES, partial(_score, model=model))
+    if model.harmless_table is None:
+        return map_texts(docs, text, _SCORES, partial(_score, model=model))
+
+    digest, abusive = F.unhex(F.sha2(text_or_empty(text), 256)), unused_name(docs, "abusive")
+    texts = docs.select(digest.alias("digest"), text_or_empty(text).alias("text"))
+    matched = map_texts(texts, "text", "words array<string>", partial(_matched_words, lexicon=model.lexicon))
+    remaining = matched.select("digest", F.explode("words").alias("word")).join(model.harmless_table, "word", "anti")
+    by_text = measure(remaining.groupBy("digest").agg(F.collect_set("word").alias(abusive)))
+    joined = attach(docs, digest, by_text.join_side(), "digest", "left")
+    source = F.struct(text_or_empty(text).alias("text"), F.col(abusive).alias("abusive"))
+    compute = partial(_score_listed, model=replace(model, harmless_table=None))
+    return map_column(joined, source, _SCORES, compute).drop(abusive)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -94,9 +112,29 @@ def context_weight(before: str, after: str) -> float:
     return _ADDRESSED if weight == 1 and _ADDRESS.search(f"{before} {after}") else weight
 
 
-def _score(texts: Texts, model: ToxicityModel) -> Arrays:
+def _matched_words(texts: Texts, lexicon: Lexicon) -> Arrays:
+    """Each text's distinct words that match a term."""
+    _, words = plain_words(texts)
+    places, _, _ = lexicon.weigh(words.strings)
+    numbers, matched = numbered(words.strings.take(places))
+    owner, number = np.divmod(np.unique(words.owner[places] * len(matched) + numbers), max(len(matched), 1))
+    offsets = pa.array(offsets_of(np.bincount(owner, minlength=len(texts))), pa.int32())
+    return {"words": pa.ListArray.from_arrays(offsets, matched.take(number).cast(pa.string()))}
+
+
+def _score_listed(batches: Iterator[pa.StructArray], model: ToxicityModel) -> Iterator[Arrays]:
+    """A word is harmless in all texts or in none, so the texts of a slice can pool their lists of `abusive` words."""
+    for batch in batches:
+        for rows, texts in slices(batch.field("text")):
+            yield _score(texts, model, batch.field("abusive")[rows].flatten())
+
+
+def _score(texts: Texts, model: ToxicityModel, abusive: pa.Array | None = None) -> Arrays:
     lower, words = plain_words(texts)
     places, weights, edits = model.lexicon.weigh(words.strings)
+    if abusive is not None:
+        is_listed = pc.is_in(words.strings.take(places), abusive).to_numpy(zero_copy_only=False)
+        places, weights, edits = places[is_listed], weights[is_listed], edits[is_listed]
     bounds = offsets_of(words.per_text)
     owner = np.searchsorted(bounds, places, "right") - 1
     # A window that would reach into another text ends with its own.

@@ -1,6 +1,8 @@
 """All insults here are made up for the tests."""
 
 import random
+from itertools import combinations, product
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from skyledger.llm.levenshtein import NO_TERM, LexiconAutomaton, Spelling
 from skyledger.llm.support.texts import Texts
 from skyledger.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from skyledger.runtime.sizing import BROADCAST_LIMIT_SETTING
 from tests.llm.plain import by_id, edit_distance, near_copies, prose
 
 LABELLED = "text string, toxic int"
@@ -28,11 +31,16 @@ def scores(spark, model, texts: list[str | None]) -> list:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def labelled(spark):
     toxic = [(abusive(seed, random.Random(seed).sample(SLURS, 3)), 1) for seed in range(40)]
     much_copied = [(text, 1) for text in near_copies(f"{toxic[0][0]} quasar", 600)]
     clean = [(abusive(seed, ["grobnok"] * (seed % 50 == 0)), 0) for seed in range(100, 400)]
-    return fit_toxicity_model(spark.createDataFrame([*toxic, *much_copied, *clean, (None, 0), ("x", None)], LABELLED))
+    return spark.createDataFrame([*toxic, *much_copied, *clean, (None, 0), ("x", None)], LABELLED)
+
+
+@pytest.fixture(scope="module")
+def model(labelled):
+    return fit_toxicity_model(labelled)
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +85,29 @@ def test_unseen_abuse_is_caught_however_it_is_spelled(spark, model):
     assert [row.n_misspelled for row in found[:3]] == [0, 0, 4]
 
 
+def test_the_rarest_of_many_harmless_lookalikes_stay_harmless(spark):
+    seed = "snarfblatter"
+    edits = product(combinations(range(len(seed)), 2), ascii_lowercase, ascii_lowercase)
+    words = sorted({f"{seed[:i]}{a}{seed[i + 1 : j]}{b}{seed[j + 1 :]}" for (i, j), a, b in edits} - {seed})
+    texts = [" ".join(words[start::100]) for start in range(100)]
+    model = fit_toxicity_model(spark.createDataFrame([(text, 0) for text in texts], LABELLED), seeds=[seed])
+    *clean, toxic = scores(spark, model, [*texts, "snarblatter"])
+    assert len(words) > 40_000 and sum(row.n_terms for row in clean) == 0 and toxic.n_terms == 1
+
+
+def test_harmless_words_too_many_to_ship_give_the_same_scores(spark, configure, labelled, model, odd_texts):
+    mixed = abusive(3000, ["grobnok", "GR0BN1K", "grobnikk", "zumpfoid", "zumpfoid"])
+    texts = [*odd_texts, mixed, mixed, "you grobnok", "you grobnik"]
+    expected = scores(spark, model, texts)
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    joining = fit_toxicity_model(labelled)
+    assert not len(joining.lexicon.harmless) and joining.harmless_table.count() == len(model.lexicon.harmless)
+    assert scores(spark, joining, texts) == expected
+    docs = spark.createDataFrame([("you grobnok", 1), ("you grobnok", 1), ("you grobnik", 2)], "text string, word int")
+    assert drop_toxic(docs, joining).collect() == docs.take(2)
+    assert drop_toxic(docs.limit(0), joining).count() == 0
+
+
 def test_quotation_is_told_from_abuse(spark, untrained):
     abuse = [
         "You stupid idiot!",
