@@ -2,7 +2,8 @@
 
 A state of the intersection is the set of trie nodes that the characters read so far can lead to, each with the fewest
 edits that it takes. States and transitions are built when a word first needs them and then kept in a table, so soon a
-character costs one lookup however large the lexicon is, and all words of a batch advance together.
+character costs one lookup however large the lexicon is, and all words of a batch advance together. A large lexicon
+has too many states to keep, so between blocks of words a table that has outgrown its memory is started afresh.
 """
 
 import sys
@@ -11,10 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from skyledger.llm.support.texts import Texts
+from skyledger.llm.support.texts import Texts, spans
 
 NO_TERM = -1
 _UNBUILT = -1
+# The memory from which states are forgotten, and what a state takes besides its positions and transitions.
+_TABLE_BYTES, _STATE_BYTES = 2**26, 200
+# A character adds at most one state, so this bounds the states that a block of words adds.
+_BLOCK_CHARACTERS = 2**16
 
 # Sorted pairs of a trie node and edits, packed into bytes, and the stem that the word has begun with, if any.
 _State = tuple[bytes, int]
@@ -34,7 +39,7 @@ class LexiconAutomaton:
         self._spellings = spellings
         alphabet = sorted({ord(character) for spelling in spellings for character in spelling.text})
         # Symbol 0 stands for every character that no term has.
-        self._symbols = np.zeros(sys.maxunicode + 1, np.uint16)
+        self._symbols = np.zeros(sys.maxunicode + 1, np.int32)
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
         self._children: list[dict[int, int]] = [{}]
         # The most edits that any term below a node allows.
@@ -43,19 +48,31 @@ class LexiconAutomaton:
         self._stem_at: dict[int, int] = {}
         for term, spelling in enumerate(spellings):
             self._add(term, spelling)
+        self._width = len(alphabet) + 1
+        self._forget_states()
 
+    def match(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, its term or `NO_TERM`, and the edits. The fewest edits win, then the earliest term."""
+        symbols = self._symbols.take(words.code_points)
+        starts, lengths = words.char_offsets, np.diff(words.char_offsets)
+        terms, edits = np.empty((2, len(words)), np.int32)
+        for block in spans(lengths, min(_BLOCK_CHARACTERS, _TABLE_BYTES // self._transitions[0].nbytes)):
+            if self._held_bytes > _TABLE_BYTES:
+                self._forget_states()
+            terms[block], edits[block] = self._walk(symbols, starts[block], lengths[block])
+        return terms, edits
+
+    def _forget_states(self) -> None:
+        self._held_bytes = 0
         self._states: list[_State] = []
         self._numbers: dict[_State, int] = {}
-        self._transitions = np.full((1, len(alphabet) + 1), _UNBUILT, np.int32)
+        self._transitions = np.full((1, self._width), _UNBUILT, np.int32)
         # For each state: the term of a word that ends there, its edits, and whether further characters can matter.
         self._outcomes = np.zeros((1, 3), np.int32)
         self._number(self._with_deletions([(0, 0)]), NO_TERM)
 
-    def match(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, its term or `NO_TERM`, and the edits. The fewest edits win, then the earliest term."""
-        symbols = self._symbols.take(words.code_points)
-        starts, lengths = words.char_offsets, np.diff(words.char_offsets)
-        states = np.zeros(len(words), np.int32)
+    def _walk(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        states = np.zeros(len(lengths), np.int32)
         active, depth = np.flatnonzero(lengths), 0
         while len(active):
             cells = states[active].astype(np.int64) * self._transitions.shape[1] + symbols[starts[active] + depth]
@@ -106,6 +123,7 @@ class LexiconAutomaton:
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
+            self._held_bytes += _STATE_BYTES + len(state[0]) + self._transitions[0].nbytes
             if number == len(self._transitions):
                 self._transitions = np.vstack([self._transitions, np.full_like(self._transitions, _UNBUILT)])
                 self._outcomes = np.vstack([self._outcomes, np.zeros_like(self._outcomes)])

@@ -97,12 +97,15 @@ def learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int) ->
     candidates = words.union(
         stems.where(F.col("forms") > 2).select(word, toxic, clean, F.lit(True), F.lit(_STEM_PRIOR))
     )
-    believed = candidates.withColumn("belief", _belief(base_rate)).where(F.col("belief") >= _MIN_BELIEF)
-    terms = believed.orderBy(F.desc(F.col("prior") == _SEED_PRIOR), clean - toxic, word, "is_stem").take(max_terms)
+    believed = measure(candidates.withColumn("belief", _belief(base_rate)).where(F.col("belief") >= _MIN_BELIEF))
+    if believed.count > max_terms:
+        raise ValueError(f"the labels mark {believed.count} terms as abusive, more than max_terms={max_terms}")
+    terms = believed.rows.collect()
+    terms.sort(key=lambda term: (term.prior != _SEED_PRIOR, term.clean - term.toxic, term.word, term.is_stem))
     spellings = tuple(Spelling(term.word, 0 if term.is_stem else _max_edits(term.word), term.is_stem) for term in terms)
     weights = np.array([term.belief * (term.toxic + 1) / (term.toxic + term.clean + 1) for term in terms])
 
-    innocent = vocabulary.rows.where((clean > toxic) & ~word.isin([term.word for term in terms if not term.is_stem]))
+    innocent = vocabulary.rows.where(clean > toxic).join(believed.join_side().where(~F.col("is_stem")), "word", "anti")
     matched = map_texts(innocent, "word", "term int", partial(_nearest_terms, spellings=spellings))
     lookalikes = measure(matched.where(F.col("term") != NO_TERM).select(word, "term"))
     # The more harmless words lie around a term, the likelier an unknown word there is harmless too.

@@ -58,12 +58,13 @@ def fit_toxicity_model(
     text: str = "text",
     toxic: str = "toxic",
     seeds: Sequence[str] = SEED_TERMS,
-    max_terms: int = 2000,
+    max_terms: int = 250_000,
 ) -> ToxicityModel:
     """Learn the lexicon and the curve from all rows whose label, a boolean or 0 and 1, isn't null.
 
-    The model holds the `max_terms` best-attested terms and every harmless word that only resembles one.
-    Without labelled rows it knows the seeds alone, and unless both labels occur the curve keeps its default.
+    The model holds every term that the labels support and every harmless word that only resembles one. Each worker
+    holds all terms, so more than `max_terms` are an error. Without labelled rows the model knows the seeds alone, and
+    unless both labels occur the curve keeps its default.
     """
     examples = labelled.select(text_or_empty(text).alias("text"), F.col(toxic).cast("boolean").alias("toxic"))
     examples = examples.where(F.col("toxic").isNotNull())

@@ -4,9 +4,11 @@ import random
 from itertools import combinations, product
 from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from skyledger.llm import levenshtein
 from skyledger.llm.levenshtein import NO_TERM, LexiconAutomaton, Spelling
 from skyledger.llm.support.texts import Texts
 from skyledger.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
@@ -64,6 +66,16 @@ def test_the_automaton_equals_the_edit_distance_to_every_term():
     assert {edits for term, edits in found if term != NO_TERM} == {0, 1, 2}
 
 
+def test_an_automaton_short_of_memory_keeps_few_states_and_finds_the_same_terms(monkeypatch):
+    terms = [Spelling(word, 2) for word in prose(0).split()] + [Spelling("th", is_stem=True)]
+    words, roomy = Texts(pa.array(prose(1, 600).split())), LexiconAutomaton(terms)
+    expected = roomy.match(words)
+    monkeypatch.setattr(levenshtein, "_TABLE_BYTES", 5000)
+    cramped = LexiconAutomaton(terms)
+    assert np.array_equal(cramped.match(words), expected)
+    assert len(cramped._states) < len(roomy._states) / 5
+
+
 def test_a_stem_matches_only_words_that_begin_with_it():
     words = Texts(pa.array(["zumpf", "zumpfoid", "zump", "azumpf"]))
     terms, _ = LexiconAutomaton([Spelling("zumpf", is_stem=True)]).match(words)
@@ -85,6 +97,20 @@ def test_unseen_abuse_is_caught_however_it_is_spelled(spark, model):
     assert [row.n_misspelled for row in found[:3]] == [0, 0, 4]
 
 
+def test_the_least_attested_of_thousands_of_terms_is_kept(spark):
+    common = ["".join(letters) for letters in product("bcdfgjk", repeat=4)]
+    toxic = [" ".join(random.Random(seed).sample(common, len(common))) for seed in range(12)]
+    toxic += [abusive(seed, ["grobnik"], 20) for seed in range(8)]
+    rows = [*((text, 1) for text in toxic), *((prose(seed), 0) for seed in range(100, 1500))]
+    model = fit_toxicity_model(spark.createDataFrame(rows, LABELLED))
+    assert [row.n_terms for row in scores(spark, model, [toxic[0], "you grobnik"])] == [2401, 1]
+
+
+def test_more_terms_than_allowed_are_an_error(spark):
+    with pytest.raises(ValueError, match="3 terms"):
+        fit_toxicity_model(spark.createDataFrame([], LABELLED), seeds=SLURS[:3], max_terms=2)
+
+
 def test_the_rarest_of_many_harmless_lookalikes_stay_harmless(spark):
     seed = "snarfblatter"
     edits = product(combinations(range(len(seed)), 2), ascii_lowercase, ascii_lowercase)
