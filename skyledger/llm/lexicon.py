@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import or_zero
 from skyledger.llm.levenshtein import NO_TERM, LexiconAutomaton, Spelling
 from skyledger.llm.support.columns import Arrays, map_batches, map_texts
+from skyledger.llm.support.components import connected_components
 from skyledger.llm.support.texts import Kind, Texts, Words, numbered, slices, tally
-from skyledger.runtime.checkpoints import measure
+from skyledger.runtime.checkpoints import measure, store
 from skyledger.runtime.sizing import fits_broadcast
 
 # Common insults in English, German, French and Spanish. They count unless the labels speak against them.
@@ -39,7 +41,9 @@ _MIN_BELIEF = 0.6
 _MISSPELLING_WEIGHT = 0.9
 # Every Python worker holds its own copy of the harmless words, so beyond this measured size they stay a table.
 _SHIPPED_BYTES = 2**23
-_MIN_HASHES = ("first", "second", "third", "fourth")
+# Texts are compared if a whole band of their min-hashes agrees, and are near copies from this share of word pairs.
+_BANDS, _BAND_HASHES = 12, 3
+_COPY_SIMILARITY = 0.7
 
 
 @dataclass(frozen=True)
@@ -120,13 +124,9 @@ def learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int) ->
 def _document_counts(examples: DataFrame, seed_words: list[str]) -> DataFrame:
     """Each `word`, seeds included, with the number of `toxic` and of `clean` documents that have it.
 
-    Toxic near copies count once, or all rare words of a much copied document would look abusive. They are told by
-    any of several min-hashes, since a tenth of them may differ in a single one.
+    Toxic near copies count once, or all rare words of a much copied document would look abusive.
     """
-    hashed = ", ".join(f"{name} bigint" for name in _MIN_HASHES)
-    originals = map_texts(examples.where("toxic"), "text", hashed, _min_hashes)
-    for name in _MIN_HASHES:
-        originals = originals.groupBy(name).agg(F.min(F.struct("text", *_MIN_HASHES)).alias("one")).select("one.*")
+    originals = _without_near_copies(examples.where("toxic").select("text"))
     counted = originals.select("text", F.lit(True).alias("toxic")).unionByName(examples.where(~F.col("toxic")))
     counts = map_batches(
         counted, "word string, toxic bigint, clean bigint", lambda batches: tally(_word_counts(batches), ["word"])
@@ -136,9 +136,41 @@ def _document_counts(examples: DataFrame, seed_words: list[str]) -> DataFrame:
     return counts.union(unseen).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _min_hashes(texts: Texts) -> Arrays:
+def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """One `text` of each group of near copies. Texts that share a band are each compared with one of them."""
+    hashed = map_texts(texts, "text", "bands array<bigint>", _bands)
+    nodes = store(hashed.distinct().withColumn("node", F.xxhash64("text")), "toxic-texts")
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    centres = members.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
+    shared = members.join(centres.where(F.col("centre") != F.col("last")), "band")
+    candidates = shared.where(F.col("node") != F.col("centre")).select("node", "centre").distinct()
+    compared = candidates.join(nodes, "node").join(nodes.select("node", "text").toDF("centre", "other"), "centre")
+    links = map_batches(compared.select("node", "centre", "text", "other"), "node bigint, centre bigint", _confirmed)
+    return nodes.join(connected_components(links), "node", "anti").select("text")
+
+
+def _bands(texts: Texts) -> Arrays:
     words = texts.words()
-    return {name: texts.min_hashes(words, seed) for seed, name in enumerate(_MIN_HASHES)}
+    hashes = np.column_stack([texts.min_hashes(words, seed) for seed in range(_BANDS * _BAND_HASHES)])
+    offsets = pa.array(np.arange(len(texts) + 1) * _BANDS, pa.int32())
+    return {"bands": pa.ListArray.from_arrays(offsets, np.bitwise_xor.reduce(hashes.reshape(-1, _BAND_HASHES), axis=1))}
+
+
+def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    """The candidates whose `text` and `other` are near copies by the exact Jaccard similarity of their word pairs."""
+
+    @lru_cache(maxsize=_BANDS)
+    def word_pairs(text: str) -> set[tuple[str, str]]:
+        return set(pairwise(["", *text.split(), ""]))
+
+    def is_copy(text: pa.StringScalar, other: pa.StringScalar) -> bool:
+        left, right = word_pairs(text.as_py()), word_pairs(other.as_py())
+        common = len(left & right)
+        return common >= _COPY_SIMILARITY * (len(left) + len(right) - common)
+
+    for batch in batches:
+        confirmed = pa.array(list(map(is_copy, batch["text"], batch["other"])), pa.bool_())
+        yield {name: batch[name].filter(confirmed) for name in ("node", "centre")}
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

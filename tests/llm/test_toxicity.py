@@ -97,6 +97,15 @@ def test_unseen_abuse_is_caught_however_it_is_spelled(spark, model):
     assert [row.n_misspelled for row in found[:3]] == [0, 0, 4]
 
 
+def test_different_toxic_texts_with_one_footer_all_count(spark):
+    footer, insults = prose(9999, 120), ["".join(letters) for letters in product("bcd", repeat=4)][:50]
+    toxic = [f"{abusive(seed, [insult], 40)} {footer}" for seed, insult in enumerate(insults * 4)]
+    clean = [f"{prose(seed)} {footer}" for seed in range(1000, 2500)]
+    rows = [*((text, 1) for text in toxic), *((text, 0) for text in clean)]
+    model = fit_toxicity_model(spark.createDataFrame(rows, LABELLED))
+    assert len({spelling.text for spelling in model.lexicon.spellings} & set(insults)) == 50
+
+
 def test_the_least_attested_of_thousands_of_terms_is_kept(spark):
     common = ["".join(letters) for letters in product("bcdfgjk", repeat=4)]
     toxic = [" ".join(random.Random(seed).sample(common, len(common))) for seed in range(12)]
