@@ -9,7 +9,7 @@ Everything is built-in expressions over ids and sizes. Only one number per shard
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +25,14 @@ _MAX_ROWS_OF_ID, _PIECE_ROWS = 64, 16
 
 @dataclass(frozen=True)
 class Balance:
-    """The number of shards, how far moves may take a shard from the mean size, and the most rounds of moves."""
+    """The number of shards, and how far moves may take a shard from the mean size.
+
+    Documents move until no move is left, unless a caller who accepts more split groups sets `max_rounds`.
+    """
 
     shards: int
     slack: float = 0.02
-    max_rounds: int = 30
+    max_rounds: int | None = None
 
     def __post_init__(self) -> None:
         if self.shards < 1 or self.slack < 0:
@@ -129,9 +132,12 @@ def _pour(nodes: DataFrame, size: int, loads: list[int]) -> DataFrame:
 
 
 def _propagate(placed: DataFrame, edges: DataFrame, total: int, balance: Balance) -> tuple[DataFrame, list[int]]:
-    """The nodes once no move is left or the rounds are used up, and each shard's load."""
+    """The nodes once no move is left or a given `max_rounds` is reached, and each shard's load.
+
+    The loop ends: each request fits its quotas alone, so while there are any, one is granted and fewer links are cut.
+    """
     loads = _sizes(placed, "shard", balance.shards)
-    for _ in range(balance.max_rounds):
+    for _ in islice(count(), balance.max_rounds):
         room, spare = _quotas(loads, total, balance.slack)
         requests = measure(_requests(placed, edges, room, spare))
         if not requests.count:

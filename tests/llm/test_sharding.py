@@ -45,6 +45,15 @@ def test_communities_gather_when_every_document_is_linked(spark):
     assert cut(rounds=7) < 0.5 * cut(rounds=0)
 
 
+def test_tight_quotas_do_not_leave_moves_undone(spark):
+    docs = spark.range(300, numPartitions=1).selectExpr("id AS doc_id", "id DIV 3 AS text", "1 AS size")
+    rows = assign_shards(docs, equal_value_links(docs, "text"), Balance(2, slack=0.01), "size").collect()
+    loads, shard = loads_with_gapless_slots(rows), {row.doc_id: row.shard for row in rows}
+    assert all(149 <= load <= 151 for load in loads)
+    wanted = [shard[node // 3 * 3] for node in shard if shard[node] != shard[node // 3 * 3]]
+    assert sum(loads[target] < 151 for target in wanted) == 0
+
+
 def test_odd_rows_and_links_give_the_same_shards_however_they_are_partitioned(spark):
     rows = [(None, 5), (None, 5), (1, None), (2, 10**12), (2, 10**12), (3, 0), (4, 7), (5, 7)]
     schema = "doc_id bigint, size bigint, shard string, node int"
