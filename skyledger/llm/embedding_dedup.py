@@ -38,8 +38,8 @@ class Search:
     """The cosine from which vectors link, and how they are indexed.
 
     A shard has about `shard_size` distinct vectors or fewer; a task needs a byte for each pair of them. `degree` and
-    `build_beam` shape the graphs. A search starts at `beam`, and is audited on `audit_queries` of its queries and as
-    many of the shard's own vectors until their mean recall is `min_recall`. The vectors of a band of several shards
+    `build_beam` shape the graphs. A search starts at `beam`, and is audited on `audit_queries` of the queries that
+    have a link, or on all of them, until their mean recall is `min_recall`. The vectors of a band of several shards
     hold about `band_values` numbers or fewer, which bounds a task's memory and changes no result.
     """
 
@@ -174,7 +174,10 @@ class _Shard:
     def links(
         self, asking: "_Shard", chosen: np.ndarray, threshold: float, beam: int, from_itself: bool
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The verified links of the chosen vectors of `asking`, as places among the chosen and in this shard."""
+        """The verified links of the chosen vectors of `asking`, as places among the chosen and in this shard.
+
+        A query that starts `from_itself` hasn't found itself, so that pair is left out.
+        """
         # The flood goes further than the threshold, to get past vectors that just miss it.
         reach = min(2 * threshold - 1, threshold - 0.01)
         for start in range(0, len(chosen), BATCH):
@@ -182,29 +185,45 @@ class _Shard:
             queries = asking.vectors[batch]
             for query, node in self.graph.within(queries, reach, beam, batch if from_itself else None):
                 verified = similarities(queries, self.vectors, query, node) >= threshold
+                if from_itself:
+                    verified &= batch[query] != node
                 yield start + query[verified], node[verified]
 
     def audited_beam(self, asking: "_Shard", search: Search) -> tuple[int, float]:
         """The first beam whose recall passes, and that recall. A beam as wide as the shard sees all of it.
 
-        Recall is a mean over queries, so a large group doesn't hide missed pairs. Few queries have a link at all, so
-        the shard's own vectors are audited too: each has at least itself to find.
+        Recall is a mean over queries, so a large group doesn't hide missed pairs. Another shard's queries start at the
+        entry point, so then this shard's own vectors are audited from there too: each has at least itself to find.
         """
+        from_itself = asking is self
+        audits = [(source, *self._linked_sample(source, search, from_itself)) for source in {asking, self}]
 
-        def recall_of(source: _Shard, beam: int) -> float:
-            sample = np.arange(len(source.nodes))[-search.audit_queries :]
-            expected = np.sum(source.vectors[sample] @ self.vectors.T >= search.threshold, axis=1)
-            links = self.links(source, sample, search.threshold, beam, from_itself=asking is self)
+        def recall_of(source: _Shard, sample: np.ndarray, expected: np.ndarray, beam: int) -> float:
+            links = self.links(source, sample, search.threshold, beam, from_itself)
             found = sum((np.bincount(query, minlength=len(sample)) for query, _ in links), np.zeros(len(sample)))
-            return np.mean(np.minimum(found[expected > 0] / expected[expected > 0], 1)) if expected.any() else 1.0
+            return np.mean(np.minimum(found / expected, 1)) if len(sample) else 1.0
 
         beam = search.beam
-        while (recall := min(recall_of(source, beam) for source in {asking, self})) < search.min_recall:
+        while (recall := min(recall_of(*audit, beam) for audit in audits)) < search.min_recall:
             if beam >= len(self.nodes):
                 break
             beam *= 2
         return beam, recall
 
+    def _linked_sample(self, asking: "_Shard", search: Search, from_itself: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors of `asking` that have links here, and how many, by brute force on as many blocks as that takes."""
+        expected = np.zeros(len(asking.nodes), np.int64)
+        for stop in range(len(expected), 0, -BATCH):
+            block = np.arange(max(stop - BATCH, 0), stop)
+            is_link = asking.vectors[block] @ self.vectors.T >= search.threshold
+            if from_itself:
+                is_link[np.arange(len(block)), block] = False
+            expected[block] = is_link.sum(axis=1)
+            if np.count_nonzero(expected) >= search.audit_queries:
+                break
+        sample = np.flatnonzero(expected)[-search.audit_queries :]
+        return sample, expected[sample]
+
 
 def _link(left: _Shard, right: _Shard, search: Search) -> pa.Table:
     """Search each shard for the other's vectors, or one shard for its own. A link found from either end counts once."""
@@ -216,7 +235,6 @@ def _link(left: _Shard, right: _Shard, search: Search) -> pa.Table:
         audits.append((beam, recall))
         for query, node in asked.links(asking, np.arange(len(asking.nodes)), search.threshold, beam, is_single):
             if is_single:
-                query, node = query[query != node], node[query != node]
                 cells[node, query] = True
             cells[query, node] = True
 

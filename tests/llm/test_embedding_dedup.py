@@ -57,6 +57,15 @@ def test_the_beam_widens_until_a_poor_graph_passes_its_audit(spark, vectors):
     assert (counts <= expected).all() and counts.sum() >= 0.97 * expected.sum()
 
 
+def test_the_audit_of_a_single_shard_notices_missed_links_among_many_loners(spark):
+    random = np.random.default_rng(2)
+    loners = unit(random.normal(size=(3000, 32)))
+    points = np.concatenate([loners, loners[:15] + random.normal(size=(15, 32)) * 0.04])
+    found, linked = compared(spark, points, Search(degree=3, build_beam=4, beam=1))
+    assert sum(row.n_links for row in found) == linked.sum() - len(points) == 30
+    assert all(row.beam > 1 and row.audited_recall == 1 for row in found)
+
+
 def test_a_search_finds_near_copies_without_looking_at_most_nodes(monkeypatch):
     random = np.random.default_rng(1)
     points = unit(random.normal(size=(4000, 64)))
