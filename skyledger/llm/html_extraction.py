@@ -4,7 +4,8 @@ The first pass hashes every element subtree, and Spark counts on how many pages
 pass deletes the subtrees that recur. Recurrence can't see what differs from page to page, such as reader comments, nor
 anything on a host with a page or two, so what the markup itself declares to be furniture goes too.
 
-Only hashes are shuffled to learn the templates, and they are summed before they meet by host.
+Only hashes are shuffled to learn the templates, and they are summed before they meet by host. A small template then
+goes to its host's pages whole. The pages of a host with a large one are hashed again, and each gets only what it has.
 """
 
 from bisect import bisect_left
@@ -22,7 +23,11 @@ from skyledger.llm.markup import Page, Role, Subtree
 from skyledger.llm.support.columns import Arrays, attach, map_column, map_texts, text_or_empty, unused_name
 from skyledger.llm.support.texts import Texts, offsets_of, slices
 from skyledger.llm.support.urls import host_of
-from skyledger.runtime.checkpoints import materialize, measure
+from skyledger.runtime.checkpoints import materialize, measure, store
+
+_HASHES = "content bigint, subtrees array<struct<place:bigint,digest:bigint>>"
+# A template of more subtrees is joined to its host's pages subtree by subtree, instead of being copied to each.
+_LISTED_SUBTREES = 1024
 
 
 @dataclass(frozen=True)
@@ -30,10 +35,11 @@ class Recurrence:
     """When a subtree is part of its host's template. It must be on `min_pages` pages, and then either
 
     - on `fixed_share` of the host's pages, like a masthead, or
-    - on `rotating_share` of them, at a place where `place_share` of all subtrees recur, like one of several adverts.
+    - on `rotating_share` of them or on `rotating_pages`, at a place where `place_share` of all subtrees recur, like one
+      of several adverts or the sidebar of one section of a large site.
 
     Articles quote each other, so inside a marked article a subtree must be on `article_share` of the host's pages and
-    on twice `min_pages`. The shares also bound a host's template by a multiple of its mean page.
+    on twice `min_pages`.
     """
 
     min_pages: int = 3
@@ -41,6 +47,7 @@ class Recurrence:
     rotating_share: float = 0.01
     place_share: float = 0.7
     article_share: float = 0.8
+    rotating_pages: int = 100
 
 
 def learn_templates(
@@ -52,7 +59,7 @@ def learn_templates(
     without a host count for none.
     """
     hosted = pages.select(host_of(url).alias("host"), F.col(html).alias("html")).where(F.col("host") != "")
-    hashed = map_texts(hosted, "html", "content bigint, subtrees array<struct<place:bigint,digest:bigint>>", _hashes)
+    hashed = map_texts(hosted, "html", _HASHES, _hashes)
     distinct = materialize(hashed.groupBy("host", "content").agg(F.max("subtrees").alias("subtrees")))
     host_sizes = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
     subtrees = distinct.select("host", F.inline("subtrees"))
@@ -66,7 +73,8 @@ def learn_templates(
     )
     share = seen / F.col("host_pages")
     place_recurs = F.col("recurring_at_place") >= recurrence.place_share * F.col("at_place")
-    is_template = (share >= recurrence.fixed_share) | ((share >= recurrence.rotating_share) & place_recurs)
+    rotates = (share >= recurrence.rotating_share) | (seen >= recurrence.rotating_pages)
+    is_template = (share >= recurrence.fixed_share) | (rotates & place_recurs)
     in_article = (share >= recurrence.article_share) & (seen >= 2 * recurrence.min_pages)
     judged = recurring.join(places, ["host", "place"]).join(measure(host_sizes).join_side(), "host")
     return judged.where(is_template).select("host", "digest", "pages", in_article.alias("in_article"))
@@ -81,16 +89,31 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, url: str = "url",
     Null or empty HTML gives an empty text. A null URL, or one without a host, has no template. Pages of any length and
     depth are read whole, repeated rows get the same text, and an empty table gives an empty one.
     """
-    template = unused_name(pages, "template")
-    by_host = templates.groupBy("host").agg(
-        F.struct(
-            F.collect_list("digest").alias("anywhere"),
-            F.collect_list(F.when(F.col("in_article"), F.col("digest"))).alias("in_article"),
-        ).alias(template)
+    template, is_large = unused_name(pages, "template"), unused_name(pages, "is_large")
+    templates = store(templates.select("host", "digest", "in_article"), "templates")
+    sizes = templates.groupBy("host").agg((F.count("*") > _LISTED_SUBTREES).alias(is_large))
+    large, owner = measure(sizes.where(is_large)), host_of(url)
+    if large.count:
+        pages = attach(pages, host_of(url), large.join_side(), "host", "left")
+        owner = F.when(F.col(is_large), F.concat_ws("/", owner, F.sha2(text_or_empty(html), 256))).otherwise(owner)
+        on_pages = _template_parts(pages.where(is_large).select(owner, host_of(url), html), templates)
+        templates = templates.join(large.join_side(), "host", "anti").union(on_pages)
+
+    lists = F.struct(
+        F.collect_set("digest").alias("anywhere"),
+        F.collect_set(F.when(F.col("in_article"), F.col("digest"))).alias("in_article"),
     )
-    joined = attach(pages, host_of(url), measure(by_host).join_side(), "host", "left")
-    source = F.struct(text_or_empty(html).alias("html"), host_of(url).alias("host"), F.col(template).alias("template"))
-    return map_column(joined, source, "text string, template_blocks int", _extract).drop(template)
+    by_owner = templates.toDF("owner", "digest", "in_article").groupBy("owner").agg(lists.alias(template))
+    joined = attach(pages, owner, measure(by_owner).join_side(), "owner", "left")
+    source = F.struct(text_or_empty(html).alias("html"), owner.alias("owner"), F.col(template).alias("template"))
+    return map_column(joined, source, "text string, template_blocks int", _extract).drop(template, is_large)
+
+
+def _template_parts(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """The template subtrees that are on each of the pages, which are given as a key, a host and HTML."""
+    hashed = map_texts(pages.toDF("page", "host", "html"), "html", _HASHES, _hashes)
+    subtrees = hashed.select("page", "host", F.inline("subtrees"))
+    return subtrees.join(templates, ["host", "digest"]).select("page", "digest", "in_article")
 
 
 def _hashes(htmls: Texts) -> Arrays:
@@ -116,11 +139,11 @@ def _extract(batches: Iterator[pa.StructArray]) -> Iterator[Arrays]:
         known = {}
         for rows, htmls in slices(batch.field("html")):
             results = []
-            hosts, templates = batch.field("host")[rows].to_pylist(), batch.field("template")[rows]
-            for html, host, template in zip(htmls.strings.to_pylist(), hosts, templates):
-                if host not in known:
-                    known[host] = digests(template, "anywhere"), digests(template, "in_article")
-                results.append(_main_text(Page(html), *known[host]))
+            owners, templates = batch.field("owner")[rows].to_pylist(), batch.field("template")[rows]
+            for html, owner, template in zip(htmls.strings.to_pylist(), owners, templates):
+                if owner not in known:
+                    known[owner] = digests(template, "anywhere"), digests(template, "in_article")
+                results.append(_main_text(Page(html), *known[owner]))
             yield dict(zip(("text", "template_blocks"), map(list, zip(*results))))
 
 

@@ -58,6 +58,19 @@ def test_what_recurs_on_a_host_goes_there_and_only_there(spark, configure, broad
     assert elsewhere == "Our site\nBuy product 0\nStory\nAll rights reserved"
 
 
+def test_the_sidebars_of_a_large_site_go_though_each_is_on_few_of_its_pages(spark):
+    def page(number: int) -> str:
+        sidebar = "".join(f"<li>Notice {line} of section {number % 110}" for line in range(10))
+        return unmarked(number, f"<p>Story {number}") + f"<ul>{sidebar}</ul>"
+
+    large = [("https://a.example/", page(number)) for number in [*range(11_000), 0]]
+    small = [("https://b.example/", unmarked(0, f"<p>Story {number}")) for number in range(5)]
+    *found, elsewhere, empty = texts_of(spark, [*large, *small, ("https://c.example/", page(0)), (large[0][0], None)])
+    assert sum("Notice" in text for text in found) == 0
+    assert found == [f"Story {number}" for number in [*range(11_000), 0, *range(5)]]
+    assert elsewhere.count("Notice") == 10 and empty == ""
+
+
 def test_a_marked_article_loses_only_what_nearly_every_page_has(spark):
     def page(host: str, *paragraphs: str) -> tuple[str, str]:
         return f"https://{host}/", f"<article><p>{'<p>'.join(paragraphs)}</article>"
