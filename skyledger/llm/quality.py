@@ -9,8 +9,8 @@ shuffles only each task's sums, and judging shuffles nothing.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
+from functools import partial, reduce
+from itertools import batched, groupby, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.support.columns import Arrays, map_batches, map_texts, packed, text_or_empty
 from skyledger.llm.support.texts import Kind, Texts, Words, numbered, slices, tally
-from skyledger.runtime.checkpoints import materialize
+from skyledger.runtime.checkpoints import materialize, measure
 
 _VERDICT = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -31,6 +31,8 @@ _REPEAT_WINDOW = 3
 # Function words are short. Longer words always fall into the bin of other words.
 _COMMON_WORD_LETTERS = 5
 _LOTS = 16
+# The common words of this many references are counted at once, which bounds a task's memory and changes no result.
+_REFERENCE_BLOCK = 64
 # Roots are summed as integers of this unit, so that the sums don't depend on their order.
 _ONE = 2**20
 # What a row of sums is about. The items of a class row are numbers of `Kind`.
@@ -72,13 +74,11 @@ def fit_references(
     common_words: int = 16,
     min_words: int = Limits.min_word_sample,
     min_lots: int = 4,
-    max_languages: int = 512,
 ) -> list[Reference]:
     """The reference of each language, learned from all its documents of `min_words` or more, repeated rows included.
 
-    A language needs such documents in `min_lots` lots, which takes about five different ones, and the `max_languages`
-    largest are taken. Documents with a null `lang` make a reference only if no language does. Equally common words
-    rank in alphabetical order.
+    A language needs such documents in `min_lots` lots, which takes about five different ones. Documents with a null
+    `lang` make a reference only if no language does. Equally common words rank in alphabetical order.
     """
     inputs = docs.select(F.col(lang).cast("string").alias("lang"), text_or_empty(text).alias("text"))
     keys = ["lang", "lot", "part", "item"]
@@ -89,10 +89,8 @@ def fit_references(
     sums = sums.withColumn("language", F.struct("lang"))
 
     lots = sums.where(F.col("part") == _DOCUMENTS).select("language", "lot", (F.col("total") / _ONE).alias("documents"))
-    sizes = lots.groupBy("language").agg(F.count("*").alias("lots"), F.sum("documents").alias("size"))
-    largest = sizes.where(F.col("lots") >= min_lots).orderBy(F.desc("size"), "language").limit(max_languages)
-    # At most `max_languages` times `_LOTS` rows are broadcast.
-    means = sums.join(F.broadcast(lots.join(largest, "language", "semi")), ["language", "lot"])
+    attested = lots.groupBy("language").count().where(F.col("count") >= min_lots)
+    means = sums.join(measure(lots.join(attested, "language", "semi")).join_side(), ["language", "lot"])
     totals = means.groupBy("lang", "part", "item").agg(F.sum(F.floor(F.expr("total / documents"))).alias("total"))
     place = F.row_number().over(Window.partitionBy("lang", "part").orderBy(F.desc("total"), "item"))
     rows = totals.withColumn("place", place).where(F.col("place") <= max(common_words, len(Kind))).collect()
@@ -213,21 +211,27 @@ def _judge(texts: Texts, references: Sequence[Reference], limits: Limits) -> Arr
         excess = distance**2 - limits.noise_allowance * noise
         return np.stack([np.where(sample > 0, distance, np.nan), np.where(sample >= min_sample, excess, 0)])
 
-    kinds, histograms = texts.kind_counts(), zip(_word_histograms(texts, references), references)
-    by_class = np.stack([compared(kinds, each.class_shares, limits.min_class_sample) for each in references], 1)
-    by_word = np.stack([compared(words, each.word_shares, limits.min_word_sample) for words, each in histograms], 1)
-    is_far = by_class[1] + by_word[1] > limits.max_distance**2
-    # The nearest of the references that the text passes, or of all if it passes none.
-    nearest = np.lexsort((np.hypot(by_class[0], np.nan_to_num(by_word[0])), is_far), axis=0)[0]
-    chosen = nearest, np.arange(len(texts))
+    def held_against(number: int, words: np.ndarray) -> np.ndarray:
+        by_class = compared(kinds, references[number].class_shares, limits.min_class_sample)
+        by_word = compared(words, references[number].word_shares, limits.min_word_sample)
+        is_far = by_class[1] + by_word[1] > limits.max_distance**2
+        distance = np.hypot(by_class[0], np.nan_to_num(by_word[0]))
+        return np.stack([is_far, distance, np.full(len(texts), number), by_class[0], by_word[0]])
+
+    def nearer(best: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """A reference that the text passes comes first, then the smaller distance."""
+        return np.where((other[0] < best[0]) | ((other[0] == best[0]) & (other[1] < best[1])), other, best)
+
+    kinds, histograms = texts.kind_counts(), enumerate(_word_histograms(texts, references))
+    is_far, _, nearest, class_distance, word_distance = reduce(nearer, starmap(held_against, histograms))
     langs = pa.array([reference.lang for reference in references], pa.string())
     return {
         **counts,
         "base_failed": failed,
-        "kept": ~failed & ~is_far[chosen],
-        "reference_lang": langs.take(pa.array(nearest, mask=counts["n_words"] == 0)),
-        "class_distance": pa.array(by_class[0][chosen], from_pandas=True),
-        "word_distance": pa.array(by_word[0][chosen], from_pandas=True),
+        "kept": ~failed & (is_far == 0),
+        "reference_lang": langs.take(pa.array(nearest.astype(np.int64), mask=counts["n_words"] == 0)),
+        "class_distance": pa.array(class_distance, from_pandas=True),
+        "word_distance": pa.array(word_distance, from_pandas=True),
     }
 
 
@@ -235,13 +239,14 @@ def _word_histograms(texts: Texts, references: Sequence[Reference]) -> Iterator[
     """For each reference, every text's counts of its common words and of all other words."""
     words = _letter_words(texts)
     numbers, vocabulary = _in_lower_case(words)
-    known = {word: at for at, word in enumerate(sorted({word for each in references for word in each.words}))}
-    places = pc.index_in(vocabulary, pa.array(list(known), pa.large_string())).fill_null(len(known)).to_numpy()
-    width = len(known) + 1
-    counts = np.bincount(words.owner * width + places[numbers], minlength=len(texts) * width).reshape(-1, width)
-    for reference in references:
-        common = counts[:, [known[word] for word in reference.words]]
-        yield np.column_stack([common, words.per_text - common.sum(axis=1)])
+    for block in batched(references, _REFERENCE_BLOCK):
+        known = {word: at for at, word in enumerate(sorted({word for each in block for word in each.words}))}
+        places = pc.index_in(vocabulary, pa.array(list(known), pa.large_string())).fill_null(len(known)).to_numpy()
+        width = len(known) + 1
+        counts = np.bincount(words.owner * width + places[numbers], minlength=len(texts) * width).reshape(-1, width)
+        for reference in block:
+            common = counts[:, [known[word] for word in reference.words]]
+            yield np.column_stack([common, words.per_text - common.sum(axis=1)])
 
 
 def _base_counts(texts: Texts) -> dict[str, np.ndarray]:

@@ -76,6 +76,16 @@ def test_junk_that_is_most_of_a_language_by_being_copied_does_not_become_its_ref
     assert set(judged.select("doc_id", "kept").collect()) == {(0, True), (1, False)}
 
 
+def test_the_smallest_of_hundreds_of_languages_has_its_reference(spark):
+    english = [prose(seed, 60) for seed in range(12)]
+    rows = [(0, text, f"dialect-{number}") for number in range(520) for text in english]
+    docs = spark.createDataFrame([*rows, *((1, prose(seed, lang="fr"), "fr") for seed in range(10))], DOCS)
+    references = fit_references(docs)
+    judged = judge_quality(docs.where("doc_id = 1"), references).collect()
+    assert (len(references), sum(row.kept for row in judged)) == (521, 10)
+    assert {row.reference_lang for row in judged} == {"fr"}
+
+
 def test_a_histogram_of_too_few_items_is_not_tested(spark, references):
     docs = spark.createDataFrame([("WOW!! 42",), (JUNK["shouting"],)], "text string")
     assert [row.kept for row in judge_quality(docs, references, limits=Limits(min_words=1)).collect()] == [True, False]
