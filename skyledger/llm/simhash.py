@@ -5,7 +5,7 @@ segment is indexed once for each of its bits, with that bit as a wildcard, so th
 join on signatures finds them and a bit count verifies them. For even k the last segment needs no wildcard: if all
 others differ in two bits or more, it doesn't differ at all.
 
-Copies collapse into one fingerprint before the search. Signatures that many fingerprints share aren't joined; those
+Copies collapse into one fingerprint before the search. Segment values that many fingerprints share aren't joined; those
 fingerprints are linked exactly, in linear work, through the points halfway between them.
 """
 
@@ -13,7 +13,7 @@ import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise, starmap
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -96,16 +96,14 @@ def fingerprint_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> D
     """Pairs `fingerprint`, `other` within the distance, enough to connect all such pairs of these distinct values."""
     segments = _segments(method.max_distance)
     variants = [(segment, wildcard) for segment, wildcards in segments.items() for wildcard in wildcards]
-    masks, signature = [segment ^ wildcard for segment, wildcard in variants], ["variant", "value"]
+    part, signature = ["segment", "value"], ["variant", "value"]
 
-    # A signature stands for at most two segment values, so it is rare unless it is a variant of a crowded one.
-    sizes = _signatures(fingerprints, list(segments)).groupBy(*signature).count()
-    heavy = sizes.where(F.col("count") > method.crowd_size).select(_of_variant(segments), "value")
-    around_heavy = _signatures(heavy.toDF("segment", "fingerprint"), masks)
-    in_own_segment = F.col("segment") == _of_variant(segment for segment, _ in variants)
-    crowded = measure(around_heavy.where(in_own_segment).select(signature))
-    indexed = _signatures(fingerprints, masks)
-    rare = indexed.join(crowded.join_side(), signature, "anti") if crowded.count else indexed
+    # Crowds are told by segment values alone, so the far more numerous signatures are made only once, for the join.
+    parts = _segment_values(fingerprints, segments)
+    crowded = measure(parts.groupBy(part).count().where(F.col("count") > method.crowd_size).select(part))
+    uncrowded = parts.join(crowded.join_side(), part, "anti") if crowded.count else parts
+    # A signature stands for at most two segment values, so at most twice the crowd size share one of these.
+    rare = _signatures(uncrowded, segments)
 
     difference = F.col("fingerprint").bitwiseXOR(F.col("other"))
     # Equal segments share all their signatures. Past the first, a pair counts only where it differs in the wildcard.
@@ -117,7 +115,10 @@ def fingerprint_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> D
     links = pairs.where(verified & is_first_meeting).drop("variant")
     if not crowded.count:
         return links
-    crowd = indexed.join(crowded.join_side(), signature, "semi").select("fingerprint").distinct()
+    # A pair that the join missed has a crowded value on one side, and on the other that value or one a wildcard away.
+    flipped = crowded.rows.withColumn("flip", F.explode(_of_segment({0, *bits} for bits in segments.values())))
+    nearby = measure(flipped.select("segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value")))
+    crowd = materialize(parts.join(nearby.join_side(), part, "semi").select("fingerprint").distinct())
     return links.union(_midpoint_links(crowd, method.max_distance))
 
 
@@ -157,12 +158,24 @@ def _segments(max_distance: int) -> dict[int, list[int]]:
     return segments
 
 
-def _signatures(rows: DataFrame, masks: list[int]) -> DataFrame:
-    """Each row once per mask, with the mask's number as `variant` and the bits that it keeps as `value`."""
-    masked = rows.select("*", F.posexplode(_bigints(masks)).alias("variant", "mask"))
+def _segment_values(fingerprints: DataFrame, masks: Iterable[int]) -> DataFrame:
+    """Each fingerprint once per mask, with the mask's number as `segment` and the bits that it keeps as `value`."""
+    masked = fingerprints.select("fingerprint", F.posexplode(_bigints(masks)).alias("segment", "mask"))
     return masked.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask"))).drop("mask")
 
 
+def _signatures(parts: DataFrame, segments: dict[int, list[int]]) -> DataFrame:
+    """Each segment value once per wildcard, with that bit cleared. `variant` numbers the wildcards of all segments."""
+    numbers = starmap(range, pairwise(accumulate(map(len, segments.values()), initial=0)))
+    kept = _of_variant(segment ^ wildcard for segment, wildcards in segments.items() for wildcard in wildcards)
+    varied = parts.select("fingerprint", F.explode(_of_segment(numbers)).alias("variant"))
+    return varied.withColumn("value", F.col("fingerprint").bitwiseAND(kept))
+
+
+def _of_segment(lists: Iterable[Iterable[int]]) -> Column:
+    return F.array(*map(_bigints, lists))[F.col("segment")]
+
+
 def _of_variant(masks: Iterable[int]) -> Column:
     return _bigints(masks)[F.col("variant")]
 

@@ -5,6 +5,7 @@ import pytest
 
 from skyledger.llm.simhash import SimHash, drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm import plain
+from tests.support.plans import metric_total
 
 DOCS = "doc_id bigint, text string, fingerprint string"
 
@@ -47,6 +48,26 @@ def test_every_placement_of_two_differing_bits_is_found(spark):
     assert set(map(frozenset, fingerprint_links(frame).collect())) == pairs
 
 
+def test_a_crowd_does_not_multiply_the_signatures_of_all_other_fingerprints(spark):
+    chance = random.Random(1)
+    scattered = [signed(chance.getrandbits(64)) for _ in range(3_000)]
+    crowd = [7 << 32 | low for low in range(40)]
+
+    def generated(values: list[int]) -> int:
+        frame = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
+        return metric_total(fingerprint_links(frame), "Generate", "numOutputRows")
+
+    assert generated(scattered + crowd) < 1.1 * generated(scattered)
+
+
+def test_a_fingerprint_one_bit_beside_a_crowded_value_is_linked_to_the_crowd(spark):
+    chance = random.Random(2)
+    crowd = [chance.getrandbits(31) << 32 | 5 for _ in range(40)]
+    pairs = {frozenset((member, member ^ 1 << bit ^ 1 << 40)) for bit, member in enumerate(crowd[:32])}
+    frame = spark.createDataFrame([(value,) for value in set(crowd).union(*pairs)], "fingerprint bigint")
+    assert set(map(frozenset, fingerprint_links(frame).collect())) == pairs
+
+
 def test_one_row_of_each_group_stays_even_with_repeated_and_null_ids(spark):
     long, other, third, fourth = plain.prose(1, 3000), plain.prose(2), plain.prose(3), plain.prose(4)
     assert distance(plain.fingerprint(long), plain.fingerprint(f"{long} more")) <= 2

@@ -3,6 +3,7 @@
 import io
 from contextlib import redirect_stdout
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +23,19 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task emits."""
     counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(counts) / sum(counts)
+
+
+def metric_total(rows: DataFrame, operator: str, metric: str) -> int:
+    """Compute the rows, and sum a metric over the plan's operators of that name. A reused exchange counts once."""
+
+    def total(node: JavaObject) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if name == operator else 0
+        return own + sum(total(node.children().apply(number)) for number in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
