@@ -42,12 +42,18 @@ def write_marts(models: Models, mart_root: str) -> dict[str, DataFrame]:
         return side_by_side(spark, lambda mart: replace_folder(models.mart(mart), mart_path(version, mart)), MARTS)
 
 
-def read_marts(spark: SparkSession, mart_root: str) -> dict[str, DataFrame]:
-    """The four marts of the last finished build. It is an error if there is none, or if a mart is missing."""
+def mart_folders(spark: SparkSession, mart_root: str) -> dict[str, str]:
+    """Where the four marts of the last finished build lie. It is an error if there is none."""
     version = LiveFolder(spark, mart_root).current_path()
     if version is None:
         raise IncompleteFolder(f"{mart_root} holds no finished build")
-    return side_by_side(spark, lambda mart: read_folder(spark, mart_path(version, mart)), MARTS)
+    return {mart: mart_path(version, mart) for mart in MARTS}
+
+
+def read_marts(spark: SparkSession, mart_root: str) -> dict[str, DataFrame]:
+    """The four marts of the last finished build. It is an error if there is none, or if a mart is missing."""
+    folders = mart_folders(spark, mart_root)
+    return side_by_side(spark, lambda mart: read_folder(spark, folders[mart]), MARTS)
 
 
 def create_views(models: Models) -> None:

@@ -8,13 +8,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from skyledger.jobs.build import read_marts
+from skyledger.jobs.build import mart_folders
 from skyledger.jobs.lakehouse import Lakehouse
 from skyledger.plans.marts import MARTS
 from skyledger.runtime.concurrency import side_by_side
 from skyledger.runtime.files import Location
-from skyledger.runtime.frames import report
-from skyledger.storage.folders import LiveFolder, RowCountMismatch, replace_folder
+from skyledger.runtime.frames import no_rows, report
+from skyledger.storage.folders import LiveFolder, RowCountMismatch, copy_files, read_folder, replace_folder
 
 
 class Published(NamedTuple):
@@ -27,13 +27,14 @@ class Published(NamedTuple):
 def publish_marts(lake: Lakehouse) -> dict[str, Published]:
     """Create or replace one table per mart, whatever schema it had. If a mart can't be loaded, no table changes."""
     spark = lake.spark
-    sources = read_marts(spark, lake.mart_root)
+    folders = mart_folders(spark, lake.mart_root)
+    sources = side_by_side(spark, lambda mart: read_folder(spark, folders[mart]), MARTS)
     attach(lake)
     with LiveFolder(spark, lake.table_root).next_version() as release:
 
         def copy(mart: str) -> int:
             expected = sources[mart].count()
-            found = replace_folder(sources[mart], f"{release}/{mart}").count()
+            found = _copy_mart(sources[mart], folders[mart], f"{release}/{mart}").count()
             if found != expected:
                 raise RowCountMismatch(f"the copy of {mart} has {found} rows instead of {expected}")
             return expected
@@ -78,6 +79,20 @@ def attach(lake: Lakehouse) -> None:
     side_by_side(spark, register, MARTS)
 
 
+def _copy_mart(rows: DataFrame, folder: str, path: str) -> DataFrame:
+    """Replace what `path` holds by the mart that was read from `folder`, and return it as read back.
+
+    Encoding the rows anew costs as much as building them did, so files that tasks can open are copied as they are.
+    """
+    spark = rows.sparkSession
+    source, target = Location(spark, folder), Location(spark, path)
+    if not (source.mounted_path() and target.mounted_path()):
+        return replace_folder(rows, path)
+    replace_folder(no_rows(spark, rows.schema), path)
+    copy_files(source, target)
+    return read_folder(spark, path)
+
+
 def _quoted(text: str) -> str:
     """A string literal, for the places where Spark SQL takes no parameter."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

@@ -1,10 +1,17 @@
-"""A global sort that holds up when most rows tie."""
+"""Global sorts that hold up when most rows tie."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import or_zero
+from skyledger.runtime.checkpoints import measure
+from skyledger.runtime.sizing import task_count
+
+# The most copies of a row that travel as one. Small bundles let a frequent row span several tasks.
+_COPIES_PER_BUNDLE = 256
+
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column], tasks: int | None = None) -> DataFrame:
     """Sort by keys with few distinct values, such as a date and a rank.
@@ -14,3 +21,19 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column], tasks: int | None = No
     ranges = [*order, F.xxhash64(*rows.columns)]
     partitioned = rows.repartitionByRange(tasks, *ranges) if tasks else rows.repartitionByRange(*ranges)
     return partitioned.sortWithinPartitions(*order)
+
+
+def sort_repeated(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort rows of which many are equal. Copies are counted before the shuffle and made again after the sort."""
+    # Grouping turns -0.0 into 0.0, so a zero is also kept as text.
+    floats = {name: kind for name, kind in rows.dtypes if kind in ("float", "double")}
+    zeros = {f"_zero_{name}": F.when(F.col(name) == 0, F.col(name).cast("string")) for name in floats}
+    signed = {name: F.coalesce(F.col(f"_zero_{name}").cast(kind), name) for name, kind in floats.items()}
+    counted = rows.withColumns(zeros).groupBy(*rows.columns, *zeros).agg(F.count("*").alias("_copies"))
+    distinct = measure(counted.withColumns(signed).drop(*zeros), total=or_zero(F.sum("_copies")))
+
+    remaining = F.explode(F.sequence("_copies", F.lit(1), F.lit(-_COPIES_PER_BUNDLE)))
+    bundles = distinct.rows.select(*rows.columns, remaining.alias("_remaining"))
+    ordered = sort_evenly(bundles, order, task_count(rows.sparkSession, distinct.metrics["total"]))
+    copies = F.sequence(F.lit(1), F.least("_remaining", F.lit(_COPIES_PER_BUNDLE)))
+    return ordered.withColumn("_copy", F.explode(copies)).select(*rows.columns)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.aviation import is_cancelled, is_delayed, is_monitored
 from skyledger.functions.measures import percent, weighted_mean
-from skyledger.operators.sorting import sort_evenly
+from skyledger.operators.sorting import sort_evenly, sort_repeated
 from skyledger.plans import marts
 from skyledger.plans.pairing import COPIES, copies, counted_pairs, rows_where
+from skyledger.runtime.sizing import task_count
 
 MOST_DELAYED_ROWS = 20
 
@@ -26,7 +27,9 @@ def flight_details_order() -> list[Column]:
 
 def flight_details(flight_detail_mart: DataFrame) -> DataFrame:
     """All arrivals, newest day and longest delay first."""
-    return sort_evenly(flight_detail_mart.where(is_monitored("arr_iata")), flight_details_order())
+    arrivals = flight_detail_mart.where(is_monitored("arr_iata"))
+    # The rows compress so well that tasks sized by shuffled bytes would get more of them than fit in memory.
+    return sort_evenly(arrivals, flight_details_order(), task_count(arrivals.sparkSession, arrivals.count()))
 
 
 def most_delayed(flight_detail_mart: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def airline_delays(details: DataFrame) -> DataFrame:
 def weather_impact(weather_impact_mart: DataFrame) -> DataFrame:
     """The weather page's rows, newest day and worst weather first."""
     monitored = weather_impact_mart.where(is_monitored("airport_iata"))
-    return sort_evenly(monitored, marts.sort_order(marts.WEATHER_IMPACT))
+    return sort_repeated(monitored, marts.sort_order(marts.WEATHER_IMPACT))
 
 
 def congestion(congestion_mart: DataFrame) -> DataFrame:

@@ -91,6 +91,11 @@ class Location:
         """Whether a folder here changes its name in one step, so that a stop can't leave it half moved."""
         return self._file_system.getUri().getScheme() in _ATOMIC_RENAME_SCHEMES
 
+    def mounted_path(self) -> str | None:
+        """The path for the operating system, if this lies on a mounted file system and not in a remote store."""
+        uri = self._file_system.makeQualified(self._hadoop_path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def move_to(self, target: "Location") -> None:
         """Give this file or folder a name that is still free."""
         if target.exists():

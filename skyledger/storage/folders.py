@@ -1,13 +1,16 @@
 """Parquet folders that are replaced as a whole."""
 
+import os
+import shutil
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.runtime.files import Location
-from skyledger.runtime.frames import no_rows
+from skyledger.runtime.frames import no_rows, report
 
 
 class IncompleteFolder(FileNotFoundError):
@@ -24,6 +27,18 @@ def replace_folder(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def copy_files(source: Location, target: Location) -> None:
+    """Have the executors copy a folder's data files into another. Both must have a `mounted_path`."""
+    origin, destination = source.mounted_path(), target.mounted_path()
+
+    def copy(file: Row) -> None:
+        # Readers skip the hidden draft, so a task that is stopped or runs twice leaves no partial or doubled rows.
+        draft = shutil.copyfile(f"{origin}/{file.name}", f"{destination}/.{uuid.uuid4().hex}")
+        os.replace(draft, f"{destination}/{file.name}")
+
+    report(source.spark, "name string", zip(source.data_names())).foreach(copy)
+
+
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read what `replace_folder` wrote, refusing the remains of a write that was stopped."""
     if not Location(spark, f"{path}/_SUCCESS").exists():

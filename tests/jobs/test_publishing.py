@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -64,6 +65,25 @@ def test_publishing_again_replaces_the_tables_whatever_their_schema(spark, lake)
         assert published(lake, AIRPORT_DELAYS).columns == rows.columns
 
 
+def test_mounted_marts_are_published_without_encoding_their_rows_again(spark, lake):
+    write_stand_in_marts(lake, spark.range(100, numPartitions=3))
+    assert set(publish.publish_marts(lake).values()) == {(100, 100)}
+    built, copied = (
+        {(file.name, file.read_bytes()) for file in Path(root).rglob("part-*")}
+        for root in (lake.mart_root, lake.table_root)
+    )
+    assert len(built) == 3 * len(MARTS) and built <= copied
+    for count in (1, 2):
+        write_stand_in_marts(lake, spark.range(count))
+    assert values(published(lake, FLIGHT_DETAILS)) == values(spark.range(100))
+
+
+def test_marts_that_tasks_cannot_open_are_published_through_spark(spark, lake, monkeypatch):
+    monkeypatch.setattr(Location, "mounted_path", lambda self: None)
+    write_stand_in_marts(lake, spark.range(3))
+    assert set(publish.publish_marts(lake).values()) == {(3, 3)}
+
+
 def test_a_table_that_keeps_its_schema_is_never_dropped(spark, lake):
     write_stand_in_marts(lake, spark.range(3))
     publish.publish_marts(lake)

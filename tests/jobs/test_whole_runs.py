@@ -46,6 +46,19 @@ def test_the_files_of_the_row_level_marts_follow_each_other_in_order(spark, lake
         assert_same_rows(stored, run_sql(sql.statement(mart), awkward))
 
 
+def test_row_level_pages_are_written_in_order_by_tasks_sized_by_their_rows(spark, lake, awkward, configure):
+    configure(ROWS_PER_TASK_SETTING, 1_000)
+    build.write_marts(build.stage(Tables(spark, awkward)), lake.mart_root)
+    publish.publish_marts(lake)
+    then_by = {"dash_flight_details": "arr_delay_minutes", "dash_weather_impact": "weather_severity_rank"}
+    pages.refresh_dashboards(lake, [dataset for dataset in pages.PAGE_DATASETS if dataset.name in then_by])
+    for name, second_key in then_by.items():
+        files = sorted(Path(lake.dashboard_root, name).glob("part-*"))
+        stored = pa.concat_tables(map(pq.read_table, files))
+        order = [("flight_date", "descending"), (second_key, "descending")]
+        assert len(files) > 1 and stored.equals(stored.sort_by(order))
+
+
 def test_the_hourly_run_builds_and_tests_history_and_new_rows_together(spark, awkward):
     found = warehouse.hourly_refresh(spark, awkward).collect()
     pq.write_table(run_sql(sql.statement("ingest_schedules"), awkward), f"{awkward}/raw_flights.parquet/new.parquet")

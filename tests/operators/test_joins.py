@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from skyledger.operators.asof import Timeline
 from skyledger.operators.boxes import in_boxes
 from skyledger.operators.fanout import fan_out_join
-from skyledger.operators.sorting import sort_evenly
+from skyledger.operators.sorting import sort_evenly, sort_repeated
 from skyledger.runtime.sizing import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
-from tests.support.plans import largest_task_share, plan_of
+from tests.support.plans import largest_task_share, metric_total, plan_of
 from tests.support.rows import at, table, values
 
 # One key of identical rows, one with a single partner, one with a single row, unmatched keys and null keys.
@@ -70,6 +70,27 @@ def test_sort_evenly_splits_a_value_that_most_rows_have(spark):
     assert largest_task_share(ordered) < 0.25
 
 
+def test_sort_repeated_keeps_every_row_and_shares_out_ties(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 500)
+    given = [(n, 1, 2, 0.5) for n in range(3_000)] + [(n, n % 3 or None, n % 5 or None, None) for n in range(300)]
+    given += [(0, 2, 1, 0.0)] * 256 + [(0, 2, 1, -0.0)] * 257 + [(None, None, None, float("nan"))] * 2
+    rows, order = table(spark, "id int, day int, rank int, value double", given), [F.desc("day"), F.desc("rank")]
+    ordered = sort_repeated(rows, order)
+    found = ordered.collect()
+    assert Counter(repr(tuple(row)) for row in found) == Counter(map(repr, given))
+    keys = [(row.day or 0, row.rank or 0) for row in found]
+    assert keys == sorted(keys, reverse=True)
+    assert largest_task_share(ordered) < 0.3
+    assert sort_repeated(rows.where("id < 0"), order).collect() == []
+
+
+def test_copies_of_one_row_span_tasks_without_being_shuffled(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 2_000)
+    ordered = sort_repeated(spark.range(20_000).select(F.lit(1).alias("rank")), [F.asc("rank")])
+    assert metric_total(ordered, "Exchange", "shuffleRecordsWritten") < 200
+    assert ordered.count() == 20_000 and largest_task_share(ordered) < 0.25
+
+
 @pytest.mark.parametrize("bucket_seconds", [7, 1800])
 def test_timeline_finds_the_latest_version_within_the_tolerance(spark, bucket_seconds):
     random, tolerance = Random(1), 20
