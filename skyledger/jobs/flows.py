@@ -57,5 +57,6 @@ def rows_per_date(lake: Lakehouse) -> DataFrame:
     datasets = {feed.name: (lake.raw.read(feed), "date") for feed in FEEDS}
     for mart, rows in build.read_marts(lake.spark, lake.mart_root).items():
         datasets[mart] = rows, "snapshot_date" if mart == AIRPORT_CONGESTION else "flight_date"
-    dated = [rows.select(F.lit(name), day).toDF("dataset", "date") for name, (rows, day) in datasets.items()]
-    return reduce(DataFrame.union, dated).groupBy("dataset", "date").agg(F.count("*").alias("row_count"))
+    # Naming a dataset only after counting keeps a text key away from every row of the large marts.
+    counts = [rows.groupBy(day).count().select(F.lit(name), "*") for name, (rows, day) in datasets.items()]
+    return reduce(DataFrame.union, counts).toDF("dataset", "date", "row_count")

@@ -9,6 +9,7 @@ from skyledger.jobs.landing import land
 from skyledger.plans.marts import AIRPORT_CONGESTION, AIRPORT_DELAYS, FLIGHT_DETAILS, WEATHER_IMPACT
 from skyledger.runtime.concurrency import side_by_side
 from skyledger.sources.feeds import FLIGHTS, PAYLOAD_SCHEMA, POSITIONS, WEATHER
+from tests.support.plans import plan_of
 from tests.support.rows import DAY, flight, frame, payload, position, raw, report, response, values
 
 EXPECTED = [
@@ -56,6 +57,16 @@ def test_a_failing_flow_stops_no_other_and_a_rerun_completes_it(lake, batches):
     assert values(flows.run_together(lake, batches)) == EXPECTED
 
 
+def test_rows_are_counted_by_date_alone_and_a_null_date_is_a_group(spark, lake):
+    stored = {FLIGHTS: [flight("X1"), flight("X2", dep_time_ts=None)], WEATHER: [report()] * 2, POSITIONS: [position()]}
+    for feed, rows in stored.items():
+        lake.raw.table(feed).append(raw(spark, feed, rows))
+    build.write_marts(build.stage(lake.raw), lake.mart_root)
+    counts = flows.rows_per_date(lake)
+    assert "Aggregate" not in plan_of(counts).partition("Union")[0]
+    assert {(FLIGHT_DETAILS, DAY, 2), (FLIGHT_DETAILS, None, 2), ("flights", DAY, 2)} <= set(values(counts))
+
+
 def test_redelivered_payloads_land_once_under_ceaseless_compaction(spark, lake):
     saved = [payload(number, response(POSITIONS, [position(second=number)])) for number in range(8)]
     landed = threading.Event()
